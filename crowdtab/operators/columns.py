@@ -1,0 +1,25 @@
+"""Help for the optimizer: where to compute a column, and which files to skip."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def compute_once(rows: DataFrame, **columns: Column) -> DataFrame:
+    """Add costly columns so that they are computed once per row, however often they are used.
+
+    The optimizer copies the expression of an ordinary column into every filter on it. It cannot do that with the
+    output of a generator, here one that yields exactly one row.
+    """
+    fields = F.struct(*(column.alias(name) for name, column in columns.items()))
+    return rows.select("*", F.inline(F.array(fields)))
+
+
+def in_range_of(rows: DataFrame, column: str, margin: int = 0) -> Column:
+    """A constant condition that the integer ``column`` lies within ``margin`` of its range in ``rows``.
+
+    Put on a large table before it is matched with a small batch, it lets the scan skip most files.
+    """
+    lowest, highest = rows.agg(F.min(column) - margin, F.max(column) + margin).first()
+    return F.col(column).between(lowest, highest)
