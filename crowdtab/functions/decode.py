@@ -18,6 +18,7 @@ from crowdtab.functions.expressions import all_of, bind, last_of_each_key
 from crowdtab.functions.json_values import (
     BOOLEAN,
     NUMBER,
+    NUMBER_BELOW_1E19,
     STRING,
     closed_object,
     either,
@@ -59,12 +60,13 @@ _MESSAGE_OPTIONAL_IDS = ("user_id", "user_group_id")
 _MESSAGE_TIMES = ("created_at", "updated_at")
 _MESSAGE_TEXTS = ("workflow_version", "user_ip")
 _MESSAGE_FIELDS = {
-    **dict.fromkeys((*_MESSAGE_IDS, *_MESSAGE_TIMES, "expert_classifier"), NUMBER),
-    **dict.fromkeys(_MESSAGE_OPTIONAL_IDS, nullable(NUMBER)),
+    **dict.fromkeys(_MESSAGE_IDS, NUMBER_BELOW_1E19),
+    **dict.fromkeys(_MESSAGE_OPTIONAL_IDS, nullable(NUMBER_BELOW_1E19)),
+    **dict.fromkeys((*_MESSAGE_TIMES, "expert_classifier"), NUMBER),
     **dict.fromkeys(_MESSAGE_TEXTS, STRING),
     "completed": BOOLEAN,
     "gold_standard": nullable(BOOLEAN),
-    "subject_ids": list_of(NUMBER),
+    "subject_ids": list_of(NUMBER_BELOW_1E19),
 }
 _MESSAGE = object_with(_MESSAGE_FIELDS | {"annotations": _ANNOTATIONS, "metadata": _METADATA})
 

@@ -52,6 +52,7 @@ class Shape:
 # Choices are atomic and repeated groups possessive, so long texts cost neither backtracking nor stack.
 STRING = Shape(rf'(?>"{_UNESCAPED}(?:\\(?:["\\/bfnrt]|u[0-9a-fA-F]{{4}}){_UNESCAPED})*+")')
 NUMBER = Shape(r"(?>-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?)")
+NUMBER_BELOW_1E19 = Shape(r"(?>-?(?:\d\.\d+E(?:1[0-8]|\d|-\d{1,3})|(?:0|[1-9]\d{0,18})(?:\.\d+)?))")
 BOOLEAN = Shape("(?>true|false)")
 NULL = Shape("null")
 
