@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from crowdtab.functions.clock import duration_seconds, utc_month
 from crowdtab.functions.records import subject, volunteer
-from crowdtab.operators.columns import compute_once
+from crowdtab.operators.hints import compute_once
 from crowdtab.scratch import materialize
 
 # Standard errors of about 0.8% in 16 KB and 0.55% in 256 KB.

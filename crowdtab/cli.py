@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import inspect
 import json
+import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
@@ -13,9 +14,12 @@ from pyspark.sql import SparkSession
 
 from crowdtab.analytics import queries as reports
 from crowdtab.models import queries as models
+from crowdtab.operators.export import annotations_from_export
 from crowdtab.plans import exporting, loading, maintenance
 from crowdtab.plans import queries as batch_jobs
 from crowdtab.session import build_session
+from crowdtab.sources.compaction import compact
+from crowdtab.sources.csv_files import read_export
 from crowdtab.sources.formats import FILE_FORMATS
 from crowdtab.sources.locations import RecordSource, open_source, open_tables
 from crowdtab.sources.message_log import read_message_stream
@@ -25,6 +29,8 @@ from crowdtab.streaming import activity, feeds, lateness, subjects
 from crowdtab.streaming.loading import append_to_warehouse, upsert_into_warehouse
 from crowdtab.streaming.runs import DEFAULT_INTERVAL, StreamRun
 
+Job = Callable[[SparkSession, Namespace], None]
+
 QUERIES = {
     name: query
     for module in (batch_jobs, reports, models)
@@ -34,13 +40,15 @@ QUERIES = {
 
 _WAREHOUSE_STREAMS = {"append": append_to_warehouse, "upsert": upsert_into_warehouse}
 _FOLDER_STREAMS = {"dead-letters": feeds.divert_dead_letters, "drop-resends": feeds.drop_resends}
-_STORE_STREAMS = {
-    "hourly-activity": activity.count_hourly_activity,
-    "sessions": activity.track_sessions,
-    "drafts": activity.match_drafts,
-    "vote-tally": subjects.tally_votes,
-    "retirements": subjects.announce_retirements,
-    "lateness": lateness.monitor_lateness,
+
+# The job that keeps each kind of live figures, and how to read them.
+_LIVE_FIGURES = {
+    "hourly-activity": (activity.count_hourly_activity, activity.HOURLY_ACTIVITY.current),
+    "sessions": (activity.track_sessions, activity.current_sessions),
+    "drafts": (activity.match_drafts, activity.DRAFTS.current),
+    "vote-tally": (subjects.tally_votes, subjects.current_tally),
+    "retirements": (subjects.announce_retirements, subjects.retirement_status),
+    "lateness": (lateness.monitor_lateness, lateness.current_lateness),
 }
 
 
@@ -61,7 +69,10 @@ _OPTIONS = {
     "single-file": {"action": "store_true", "help": "write one CSV file instead of a folder of parts"},
     "cutoff": {"type": _instant, "help": "take records updated before this time, by default UTC"},
     "file-mb": {"type": int, "default": 128, "help": "the target file size (default: %(default)s)"},
-    "task": {"choices": [*_WAREHOUSE_STREAMS, "exports", *_FOLDER_STREAMS, *_STORE_STREAMS], "default": "append"},
+    "task": {"choices": [*_WAREHOUSE_STREAMS, "exports", *_FOLDER_STREAMS, *_LIVE_FIGURES], "default": "append"},
+    "figures": {"choices": _LIVE_FIGURES},
+    "store": {"help": "the folder that the streaming job writes to"},
+    "exports": {"help": "a CSV export, or a folder of them"},
     "messages": {"help": "kafka://host:port,... or a folder into which Parquet files of messages arrive"},
     "topics": {"help": "comma-separated (default: all)"},
     "checkpoint": {"help": "the folder that keeps the stream's progress"},
@@ -119,7 +130,15 @@ def _reload(spark: SparkSession, options: Namespace) -> None:
 
 def _compact(spark: SparkSession, options: Namespace) -> None:
     """Merge a warehouse's small files."""
-    maintenance.compact(Warehouse(spark, options.warehouse), ALL_TABLES, options.file_mb * 2**20)
+    compact(Warehouse(spark, options.warehouse), ALL_TABLES, options.file_mb * 2**20)
+
+
+def _unused_files(spark: SparkSession, options: Namespace) -> None:
+    """Print a warehouse's replaced and unpublished files, which may be deleted while no job uses it."""
+    warehouse = Warehouse(spark, options.warehouse)
+    for table in ALL_TABLES:
+        for file in warehouse.unused_files(table):
+            print(file)
 
 
 def _export(spark: SparkSession, options: Namespace) -> None:
@@ -138,6 +157,11 @@ def _export_all(spark: SparkSession, options: Namespace) -> None:
     exporting.load_and_export(_source(spark, options), warehouse, options.output)
 
 
+def _reimport(spark: SparkSession, options: Namespace) -> None:
+    """Read CSV exports back and save their typed annotations as Parquet."""
+    annotations_from_export(read_export(spark, options.exports)).write.parquet(options.output)
+
+
 def _release(spark: SparkSession, options: Namespace) -> None:
     """Write a public release without identities."""
     exporting.write_public_release(open_tables(spark, options.warehouse), options.output)
@@ -154,8 +178,9 @@ def _stream(spark: SparkSession, options: Namespace) -> None:
     run = StreamRun(options.checkpoint, None if options.once else options.interval)
     if options.task in _WAREHOUSE_STREAMS:
         query = _WAREHOUSE_STREAMS[options.task](messages, run, Warehouse(spark, options.output, options.format))
-    elif options.task in _STORE_STREAMS:
-        query = _STORE_STREAMS[options.task](messages, run, TableStore(spark, options.output, options.format))
+    elif options.task in _LIVE_FIGURES:
+        keep_figures, _ = _LIVE_FIGURES[options.task]
+        query = keep_figures(messages, run, TableStore(spark, options.output, options.format))
     elif options.task in _FOLDER_STREAMS:
         query = _FOLDER_STREAMS[options.task](messages, run, options.output)
     else:
@@ -163,6 +188,12 @@ def _stream(spark: SparkSession, options: Namespace) -> None:
     query.awaitTermination()
 
 
+def _live(spark: SparkSession, options: Namespace) -> None:
+    """Save a streaming job's figures, as of its last batch, as Parquet."""
+    _, current = _LIVE_FIGURES[options.figures]
+    current(TableStore(spark, options.store)).write.parquet(options.output)
+
+
 def _query(spark: SparkSession, options: Namespace) -> None:
     """Run a report or model and save its result as Parquet."""
     QUERIES[options.name](spark, options.data).write.parquet(options.output)
@@ -172,7 +203,7 @@ def build_parser() -> ArgumentParser:
     parser = ArgumentParser(prog="crowdtab", description="Load, export, stream and analyse crowdsourced image labels.")
     jobs = parser.add_subparsers(required=True, metavar="JOB")
 
-    def add(name: str, job: Callable[[SparkSession, Namespace], None], required: list[str], optional: list[str]) -> None:
+    def add(name: str, job: Job, required: list[str], optional: list[str]) -> None:
         command = jobs.add_parser(name, help=job.__doc__, description=job.__doc__)
         command.set_defaults(job=job)
         for option in required + optional:
@@ -186,16 +217,21 @@ def build_parser() -> ArgumentParser:
     add("merge", _merge, ["source", "warehouse"], _CONNECTION)
     add("reload", _reload, ["source", "warehouse", "project"], _CONNECTION)
     add("compact", _compact, ["warehouse"], ["file-mb"])
+    add("unused-files", _unused_files, ["warehouse"], [])
     add("export", _export, ["source", "output", "project"], ["warehouse", "single-file", *_CONNECTION])
     add("export-all", _export_all, ["source", "warehouse", "output"], ["format", *_CONNECTION])
+    add("reimport", _reimport, ["exports", "output"], [])
     add("release", _release, ["warehouse", "output"], [])
     add("encode", _encode, ["warehouse", "output"], [])
     stream_options = ["task", "topics", "interval", "once", "format", "source", *_CONNECTION]
     add("stream", _stream, ["messages", "output", "checkpoint"], stream_options)
+    add("live", _live, ["figures", "store", "output"], [])
     add("query", _query, ["name", "data", "output"], [])
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = build_parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("crowdtab").setLevel(logging.INFO)
     options.job(build_session(), options)

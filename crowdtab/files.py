@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import closing, contextmanager
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -31,6 +32,9 @@ class Location:
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
+    def is_file(self) -> bool:
+        return self._system.getFileStatus(self._path).isFile()
+
     def require_absent(self) -> None:
         if self.exists():
             raise FileExistsError(f"{self} already exists")
@@ -55,6 +59,18 @@ class Location:
         with self.drafted() as draft, closing(self._system.create(draft._path, False)) as stream:
             stream.write(text.encode())
 
+    def can_join_files(self) -> bool:
+        return self._without_checksums().hasPathCapability(self._path, "fs.capability.paths.concat")
+
+    def create_by_joining(self, parts: Iterable[Location]) -> None:
+        """Create this file from files of the same folder. HDFS does so by handing over their blocks, without a copy."""
+        filled = [part._path for part in parts if part.size()]
+        sources = self._spark.sparkContext._gateway.new_array(self._spark._jvm.org.apache.hadoop.fs.Path, len(filled))
+        sources[:] = filled
+        system = self._without_checksums()
+        system.create(self._path, False).close()
+        system.concat(self._path, sources)
+
     def move_to(self, target: Location) -> None:
         """Rename without ever replacing anything."""
         target.require_absent()
@@ -84,6 +100,10 @@ class Location:
         self._system.deleteOnExit(folder._path)
         return folder
 
+    def _without_checksums(self) -> JavaObject:
+        """A local disk can join files, but not through the layer that keeps checksums beside them."""
+        return self._system.getRawFileSystem() if "getRawFileSystem" in dir(self._system) else self._system
+
     def _new_folder(self, prefix: str) -> Location:
         folder = self / f"{prefix}-{uuid.uuid4().hex}"
         self._system.mkdirs(folder._path)

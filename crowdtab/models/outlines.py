@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from crowdtab.functions.geometry import distance, path_length, point, signed_area, sum_over_steps
 from crowdtab.operators.canvases import CANVAS, count_per_canvas, subject_marks
 from crowdtab.operators.groups import attach, first_per_group
+from crowdtab.operators.hints import compute_once
 from crowdtab.operators.normalize import Tables
 from crowdtab.operators.proximity import cluster_points
 from crowdtab.scratch import materialize
@@ -117,8 +118,8 @@ def _resampled(polygons: DataFrame, vertices: int) -> DataFrame:
     start, end = ((reached[edge + offset] / perimeter + F.col("phase") / math.tau) * vertices for offset in (0, 1))
     progress = (tick - F.col("start")) / (F.col("end") - F.col("start"))
     return (
-        polygons.withColumn("reached", running_total)
-        .withColumn("phase", phase)
+        polygons.transform(compute_once, reached=running_total)
+        .transform(compute_once, phase=phase)
         .withColumn("edge", F.explode(edges))
         .select("cluster", start.alias("start"), end.alias("end"), path[edge].alias("p"), path[edge + 1].alias("q"))
         .where(F.ceil("start") < F.ceil("end"))

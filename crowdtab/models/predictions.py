@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from crowdtab.functions.clock import duration_seconds, micros
 from crowdtab.functions.records import is_gold, viewport_size, volunteer
 from crowdtab.operators.ballots import ITEM, answer_sets, gold_attempts, subject_records
-from crowdtab.operators.columns import compute_once
+from crowdtab.operators.hints import compute_once
 from crowdtab.operators.groups import attach
 from crowdtab.operators.normalize import Tables
 from crowdtab.scratch import materialize, materialize_measured

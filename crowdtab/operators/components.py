@@ -2,33 +2,39 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import islice
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crowdtab.scratch import materialize
 
+# How many Arrow batches of edges a task contracts at once: a million edges with Spark's default batch size.
+_BATCHES_AT_ONCE = 100
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """``node`` and ``component`` for every node that ``edges`` (columns ``a`` and ``b``) links to another.
+    """``node`` and ``component`` for every node that ``edges`` (bigint columns ``a`` and ``b``) links to another.
 
-    A component is named after one of its nodes. In each pass every node merges into the neighbour with the lowest
-    hash. That shrinks the graph by a constant factor whatever its shape, so even a long chain takes only a
-    logarithmic number of passes, each cheaper than the last.
+    A component is named after one of its nodes. In each pass, every task finds out what its own edges connect, and
+    every node merges into the node with the lowest hash that some task connected it to. That shrinks the graph by at
+    least a constant factor whatever its shape, so even a long chain takes few passes, each cheaper than the last.
     """
     merges = []
     edges = materialize(_simple(edges))
     while not edges.isEmpty():
-        merge = materialize(_merge_targets(edges, seed=len(merges)))
-        merges.append(merge)
+        merges.append(materialize(_merge_targets(edges, seed=len(merges))))
         for end in ("a", "b"):
-            edges = edges.join(merge.withColumnRenamed("node", end), end).withColumn(end, F.col("component"))
-            edges = edges.drop("component")
+            edges = edges.join(merges[-1].toDF(end, "target"), end).drop(end).withColumnRenamed("target", end)
         edges = materialize(_simple(edges))
 
     components = merges.pop() if merges else edges.toDF("node", "component")
     for merge in reversed(merges):
-        final = components.toDF("component", "final")
-        components = merge.join(final, "component", "left").select("node", F.coalesce("final", "component").alias("component"))
+        followed = merge.join(components.toDF("component", "final"), "component", "left")
+        components = followed.select("node", F.coalesce("final", "component").alias("component"))
     return components
 
 
@@ -38,7 +44,22 @@ def _simple(edges: DataFrame) -> DataFrame:
 
 
 def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
-    ends = F.array("a", "b")
-    lower_end = F.when(F.xxhash64("a", F.lit(seed)) < F.xxhash64("b", F.lit(seed)), F.col("a")).otherwise(F.col("b"))
-    offers = edges.select(F.explode(ends).alias("node"), lower_end.alias("target"))
+    # Nested, so that it travels with the tasks and executors need not have this package installed.
+    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while chunk := list(islice(batches, _BATCHES_AT_ONCE)):
+            a, b, hash_a, hash_b = (column.to_numpy() for column in pa.Table.from_batches(chunk).columns)
+            nodes, first, ends = np.unique(np.concatenate([a, b]), return_index=True, return_inverse=True)
+            by_hash = np.argsort(np.concatenate([hash_a, hash_b])[first])
+            nodes, ends = nodes[by_hash], np.argsort(by_hash)[ends].reshape(2, -1)
+
+            roots = np.arange(len(nodes))
+            while (ends[0] != ends[1]).any():
+                np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
+                while (roots != roots[roots]).any():
+                    roots = roots[roots]
+                ends = roots[ends]
+            yield pa.record_batch({"node": nodes, "target": nodes[roots]})
+
+    hashed = edges.select("a", "b", *(F.xxhash64(end, F.lit(seed)).alias(f"hash_{end}") for end in "ab"))
+    offers = hashed.mapInArrow(contract, "node bigint, target bigint")
     return offers.groupBy("node").agg(F.min_by("target", F.xxhash64("target", F.lit(seed))).alias("component"))

@@ -13,7 +13,7 @@ from crowdtab.functions.decode import message_fault, read_message
 from crowdtab.functions.encode import annotation_entry, fits_message, message_payload
 from crowdtab.functions.json_values import accept_repeated_keys, member_of, parse_json
 from crowdtab.functions.text import list_text
-from crowdtab.operators.columns import compute_once
+from crowdtab.operators.hints import compute_once
 from crowdtab.operators.groups import first_per_group
 from crowdtab.operators.normalize import Tables, record_body
 from crowdtab.scratch import materialize

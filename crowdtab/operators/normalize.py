@@ -13,7 +13,7 @@ from crowdtab import schemas
 from crowdtab.functions.decode import is_refused_entry, read_annotations, read_metadata
 from crowdtab.functions.expressions import bind
 from crowdtab.functions.json_values import accept_repeated_keys, elements_of, parse_json, refusal_fault
-from crowdtab.operators.columns import compute_once
+from crowdtab.operators.hints import compute_once
 from crowdtab.scratch import materialize
 
 

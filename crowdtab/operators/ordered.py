@@ -17,12 +17,13 @@ from crowdtab.operators.groups import attach
 
 
 def sum_before(
-    rows: DataFrame, keys: Sequence[str], position: str, value: Column, name: str, block_bits: Sequence[int]
+    rows: DataFrame, keys: Sequence[str], position: str, value: Column, name: str, block_bits: Sequence[int] = ()
 ) -> DataFrame:
     """Add ``name``: the sum of ``value`` over the group's rows at lower positions, null for the first row.
 
     ``position`` is an integer column, unique within a group. A block spans ``2 ** block_bits[0]`` positions, a block
-    of blocks ``2 ** block_bits[1]`` of those, and so on. Sparse positions call for more levels than dense ones.
+    of blocks ``2 ** block_bits[1]`` of those, and so on. Sparse positions call for more levels than dense ones;
+    groups of bounded size need none.
     """
 
     def add(left: Column, right: Column) -> Column:
@@ -32,7 +33,7 @@ def sum_before(
 
 
 def max_before(
-    rows: DataFrame, keys: Sequence[str], position: str, value: Column, name: str, block_bits: Sequence[int]
+    rows: DataFrame, keys: Sequence[str], position: str, value: Column, name: str, block_bits: Sequence[int] = ()
 ) -> DataFrame:
     """Like :func:`sum_before`, for the greatest ``value``."""
     return _scan(rows, keys, position, value, name, block_bits, F.max, F.greatest)

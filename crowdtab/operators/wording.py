@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from crowdtab.functions.decode import read_texts
 from crowdtab.functions.json_values import accept_repeated_keys, refusal_fault
 from crowdtab.functions.text import clean_label
-from crowdtab.operators.columns import compute_once
+from crowdtab.operators.hints import compute_once
 from crowdtab.operators.groups import first_per_group
 
 _ROW_OVERHEAD_BYTES = 64

@@ -2,25 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crowdtab.operators.normalize import Tables, decode_records
 from crowdtab.scratch import materialize, scratch_scope
 from crowdtab.session import run_together
 from crowdtab.sources.locations import RecordSource
-from crowdtab.sources.store import Change, Table, TableStore
-from crowdtab.sources.warehouse import QUARANTINED_RECORDS, Warehouse, additions
-
-DEFAULT_FILE_BYTES = 128 * 2**20
+from crowdtab.sources.store import Change
+from crowdtab.sources.warehouse import IMPORTED_MARK, QUARANTINED_RECORDS, Warehouse, additions
 
 
 def import_tables(tables: Tables, warehouse: Warehouse) -> None:
     """Start a warehouse from three tables that were decoded elsewhere."""
     warehouse.require_empty()
-    warehouse.commit(*additions(tables), label="import")
+    warehouse.commit(*additions(tables), marks={IMPORTED_MARK: True}, label="import")
 
 
 def merge_source(source: RecordSource, warehouse: Warehouse) -> None:
@@ -59,41 +55,3 @@ def reload_project(source: RecordSource, warehouse: Warehouse, project_id: int)
             [*additions(decoded.tables()), Change(QUARANTINED_RECORDS, decoded.quarantined())],
         )
         warehouse.commit(*changes, label="reload")
-
-
-def compact(store: TableStore, tables: Iterable[Table], target_bytes: int = DEFAULT_FILE_BYTES) -> None:
-    """Merge each partition's small files into files of about ``target_bytes``. Large files are left alone."""
-    with scratch_scope(store.spark):
-        changes = [change for table in tables if (change := _compaction(store, table, target_bytes))]
-        if changes:
-            store.commit(*changes, label="compaction")
-
-
-def _compaction(store: TableStore, table: Table, target_bytes: int) -> Change | None:
-    """Whole files are packed into bins, so a bin's size does not depend on how keys are spread inside them."""
-    partition = [F.lit(table.name), *table.partition_by]
-    bytes_before = F.sum("file_size").over(Window.partitionBy(*partition).orderBy("file")) - F.col("file_size")
-    bins = materialize(
-        store.read_with_files(table)
-        .where(F.col("file_size") < target_bytes)
-        .select(*table.partition_by, "file", "file_size")
-        .distinct()
-        .withColumn("bin", F.floor(bytes_before / target_bytes))
-        .withColumn("bin_files", F.count("*").over(Window.partitionBy(*partition, "bin")))
-        .where(F.col("bin_files") > 1)
-        .select("file", "file_size", "bin")
-    )
-    files = bins.collect()
-    if not files:
-        return None
-
-    tasks = max(
-        store.spark.sparkContext.defaultParallelism,
-        max(file.bin for file in files) + 1,
-        sum(file.file_size for file in files) // target_bytes,
-    )
-    names = frozenset(file.file for file in files)
-    # The bins of one partition go to consecutive tasks, so each becomes a file of its own.
-    task = F.pmod(F.hash(*partition) + F.col("bin"), F.lit(tasks)).cast("int")
-    rows = store.read_with_files(table, names).join(bins.select("file", "bin"), "file").repartitionById(tasks, task)
-    return Change(table, rows, names, arranged=True)

@@ -23,10 +23,13 @@ DEFAULT_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Noting the Python line behind every column doubles the time that it takes to build a query.
+_STARTUP_SETTINGS = {"spark.python.sql.dataFrameDebugging.enabled": "false"}
+
 
 def build_session(name: str = "crowdtab", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session. ``DEFAULT_SETTINGS`` apply wherever neither ``settings`` nor the cluster says otherwise."""
-    spark = SparkSession.builder.appName(name).config(map=dict(settings or {})).getOrCreate()
+    spark = SparkSession.builder.appName(name).config(map=_STARTUP_SETTINGS | dict(settings or {})).getOrCreate()
     chosen = spark.conf.getAll
     for key, value in DEFAULT_SETTINGS.items():
         if key not in chosen:

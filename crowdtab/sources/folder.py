@@ -1,4 +1,10 @@
-"""Tables kept as ``<name>.parquet`` in one folder: a database snapshot, an archived log or an older warehouse."""
+"""A folder of tables, each kept as ``<name>.parquet``. A job needs only the tables that it reads.
+
+* ``classifications``, ``workflows`` and ``workflow_contents``: a snapshot of the source database.
+* ``classification_messages``: an archive of the message log.
+* ``stored_classifications``, ``stored_metadata`` and ``stored_annotations``: decoded records. A warehouse in the
+  subfolder ``warehouse`` takes the place of these three.
+"""
 
 from __future__ import annotations
 
@@ -8,11 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from crowdtab import schemas
-from crowdtab.files import Location
+from crowdtab.operators.hints import spread_if_small
 from crowdtab.operators.normalize import Tables, of_project
 from crowdtab.operators.wording import Wording
-
-_BYTES_PER_CORE = 2 * 2**20
+from crowdtab.sources.warehouse import Warehouse
 
 
 @dataclass(frozen=True)
@@ -27,17 +32,20 @@ class TableFolder:
 
     def records(self, project_id: int | None = None) -> DataFrame:
         """The raw source rows, optionally of one project."""
-        return of_project(self._read_for_decoding("classifications", schemas.SOURCE_RECORDS, "id"), project_id)
+        return spread_if_small(of_project(self._read("classifications", schemas.SOURCE_RECORDS), project_id), "id")
 
     def messages(self) -> DataFrame:
-        return self._read_for_decoding("classification_messages", schemas.MESSAGES, "msg_offset")
+        return spread_if_small(self._read("classification_messages", schemas.MESSAGES), "msg_offset")
 
     def wording(self) -> Wording:
         workflows = self._read("workflows", schemas.WORKFLOWS)
         return Wording(workflows, self._read("workflow_contents", schemas.WORKFLOW_CONTENTS))
 
     def tables(self, project_id: int | None = None) -> Tables:
-        """The stored tables. A project narrows the classifications only, as the other two may disagree with them."""
+        """The decoded tables. Stored ones may disagree about a record's project; the classification's counts."""
+        warehouse = Warehouse(self.spark, f"{self.path}/warehouse")
+        if warehouse.version:
+            return warehouse.tables(project_id)
         return Tables(
             of_project(self._read("stored_classifications", schemas.CLASSIFICATIONS), project_id),
             self._read("stored_metadata", schemas.METADATA),
@@ -46,10 +54,3 @@ class TableFolder:
 
     def _read(self, name: str, schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(self.path_of(name))
-
-    def _read_for_decoding(self, name: str, schema: StructType, spread_by: str) -> DataFrame:
-        """JSON compresses so well that a table too small for Spark to split is still work for every core."""
-        rows, cores = self._read(name, schema), self.spark.sparkContext.defaultParallelism
-        if Location(self.spark, self.path_of(name)).size() < cores * _BYTES_PER_CORE:
-            return rows.repartition(cores, spread_by)
-        return rows

@@ -9,6 +9,7 @@ any more are reported by :meth:`TableStore.unused_files`.
 from __future__ import annotations
 
 import json
+import logging
 import uuid
 from bisect import bisect_left
 from collections.abc import Iterable, Mapping
@@ -16,7 +17,7 @@ from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from crowdtab import schemas
 from crowdtab.files import Location
@@ -25,6 +26,8 @@ from crowdtab.sources.formats import file_format_named
 
 Mark = int | str | None
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Table:
@@ -85,17 +88,23 @@ class TableStore:
         return self._commit.marks.get(name)
 
     def read(self, table: Table) -> DataFrame:
-        return self.read_with_files(table).select(*table.schema.names)
+        return self.read_with_files(table).drop("file")
 
     def read_with_files(self, table: Table, files: Iterable[str] | None = None) -> DataFrame:
-        """The rows of the table, or of some of its files, each with its ``file`` and that file's ``file_size``."""
+        """The rows of the table, or of some of its files, each with the ``file`` that holds it."""
         paths = self._paths(table) if files is None else sorted(files)
         if not paths:
-            schema = schemas.schema_of(table.schema, file=schemas.STRING, file_size=schemas.LONG)
-            nulls = (F.lit(None).cast(column.dataType).alias(column.name) for column in schema)
-            return self.spark.range(0).select(*nulls).limit(0)
-        file = F.concat(F.lit("load="), F.substring_index("_metadata.file_path", "/load=", -1))
-        return self._scan(table, paths).select(*table.schema.names, file.alias("file"), "_metadata.file_size")
+            columns = schemas.schema_of(table.schema, file=schemas.STRING)
+            return self.spark.range(0).select(F.inline(F.lit(None).cast(ArrayType(columns)))).limit(0)
+        return self._scan(table, paths).select(*table.schema.names, _file_name())
+
+    def file_sizes(self, table: Table) -> dict[str, int]:
+        """The bytes of each of the table's files. They come from the listing; no file is opened."""
+        paths = [f"{self.root}/{table.name}/{path}" for path in self._paths(table)]
+        if not paths:
+            return {}
+        listing = self.spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
+        return dict(listing.select(_file_name(), "length").collect())
 
     def replace_all(self, table: Table, rows: DataFrame) -> Change:
         """The change after which the table holds just ``rows``."""
@@ -145,10 +154,12 @@ class TableStore:
             current = set(paths.get(name, ()))
             if not leaving <= current:
                 raise ConflictError(f"another job rewrote files of {name} in {self.root}")
-            paths[name] = sorted(current - leaving | staying | {folder})
+            entering = {folder} if (self.root / f"{name}/{folder}").names() else set()
+            paths[name] = sorted(current - leaving | staying | entering)
         commit = _Commit(latest.version + 1, latest.file_format, paths, latest.marks | dict(marks))
         self._commit_file(commit.version).create_with_text(json.dumps(asdict(commit), indent=1))
         self._commit = commit
+        _log.info("published %s as version %d of %s", folder, commit.version, self.root)
 
     def unused_files(self, table: Table) -> list[str]:
         """Data files that were replaced or never published. They may be deleted while no job uses the store."""
@@ -191,5 +202,10 @@ class TableStore:
         return _Commit(**json.loads(self._commit_file(version).read_text())) if version else None
 
 
+def _file_name() -> Column:
+    """A scanned file's path within its table."""
+    return F.concat(F.lit("load="), F.substring_index("_metadata.file_path", "/load=", -1)).alias("file")
+
+
 def _files_of(rows: DataFrame) -> frozenset[str]:
     return frozenset(row.file for row in rows.select("file").distinct().collect())

@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from crowdtab import schemas
-from crowdtab.operators.columns import in_range_of
+from crowdtab.operators.hints import in_range_of
 from crowdtab.operators.groups import attach
 from crowdtab.operators.normalize import Tables, of_project, split_records
 from crowdtab.session import run_together
 from crowdtab.sources.store import Change, Table, TableStore
 
 PARTITIONS = ("project_id", "workflow_id")
+IMPORTED_MARK = "imported"
 
 CLASSIFICATIONS = Table("classifications", schemas.CLASSIFICATIONS, PARTITIONS, ("id",), "Classification")
 METADATA = Table("metadata", schemas.METADATA, PARTITIONS, ("id",), "ClassificationMetadata")
@@ -31,8 +32,14 @@ class Warehouse(TableStore):
     """A table store that holds records."""
 
     def tables(self, project_id: int | None = None) -> Tables:
-        """The three tables. With a project, only that project's folders are read from each of them."""
-        return Tables(*run_together(self.spark, lambda table: of_project(self.read(table), project_id), RECORD_TABLES))
+        """The three tables. With a project, only that project's folders are read from each of them.
+
+        Imported tables may disagree about a record's project, so of those only the classifications are narrowed.
+        """
+        tables = Tables(*run_together(self.spark, self.read, RECORD_TABLES))
+        if self.mark(IMPORTED_MARK):
+            return tables._replace(classifications=of_project(tables.classifications, project_id))
+        return Tables(*(of_project(rows, project_id) for rows in tables))
 
     def require_empty(self) -> None:
         """Refuse a folder with tables in it. What a stopped load left unpublished does not count."""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from crowdtab.operators.columns import in_range_of
+from crowdtab.operators.hints import in_range_of
 from crowdtab.operators.messages import decode_messages, latest_versions, newer_than
 from crowdtab.operators.normalize import split_records
 from crowdtab.scratch import materialize

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import cache, cached_property
 from pathlib import Path
 
@@ -38,6 +39,11 @@ class Dataset:
             pq.write_table(pa.Table.from_pylist(rows.get(name, []), to_arrow_schema(schema)), folder / f"{name}.parquet")
         return cls(folder)
 
+    def edited(self, folder: Path, table: str, where: Callable[[dict], bool], **values) -> Dataset:
+        """A copy in ``folder``, with ``values`` set in the rows of ``table`` that meet ``where``."""
+        changed = [row | values if where(row) else row for row in self.rows(table)]
+        return Dataset.write(folder, **{name: self.rows(name) for name in SCHEMAS} | {table: changed})
+
     def _rows(self, name: str) -> list[dict]:
         return rows_of(pq.read_table(f"{self.path}/{name}.parquet"))
 

@@ -14,7 +14,7 @@ from crowdtab.files import Location
 from crowdtab.functions.text import clean_label, decimal_text
 from crowdtab.operators.export import annotations_from_export, export_tables
 from crowdtab.operators.wording import Wording
-from crowdtab.plans import exporting, exporting_sql
+from crowdtab.plans import exporting, exporting_sql, maintenance
 from crowdtab.plans import queries as jobs
 from crowdtab.sources.csv_files import read_export, write_export
 from crowdtab.sources.folder import TableFolder
@@ -38,6 +38,13 @@ def test_csv_from_warehouse(spark, data):
     assert_same_rows(export_rows_of(jobs.csv_from_warehouse(spark, data.path)), expected)
 
 
+def test_imported_tables_that_disagree_export_as_they_did_before(spark, odd, tmp_path):
+    folder, warehouse = TableFolder(spark, odd.path), Warehouse(spark, str(tmp_path))
+    maintenance.import_tables(folder.tables(), warehouse)
+    export = export_tables(warehouse.tables(3), folder.wording())
+    assert_same_rows(export_rows_of(export), export_rows_of(odd.sql(exporting_sql.CSV_FROM_WAREHOUSE)))
+
+
 def test_csv_from_database(spark, data):
     expected = data.export([record for record in data.records if record["project_id"] == 3])
     assert_same_rows(export_rows_of(jobs.csv_from_database(spark, data.path)), expected)
@@ -75,9 +82,11 @@ def test_export_of_unknown_project_is_just_the_header(spark, odd, tmp_path, sing
     assert read_export(spark, str(output)).isEmpty()
 
 
-def test_any_text_survives_a_file(spark, tmp_path):
+@pytest.mark.parametrize("can_join_files", [True, False])
+def test_any_text_survives_a_file(spark, tmp_path, monkeypatch, can_join_files):
+    monkeypatch.setattr(Location, "can_join_files", lambda _: can_join_files)
     pieces = ['"', ",", "\n", "\r", "\\", " ", "\t", "\0", "#", "a", "﻿", " ", "🦎"]
-    texts = [None, "null", "\\N", "x" * 3_000_000]
+    texts = [None, "null", "\\N", "x" * 3_000_000, '"\n' * 40_000, f"\n{','.join(schemas.EXPORT.names)}\n"]
     texts += ["".join(parts) for length in range(4) for parts in itertools.product(pieces, repeat=length)]
     times = [datetime(2024, 11, 3, 4, 0, 0, 1, tzinfo=UTC), datetime(1500, 1, 1, tzinfo=UTC), None]
     blank = dict.fromkeys(schemas.EXPORT.names)
@@ -85,6 +94,8 @@ def test_any_text_survives_a_file(spark, tmp_path):
     write_export(spark.createDataFrame(rows, schemas.EXPORT), str(tmp_path / "export.csv"), single_file=True)
 
     assert_same_rows(read_export(spark, str(tmp_path / "export.csv")), rows)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "20k", "spark.sql.files.openCostInBytes": "0"}):
+        assert_same_rows(read_export(spark, str(tmp_path / "export.csv"), split_above=0), rows)
     csv.field_size_limit(2**22)
     with (tmp_path / "export.csv").open(encoding="utf-8", newline="") as file:
         assert sorted(row["task"] for row in csv.DictReader(file)) == sorted(text or "" for text in texts)
@@ -95,6 +106,17 @@ def test_wrong_header_is_refused(spark, tmp_path, header):
     (tmp_path / "export.csv").write_text(",".join(header) + "\n" + "," * (len(header) - 1) + "\n")
     with pytest.raises(Exception, match="header"):
         annotations_from_export(read_export(spark, str(tmp_path))).select("task").collect()
+    with pytest.raises(Exception, match="header"):
+        read_export(spark, str(tmp_path / "export.csv"), split_above=0).collect()
+
+
+@pytest.mark.parametrize("split_above", [0, 2**20])
+@pytest.mark.parametrize("row", ["1,2,", "one" + "," * 36, "1" + "," * 14 + '"cut\noff'])
+def test_damaged_row_is_refused(spark, tmp_path, row, split_above):
+    # The rows are made up, and broken on purpose.
+    (tmp_path / "export.csv").write_text(f"{','.join(schemas.EXPORT.names)}\n1{',' * 36}\n{row}")
+    with pytest.raises(Exception, match="MALFORMED"):
+        read_export(spark, str(tmp_path / "export.csv"), split_above).collect()
 
 
 def test_exports_read_back_as_annotations(spark, data, tmp_path):

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from crowdtab import schemas
 from crowdtab.plans import loading, maintenance, summaries
 from crowdtab.plans import queries as jobs
+from crowdtab.sources.compaction import compact
 from crowdtab.sources.folder import TableFolder
 from crowdtab.sources.store import Change, ConflictError, Table, TableStore
 from crowdtab.sources.warehouse import ANNOTATIONS, CLASSIFICATIONS, QUARANTINED_RECORDS, Warehouse
@@ -176,11 +177,11 @@ def test_compaction_keeps_the_rows_even_if_stopped(spark, odd, tmp_path):
     for part in range(4):
         warehouse.commit(Change(ANNOTATIONS, annotations.where(F.col("id") % 4 == part)))
     with stopped_at(TableStore, "publish"):
-        maintenance.compact(warehouse, [ANNOTATIONS])
+        compact(warehouse, [ANNOTATIONS])
     assert_same_rows(Warehouse(spark, str(tmp_path)).read(ANNOTATIONS), odd.rows("stored_annotations"))
 
     for _ in range(2):
-        maintenance.compact(warehouse, [ANNOTATIONS, CLASSIFICATIONS])
+        compact(warehouse, [ANNOTATIONS, CLASSIFICATIONS])
     assert warehouse.version == 5
     assert_same_rows(warehouse.read(ANNOTATIONS), odd.rows("stored_annotations"))
     partitions = plain.grouped(odd.rows("stored_annotations"), "project_id", "workflow_id")
@@ -196,7 +197,7 @@ def test_compaction_splits_a_partition_above_the_target_size(spark, tmp_path):
     for part in range(6):
         store.commit(Change(NUMBERS, spark.range(5000).select(F.xxhash64("id", F.lit(part)).alias("id"), F.lit(0).alias("parity"))))
     largest = max(file.stat().st_size for file in tmp_path.rglob("part-*"))
-    maintenance.compact(store, [NUMBERS], target_bytes=int(largest * 2.9))
+    compact(store, [NUMBERS], target_bytes=int(largest * 2.9))
     assert len(files_of(store, NUMBERS)) == 2
     assert store.read(NUMBERS).distinct().count() == store.read(NUMBERS).count() == 30_000
 
@@ -207,10 +208,10 @@ def test_compaction_may_run_beside_appends_but_not_beside_a_rewrite(spark, tmp_p
     loader.commit(numbers(spark, 10, 20))
     compactor, stale = TableStore(spark, str(tmp_path)), TableStore(spark, str(tmp_path))
     loader.commit(numbers(spark, 20, 30), marks={"progress": 30})
-    maintenance.compact(compactor, [NUMBERS])
+    compact(compactor, [NUMBERS])
 
     with pytest.raises(ConflictError):
-        maintenance.compact(stale, [NUMBERS])
+        compact(stale, [NUMBERS])
     with pytest.raises(ConflictError):
         stale.commit(numbers(spark, 20, 30), marks={"progress": 30})
     assert sorted(row.id for row in TableStore(spark, str(tmp_path)).read(NUMBERS).collect()) == list(range(30))
