@@ -48,7 +48,8 @@ def version_drift(tables: Tables) -> DataFrame:
     )
     step = [*version, "previous_version", "answers", "previous_answers"]
     now = steps.join(counts, version).select(*step, "value", (F.col("count") / F.col("answers")).alias("change"))
-    before = steps.join(counts.withColumnRenamed("workflow_version", "previous_version"), [*QUESTION, "previous_version"])
+    previous_counts = counts.withColumnRenamed("workflow_version", "previous_version")
+    before = steps.join(previous_counts, [*QUESTION, "previous_version"])
     return (
         now.union(before.select(*step, "value", -F.col("count") / F.col("previous_answers")))
         .groupBy(*step, "value")

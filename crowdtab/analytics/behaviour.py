@@ -37,7 +37,8 @@ def sessions(tables: Tables, gap: timedelta = timedelta(minutes=30)) -> DataFram
         .select("volunteer", session_slot("instant", gap).alias("slot"), "instant", "project_id", "millis")
     )
     spans = records.groupBy(*slot).agg(F.min("instant").alias("start"), F.max("instant").alias("end"))
-    numbered = materialize(attach(records, number_sessions(spans, ["volunteer"], gap), slot).drop("slot", "start", "end"))
+    numbers = number_sessions(spans, ["volunteer"], gap).select(*slot, "session_no")
+    numbered = materialize(attach(records, numbers, slot).drop("slot"))
     totals = numbered.groupBy(*session).agg(
         F.timestamp_micros(F.min("instant")).alias("first_at"),
         F.timestamp_micros(F.max("instant")).alias("last_at"),

@@ -19,11 +19,13 @@ from crowdtab.operators.ballots import (
     ballots,
     gold_attempts,
     judged_by_gold,
+    most_voted,
     sole_answers,
     votes,
 )
 from crowdtab.operators.groups import attach, share_within, top_per_group
 from crowdtab.operators.normalize import Tables
+from crowdtab.operators.ordered import sum_before
 from crowdtab.operators.wording import Wording
 from crowdtab.scratch import materialize
 
@@ -34,11 +36,6 @@ def _vote_counts(cast_votes: DataFrame, *keys: str) -> DataFrame:
     return cast_votes.groupBy(*ITEM, *keys, "value").agg(F.count("*").alias("votes"))
 
 
-def _most_voted(column: str) -> Column:
-    """The ``column`` with the most ``votes``, the smallest on a tie."""
-    return F.min(F.struct(-F.col("votes"), column))[column]
-
-
 def question_consensus(tables: Tables, wording: Wording) -> DataFrame:
     """The labelled leading answer per subject and question. A ballot may vote for several answers to a question."""
     item = Window.partitionBy(*ITEM)
@@ -66,7 +63,8 @@ def survey_consensus(tables: Tables) -> DataFrame:
     """The most-voted survey choices of each subject, as many as its median ballot names, with their usual answers."""
 
     def of_question(entry: Column) -> Column:
-        return F.transform(entry["value"], lambda answer: F.struct(entry["key"].alias("question"), answer.alias("answer")))
+        question = entry["key"].alias("question")
+        return F.transform(entry["value"], lambda answer: F.struct(question, answer.alias("answer")))
 
     follow_ups = F.flatten(F.transform(F.map_entries("answers"), of_question))
     picks = materialize(
@@ -91,7 +89,7 @@ def survey_consensus(tables: Tables) -> DataFrame:
         .groupBy(*ITEM, "choice", "question", "answer")
         .agg(F.count("*").alias("votes"))
         .groupBy(*ITEM, "choice", "question")
-        .agg(F.concat("question", F.lit("="), _most_voted("answer")).alias("usual"))
+        .agg(F.concat("question", F.lit("="), most_voted("answer")).alias("usual"))
         .groupBy(*ITEM, "choice")
         .agg(F.sort_array(F.collect_list("usual")).alias("top_answers"))
     )
@@ -187,7 +185,11 @@ def task_agreement(tables: Tables) -> DataFrame:
 def crowd_size_curve(tables: Tables, crowd_sizes: Sequence[int] = (1, 3, 5, 7, 10, 15)) -> DataFrame:
     """Per question and crowd size, how often that many early votes already gave a subject's final answer."""
     cast_votes = materialize(votes(tables).drop("volunteer"))
-    final = _vote_counts(cast_votes).groupBy(*ITEM).agg(F.sum("votes").alias("cast"), _most_voted("value").alias("final"))
+    final = (
+        _vote_counts(cast_votes)
+        .groupBy(*ITEM)
+        .agg(F.sum("votes").alias("cast"), most_voted("value").alias("final"))
+    )
     early_votes = (
         top_per_group(cast_votes, ITEM, ["id"], max(crowd_sizes))
         .join(final, list(ITEM))
@@ -197,7 +199,7 @@ def crowd_size_curve(tables: Tables, crowd_sizes: Sequence[int] = (1, 3, 5, 7, 1
     return (
         _vote_counts(early_votes, "crowd_size", "final")
         .groupBy(*ITEM, "crowd_size", "final")
-        .agg(_most_voted("value").alias("early"))
+        .agg(most_voted("value").alias("early"))
         .groupBy(*QUESTION, "crowd_size")
         .agg(F.count("*").alias("subjects"), F.count_if(F.col("early") == F.col("final")).alias("settled"))
         .withColumn("share", F.col("settled") / F.col("subjects"))
@@ -219,6 +221,29 @@ def gold_accuracy(tables: Tables) -> DataFrame:
     )
 
 
+def learning_curve(tables: Tables) -> DataFrame:
+    """Per workflow, how often answers equal the gold standard as volunteers gain ``experience``.
+
+    Experience is the number of the volunteer's earlier records in the workflow, rounded down to a power of two.
+    """
+    learner = ["workflow_id", "volunteer"]
+    instant = F.unix_micros("created_at").alias("instant")
+    moments = tables.classifications.groupBy("workflow_id", volunteer().alias("volunteer"), instant).count().dropna()
+    # Blocks of about a minute, then of about two weeks.
+    careers = sum_before(moments, learner, "instant", F.col("count"), "earlier", block_bits=(26, 14))
+    experience = F.zeroifnull(F.pow(2, F.length(F.bin("earlier")) - 1).cast("long"))
+    return (
+        attach(gold_attempts(tables).select(*learner, instant, "correct"), careers, [*learner, "instant"])
+        .groupBy("workflow_id", experience.alias("experience"))
+        .agg(
+            F.count_distinct("volunteer").alias("volunteers"),
+            F.count("*").alias("attempts"),
+            F.count_if("correct").alias("correct"),
+        )
+        .withColumn("accuracy", F.col("correct") / F.col("attempts"))
+    )
+
+
 def gold_confusion(tables: Tables) -> DataFrame:
     """The confusion matrix of each survey task: what volunteers chose against what the gold standard says."""
     return (

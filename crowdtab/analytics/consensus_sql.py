@@ -122,17 +122,31 @@ _JUDGED = """
 gold AS (SELECT workflow_id, subject, task, arg_max(answer, id) AS truth FROM given WHERE gold_standard GROUP BY ALL),
 judged AS (SELECT * FROM given JOIN gold USING (workflow_id, subject, task) WHERE gold_standard IS NOT TRUE)"""
 
-GOLD_ACCURACY = f"""
-WITH {RECORDS},
+_ATTEMPTS = f"""{RECORDS},
 given AS (
     SELECT id, r.workflow_id, subject, volunteer, gold_standard, task, list(DISTINCT value ORDER BY value) AS answer
     FROM records r JOIN stored_annotations USING (id) WHERE value IS NOT NULL GROUP BY ALL
-), {_JUDGED}
+), {_JUDGED}"""
+
+GOLD_ACCURACY = f"""
+WITH {_ATTEMPTS}
 SELECT workflow_id, volunteer, count(*) AS attempts, count(*) FILTER (answer = truth) AS correct,
        avg((answer = truth)::INT) AS accuracy, count(DISTINCT subject) AS subjects
 FROM judged WHERE volunteer IS NOT NULL GROUP BY ALL
 """
 
+LEARNING_CURVE = f"""
+WITH {_ATTEMPTS},
+careers AS (
+    SELECT id, rank() OVER (PARTITION BY workflow_id, volunteer ORDER BY created_at) - 1 AS earlier
+    FROM records WHERE volunteer IS NOT NULL AND created_at IS NOT NULL
+)
+SELECT workflow_id, if(earlier = 0, 0, 2 ** floor(log2(earlier + 0.5)))::BIGINT AS experience,
+       count(DISTINCT volunteer) AS volunteers, count(*) AS attempts, count(*) FILTER (answer = truth) AS correct,
+       avg((answer = truth)::INT) AS accuracy
+FROM judged JOIN careers USING (id) GROUP BY ALL
+"""
+
 GOLD_CONFUSION = f"""
 WITH {RECORDS},
 given AS (

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from crowdtab.functions.geometry import bounding_box, path_length, signed_area
 from crowdtab.functions.records import image_size
+from crowdtab.operators.ballots import most_voted
 from crowdtab.operators.canvases import CANVAS, count_per_canvas, subject_marks
 from crowdtab.operators.groups import attach, share_within
 from crowdtab.operators.normalize import Tables
@@ -15,6 +16,7 @@ from crowdtab.operators.proximity import cluster_points
 from crowdtab.scratch import materialize
 
 _ZERO_AREA = 1e-6
+_CLICK_DISTANCE = 20.0
 
 
 def geometry(annotations: DataFrame) -> DataFrame:
@@ -58,7 +60,7 @@ def heatmap(tables: Tables, cells: int = 10) -> DataFrame:
 def overlap(tables: Tables) -> DataFrame:
     """Per canvas, how well each shape's bounding box is matched by the best one from another record."""
     boxes = subject_marks(tables).withColumns(bounding_box(F.col("marking")))
-    boxes = materialize(boxes.drop("marking", "volunteer").where("min_x < max_x AND min_y < max_y"))
+    boxes = materialize(boxes.drop("marking", "details", "volunteer").where("min_x < max_x AND min_y < max_y"))
     return (
         best_overlaps(boxes, CANVAS)
         .groupBy(*CANVAS)
@@ -72,28 +74,82 @@ def overlap(tables: Tables) -> DataFrame:
     )
 
 
-def clusters(tables: Tables, distance: float = 20.0) -> DataFrame:
+def clusters(tables: Tables, distance: float = _CLICK_DISTANCE) -> DataFrame:
     """The objects that volunteers clicked on: clicks connected by steps of up to ``distance`` pixels.
 
     ``support`` is the share of the canvas's records that clicked the object.
     """
-    single = subject_marks(tables).where(F.size("marking") == 1)
-    clicks = materialize(single.select(*CANVAS, "id", F.inline("marking")))
-    objects = (
-        cluster_points(clicks, CANVAS, distance)
-        .groupBy(*CANVAS, "cluster")
+    objects = _objects(_clustered_clicks(tables, distance))
+    return objects.select(*CANVAS, "cluster_no", "marks", "records", "x", "y", "support")
+
+
+def detail_consensus(tables: Tables, distance: float = _CLICK_DISTANCE) -> DataFrame:
+    """For each of the :func:`clusters` and each follow-up question about it, the answer with the most ``votes``.
+
+    A mark's ``details`` hold its answers by ``detail_no``. A record votes once for each answer that it gives about an
+    object, and a tie goes to the smaller answer.
+    """
+    clicks = _clustered_clicks(tables, distance)
+    verdicts = (
+        clicks.select("cluster", "id", F.posexplode("details").alias("detail_no", "value"))
+        .groupBy("cluster", "detail_no", "value")
+        .agg(F.count_distinct("id").alias("votes"))
+        .groupBy("cluster", "detail_no")
         .agg(
-            F.min(F.struct("x", "y")).alias("smallest"),
-            F.count("*").alias("marks"),
-            F.count_distinct("id").alias("records"),
-            F.avg("x").alias("x"),
-            F.avg("y").alias("y"),
+            most_voted("value").alias("value"),
+            F.max("votes").alias("votes"),
+            (F.max("votes") / F.sum("votes")).alias("share"),
         )
     )
-    # Clusters are more than ``distance`` apart, so the size of an image bounds how many share this window.
+    described = _objects(clicks).join(verdicts, "cluster")
+    return described.select(*CANVAS, "cluster_no", "detail_no", "value", "votes", "share")
+
+
+def click_accuracy(tables: Tables, distance: float = _CLICK_DISTANCE, min_records: int = 3) -> DataFrame:
+    """Per workflow and volunteer, how many agreed objects they ``found`` or ``missed``, and their ``stray`` ones.
+
+    An object is agreed if more than half of its canvas's records clicked it. Only canvases with at least
+    ``min_records`` records are judged, and of a volunteer only the records that clicked something there.
+    """
+    clicks = _clustered_clicks(tables, distance)
+    objects = (
+        _objects(clicks)
+        .where(F.col("canvas_records") >= min_records)
+        .withColumn("agreed", F.col("support") > 0.5)
+        .select("cluster", "agreed", F.count_if("agreed").over(Window.partitionBy(*CANVAS)).alias("to_find"))
+    )
+    found, missed, stray = F.col("found"), F.col("missed"), F.col("stray")
+    return (
+        clicks.where(F.col("volunteer").isNotNull())
+        .select(*CANVAS, "id", "volunteer", "cluster")
+        .distinct()
+        .transform(attach, objects, ["cluster"])
+        .groupBy(*CANVAS, "id", "volunteer", "to_find")
+        .agg(F.count_if("agreed").alias("found"), F.count_if(~F.col("agreed")).alias("stray"))
+        .withColumn("missed", F.col("to_find") - found)
+        .groupBy("workflow_id", "volunteer")
+        .agg(*(F.sum(name).alias(name) for name in ("found", "missed", "stray")))
+        .withColumns({"precision": found / (found + stray), "recall": F.try_divide(found, found + missed)})
+    )
+
+
+def _clustered_clicks(tables: Tables, distance: float) -> DataFrame:
+    """Every mark of a single point, with the ``cluster`` that it belongs to."""
+    single = subject_marks(tables).where(F.size("marking") == 1)
+    return cluster_points(single.select(*CANVAS, "id", "volunteer", "details", F.inline("marking")), CANVAS, distance)
+
+
+def _objects(clicks: DataFrame) -> DataFrame:
+    objects = clicks.groupBy(*CANVAS, "cluster").agg(
+        F.min(F.struct("x", "y")).alias("smallest"),
+        F.count("*").alias("marks"),
+        F.count_distinct("id").alias("records"),
+        F.avg("x").alias("x"),
+        F.avg("y").alias("y"),
+    )
+    # Clusters keep their distance from each other, so the size of an image bounds how many share this window.
     return (
         attach(objects, count_per_canvas(clicks, "id", "canvas_records"), CANVAS)
         .withColumn("cluster_no", F.row_number().over(Window.partitionBy(*CANVAS).orderBy("smallest")))
         .withColumn("support", F.col("records") / F.col("canvas_records"))
-        .select(*CANVAS, "cluster_no", "marks", "records", "x", "y", "support")
     )

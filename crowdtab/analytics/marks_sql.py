@@ -35,7 +35,7 @@ FROM cells GROUP BY workflow_id, task, tool, cell_x, cell_y
 
 _MARKS = f"""{RECORDS},
 marks AS MATERIALIZED (
-    SELECT row_number() OVER () AS mark, id, r.workflow_id, subject, task, frame, tool,
+    SELECT row_number() OVER () AS mark, id, volunteer, r.workflow_id, subject, task, frame, tool, details,
            dense_rank() OVER (ORDER BY r.workflow_id, subject, task, frame, tool) AS canvas,
            [p.x FOR p IN marking] AS xs, [p.y FOR p IN marking] AS ys
     FROM records r JOIN stored_annotations USING (id)
@@ -60,8 +60,7 @@ SELECT workflow_id, subject, task, frame, tool, count(*) AS marks, count(DISTINC
 FROM boxes LEFT JOIN best USING (mark) GROUP BY ALL
 """
 
-MARK_CLUSTERS = f"""
-WITH RECURSIVE {_MARKS},
+_OBJECTS = f"""RECURSIVE {_MARKS},
 clicks AS (
     SELECT *, xs[1] AS x, ys[1] AS y, count(DISTINCT id) OVER (PARTITION BY canvas) AS drawers
     FROM marks WHERE len(xs) = 1
@@ -74,11 +73,46 @@ reached AS (
     SELECT mark AS seed, mark FROM links GROUP BY mark HAVING min(other) = mark
     UNION
     SELECT seed, other FROM reached JOIN links USING (mark)
+),
+clustered AS (SELECT * FROM clicks JOIN (SELECT mark, min(seed) AS seed FROM reached GROUP BY mark) USING (mark)),
+objects AS MATERIALIZED (
+    SELECT canvas, seed, drawers, workflow_id, subject, task, frame, tool,
+           row_number() OVER (PARTITION BY canvas ORDER BY min((c.x, c.y)))::INT AS cluster_no,
+           count(*) AS marks, count(DISTINCT id) AS records, avg(c.x) AS x, avg(c.y) AS y,
+           count(DISTINCT id) / drawers AS support
+    FROM clustered c GROUP BY canvas, seed, drawers, workflow_id, subject, task, frame, tool
+)"""
+
+MARK_CLUSTERS = f"""
+WITH {_OBJECTS}
+SELECT * EXCLUDE (canvas, seed, drawers) FROM objects
+"""
+
+MARK_DETAIL_CONSENSUS = f"""
+WITH {_OBJECTS},
+counts AS (
+    SELECT seed, detail_no, value, count(DISTINCT id) AS votes
+    FROM (SELECT seed, id, generate_subscripts(details, 1) - 1 AS detail_no, unnest(details) AS value FROM clustered)
+    GROUP BY ALL
+)
+SELECT workflow_id, subject, task, frame, tool, cluster_no, detail_no::INT AS detail_no, value, votes,
+       votes / sum(votes) OVER (PARTITION BY seed, detail_no) AS share
+FROM objects JOIN counts USING (seed)
+QUALIFY row_number() OVER (PARTITION BY seed, detail_no ORDER BY votes DESC, value) = 1
+"""
+
+CLICK_ACCURACY = f"""
+WITH {_OBJECTS},
+chances AS (
+    SELECT workflow_id, volunteer, support > 0.5 AS agreed,
+           EXISTS (FROM clustered c WHERE c.id = visits.id AND c.seed = objects.seed) AS clicked
+    FROM (SELECT DISTINCT canvas, id, volunteer FROM clustered) visits JOIN objects USING (canvas)
+    WHERE drawers >= 3 AND volunteer IS NOT NULL
+)
+SELECT *, found / (found + stray) AS precision, found / nullif(found + missed, 0) AS recall
+FROM (
+    SELECT workflow_id, volunteer, count(*) FILTER (agreed AND clicked) AS found,
+           count(*) FILTER (agreed AND NOT clicked) AS missed, count(*) FILTER (clicked AND NOT agreed) AS stray
+    FROM chances GROUP BY ALL
 )
-SELECT workflow_id, subject, task, frame, tool,
-       row_number() OVER (PARTITION BY canvas ORDER BY min((c.x, c.y)))::INT AS cluster_no,
-       count(*) AS marks, count(DISTINCT id) AS records, avg(c.x) AS x, avg(c.y) AS y,
-       count(DISTINCT id) / min(drawers) AS support
-FROM clicks c JOIN (SELECT mark, min(seed) AS seed FROM reached GROUP BY mark) USING (mark)
-GROUP BY workflow_id, subject, task, frame, tool, canvas, seed
 """

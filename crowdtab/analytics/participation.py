@@ -31,7 +31,8 @@ def rollup(classifications: DataFrame) -> DataFrame:
         "annotations": F.sum("annotations"),
     }
     levels = (
-        classifications.withColumns({"volunteer": volunteer(), "subject": subject(), "annotations": F.size("answered_tasks")})
+        classifications.withColumns({"volunteer": volunteer(), "subject": subject()})
+        .withColumn("annotations", F.size("answered_tasks"))
         .rollup("project_id", "workflow_id")
         .agg(
             F.lit(["workflow", "project", "all"])[depth].alias("level"),
@@ -204,4 +205,5 @@ def review_sample(classifications: DataFrame, size: int = 50) -> DataFrame:
     records = classifications.where(F.col("completed") & F.col("workflow_id").isNotNull())
     drawn = top_per_group(records, ["workflow_id"], [F.sha2(F.col("id").cast("string"), 256)], size, rank="sample_no")
     weights = records.groupBy("workflow_id").agg((F.count("*") / F.least(F.count("*"), F.lit(size))).alias("weight"))
-    return drawn.join(weights, "workflow_id").select("workflow_id", "sample_no", "id", "user_id", "subject_ids", "weight")
+    weighted = drawn.join(weights, "workflow_id")
+    return weighted.select("workflow_id", "sample_no", "id", "user_id", "subject_ids", "weight")

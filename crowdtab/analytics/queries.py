@@ -123,6 +123,11 @@ def gold_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     return consensus.gold_accuracy(TableFolder(spark, data_dir).tables())
 
 
+def learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How accuracy on gold-standard subjects changes with a volunteer's experience in the workflow."""
+    return consensus.learning_curve(TableFolder(spark, data_dir).tables())
+
+
 def gold_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which survey choices are mistaken for which."""
     return consensus.gold_confusion(TableFolder(spark, data_dir).tables())
@@ -148,6 +153,16 @@ def mark_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return marks.clusters(TableFolder(spark, data_dir).tables())
 
 
+def mark_detail_consensus(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The majority answer to each follow-up question about each clicked object."""
+    return marks.detail_consensus(TableFolder(spark, data_dir).tables())
+
+
+def click_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each volunteer's precision and recall at clicking the objects that the crowd agrees on."""
+    return marks.click_accuracy(TableFolder(spark, data_dir).tables())
+
+
 def activity_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records and distinct volunteers per workflow, per project and overall."""
     return participation.rollup(TableFolder(spark, data_dir).tables().classifications)

@@ -102,5 +102,6 @@ def project_overlap(classifications: DataFrame) -> DataFrame:
         .join(sketches.toDF("project_b", "sketch_b"), "project_b")
         .withColumn("combined", either)
         .withColumn("shared", F.least(both, F.col("combined")))
-        .select("project_a", "project_b", "shared", "combined", (F.col("shared") / F.col("combined")).alias("similarity"))
+        .withColumn("similarity", F.col("shared") / F.col("combined"))
+        .select("project_a", "project_b", "shared", "combined", "similarity")
     )

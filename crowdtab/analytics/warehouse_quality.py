@@ -35,7 +35,8 @@ def audit(tables: Tables) -> DataFrame:
     tasks_differ = (F.col("annotation_rows") != F.array_size("answered_tasks")) | (
         F.sort_array("answered_tasks") != F.flatten(F.transform("stored", repeated))
     )
-    keys_differ = (F.col("metadata_keys") != F.col("keys")) | F.exists("stored", lambda part: part["keys"] != F.col("keys"))
+    annotation_keys_differ = F.exists("stored", lambda part: part["keys"] != F.col("keys"))
+    keys_differ = (F.col("metadata_keys") != F.col("keys")) | annotation_keys_differ
     problems = {
         "no_classification": F.col("keys").isNull(),
         "no_metadata": F.col("keys").isNotNull() & F.col("metadata_keys").isNull(),

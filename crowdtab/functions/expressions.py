@@ -11,8 +11,11 @@ from pyspark.sql import functions as F
 
 
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with ``value`` computed once; Spark shares no subexpressions inside lambdas."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
+    """``body(value)`` with ``value`` computed once; Spark shares no subexpressions inside lambdas.
+
+    A fold over no elements hands its start value straight to its last step, without copying it.
+    """
+    return F.aggregate(F.array(), value, lambda kept, _: kept, lambda bound: body(bound))
 
 
 def all_of(conditions: Iterable[Column]) -> Column:

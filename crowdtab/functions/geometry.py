@@ -16,6 +16,11 @@ def distance(start: Column, end: Column) -> Column:
     return F.hypot(end["x"] - start["x"], end["y"] - start["y"])
 
 
+def between(start: Column, end: Column, fraction: Column) -> Column:
+    """The point that lies ``fraction`` of the way from ``start`` to ``end``."""
+    return point(*(start[axis] + fraction * (end[axis] - start[axis]) for axis in "xy"))
+
+
 def bounding_box(points: Column) -> dict[str, Column]:
     return {
         "min_x": F.array_min(points["x"]),

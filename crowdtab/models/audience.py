@@ -37,7 +37,8 @@ def segments(classifications: DataFrame, count: int = 5, starts: int = 4) -> Dat
         return users.withColumn("segment", F.lit(0))
 
     logarithms = users.withColumn("logarithms", array_to_vector(F.array(*map(F.ln, _PROFILE))))
-    profiles = StandardScaler(inputCol="logarithms", outputCol="features", withMean=True).fit(logarithms).transform(logarithms)
+    scaler = StandardScaler(inputCol="logarithms", outputCol="features", withMean=True)
+    profiles = scaler.fit(logarithms).transform(logarithms)
 
     def attempt(seed: int) -> KMeansModel:
         return KMeans(k=count, seed=seed, tol=1e-3).fit(profiles)

@@ -12,7 +12,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from crowdtab.functions.geometry import distance, path_length, point, signed_area, sum_over_steps
+from crowdtab.functions.geometry import between, distance, path_length, point, signed_area, sum_over_steps
 from crowdtab.operators.canvases import CANVAS, count_per_canvas, subject_marks
 from crowdtab.operators.groups import attach, first_per_group
 from crowdtab.operators.hints import compute_once
@@ -23,7 +23,9 @@ from crowdtab.scratch import materialize
 _MEDIAN_ACCURACY = 1000
 
 
-def outline_consensus(tables: Tables, tolerance: float = 20.0, vertices: int = 24, min_volunteers: int = 2) -> DataFrame:
+def outline_consensus(
+    tables: Tables, tolerance: float = 20.0, vertices: int = 24, min_volunteers: int = 2
+) -> DataFrame:
     """A row per object that at least ``min_volunteers`` drew, with its fused ``outline``.
 
     Shapes of one ``kind`` show the same object if both their centres and their extents are connected by steps of up
@@ -32,10 +34,10 @@ def outline_consensus(tables: Tables, tolerance: float = 20.0, vertices: int = 2
     move it. ``spread`` is the volunteers' root mean square distance from it; ``support`` is their share of all who
     drew on the canvas.
     """
-    shapes = materialize(_described(subject_marks(tables).where(F.size("marking") > 1)))
+    shapes = _described(subject_marks(tables).where(F.size("marking") > 1))
     at_one_place = cluster_points(shapes.select("*", "centre.*"), [*CANVAS, "kind"], tolerance)
     by_extent = at_one_place.withColumnRenamed("cluster", "place").drop("x", "y").select("*", "extent.*")
-    drawings = cluster_points(materialize(by_extent), ["place"], tolerance)
+    drawings = cluster_points(by_extent, ["place"], tolerance)
     drawings = materialize(first_per_group(drawings, ["cluster", "drawer"], ["id", "path"]))
 
     objects = drawings.groupBy(*CANVAS, "kind", "cluster").agg(
@@ -43,7 +45,7 @@ def outline_consensus(tables: Tables, tolerance: float = 20.0, vertices: int = 2
     )
     objects = objects.where(F.col("volunteers") >= min_volunteers)
     aligned = _aligned(attach(drawings, objects.select("cluster", "heading"), ["cluster"]), vertices)
-    drawers = count_per_canvas(shapes, "drawer", "drawers")
+    drawers = count_per_canvas(at_one_place, "drawer", "drawers")
     return (
         attach(objects.join(_fused(aligned), "cluster"), drawers, CANVAS)
         .withColumn("object_no", F.row_number().over(Window.partitionBy(*CANVAS).orderBy("outline")))
@@ -89,7 +91,8 @@ def _aligned(drawings: DataFrame, vertices: int) -> DataFrame:
     path = F.col("path")
     along = (path[1]["x"] - path[0]["x"]) * F.cos("heading") + (path[1]["y"] - path[0]["y"]) * F.sin("heading")
     lines = drawings.where(F.col("kind") == "line")
-    ends = lines.select("cluster", F.posexplode(F.when(along < 0, F.reverse(path)).otherwise(path)).alias("vertex", "at"))
+    forward = F.when(along < 0, F.reverse(path)).otherwise(path)
+    ends = lines.select("cluster", F.posexplode(forward).alias("vertex", "at"))
     return ends.union(_resampled(drawings.where(F.col("kind") == "polygon"), vertices))
 
 
@@ -101,7 +104,9 @@ def _resampled(polygons: DataFrame, vertices: int) -> DataFrame:
     """
     path, reached = F.col("path"), F.col("reached")
     steps = F.transform(F.slice(path, 2, F.size(path)), lambda end, place: distance(path[place], end))
-    running_total = F.aggregate(steps, F.array(F.lit(0.0)), lambda sums, step: F.array_append(sums, F.element_at(sums, -1) + step))
+    running_total = F.aggregate(
+        steps, F.array(F.lit(0.0)), lambda sums, step: F.array_append(sums, F.element_at(sums, -1) + step)
+    )
     perimeter = F.element_at(reached, -1)
 
     def harmonic(total: Column, place: Column) -> Column:
@@ -127,7 +132,7 @@ def _resampled(polygons: DataFrame, vertices: int) -> DataFrame:
         .select(
             "cluster",
             F.pmod(tick, F.lit(vertices)).cast("int").alias("vertex"),
-            point(*(F.col(f"p.{axis}") + progress * (F.col(f"q.{axis}") - F.col(f"p.{axis}")) for axis in "xy")).alias("at"),
+            between(F.col("p"), F.col("q"), progress).alias("at"),
         )
     )
 

@@ -7,14 +7,15 @@ from datetime import timedelta
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crowdtab.functions.clock import duration_seconds, micros
 from crowdtab.functions.records import is_gold, viewport_size, volunteer
-from crowdtab.operators.ballots import ITEM, answer_sets, gold_attempts, subject_records
-from crowdtab.operators.hints import compute_once
+from crowdtab.operators.ballots import ITEM, answer_sets, gold_answers, subject_records
 from crowdtab.operators.groups import attach
+from crowdtab.operators.hints import compute_once
 from crowdtab.operators.normalize import Tables
 from crowdtab.scratch import materialize, materialize_measured
 
@@ -31,17 +32,17 @@ def _held_out_probabilities(examples: DataFrame, label: str, features: dict[str,
     Missing features count as 0. If the others lack one of the two outcomes, every probability is one half.
     """
     filled = {name: F.zeroifnull(feature.cast("double")) for name, feature in features.items()}
-    outcome, training = F.col(label).cast("double"), ~F.col("held_out")
+    outcome, training = F.col(label), ~F.col("held_out")
     examples, seen = materialize_measured(
-        examples.withColumns(filled), positive=F.count_if(training & F.col(label)), negative=F.count_if(training & ~F.col(label))
+        examples.withColumns(filled), positive=F.count_if(training & outcome), negative=F.count_if(training & ~outcome)
     )
     if not (seen.positive and seen.negative):
         return examples.where("held_out").withColumn("probability", F.lit(0.5))
 
     assembled = VectorAssembler(inputCols=list(features), outputCol="features").transform(examples)
-    model = LogisticRegression(regParam=0.01, maxIter=30, tol=1e-5).fit(assembled.where(training).withColumn("label", outcome))
-    terms = (F.col(name) * weight for name, weight in zip(features, model.coefficients.toArray().tolist(), strict=True))
-    return examples.where("held_out").withColumn("probability", 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept)))))
+    lessons = assembled.where(training).withColumn("label", outcome.cast("double"))
+    model = LogisticRegression(regParam=0.01, maxIter=30, tol=1e-5).fit(lessons)
+    return model.transform(assembled.where("held_out")).withColumn("probability", vector_to_array("probability")[1])
 
 
 def answer_correctness(tables: Tables) -> DataFrame:
@@ -50,9 +51,15 @@ def answer_correctness(tables: Tables) -> DataFrame:
     Gold records supply the labels and nothing else: all features come from ordinary records, so the model can
     equally score subjects that have no gold answer.
     """
-    labels = gold_attempts(tables).select("id", "task", "correct", F.col("subject").rlike(r"[05]\z").alias("held_out"))
-    seconds = tables.metadata.select("id", duration_seconds().alias("seconds"))
-    examples = labels.join(_answers_among_peers(tables), ["id", "task"]).join(seconds, "id", "left")
+    records = subject_records(tables).select(
+        "id", "workflow_id", "subject", "volunteer", "completed", "expert_classifier", "gold_standard"
+    )
+    given = materialize(records.join(answer_sets(tables.annotations), "id"))
+    examples = (
+        attach(_among_peers(given.where(~is_gold())), gold_answers(given, "chosen"), ITEM)
+        .join(tables.metadata.select("id", duration_seconds().alias("seconds")), "id", "left")
+        .withColumns({"correct": F.col("chosen") == F.col("gold"), "held_out": F.col("subject").rlike(r"[05]\z")})
+    )
     features = {
         "agreement": (F.col("agreeing") + 0.5) / (F.col("peers") + 1),
         "lead": F.tanh((F.col("agreeing") + 1 - F.col("strongest_rival")) / 2),
@@ -67,15 +74,10 @@ def answer_correctness(tables: Tables) -> DataFrame:
     return _held_out_probabilities(examples, "correct", features).select("id", "task", "correct", "probability")
 
 
-def _answers_among_peers(tables: Tables) -> DataFrame:
-    """Each ordinary answer with how the other answers to its item compare, and how its volunteer's usually do."""
-    records = subject_records(tables).where(~is_gold())
-    answers = materialize(
-        records.join(answer_sets(tables.annotations), "id").select(
-            "id", *ITEM, "chosen", "volunteer", "completed", "expert_classifier"
-        )
-    )
-    item = Window.partitionBy(*ITEM).orderBy(F.desc("count")).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+def _among_peers(answers: DataFrame) -> DataFrame:
+    """Each answer with how the other answers to its item compare, and how its volunteer's usually do."""
+    by_count = Window.partitionBy(*ITEM).orderBy(F.desc("count"))
+    item = by_count.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     most, second_most = (F.nth_value("count", place).over(item) for place in (1, 2))
     standings = (
         answers.groupBy(*ITEM, "chosen")
@@ -104,12 +106,13 @@ def volunteer_return(tables: Tables) -> DataFrame:
     Features describe only those first 24 hours. Users who started too recently for the outcome to be known are
     left out.
     """
-    records = tables.classifications.dropna(subset=["user_id", "created_at"]).withColumn("instant", F.unix_micros("created_at"))
+    records = tables.classifications.dropna(subset=["user_id", "created_at"])
+    instant = F.unix_micros("created_at")
     users, log = materialize_measured(
-        records.groupBy("user_id").agg(F.min("instant").alias("start"), F.max("instant").alias("end")), end=F.max("end")
+        records.groupBy("user_id").agg(F.min(instant).alias("start"), F.max(instant).alias("end")), end=F.max("end")
     )
     observed = users.where(F.col("start") + micros(_RETURN_PERIOD) <= log.end)
-    age = F.col("instant") - F.col("start")
+    age = instant - F.col("start")
 
     def on_first_day(value: Column) -> Column:
         return F.when(age < micros(_FIRST_DAY), value)
@@ -150,9 +153,11 @@ def expected_durations(tables: Tables, passes: int = 2, shrinkage: float = 2.0)
     """
     timed = compute_once(tables.metadata, seconds=duration_seconds()).select("id", "seconds")
     training = F.col("id") % _HELD_OUT_ONE_IN != 0
+    described = tables.classifications.select(
+        "id", "workflow_id", volunteer().alias("volunteer"), F.size("answered_tasks").alias("work")
+    )
     records, overall = materialize_measured(
-        tables.classifications.select("id", "workflow_id", volunteer().alias("volunteer"), F.size("answered_tasks").alias("work"))
-        .join(timed.where((F.col("seconds") > 0) & (F.col("seconds") <= _LONGEST_WORK_SECONDS)), "id"),
+        described.join(timed.where((F.col("seconds") > 0) & (F.col("seconds") <= _LONGEST_WORK_SECONDS)), "id"),
         mean=F.coalesce(F.avg(F.when(training, F.ln("seconds"))), F.lit(math.log(_DEFAULT_WORK_SECONDS))),
     )
     factors = {"of_workflow": ["workflow_id"], "of_volunteer": ["volunteer"], "of_work": ["workflow_id", "work"]}
@@ -166,7 +171,8 @@ def expected_durations(tables: Tables, passes: int = 2, shrinkage: float = 2.0)
     for name in list(factors) * passes:
         effects.pop(name, None)
         effect = F.sum(F.ln("seconds") - F.col("predicted")) / (F.count("*") + shrinkage)
-        effects[name] = materialize(with_prediction(records.where(training)).groupBy(*factors[name]).agg(effect.alias(name)))
+        explained = with_prediction(records.where(training))
+        effects[name] = materialize(explained.groupBy(*factors[name]).agg(effect.alias(name)))
 
     held_out = with_prediction(records.where(~training))
     return held_out.select("id", "workflow_id", "seconds", F.exp("predicted").alias("predicted_seconds"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crowdtab.models import audience, outlines, predictions, ranking, voting
+from crowdtab.models import audience, outlines, predictions, ranking, skill, voting
 from crowdtab.sources.folder import TableFolder
 
 
@@ -20,7 +20,7 @@ def confusion_weighted_consensus(spark: SparkSession, data_dir: str) -> DataFram
 
 def skill_and_difficulty(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each volunteer's skill and each subject's difficulty, fitted without gold labels."""
-    return voting.skill_and_difficulty(TableFolder(spark, data_dir).tables())
+    return skill.skill_and_difficulty(TableFolder(spark, data_dir).tables())
 
 
 def pairwise_subject_ranking(spark: SparkSession, data_dir: str) -> DataFrame:

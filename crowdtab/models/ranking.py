@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crowdtab.operators.ballots import QUESTION, sole_answers
@@ -20,12 +20,13 @@ def _meetings(tables: Tables, workflows: DataFrame) -> DataFrame:
         .join(pairwise, "workflow_id", "left_semi")
         .join(sole_answers(tables.annotations).where(F.col("value").isin(0, 1)), "id")
     )
-    sides = (
-        F.struct(subjects[side].alias("subject"), subjects[1 - side].alias("opponent"), (F.col("value") == side).alias("won"))
-        for side in (0, 1)
-    )
+
+    def side(place: int) -> Column:
+        won = F.col("value") == place
+        return F.struct(subjects[place].alias("subject"), subjects[1 - place].alias("opponent"), won.alias("won"))
+
     return (
-        games.select(*QUESTION, F.inline(F.array(*sides)))
+        games.select(*QUESTION, F.inline(F.array(side(0), side(1))))
         .groupBy(*QUESTION, "subject", "opponent")
         .agg(F.count("*").alias("games"), F.count_if("won").alias("wins"))
     )

@@ -55,7 +55,8 @@ def weighted_consensus(tables: Tables, iterations: int = 5) -> DataFrame:
         )
 
     def reweighed(weights: DataFrame) -> DataFrame:
-        return attach(election.votes, shares(weights), ["item", "value"]).groupBy("voter").agg(F.avg("share").alias("weight"))
+        backed = attach(election.votes, shares(weights), ["item", "value"])
+        return backed.groupBy("voter").agg(F.avg("share").alias("weight"))
 
     weights = iterate(election.voters.select("voter", F.lit(1.0).alias("weight")), reweighed, iterations)
     return election.items.join(shares(weights), "item").select(*ITEM, "value", "votes", "share")
@@ -104,69 +105,3 @@ def confusion_weighted_consensus(tables: Tables, iterations: int = 10) -> DataFr
         .agg(F.min("truth").alias("value"))
     )
     return election.items.join(verdicts, "item").select(*ITEM, "voters", "value", "probability")
-
-
-def skill_and_difficulty(tables: Tables, iterations: int = 12, usual_skill: float = 2.0) -> DataFrame:
-    """A row per volunteer and per subject, with the fitted skill or difficulty as ``estimate``.
-
-    A volunteer is ``exp(skill - difficulty)`` times likelier to give an item's true answer than any one wrong
-    answer, in the spirit of Whitehill et al. (2009). True answers are unknown, so the fit is by expectation and
-    maximisation. Skills are drawn toward ``usual_skill`` and difficulties toward 0 by normal priors of variance 1,
-    which keeps estimates from few answers moderate.
-
-    ``accuracy`` is the expected share of right ones among the row's ``answers``. ``standard_error`` treats all
-    other estimates and the true answers as known, so it is a lower bound.
-    """
-    cast = materialize(votes(tables))
-    roles = cast.unpivot([], ["volunteer", "subject"], "kind", "name")
-    parties = number_groups(roles, ["kind", "name"], "party", F.count("*").alias("answers"))
-    items = number_groups(cast, ITEM, "item", F.count("*").alias("voters"))
-    coded = attach(cast, cast.groupBy(*QUESTION).agg(F.count_distinct("value").alias("classes")), QUESTION)
-    for kind in ("volunteer", "subject"):
-        numbers = parties.where(F.col("kind") == kind).select(F.col("name").alias(kind), F.col("party").alias(f"{kind}_no"))
-        coded = coded.join(numbers, kind)
-    coded = materialize(coded.join(items, list(ITEM)).select("item", "value", "classes", "volunteer_no", "subject_no"))
-
-    def fit_of(effects: DataFrame) -> DataFrame:
-        """Per party, the sums that judge its ``effect``: what it adds to the log odds of a right answer."""
-        scored = coded.join(effects.toDF("volunteer_no", "volunteer_effect"), "volunteer_no")
-        scored = scored.join(effects.toDF("subject_no", "subject_effect"), "subject_no")
-        scored = scored.withColumn("edge", usual_skill + F.col("volunteer_effect") + F.col("subject_effect"))
-        expected = 1 / (1 + (F.col("classes") - 1) * F.exp(-F.col("edge")))
-        both = (F.struct(f"{kind}_no", f"{kind}_effect").cast(effects.schema) for kind in ("volunteer", "subject"))
-        return (
-            attach(scored, _truth_probabilities(scored), ["item", "value"])
-            .select("right", expected.alias("expected"), F.inline(F.array(*both)))
-            .groupBy("party", "effect")
-            .agg(
-                F.avg("right").alias("accuracy"),
-                (F.sum(F.col("right") - F.col("expected")) - F.col("effect")).alias("slope"),
-                (F.sum(F.col("expected") * (1 - F.col("expected"))) + 1).alias("curvature"),
-            )
-        )
-
-    def improved(effects: DataFrame) -> DataFrame:
-        # A Newton step, shortened because the volunteer and the subject of each answer move at the same time.
-        step = F.tanh(F.col("slope") / (1.5 * F.col("curvature")))
-        return fit_of(effects).select("party", (F.col("effect") + step).alias("effect"))
-
-    effects = iterate(materialize(parties.select("party", F.lit(0.0).alias("effect"))), improved, iterations)
-    estimate = F.when(F.col("kind") == "volunteer", usual_skill + F.col("effect")).otherwise(-F.col("effect"))
-    return parties.join(fit_of(effects), "party").select(
-        "kind", "name", "answers", estimate.alias("estimate"), (1 / F.sqrt("curvature")).alias("standard_error"), "accuracy"
-    )
-
-
-def _truth_probabilities(scored: DataFrame) -> DataFrame:
-    """The probability that each voted value is ``right``. Its log odds against a value without votes add up."""
-    item = Window.partitionBy("item")
-    unvoted = F.col("classes") - F.count("*").over(item)
-    return (
-        scored.groupBy("item", "classes", "value")
-        .agg(F.sum("edge").alias("score"))
-        .withColumn("rest", F.ln(unvoted))
-        .withColumn("top", F.greatest(F.max("score").over(item), "rest"))
-        .withColumn("odds", F.exp(F.col("score") - F.col("top")))
-        .withColumn("total", F.sum("odds").over(item) + F.zeroifnull(F.exp(F.col("rest") - F.col("top"))))
-        .select("item", "value", (F.col("odds") / F.col("total")).alias("right"))
-    )

@@ -1,4 +1,4 @@
-"""What the exact methods in ``voting`` return, in DuckDB SQL (see ``operators.shared_sql``). Iterations are unrolled."""
+"""What the exact methods in ``voting`` return, in DuckDB SQL with unrolled loops (see ``operators.shared_sql``)."""
 
 from crowdtab.operators.shared_sql import VOTES
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crowdtab.functions.records import is_gold, subject, volunteer
@@ -43,14 +43,20 @@ def votes(tables: Tables) -> DataFrame:
     return ballots(tables).join(sole_answers(tables.annotations), "id")
 
 
-def judged_by_gold(tables: Tables, answers: DataFrame, column: str) -> DataFrame:
-    """The ``answers`` of ordinary records, each with the ``gold`` answer to its item; items without one drop out.
+def most_voted(column: str) -> Column:
+    """The aggregate that picks the ``column`` with the most ``votes``, the smallest on a tie."""
+    return F.min(F.struct(-F.col("votes"), column))[column]
+
+
+def gold_answers(given: DataFrame, column: str) -> DataFrame:
+    """Per item, as ``gold``, the ``column`` of the highest-id gold-standard record among the ``given`` answers."""
+    return given.where(is_gold()).groupBy(*ITEM).agg(F.max_by(column, "id").alias("gold"))
 
-    The gold answer is ``column`` of the highest-id gold-standard record that answers the item.
-    """
+
+def judged_by_gold(tables: Tables, answers: DataFrame, column: str) -> DataFrame:
+    """The ``answers`` of ordinary records, each with the ``gold`` answer to its item; items without one drop out."""
     given = subject_records(tables).join(answers, "id")
-    gold = given.where(is_gold()).groupBy(*ITEM).agg(F.max_by(column, "id").alias("gold"))
-    return attach(given.where(~is_gold()), gold, ITEM)
+    return attach(given.where(~is_gold()), gold_answers(given, column), ITEM)
 
 
 def gold_attempts(tables: Tables) -> DataFrame:

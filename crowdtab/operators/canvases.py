@@ -13,9 +13,10 @@ CANVAS = (*ITEM, "frame", "tool")
 
 
 def subject_marks(tables: Tables) -> DataFrame:
-    """Every non-empty ``marking`` with its ``CANVAS`` and its record's ``id`` and ``volunteer``."""
-    marks = tables.annotations.where(F.array_size("marking") > 0).select("id", "task", "frame", "tool", "marking")
-    return subject_records(tables).select("id", "workflow_id", "subject", "volunteer").join(marks, "id")
+    """Every non-empty ``marking`` with its ``details``, its ``CANVAS`` and its record's ``id`` and ``volunteer``."""
+    marks = tables.annotations.select("id", "task", "frame", "tool", "marking", "details")
+    records = subject_records(tables).select("id", "workflow_id", "subject", "volunteer")
+    return records.join(marks.where(F.array_size("marking") > 0), "id")
 
 
 def count_per_canvas(marks: DataFrame, column: str, name: str) -> DataFrame:

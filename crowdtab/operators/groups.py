@@ -59,7 +59,8 @@ def exact_median(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     Counts per band of values locate the middle; only the one or two bands that hold it are then ordered, as counts
     per distinct value. No task sorts or holds a whole group. Groups with only nulls get no row.
     """
-    banded = rows.where(F.col(value).isNotNull()).select(*keys, value, F.shiftright(value, _MEDIAN_BAND_BITS).alias("band"))
+    band = F.shiftright(value, _MEDIAN_BAND_BITS)
+    banded = rows.where(F.col(value).isNotNull()).select(*keys, value, band.alias("band"))
     group = Window.partitionBy(*keys)
     lower, upper = F.floor((F.col("total") + 1) / 2), F.floor(F.col("total") / 2) + 1
     holds_middle = (F.col("through") >= lower) & (F.col("through") - F.col("count") < upper)

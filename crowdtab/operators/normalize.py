@@ -110,8 +110,9 @@ def _decoded_columns() -> dict[str, Column]:
 @cache
 def _diagnosis_columns() -> dict[str, Column]:
     refusals = F.transform(elements_of(parse_json(F.col("annotations"))), is_refused_entry)
+    first_refusal = F.array_position(refusals, True).cast("int") - 1
     return {
         "metadata_fault": F.when(F.col("bad_metadata"), refusal_fault(F.col("metadata"))),
         "annotations_fault": F.when(F.col("bad_annotations"), refusal_fault(F.col("annotations"))),
-        "first_bad_entry": bind(F.array_position(refusals, True).cast("int"), lambda place: F.when(place > 0, place - 1)),
+        "first_bad_entry": bind(first_refusal, lambda place: F.when(place >= 0, place)),
     }

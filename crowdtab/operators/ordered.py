@@ -61,7 +61,8 @@ def _scan(
     totals = blocked.groupBy(*keys, block).agg(aggregate(value).alias("_total"))
     carries = _scan(totals, keys, block, F.col("_total"), carry, block_bits[1:], aggregate, combine).drop("_total")
     local = blocked.withColumn(name, before_within(*keys, block))
-    return attach(local, carries, [*keys, block]).withColumn(name, combine(F.col(name), F.col(carry))).drop(block, carry)
+    carried = attach(local, carries, [*keys, block])
+    return carried.withColumn(name, combine(F.col(name), F.col(carry))).drop(block, carry)
 
 
 def in_time_blocks(rows: DataFrame, length: timedelta, reach: timedelta) -> DataFrame:
@@ -90,4 +91,5 @@ def number_sessions(spans: DataFrame, keys: Sequence[str], gap: timedelta) -> Da
     in_order = Window.partitionBy(*keys).orderBy("start", "end")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     opens = F.coalesce(F.col("start") - reached > micros(gap), F.lit(True))
-    return spans.withColumn("_opens", opens).withColumn("session_no", F.count_if("_opens").over(in_order)).drop("_opens")
+    marked = spans.withColumn("_opens", opens)
+    return marked.withColumn("session_no", F.count_if("_opens").over(in_order)).drop("_opens")

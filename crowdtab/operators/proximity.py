@@ -23,12 +23,13 @@ def cluster_points(points: DataFrame, keys: Sequence[str], distance: float) -> D
     What remains is a graph of cells, which is small however many points crowd into them.
     """
     cell = [*keys, "cell_x", "cell_y"]
-    placed = points.withColumns({f"cell_{axis}": F.rint(F.col(axis) / (distance * _CELL_SIDE)) for axis in "xy"})
+    grid = {f"cell_{axis}": F.rint(F.col(axis) / (distance * _CELL_SIDE)) for axis in "xy"}
+    placed = materialize(points.withColumns(grid))
     cells = materialize(placed.groupBy(*cell).agg(_outline()).withColumn("node", F.monotonically_increasing_id()))
     located = attach(placed, cells.select(*cell, "node"), cell).select("node", "x", "y")
     components = connected_components(_links(cells, located, keys, distance))
     clusters = cells.join(components, "node", "left").select(*cell, F.coalesce("component", "node").alias("cluster"))
-    return attach(placed, clusters, cell).drop("cell_x", "cell_y")
+    return materialize(attach(placed, clusters, cell).drop("cell_x", "cell_y"))
 
 
 def _outline() -> Column:

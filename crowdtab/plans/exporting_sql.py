@@ -7,7 +7,7 @@ WITH {LABELS}
 SELECT workflow_id, content_id, text_key, label FROM primary_texts JOIN labels USING (content_id)
 """
 
-CSV_FROM_WAREHOUSE = f"""
+EXPORT_ROWS = f"""
 WITH {LABELS}, {DEVICES}
 SELECT c.id, user_id, updated_at, created_at, user_group_id, completed, gold_standard, expert_classifier,
        workflow_version, array_to_string(subject_ids, ',') AS subject_ids, user_ip,
@@ -27,9 +27,11 @@ JOIN primary_texts w ON w.workflow_id = c.workflow_id
 LEFT JOIN labels q ON q.content_id = w.content_id AND q.text_key = task || '.question'
 LEFT JOIN labels t ON t.content_id = w.content_id AND t.text_key = task || '.tools.' || tool || '.label'
 LEFT JOIN labels v ON v.content_id = w.content_id AND v.text_key = task || '.answers.' || value || '.label'
-WHERE c.project_id = 3
+WHERE c.project_id IS NOT NULL
 """
 
+CSV_FROM_WAREHOUSE = f"SELECT * FROM ({EXPORT_ROWS}) WHERE project_id = 3"
+
 EXPORT_PER_RECORD = f"""
 WITH {LABELS},
 responses AS (

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crowdtab import schemas
-from crowdtab.operators import export_forms, messages
+from crowdtab.operators import export, export_forms, messages
 from crowdtab.operators.normalize import DecodedRecords, decode_records
 from crowdtab.operators.wording import labels_of
 from crowdtab.plans import exporting, loading, maintenance, summaries
@@ -131,6 +131,19 @@ def warehouse_reload_project(spark: SparkSession, data_dir: str, project_id: int
     )
 
 
+def export_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labelled export rows of all projects, from the stored tables, for use in Spark rather than as files."""
+    folder = TableFolder(spark, data_dir)
+    return export.export_tables(folder.tables(), folder.wording())
+
+
+def export_rows_from_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labelled export rows of all projects, in a single pass over the raw records."""
+    folder = TableFolder(spark, data_dir)
+    records = decode_records(folder.records().where(F.col("project_id").isNotNull())).records()
+    return export.export_records(records, folder.wording())
+
+
 def csv_from_database(spark: SparkSession, data_dir: str, project_id: int = DEFAULT_PROJECT) -> DataFrame:
     """The rows of one project's labelled CSV file, exported straight from the raw records."""
     output = f"{scratch_folder(spark)}/export.csv"

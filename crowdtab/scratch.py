@@ -10,7 +10,6 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
-from pyspark.sql import functions as F
 
 from crowdtab.files import Location
 
@@ -52,10 +51,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage, pins one state of a changing source and gives the optimizer a true size to plan
     later joins with.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _stored(rows, f"{scratch_folder(rows.sparkSession)}/rows")
 
 
 def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, Row]:
@@ -65,7 +61,16 @@ def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame
 
 
 def iterate(state: DataFrame, step: Callable[[DataFrame], DataFrame], times: int) -> DataFrame:
-    """Apply ``step`` so many times, storing each result: plans stay short and a lost executor costs one step."""
-    for _ in range(times):
-        state = materialize(step(state))
+    """Apply ``step`` so many times, storing each result: plans stay short and a lost executor costs one step.
+
+    A step needs only the result before it, so two scratch tables take turns.
+    """
+    folder = scratch_folder(state.sparkSession)
+    for number in range(times):
+        state = _stored(step(state), f"{folder}/{number % 2}")
     return state
+
+
+def _stored(rows: DataFrame, scratch_path: str) -> DataFrame:
+    rows.write.parquet(scratch_path, mode="overwrite")
+    return rows.sparkSession.read.schema(rows.schema).parquet(scratch_path)

@@ -27,7 +27,11 @@ HOURLY_ACTIVITY = LiveTable(
 
 # Times are microseconds. A session that was merged into an earlier one is revised to have no counts.
 VISITS = Table("visits", schema_of(volunteer=STRING, instant=LONG, id=LONG, project_id=LONG), sort_by=("instant",))
-SESSIONS = LiveTable("sessions", schema_of(volunteer=STRING, start=LONG), schema_of(end=LONG, records=LONG, projects=LONG))
+SESSIONS = LiveTable(
+    "sessions",
+    schema_of(volunteer=STRING, start=LONG),
+    schema_of(end=LONG, records=LONG, projects=LONG),
+)
 
 DRAFTS = LiveTable(
     "drafts",

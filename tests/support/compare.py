@@ -21,7 +21,8 @@ def rows_of(result: DataFrame | pa.Table | list[dict]) -> list[dict]:
 
 def export_rows_of(export: DataFrame | pa.Table) -> list[dict]:
     """Export rows with their two JSON columns parsed, since the spelling of those does not matter."""
-    return [row | {name: row[name] and json.loads(row[name]) for name in ("answers", "filters")} for row in rows_of(export)]
+    as_json = ("answers", "filters")
+    return [row | {name: row[name] and json.loads(row[name]) for name in as_json} for row in rows_of(export)]
 
 
 def assert_same_rows(actual, expected) -> None:

@@ -36,7 +36,8 @@ class Dataset:
         """A new folder with these rows. Other tables are empty and other columns null."""
         folder.mkdir(parents=True, exist_ok=True)
         for name, schema in SCHEMAS.items():
-            pq.write_table(pa.Table.from_pylist(rows.get(name, []), to_arrow_schema(schema)), folder / f"{name}.parquet")
+            table = pa.Table.from_pylist(rows.get(name, []), to_arrow_schema(schema))
+            pq.write_table(table, folder / f"{name}.parquet")
         return cls(folder)
 
     def edited(self, folder: Path, table: str, where: Callable[[dict], bool], **values) -> Dataset:

@@ -11,7 +11,9 @@ STOP = "stopped by the test"
 
 
 @contextmanager
-def stopped_at(owner: type, method: str, when: Callable[..., bool] = lambda *_: True, after: bool = False) -> Iterator[None]:
+def stopped_at(
+    owner: type, method: str, when: Callable[..., bool] = lambda *_: True, after: bool = False
+) -> Iterator[None]:
     """Expect the block to fail because a call of ``method`` that meets ``when`` does, before or ``after`` its work."""
     original = getattr(owner, method)
 

@@ -18,8 +18,10 @@ LANGUAGES = ["en", "en", "EN", "en-GB", "de", "pt-br", "PT-BR", "pt", " en", "",
 VERSIONS = ["9.9", "9.10", "09.10", "10.1", "10.1", "9", "1.2.3", "9.9\n", "1234567890.1", None]
 OFFSETS = ["0", "3600", "-43200", "50400", "50401", "-0", "19800", "+3600", " 60", "60\n", "1e3", "٣", "", None]
 AGENTS = ["Quill/1.0 (x)", "Quill/2", "quill/2", "Tin/3\n4", "/1", "Tin 3/", "Ünder/1", " Tin/1", "", None]
-BAD_CLOCKS = ["", "2023-02-30T10:00:00Z", "2023-04-05 06:07:08Z", "2023-04-05T06:07:08", "2023-04-05T06:07:08.12Z", None]
-PAUSES = [0, 0, 0.000001, 1, 4.5, 5, 5, 5.000001, 59.999999, 60, 600, 601, 1799, 1800, 1800.000001, 86400, 86401, 600000]
+BAD_CLOCKS = ["", "2023-02-30T10:00:00Z", "2023-04-05 06:07:08Z", "2023-04-05T06:07:08"]
+BAD_CLOCKS += ["2023-04-05T06:07:08.12Z", None]
+PAUSES = [0, 0, 0.000001, 1, 4.5, 5, 5, 5.000001, 59.999999, 60, 600, 601]
+PAUSES += [1799, 1800, 1800.000001, 86400, 86401, 600000]
 STRAY_VALUES = [None, True, "5", 5, 1.5, 2**31, -(2**63) - 1, [], [[1]], {}, {"a": [1, {"b": None}]}, "text"]
 
 
@@ -57,7 +59,8 @@ class OddTables:
             in_burst = 100 <= place < 150
             clock += timedelta(seconds=self._any(0, 3, 4, 5, 6) if in_burst else self._any(*PAUSES))
             record = dict(records[-1]) if records and self._chance(0.9 if in_burst else 0.15) else self._record()
-            record |= {"id": record_id, "created_at": clock, "updated_at": clock + timedelta(seconds=self._any(0, 0, 90))}
+            updated_at = clock + timedelta(seconds=self._any(0, 0, 90))
+            record |= {"id": record_id, "created_at": clock, "updated_at": updated_at}
             record |= {"user_id": 1} if in_burst else {}
             nullable = set(record) - {"id", "metadata", "annotations"}
             records.append(record | {name: None for name in sorted(nullable) if self._chance(0.02)})
@@ -91,7 +94,8 @@ class OddTables:
 
         def clock(seconds):
             time = datetime(2023, 4, 5) + timedelta(seconds=seconds)
-            text = time.isoformat(timespec=self._any("seconds", "milliseconds")) + self._any("Z", "Z", "Z", "Z", "+02:00")
+            text = time.isoformat(timespec=self._any("seconds", "milliseconds"))
+            text += self._any("Z", "Z", "Z", "Z", "+02:00")
             return self._any(*BAD_CLOCKS) if self._chance(0.1) else text
 
         fields = {
@@ -114,7 +118,8 @@ class OddTables:
 
         def pick():
             answers = {text(): self._any(text(), self._some(text, 0, 1, 3)) for _ in range(self._any(0, 1, 2))}
-            return {"choice": text(), "answers": answers, "filters": {text(): text() for _ in range(self._any(0, 1, 2))}}
+            choice, filters = text(), {text(): text() for _ in range(self._any(0, 1, 2))}
+            return {"choice": choice, "answers": answers, "filters": filters}
 
         def drawing():
             indexes = self.random.sample(range(13), self._any(0, 1, 1, 1, 1, 2, 2, 3, 12))
@@ -137,7 +142,8 @@ class OddTables:
         """JSON in varying spelling; sometimes with a changed, missing, extra or repeated part, or cut off."""
         if self._chance(damage / 3):
             text = json.dumps(value)
-            return self._any(None, "", "null", "7", text[:-1], text + "]", text + " x", f"[{text}]", text.replace('"', "'"))
+            spoiled = [text[:-1], text + "]", text + " x", f"[{text}]", text.replace('"', "'")]
+            return self._any(None, "", "null", "7", *spoiled)
         blank, escaped = self._any("", "", " ", "\n\t "), self._chance(0.5)
         changes = self._any(0.01, 0.03) if self._chance(2 * damage) else 0
 
@@ -178,13 +184,16 @@ class OddTables:
         """Each record in one or more versions, some sent twice and many out of order."""
         sendings = []
         for record in records:
-            times = {name: plain.optional(lambda time: int(time.timestamp()), record[name]) for name in ("created_at", "updated_at")}
+            times = {name: record[name] and int(record[name].timestamp()) for name in ("created_at", "updated_at")}
             version = record | times
             for _ in range(self._any(1, 1, 2, 4)):
                 payload = self._spelled(version, damage=0.08)
-                sendings += [(len(sendings) + self._any(0, 0, 0, 9, 400), payload) for _ in range(self._any(1, 1, 1, 2))]
-                edited = plain.only(self._record(), self._any([], ["annotations"], ["project_id", "workflow_id", "subject_ids"]))
-                shifted = {name: (version[name] or 0) + int(self._any(*PAUSES)) for name in self._any(["updated_at"], times)}
+                delays = self._some(lambda: self._any(0, 0, 0, 9, 400), 1, 1, 1, 2)
+                sendings += [(len(sendings) + delay, payload) for delay in delays]
+                edits = [], ["annotations"], ["project_id", "workflow_id", "subject_ids"]
+                edited = plain.only(self._record(), self._any(*edits))
+                later = self._any(["updated_at"], times)
+                shifted = {name: (version[name] or 0) + int(self._any(*PAUSES)) for name in later}
                 version = version | edited | shifted | {"completed": self._chance(0.6)}
 
         offsets, messages = {}, []
@@ -206,7 +215,7 @@ class OddTables:
             return self._spelled({key: label() for key in keys if self._chance(0.7)}, damage=0)
 
         languages = {7: "en", 1: "pt-br", 2: None, 3: "de", 4: "en", 5: "EN"}
-        workflows = [(key, 3, language, self._any(True, None) if key != 7 else True) for key, language in languages.items()]
+        workflows = [(key, 3, language, key == 7 or self._any(True, None)) for key, language in languages.items()]
         contents = [(7, "en", bad) for bad in ("[]", '{"T0.question": 1}', '{"T0.question": null}', "{", None)]
         contents += [(key, language, strings()) for key in (7, 1, 2, 99, None) for language in LANGUAGES]
         contents += [(3, "de", "{}"), (4, "EN", strings()), (5, "EN", strings())]
@@ -229,7 +238,8 @@ class OddTables:
         classifications, metadata, annotations = (
             [worn(row) for row in rows if self._chance(0.97)] for rows in plain.tables(decoded)
         )
-        annotations += [row | self._any({}, {}, {"value": 1}, {"choice": "a"}) for row in annotations if self._chance(0.03)]
+        variations = {}, {}, {"value": 1}, {"choice": "a"}
+        annotations += [row | self._any(*variations) for row in annotations if self._chance(0.03)]
         return {
             "stored_classifications": classifications,
             "stored_metadata": metadata,

@@ -219,7 +219,10 @@ def export(records, workflows, contents):
 
     languages = {(row["id"], row["primary_language"]) for row in workflows if row["primary_language"] is not None}
     primary = grouped((row for row in contents if (row["workflow_id"], row["language"]) in languages), "workflow_id")
-    wordings = {key: [attempt(lambda row: texts(parse(row["strings"])), row)[0] for row in rows] for key, rows in primary.items()}
+    wordings = {
+        key: [attempt(lambda row: texts(parse(row["strings"])), row)[0] for row in rows]
+        for key, rows in primary.items()
+    }
     rows = []
     for one in records:
         flat = one | {name: joined(one[name]) for name in ("subject_ids", "answered_tasks")}

@@ -71,7 +71,8 @@ def test_accepted_annotations(spark):
 def test_refused_annotations(spark):
     values = ["null", '"5"', "true", "[[1]]", "[null]", "2147483648", "1e400", "01", "NaN", "[1,]", "{}", "[{}]"]
     values += ['{"choice":"C","answers":{}}', '{"choice":"C","answers":{"q":1},"filters":{}}']
-    values += ['{"tool":0,"frame":0,"details":[]}', '[{"tool":0,"frame":0,"details":"[]"}]', '[{"frame":0,"details":[]}]']
+    values += ['{"tool":0,"frame":0,"details":[]}', '[{"tool":0,"frame":0,"details":"[]"}]']
+    values += ['[{"frame":0,"details":[]}]']
     members = [',"x":1,"y":2', ',"x0":1', ',"x0":1,"y1":2', ',"x01":1,"y01":2', ',"x0":"1","y0":2', ',"choice":null']
     texts = [None, "", "null", "[1]", "[null]", "[] x", "[]]", "[],[]", '{"task":"T","value":1}', '[{"task":"T"}]']
     texts += ['[{"value":[]}]', '[{"task":5,"value":1}]', '[{"Task":"T","value":1}]', '[{"task":"a\tb","value":1}]']
@@ -90,7 +91,8 @@ def test_long_texts_are_decoded_whole(spark):
 
 def test_metadata_edges(spark):
     texts = ["{}", "[]", "null", "{} {}", '{"viewport":{}}', '{"viewport":{"w":null}}', '{"viewport":{"w":3e9}}']
-    texts += ['{"viewport":{"w":3e9,"w":1.9}}', '{"subject_dimensions":[null,{}]}', '{"subject_dimensions":[{"h":3e9}]}']
+    texts += ['{"viewport":{"w":3e9,"w":1.9}}']
+    texts += ['{"subject_dimensions":[null,{}]}', '{"subject_dimensions":[{"h":3e9}]}']
     texts += ['{"utc_offset":0}', '{"utc_offset":"0","utc_offset":null}', '{"unparsed":"x"}', '{"Viewport":[1]}']
     expected = [plain.attempt(lambda text: plain.metadata(plain.parse(text)), text)[0] for text in texts]
     assert decoded(spark, decode.read_metadata, texts) == expected
@@ -131,12 +133,15 @@ def test_normalizing_one_project(spark, odd):
 
 
 def test_quarantine(spark, data):
+    def fault(read, text):
+        return plain.attempt(lambda given: read(plain.parse(given)), text)[1]
+
     def diagnosed(raw):
         entries = plain.attempt(plain.parse, raw["annotations"])[0]
         refused = [plain.attempt(plain.entry, entry)[1] for entry in entries] if isinstance(entries, list) else []
         return raw | {
-            "metadata_fault": plain.attempt(lambda text: plain.metadata(plain.parse(text)), raw["metadata"])[1],
-            "annotations_fault": plain.attempt(lambda text: plain.annotations(plain.parse(text)), raw["annotations"])[1],
+            "metadata_fault": fault(plain.metadata, raw["metadata"]),
+            "annotations_fault": fault(plain.annotations, raw["annotations"]),
             "first_bad_entry": next((place for place, fault in enumerate(refused) if fault), None),
         }
 
@@ -185,12 +190,14 @@ def test_encoded_messages_decode_to_the_stored_records(spark, data):
         expected = [kept for annotation in annotations[key] for kept in written(annotation)]
         assert_same_rows(message.pop("annotations"), expected)
         assert message == record | times | facts | {"answered_tasks": message["answered_tasks"]}
-        assert row == plain.only(record, schemas.RECORD_KEYS.names) | {"annotations": len(expected), "payload": row["payload"]}
+        keys = plain.only(record, schemas.RECORD_KEYS.names)
+        assert row == keys | {"annotations": len(expected), "payload": row["payload"]}
 
 
 def test_annotation_shape_census(spark, data):
     entries = [
-        raw | {"task": entry["task"], "kind": plain.kind(entry["value"]) if "value" in entry else "absent", "entry": entry}
+        raw
+        | {"task": entry["task"], "kind": plain.kind(entry["value"]) if "value" in entry else "absent", "entry": entry}
         for raw in data.rows("classifications")
         if isinstance(parsed := plain.attempt(plain.parse, raw["annotations"])[0], list)
         for entry in parsed
@@ -233,7 +240,8 @@ def test_reconciliation(spark, data):
         if not (record and message):
             return "database_only" if record else "stream_only"
         if whole_second(record) != message["updated_at"]:
-            return "database_newer" if record["updated_at"] and record["updated_at"] > message["updated_at"] else "stream_newer"
+            is_ahead = record["updated_at"] and record["updated_at"] > message["updated_at"]
+            return "database_newer" if is_ahead else "stream_newer"
         compared = ["project_id", "workflow_id", "user_id", "completed", "annotations"]
         return "same" if plain.only(record, compared) == plain.only(message, compared) else "different"
 

@@ -25,7 +25,9 @@ from tests.support.compare import assert_same_rows, executed_plan, export_rows_o
 from tests.support.failures import stopped_at
 
 
-@pytest.mark.parametrize("name", ["workflow_texts", "export_per_record", "export_in_user_language", "export_without_identities"])
+@pytest.mark.parametrize(
+    "name", ["workflow_texts", "export_per_record", "export_in_user_language", "export_without_identities"]
+)
 def test_export_matches_sql(spark, data, name):
     expected = data.sql(getattr(exporting_sql, name.upper()))
     result = getattr(jobs, name)(spark, data.path)
@@ -33,9 +35,10 @@ def test_export_matches_sql(spark, data, name):
     assert_same_rows(result, expected)
 
 
-def test_csv_from_warehouse(spark, data):
-    expected = export_rows_of(data.sql(exporting_sql.CSV_FROM_WAREHOUSE))
-    assert_same_rows(export_rows_of(jobs.csv_from_warehouse(spark, data.path)), expected)
+@pytest.mark.parametrize("name", ["csv_from_warehouse", "export_rows"])
+def test_labelled_rows_match_sql(spark, data, name):
+    expected = export_rows_of(data.sql(getattr(exporting_sql, name.upper())))
+    assert_same_rows(export_rows_of(getattr(jobs, name)(spark, data.path)), expected)
 
 
 def test_imported_tables_that_disagree_export_as_they_did_before(spark, odd, tmp_path):
@@ -50,14 +53,16 @@ def test_csv_from_database(spark, data):
     assert_same_rows(export_rows_of(jobs.csv_from_database(spark, data.path)), expected)
 
 
-def test_export_of_all_projects(spark, data):
+@pytest.mark.parametrize("job", [jobs.export_all_projects, jobs.export_rows_from_source])
+def test_export_of_all_projects(spark, data, job):
     expected = data.export([record for record in data.records if record["project_id"] is not None])
-    assert_same_rows(export_rows_of(jobs.export_all_projects(spark, data.path)), expected)
+    assert_same_rows(export_rows_of(job(spark, data.path)), expected)
 
 
 def test_single_file_has_one_header_and_leaves_nothing_behind(spark, odd, tmp_path):
     output = tmp_path / "out" / "project.csv"
-    exporting.export_from_source(TableFolder(spark, odd.path), str(output), 3, str(tmp_path / "aside"), single_file=True)
+    source = TableFolder(spark, odd.path)
+    exporting.export_from_source(source, str(output), 3, str(tmp_path / "aside"), single_file=True)
 
     with output.open(encoding="utf-8", newline="") as file:
         header, *lines = csv.reader(file)
@@ -67,10 +72,12 @@ def test_single_file_has_one_header_and_leaves_nothing_behind(spark, odd, tmp_pa
     assert [path.name for path in output.parent.iterdir() if path.suffix != ".crc"] == ["project.csv"]
 
     aside = TableStore(spark, str(tmp_path / "aside"))
-    assert_same_rows(aside.read(QUARANTINED_RECORDS).select("id"), [raw for raw in odd.malformed if raw["project_id"] == 3])
-    assert sorted(row.fault for row in aside.read(QUARANTINED_TEXTS).collect()) == ["missing", "not_json", *["wrong_shape"] * 3]
+    malformed = [raw for raw in odd.malformed if raw["project_id"] == 3]
+    assert_same_rows(aside.read(QUARANTINED_RECORDS).select("id"), malformed)
+    text_faults = sorted(row.fault for row in aside.read(QUARANTINED_TEXTS).collect())
+    assert text_faults == ["missing", "not_json", *["wrong_shape"] * 3]
     with pytest.raises(FileExistsError):
-        exporting.export_from_source(TableFolder(spark, odd.path), str(output), 3)
+        exporting.export_from_source(source, str(output), 3)
 
 
 @pytest.mark.parametrize("single_file", [True, False])
@@ -160,9 +167,11 @@ def test_label_cleaning(spark):
 
 
 def test_coordinates_are_written_as_plain_decimals(spark):
-    known = {3.0: "3.0", 4.25: "4.25", 1e7: "10000000.0", -12345678.5: "-12345678.5", 1.5e-4: "0.00015", -1e-7: "-0.0000001"}
+    known = {3.0: "3.0", 4.25: "4.25", 1e7: "10000000.0", -12345678.5: "-12345678.5"}
+    known |= {1.5e-4: "0.00015", -1e-7: "-0.0000001"}
     generator = random.Random(1)
-    numbers = [*known, *(struct.unpack("d", struct.pack("q", generator.getrandbits(62) + 2**61))[0] for _ in range(500))]
+    bit_patterns = [struct.pack("q", generator.getrandbits(62) + 2**61) for _ in range(500)]
+    numbers = [*known, *(struct.unpack("d", bits)[0] for bits in bit_patterns)]
     written = spark.createDataFrame([(number,) for number in numbers], "x double").select(decimal_text(F.col("x")))
     texts = [row[0] for row in written.collect()]
     assert texts[: len(known)] == list(known.values())

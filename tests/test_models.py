@@ -205,7 +205,8 @@ def test_durations_are_predicted_better_than_by_their_mean(spark, large_sample):
 def test_held_out_durations_do_not_leak(spark, odd, tmp_path):
     held_out = [row for row in odd.sql(TIMED_RECORDS) if row["id"] % 5 == 0]
     clocks = {"started_at": "2023-01-01T00:00:00Z", "finished_at": "2023-01-01T00:00:07Z"}
-    changed = odd.edited(tmp_path, "stored_metadata", lambda row: row["id"] in {one["id"] for one in held_out}, **clocks)
+    secret = {row["id"] for row in held_out}
+    changed = odd.edited(tmp_path, "stored_metadata", lambda row: row["id"] in secret, **clocks)
     before, after = (rows_of(models.predict_duration(spark, tables.path)) for tables in (odd, changed))
     assert_same_rows(held_out, before)
     assert all(0 < row["predicted_seconds"] < math.inf for row in before)

@@ -54,9 +54,9 @@ def test_distinct_counts_of_a_multitude(multitude):
 
 def test_duration_quantiles(spark, data):
     timed = data.sql(f"WITH {DEVICES} FROM devices WHERE workflow_id IS NOT NULL AND seconds IS NOT NULL")
-    exact = {key: sorted(row["seconds"] for row in rows) for (key,), rows in plain.grouped(timed, "workflow_id").items()}
+    exact = plain.grouped(timed, "workflow_id")
     for row in rows_of(reports.approx_duration_quantiles(spark, data.path)):
-        seconds = exact.pop(row["workflow_id"])
+        seconds = sorted(record["seconds"] for record in exact.pop((row["workflow_id"],)))
         count = len(seconds)
         assert (row["records"], row["min_seconds"], row["max_seconds"]) == (count, seconds[0], seconds[-1])
         for name, quantile in {"p50": 0.5, "p90": 0.9, "p99": 0.99}.items():

@@ -114,7 +114,9 @@ def merged(data):
     """The three tables after merging the source into the stored ones, and the action for each id that changed."""
     earliest = datetime.min.replace(tzinfo=UTC)
     stored = {row["id"]: row["updated_at"] or earliest for row in data.stored[0]}
-    entering = [one for one in data.records if one["id"] not in stored or (one["updated_at"] or earliest) > stored[one["id"]]]
+    entering = [
+        one for one in data.records if one["id"] not in stored or (one["updated_at"] or earliest) > stored[one["id"]]
+    ]
     actions = {one["id"]: "updated" if one["id"] in stored else "inserted" for one in entering}
     pairs = zip(data.stored, plain.tables(entering), strict=True)
     return [[row for row in old if row["id"] not in actions] + new for old, new in pairs], actions
@@ -124,7 +126,9 @@ def test_merge(spark, data):
     (classifications, metadata, annotations), actions = merged(data)
     finished, annotations = {row["id"]: row["finished_at"] for row in metadata}, plain.grouped(annotations, "id")
     expected = [
-        row | plain.totals(annotations[row["id"],]) | {"action": actions.get(row["id"], "kept"), "finished_at": finished.get(row["id"])}
+        row
+        | plain.totals(annotations[row["id"],])
+        | {"action": actions.get(row["id"], "kept"), "finished_at": finished.get(row["id"])}
         for row in classifications
     ]
     assert_same_rows(jobs.warehouse_upsert(spark, data.path), expected)
@@ -195,7 +199,8 @@ def numbers(spark, start, end):
 def test_compaction_splits_a_partition_above_the_target_size(spark, tmp_path):
     store = TableStore(spark, str(tmp_path))
     for part in range(6):
-        store.commit(Change(NUMBERS, spark.range(5000).select(F.xxhash64("id", F.lit(part)).alias("id"), F.lit(0).alias("parity"))))
+        noise = spark.range(5000).select(F.xxhash64("id", F.lit(part)).alias("id"), F.lit(0).alias("parity"))
+        store.commit(Change(NUMBERS, noise))
     largest = max(file.stat().st_size for file in tmp_path.rglob("part-*"))
     compact(store, [NUMBERS], target_bytes=int(largest * 2.9))
     assert len(files_of(store, NUMBERS)) == 2
@@ -225,4 +230,5 @@ def test_a_store_does_not_need_its_unused_files(spark, tmp_path):
 
     (unused,) = store.unused_files(NUMBERS)
     Path(urlparse(unused).path).write_bytes(b"")
-    assert sorted(row.id for row in TableStore(spark, str(tmp_path)).read(NUMBERS).collect()) == [0, 1, 2, *range(4, 10), 11]
+    left = TableStore(spark, str(tmp_path)).read(NUMBERS).collect()
+    assert sorted(row.id for row in left) == [0, 1, 2, *range(4, 10), 11]
