@@ -69,7 +69,8 @@ def heavy_addresses(records: DataFrame, min_share: float = 0.003, tracked: int =
             F.call_function("approx_top_k_accumulate", F.col("user_ip"), F.lit(tracked)).alias("sketch"),
         )
     )
-    merged = sketches.agg(
+    # Spark cannot combine zero sketches, and a constant key spares the tasks that have none from trying.
+    merged = sketches.groupBy(F.lit("all")).agg(
         F.sum("records").alias("total_records"),
         F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(tracked)).alias("sketch"),
     )

@@ -43,7 +43,7 @@ _FOLDER_STREAMS = {"dead-letters": feeds.divert_dead_letters, "drop-resends": fe
 
 # The job that keeps each kind of live figures, and how to read them.
 _LIVE_FIGURES = {
-    "hourly-activity": (activity.count_hourly_activity, activity.HOURLY_ACTIVITY.current),
+    "hourly-activity": (activity.count_hourly_activity, activity.current_hours),
     "sessions": (activity.track_sessions, activity.current_sessions),
     "drafts": (activity.match_drafts, activity.DRAFTS.current),
     "vote-tally": (subjects.tally_votes, subjects.current_tally),

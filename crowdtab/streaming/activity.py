@@ -13,17 +13,17 @@ from crowdtab.functions.records import volunteer
 from crowdtab.operators.groups import attach
 from crowdtab.operators.messages import decode_messages
 from crowdtab.operators.ordered import in_time_blocks, number_sessions, session_slot
-from crowdtab.schemas import LONG, MESSAGE_POSITION, STRING, TIMESTAMP, schema_of
+from crowdtab.schemas import LONG, STRING, TIMESTAMP, schema_of
 from crowdtab.scratch import materialize_measured
 from crowdtab.sources.store import Change, Table, TableStore
 from crowdtab.streaming.live_tables import LiveTable
+from crowdtab.streaming.repeats import batch_time, is_new_group
 from crowdtab.streaming.runs import StreamRun
 
-HOURLY_ACTIVITY = LiveTable(
-    "hourly_activity",
-    schema_of(project_id=LONG, hour_start=TIMESTAMP),
-    schema_of(messages=LONG, records=LONG, completed_records=LONG, volunteers=LONG),
-)
+# What each batch added to the counts of an hour.
+_HOUR = schema_of(project_id=LONG, hour_start=TIMESTAMP)
+_COUNTS = schema_of(messages=LONG, records=LONG, completed_records=LONG, volunteers=LONG)
+HOURLY_GAINS = Table("hourly_gains", schema_of(_HOUR, _COUNTS))
 
 # Times are microseconds. A session that was merged into an earlier one is revised to have no counts.
 VISITS = Table("visits", schema_of(volunteer=STRING, instant=LONG, id=LONG, project_id=LONG), sort_by=("instant",))
@@ -41,28 +41,40 @@ DRAFTS = LiveTable(
 
 
 def count_hourly_activity(messages: DataFrame, run: StreamRun, store: TableStore) -> StreamingQuery:
-    """Keep exact counts of messages, records and volunteers per project and hour in ``HOURLY_ACTIVITY``.
+    """Keep exact counts of messages, records and volunteers per project and hour; see :func:`current_hours`.
 
-    Each message names one member of each count. Dropping repeated members first turns the distinct counts into plain
-    sums, and spreads the state of a busy hour over all tasks.
+    The state has an entry for each member of each distinct count, so that of a busy hour is spread over all tasks.
+    A member adds one to its count in the batch that first brings it. A batch's messages are one member, which adds
+    their number.
     """
     members = {
-        "messages": F.concat_ws("/", *MESSAGE_POSITION.names),
+        "messages": batch_time().cast("string"),
         "records": F.col("id").cast("string"),
         "completed_records": F.when(F.col("completed"), F.col("id").cast("string")),
         "volunteers": volunteer(),
     }
-    counts = (
+    seen = (
         decode_messages(messages)
         .records()
-        .withColumns({"hour_start": period_start("created_at", timedelta(hours=1)), **members})
-        .unpivot(HOURLY_ACTIVITY.keys.names, list(members), "counted", "member")
+        .withColumns({"hour_start": period_start("created_at", timedelta(hours=1)), "time": batch_time(), **members})
+        .unpivot([*_HOUR.names, "time"], _COUNTS.names, "counted", "member")
         .where(F.col("member").isNotNull())
-        .dropDuplicates()
-        .groupBy(*HOURLY_ACTIVITY.keys.names)
-        .agg(*(F.count_if(F.col("counted") == name).alias(name) for name in members))
+        .groupBy(*_HOUR.names, "counted", "member")
+        .agg(F.count("*").alias("mentions"), is_new_group("time").alias("is_new"))
     )
-    return run.commit_batches(counts, store, lambda changed: [HOURLY_ACTIVITY.revise(store, changed)], "update")
+    gain = F.when(F.col("counted") == "messages", F.col("mentions")).otherwise(1)
+
+    def changes_of(batch: DataFrame) -> list[Change]:
+        new_members = batch.where("is_new").groupBy(*_HOUR.names)
+        return [Change(HOURLY_GAINS, new_members.pivot("counted", _COUNTS.names).agg(F.sum(gain)))]
+
+    return run.commit_batches(seen, store, changes_of, "update")
+
+
+def current_hours(store: TableStore) -> DataFrame:
+    """The counts per project and hour as of the last batch."""
+    totals = (F.zeroifnull(F.sum(name)).alias(name) for name in _COUNTS.names)
+    return store.read(HOURLY_GAINS).groupBy(*_HOUR.names).agg(*totals)
 
 
 def track_sessions(

@@ -81,7 +81,7 @@ def stream_labelled_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_hourly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages, records and volunteers per project and hour."""
-    return activity.HOURLY_ACTIVITY.current(_into_store(spark, data_dir, activity.count_hourly_activity))
+    return activity.current_hours(_into_store(spark, data_dir, activity.count_hourly_activity))
 
 
 def stream_sessions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from crowdtab.operators.messages import decode_messages, latest_versions, newer_
 from crowdtab.schemas import INT, LONG, MESSAGE_VERSIONS, STRING, TIMESTAMP, schema_of
 from crowdtab.scratch import materialize, materialize_measured
 from crowdtab.sources.store import Change, Table, TableStore
+from crowdtab.streaming.repeats import drop_repeats
 from crowdtab.streaming.runs import StreamRun
 
 RETIREMENT_LIMIT = 5
@@ -75,17 +76,20 @@ def announce_retirements(
     reports three kinds of rows: a volunteer's earliest 'sighting' of the subject, a 'newcomer' in the one batch
     that brings the volunteer, and the subject's 'total'. The total less the newcomers is the total before.
     """
+    sighting = [*_SUBJECT.names, "volunteer", "created_at"]
     sightings = (
         decode_messages(messages)
         .records()
         .where("completed")
-        .select("workflow_id", F.explode("subject_ids").alias("subject"), volunteer().alias("volunteer"), "created_at")
+        .withColumns({"subject": F.explode("subject_ids"), "volunteer": volunteer()})
+        .select(*sighting, "msg_offset")
     )
     # The copy without a time gets through once per volunteer, the other once per time.
-    distinct = sightings.withColumn("created_at", F.explode(F.array("created_at", F.lit(None)))).dropDuplicates()
+    doubled = sightings.withColumn("created_at", F.explode(F.array("created_at", F.lit(None))))
     kinds = F.when(F.col("created_at").isNull(), F.lit(["newcomer", "total"])).otherwise(F.lit(["sighting"]))
     reports = (
-        distinct.withColumn("kind", F.explode(kinds))
+        drop_repeats(doubled, sighting)
+        .withColumn("kind", F.explode(kinds))
         .withColumn("volunteer", F.when(F.col("kind") != "total", F.col("volunteer")))
         .groupBy(*_SUBJECT.names, "kind", "volunteer")
         .agg(F.count("*").alias("count"), F.min("created_at").alias("seen_at"))
