@@ -30,12 +30,12 @@ def metadata_key_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def double_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records that were submitted again under a new id."""
-    return source_quality.double_submissions(TableFolder(spark, data_dir).records())
+    return source_quality.double_submissions(TableFolder(spark, data_dir).read("classifications"))
 
 
 def message_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stretches of the message log that never arrived."""
-    return source_quality.offset_gaps(TableFolder(spark, data_dir).messages())
+    return source_quality.offset_gaps(TableFolder(spark, data_dir).read("classification_messages"))
 
 
 def database_stream_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -236,7 +236,7 @@ def approx_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_heavy_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Addresses that send an outsized share of all records."""
-    return sketches.heavy_addresses(TableFolder(spark, data_dir).records())
+    return sketches.heavy_addresses(TableFolder(spark, data_dir).read("classifications"))
 
 
 def approx_project_overlap(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,6 +20,7 @@ from crowdtab.plans import queries as batch_jobs
 from crowdtab.session import build_session
 from crowdtab.sources.compaction import compact
 from crowdtab.sources.csv_files import read_export
+from crowdtab.sources.external import ExternalTables
 from crowdtab.sources.formats import FILE_FORMATS
 from crowdtab.sources.locations import RecordSource, open_source, open_tables
 from crowdtab.sources.message_log import read_message_stream
@@ -63,6 +64,8 @@ _OPTIONS = {
     "connections": {"type": int, "default": 8, "help": "parallel reads from the database (default: %(default)s)"},
     "warehouse": {"help": "the warehouse's folder"},
     "format": {"choices": FILE_FORMATS, "default": "parquet", "help": "of a new warehouse (default: %(default)s)"},
+    "tables": {"nargs": 3, "metavar": ("CLASSIFICATIONS", "METADATA", "ANNOTATIONS"), "help": "their folders"},
+    "tables-format": {"choices": FILE_FORMATS, "default": "parquet", "help": "of those (default: %(default)s)"},
     "output": {"help": "where to write"},
     "project": {"type": int, "help": "the id of the project"},
     "strict": {"action": "store_true", "help": "fail on a malformed record instead of quarantining it"},
@@ -75,6 +78,7 @@ _OPTIONS = {
     "exports": {"help": "a CSV export, or a folder of them"},
     "messages": {"help": "kafka://host:port,... or a folder into which Parquet files of messages arrive"},
     "topics": {"help": "comma-separated (default: all)"},
+    "reader-options": {"type": Path, "help": "a JSON file of options for Spark's reader, such as a limit per batch"},
     "checkpoint": {"help": "the folder that keeps the stream's progress"},
     "interval": {"default": DEFAULT_INTERVAL, "help": "time between batches (default: %(default)s)"},
     "once": {"action": "store_true", "help": "stop when everything that has arrived is processed"},
@@ -84,11 +88,15 @@ _OPTIONS = {
 _CONNECTION = ["jdbc-properties", "connections"]
 
 
+def _settings_in(file: Path | None) -> dict[str, str]:
+    """Settings come from files, so that credentials among them do not show in the list of processes."""
+    return json.loads(file.read_text()) if file else {}
+
+
 def _source(spark: SparkSession, options: Namespace) -> RecordSource:
     if not options.source:
         raise SystemExit("this job needs --source")
-    properties = json.loads(options.jdbc_properties.read_text()) if options.jdbc_properties else {}
-    return open_source(spark, options.source, properties, options.connections)
+    return open_source(spark, options.source, _settings_in(options.jdbc_properties), options.connections)
 
 
 def _load(spark: SparkSession, options: Namespace) -> None:
@@ -114,7 +122,7 @@ def _snapshot(spark: SparkSession, options: Namespace) -> None:
 
 def _import(spark: SparkSession, options: Namespace) -> None:
     """Start a warehouse from three tables that are already decoded."""
-    tables = open_tables(spark, options.data).tables()
+    tables = ExternalTables(spark, *options.tables, options.tables_format).tables()
     maintenance.import_tables(tables, Warehouse(spark, options.warehouse, options.format))
 
 
@@ -174,7 +182,7 @@ def _encode(spark: SparkSession, options: Namespace) -> None:
 
 def _stream(spark: SparkSession, options: Namespace) -> None:
     """Run a streaming job; by default, append the messages to the warehouse at --output."""
-    messages = read_message_stream(spark, options.messages, options.topics)
+    messages = read_message_stream(spark, options.messages, options.topics, **_settings_in(options.reader_options))
     run = StreamRun(options.checkpoint, None if options.once else options.interval)
     if options.task in _WAREHOUSE_STREAMS:
         query = _WAREHOUSE_STREAMS[options.task](messages, run, Warehouse(spark, options.output, options.format))
@@ -213,7 +221,7 @@ def build_parser() -> ArgumentParser:
     add("load-clean", _load_clean, ["source", "warehouse"], ["format", *_CONNECTION])
     add("load-changes", _load_changes, ["source", "warehouse"], ["cutoff", "format", *_CONNECTION])
     add("snapshot", _snapshot, ["source", "output"], ["project", *_CONNECTION])
-    add("import", _import, ["data", "warehouse"], ["format"])
+    add("import", _import, ["tables", "warehouse"], ["tables-format", "format"])
     add("merge", _merge, ["source", "warehouse"], _CONNECTION)
     add("reload", _reload, ["source", "warehouse", "project"], _CONNECTION)
     add("compact", _compact, ["warehouse"], ["file-mb"])
@@ -223,7 +231,7 @@ def build_parser() -> ArgumentParser:
     add("reimport", _reimport, ["exports", "output"], [])
     add("release", _release, ["warehouse", "output"], [])
     add("encode", _encode, ["warehouse", "output"], [])
-    stream_options = ["task", "topics", "interval", "once", "format", "source", *_CONNECTION]
+    stream_options = ["task", "topics", "reader-options", "interval", "once", "format", "source", *_CONNECTION]
     add("stream", _stream, ["messages", "output", "checkpoint"], stream_options)
     add("live", _live, ["figures", "store", "output"], [])
     add("query", _query, ["name", "data", "output"], [])

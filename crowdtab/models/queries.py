@@ -26,7 +26,7 @@ def skill_and_difficulty(spark: SparkSession, data_dir: str) -> DataFrame:
 def pairwise_subject_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """A strength per subject from 'which of these two' answers."""
     folder = TableFolder(spark, data_dir)
-    return ranking.subject_strengths(folder.tables(), folder.wording().workflows)
+    return ranking.subject_strengths(folder.tables(), folder.read("workflows"))
 
 
 def outline_consensus(spark: SparkSession, data_dir: str) -> DataFrame:

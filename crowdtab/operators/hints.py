@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Spark sizes tasks by bytes. JSON compresses so well that below this size that would leave most cores idle.
-_SMALL_BYTES = 32 * 2**20
+# A table of this size may be just a row group or two, which Spark cannot split. As JSON it is work for many cores.
+_SMALL_BYTES = 256 * 2**20
+_MIN_TASK_BYTES = 32 * 2**10
 
 
 def compute_once(rows: DataFrame, **columns: Column) -> DataFrame:
@@ -29,10 +30,10 @@ def in_range_of(rows: DataFrame, column: str) -> Column:
 
 
 def spread_if_small(rows: DataFrame, key: str) -> DataFrame:
-    """Deal a small table out to all cores by a nearly unique ``key``, ahead of work that costs much per byte.
+    """Deal a small table out to the cores by a nearly unique ``key``, ahead of work that costs much per byte.
 
     Its size is the estimate that Spark itself decides broadcasts with. A source of unknown size counts as large.
     """
-    if rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() >= _SMALL_BYTES:
-        return rows
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, key)
+    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    tasks = min(rows.sparkSession.sparkContext.defaultParallelism, size // _MIN_TASK_BYTES)
+    return rows.repartition(tasks, key) if tasks > 1 and size < _SMALL_BYTES else rows

@@ -24,6 +24,10 @@ class Tables(NamedTuple):
     metadata: DataFrame
     annotations: DataFrame
 
+    def classified_in(self, project_id: int | None) -> Tables:
+        """Narrow only the classifications to a project, for tables that may disagree about a record's project."""
+        return self._replace(classifications=of_project(self.classifications, project_id))
+
 
 @dataclass(frozen=True)
 class DecodedRecords:

@@ -33,12 +33,12 @@ class Wording:
 
     def texts(self) -> DataFrame:
         """``content_id``, ``workflow_id``, ``language`` and the map ``strings`` of every text."""
-        texts = self._decoded().where(F.col("decoded").isNotNull()).drop("strings")
+        texts = self._decoded.where(F.col("decoded").isNotNull()).drop("strings")
         return texts.withColumnsRenamed({"id": "content_id", "decoded": "strings"})
 
     def quarantined(self) -> DataFrame:
         """The contents rows that are no text, with their ``fault``."""
-        refused = self._decoded().where(F.col("decoded").isNull()).drop("decoded")
+        refused = self._decoded.where(F.col("decoded").isNull()).drop("decoded")
         return refused.withColumn("fault", refusal_fault(F.col("strings")))
 
     def primary_languages(self) -> DataFrame:
@@ -62,6 +62,7 @@ class Wording:
         """Mark rows derived from the contents for broadcast, if the contents are small enough."""
         return F.broadcast(derived) if self._content_bytes <= self.broadcast_limit else derived
 
+    @cached_property
     def _decoded(self) -> DataFrame:
         accept_repeated_keys(self.contents.sparkSession)
         return compute_once(self.contents, decoded=read_texts(F.col("strings")))

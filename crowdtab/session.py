@@ -23,8 +23,14 @@ DEFAULT_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-# Noting the Python line behind every column doubles the time that it takes to build a query.
-_STARTUP_SETTINGS = {"spark.python.sql.dataFrameDebugging.enabled": "false"}
+# Settings that only a new session takes.
+_STARTUP_SETTINGS = {
+    # Noting the Python line behind every column takes longer than building the column.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Let the batches of a stream and the steps of a model reuse their generated code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+}
 
 
 def build_session(name: str = "crowdtab", settings: Mapping[str, str] | None = None) -> SparkSession:

@@ -1,4 +1,4 @@
-"""A folder of tables, each kept as ``<name>.parquet``. A job needs only the tables that it reads.
+"""A folder of tables, each kept as ``<name>.parquet``. A job needs only the groups of them that it reads.
 
 * ``classifications``, ``workflows`` and ``workflow_contents``: a snapshot of the source database.
 * ``classification_messages``: an archive of the message log.
@@ -11,7 +11,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from crowdtab import schemas
 from crowdtab.operators.hints import spread_if_small
@@ -19,6 +18,16 @@ from crowdtab.operators.normalize import Tables, of_project
 from crowdtab.operators.wording import Wording
 from crowdtab.sources.warehouse import Warehouse
 
+SCHEMAS = {
+    "classifications": schemas.SOURCE_RECORDS,
+    "workflows": schemas.WORKFLOWS,
+    "workflow_contents": schemas.WORKFLOW_CONTENTS,
+    "classification_messages": schemas.MESSAGES,
+    "stored_classifications": schemas.CLASSIFICATIONS,
+    "stored_metadata": schemas.METADATA,
+    "stored_annotations": schemas.ANNOTATIONS,
+}
+
 
 @dataclass(frozen=True)
 class TableFolder:
@@ -30,27 +39,22 @@ class TableFolder:
     def path_of(self, name: str) -> str:
         return f"{self.path}/{name}.parquet"
 
+    def read(self, name: str) -> DataFrame:
+        return self.spark.read.schema(SCHEMAS[name]).parquet(self.path_of(name))
+
     def records(self, project_id: int | None = None) -> DataFrame:
-        """The raw source rows, optionally of one project."""
-        return spread_if_small(of_project(self._read("classifications", schemas.SOURCE_RECORDS), project_id), "id")
+        """The raw source rows, optionally of one project, ready to be decoded."""
+        return spread_if_small(of_project(self.read("classifications"), project_id), "id")
 
     def messages(self) -> DataFrame:
-        return spread_if_small(self._read("classification_messages", schemas.MESSAGES), "msg_offset")
+        """The archived messages, ready to be decoded."""
+        return spread_if_small(self.read("classification_messages"), "msg_offset")
 
     def wording(self) -> Wording:
-        workflows = self._read("workflows", schemas.WORKFLOWS)
-        return Wording(workflows, self._read("workflow_contents", schemas.WORKFLOW_CONTENTS))
+        return Wording(self.read("workflows"), self.read("workflow_contents"))
 
     def tables(self, project_id: int | None = None) -> Tables:
-        """The decoded tables. Stored ones may disagree about a record's project; the classification's counts."""
         warehouse = Warehouse(self.spark, f"{self.path}/warehouse")
         if warehouse.version:
             return warehouse.tables(project_id)
-        return Tables(
-            of_project(self._read("stored_classifications", schemas.CLASSIFICATIONS), project_id),
-            self._read("stored_metadata", schemas.METADATA),
-            self._read("stored_annotations", schemas.ANNOTATIONS),
-        )
-
-    def _read(self, name: str, schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(self.path_of(name))
+        return Tables(*(self.read(f"stored_{name}") for name in Tables._fields)).classified_in(project_id)

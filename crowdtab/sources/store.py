@@ -12,8 +12,9 @@ import json
 import logging
 import uuid
 from bisect import bisect_left
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import asdict, dataclass, field
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -65,7 +66,8 @@ class ConflictError(RuntimeError):
 class TableStore:
     """The tables under ``root`` as of the latest commit when it was opened, plus its own commits since.
 
-    One loading job may write at a time; compaction may run beside it. ``file_format`` applies to a new store only.
+    One job should write at a time. A second one that touches the same files or marks gets a :class:`ConflictError`.
+    ``file_format`` applies to a new store only.
     """
 
     def __init__(self, spark: SparkSession, root: str, file_format: str = "parquet"):
@@ -125,7 +127,7 @@ class TableStore:
         kept = self.read_with_files(table, files).join(keys, keys.columns, "left_anti")
         return Change(table, kept.select(*rows.columns).union(rows), files)
 
-    def commit(self, *changes: Change, marks: Mapping[str, Mark] | None = None, label: str = "load") -> None:
+    def commit(self, *changes: Change, marks: Mapping[str, Mark] | None = None, label: str = "full") -> None:
         """Write the changes, then publish them and the marks in one step. ``label`` starts the new folders' name."""
         folder = f"load={label}-{uuid.uuid4().hex}"
         run_together(self.spark, lambda change: self.write(change, folder), changes)
@@ -181,10 +183,11 @@ class TableStore:
         return {"load=" + file.rpartition("/load=")[2] for file in files}
 
     def _path_edit(self, change: Change) -> tuple[set[str], set[str]]:
-        """Paths to unlist and to list. A folder is listed whole until it loses a file, then by its other files."""
-        listed, retired = set(self._paths(change.table)), change.retired
-        opened = {file.partition("/")[0] for file in retired - listed}
-        return opened | listed & retired, self._files_under(change.table, opened) - retired
+        """Paths to unlist and to list. A folder is listed whole until it loses a file, then by what is left in it."""
+        touched = {path for retired in change.retired for path in _from_the_top(retired)}
+        leaving = touched.intersection(self._paths(change.table))
+        left = self._files_under(change.table, leaving - change.retired) - change.retired
+        return leaving, {next(path for path in _from_the_top(file) if path not in touched) for file in left}
 
     def _commit_file(self, version: int) -> Location:
         return self.root / f"_commits/{version:012d}.json"
@@ -202,6 +205,11 @@ class TableStore:
         return _Commit(**json.loads(self._commit_file(version).read_text())) if version else None
 
 
+def _from_the_top(path: str) -> Iterator[str]:
+    """The folders that lead to ``path``, outermost first, and then ``path`` itself."""
+    return accumulate(path.split("/"), lambda folder, name: f"{folder}/{name}")
+
+
 def _file_name() -> Column:
     """A scanned file's path within its table."""
     return F.concat(F.lit("load="), F.substring_index("_metadata.file_path", "/load=", -1)).alias("file")

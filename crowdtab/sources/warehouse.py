@@ -38,7 +38,7 @@ class Warehouse(TableStore):
         """
         tables = Tables(*run_together(self.spark, self.read, RECORD_TABLES))
         if self.mark(IMPORTED_MARK):
-            return tables._replace(classifications=of_project(tables.classifications, project_id))
+            return tables.classified_in(project_id)
         return Tables(*(of_project(rows, project_id) for rows in tables))
 
     def require_empty(self) -> None:

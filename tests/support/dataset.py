@@ -11,20 +11,10 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from crowdtab import schemas
+from crowdtab.sources.folder import SCHEMAS
 from tests.support import plain
 from tests.support.compare import rows_of
 
-SCHEMAS = {
-    "classifications": schemas.SOURCE_RECORDS,
-    "classification_messages": schemas.MESSAGES,
-    "workflows": schemas.WORKFLOWS,
-    "workflow_contents": schemas.WORKFLOW_CONTENTS,
-    "stored_classifications": schemas.CLASSIFICATIONS,
-    "stored_metadata": schemas.METADATA,
-    "stored_annotations": schemas.ANNOTATIONS,
-}
-
 
 class Dataset:
     def __init__(self, path: Path | str):

@@ -3,10 +3,12 @@
 import shlex
 
 import pytest
+from pyspark.sql import functions as F
 
 from crowdtab.cli import main
 from crowdtab.sources.csv_files import read_export
 from crowdtab.sources.folder import TableFolder
+from crowdtab.sources.formats import FILE_FORMATS
 from crowdtab.sources.warehouse import Warehouse
 from tests.support import plain
 from tests.support.compare import assert_same_rows, assert_same_tables, export_rows_of
@@ -44,6 +46,22 @@ def test_streams(spark, run, odd, tmp_path):
     assert sum(hour.messages for hour in spark.read.parquet(f"{tmp_path}/hours").collect()) == len(odd.messages)
 
 
+def test_import_of_avro_tables_with_other_types(spark, run, odd, tmp_path):
+    classifications, metadata, annotations = TableFolder(spark, odd.path).tables()
+    times = ("created_at", "updated_at")
+    foreign = {
+        f"{tmp_path}/c": classifications.withColumns({name: F.unix_millis(name) for name in times}),
+        f"{tmp_path}/m": metadata,
+        f"{tmp_path}/a": annotations.withColumn("marking", F.col("marking").cast("array<struct<_1:double,_2:double>>")),
+    }
+    for folder, rows in foreign.items():
+        rows.write.format(FILE_FORMATS["avro"].provider).partitionBy("project_id", "workflow_id").save(folder)
+
+    run(f"import --tables {' '.join(foreign)} --tables-format avro --warehouse {tmp_path}/warehouse")
+    to_milliseconds = classifications.withColumns({name: F.date_trunc("millisecond", name) for name in times})
+    assert_same_tables(Warehouse(spark, f"{tmp_path}/warehouse").tables(), [to_milliseconds, metadata, annotations])
+
+
 def test_an_export_needs_a_project(run, odd, tmp_path, capsys):
     with pytest.raises(SystemExit):
         run(f"export --source {odd.path} --output {tmp_path}/export")

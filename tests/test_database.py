@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from crowdtab import schemas
 from crowdtab.plans import exporting, loading
+from crowdtab.sources.conform import conform
 from crowdtab.sources.csv_files import read_export
-from crowdtab.sources.database import Database, conform
+from crowdtab.sources.database import Database
 from crowdtab.sources.folder import TableFolder
 from crowdtab.sources.locations import open_source
 from tests.support.compare import assert_same_rows, export_rows_of
@@ -19,8 +20,7 @@ def database(spark, odd):
     spark._jvm.java.lang.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
     url, properties = f"jdbc:derby:memory:{uuid.uuid4().hex}", {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
     for name in ("classifications", "workflows", "workflow_contents"):
-        rows = spark.read.parquet(TableFolder(spark, odd.path).path_of(name))
-        rows.write.jdbc(f"{url};create=true", name, properties=properties)
+        TableFolder(spark, odd.path).read(name).write.jdbc(f"{url};create=true", name, properties=properties)
     return open_source(spark, url, properties, connections=4)
 
 

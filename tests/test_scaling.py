@@ -25,7 +25,7 @@ SMALL_LIMITS = {
 
 
 def test_decoding_filters_at_the_scan_parses_once_and_never_shuffles(spark, odd):
-    raw = spark.read.parquet(TableFolder(spark, odd.path).path_of("classifications"))
+    raw = TableFolder(spark, odd.path).read("classifications")
     plan = executed_plan(decode_records(raw, project_id=3).tables().annotations)
     assert "EqualTo(project_id,3)" in plan
     assert "Exchange" not in plan and "Python" not in plan
@@ -34,7 +34,7 @@ def test_decoding_filters_at_the_scan_parses_once_and_never_shuffles(spark, odd)
 
 def test_an_export_of_whole_records_joins_by_broadcast_only(spark, odd):
     folder = TableFolder(spark, odd.path)
-    records = decode_records(spark.read.parquet(folder.path_of("classifications"))).records()
+    records = decode_records(folder.read("classifications")).records()
     assert "hashpartitioning" not in executed_plan(export_records(records, folder.wording()))
 
 

@@ -79,6 +79,10 @@ def test_heavy_addresses_of_a_multitude(multitude):
     assert rows_of(sketches.heavy_addresses(multitude)) == [expected]
 
 
+def test_no_addresses_make_no_heavy_ones(multitude):
+    assert rows_of(sketches.heavy_addresses(multitude.where("user_id < 0"))) == []
+
+
 def test_project_overlap(spark, data):
     known = [row for row in data.stored[0] if row["project_id"] is not None and plain.volunteer(row)]
     members = {key: set(map(plain.volunteer, rows)) for (key,), rows in plain.grouped(known, "project_id").items()}
