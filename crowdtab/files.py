@@ -33,7 +33,7 @@ class Location:
         return self._system.exists(self._path)
 
     def is_file(self) -> bool:
-        return self._system.getFileStatus(self._path).isFile()
+        return self.exists() and self._system.getFileStatus(self._path).isFile()
 
     def require_absent(self) -> None:
         if self.exists():

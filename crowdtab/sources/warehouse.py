@@ -8,6 +8,7 @@ from crowdtab import schemas
 from crowdtab.operators.groups import attach
 from crowdtab.operators.hints import in_range_of
 from crowdtab.operators.normalize import Tables, of_project, split_records
+from crowdtab.scratch import materialize
 from crowdtab.session import run_together
 from crowdtab.sources.store import Change, Table, TableStore
 
@@ -49,13 +50,17 @@ class Warehouse(TableStore):
 
     def replace_records(self, records: DataFrame) -> list[Change]:
         """The changes that put ``records`` in place of all rows with their ids, in whichever partition those are."""
-        ids = records.select("id")
+        ids, appended = records.select("id"), additions(split_records(records))
+        if not self.version:
+            return appended
+        if not self.mark(IMPORTED_MARK):
+            # Most ids are new. In tables that agree, only those with a classification can have any rows.
+            nearby = self.read(CLASSIFICATIONS).select("id").where(in_range_of(ids, "id"))
+            ids = materialize(nearby.join(ids, "id", "left_semi"))
+        if ids.isEmpty():
+            return appended
         within = in_range_of(ids, "id")
-        return run_together(
-            self.spark,
-            lambda change: self.replace_keys(change.table, ids, change.rows, within),
-            additions(split_records(records)),
-        )
+        return run_together(self.spark, lambda new: self.replace_keys(new.table, ids, new.rows, within), appended)
 
     def quarantine(self, malformed: DataFrame) -> Change:
         """The change that sets malformed records aside, except those that are already there with the same text."""

@@ -8,10 +8,12 @@ import pandas as pd
 import pytest
 
 from crowdtab.models import queries as models
+from crowdtab.models.audience_sql import MEMBERSHIPS, USER_PROFILES
 from crowdtab.models.outlines import outline_consensus
+from crowdtab.models.predictions_sql import AGED_RECORDS, HELD_OUT_ATTEMPTS, HELD_OUT_USERS, TIMED_RECORDS
 from crowdtab.models.ranking_sql import PAIRWISE_SUBJECT_RANKING
 from crowdtab.models.voting_sql import CONFUSION_WEIGHTED_CONSENSUS, WEIGHTED_CONSENSUS
-from crowdtab.operators.shared_sql import DEVICES, RECORDS, VOTES
+from crowdtab.operators.shared_sql import VOTES
 from crowdtab.sources.folder import TableFolder
 from tests.support import plain
 from tests.support.compare import assert_same_rows, rows_of
@@ -23,48 +25,6 @@ EXACT_MODELS = {
     models.pairwise_subject_ranking: PAIRWISE_SUBJECT_RANKING,
 }
 
-HELD_OUT_ATTEMPTS = f"""
-WITH {RECORDS},
-answers AS (
-    SELECT id, r.workflow_id, subject, task, gold_standard, list_sort(list(DISTINCT value)) AS chosen
-    FROM records r JOIN stored_annotations USING (id)
-    WHERE value IS NOT NULL AND subject[-1] IN ('0', '5') GROUP BY ALL
-),
-gold AS (SELECT workflow_id, subject, task, arg_max(chosen, id) AS wanted FROM answers WHERE gold_standard GROUP BY ALL)
-SELECT id, task, chosen = wanted AS correct
-FROM answers JOIN gold USING (workflow_id, subject, task) WHERE gold_standard IS NOT TRUE
-"""
-
-AGED_RECORDS = """
-SELECT id, user_id, (epoch_us(created_at) - epoch_us(min(created_at) OVER own)) / 86400e6 AS days,
-       (epoch_us(max(created_at) OVER ()) - epoch_us(min(created_at) OVER own)) / 86400e6 AS days_observed
-FROM stored_classifications WHERE user_id IS NOT NULL AND created_at IS NOT NULL
-WINDOW own AS (PARTITION BY user_id)
-"""
-
-HELD_OUT_USERS = f"""
-SELECT user_id, count(*) FILTER (days < 1) AS first_day_records, bool_or(days >= 1 AND days < 31) AS returned
-FROM ({AGED_RECORDS}) WHERE user_id % 5 = 0 AND days_observed >= 31 GROUP BY user_id
-"""
-
-TIMED_RECORDS = f"""
-WITH {DEVICES}
-SELECT id, c.workflow_id, seconds FROM stored_classifications c JOIN devices USING (id)
-WHERE seconds > 0 AND seconds <= 3600
-"""
-
-USER_PROFILES = """
-SELECT user_id, count(*) AS records, count(DISTINCT created_at::DATE) AS active_days,
-       count(DISTINCT project_id) AS projects, max(created_at::DATE) - min(created_at::DATE) + 1 AS span_days
-FROM stored_classifications WHERE user_id IS NOT NULL AND project_id IS NOT NULL AND created_at IS NOT NULL GROUP BY ALL
-"""
-
-MEMBERSHIPS = """
-SELECT user_id, project_id, user_id % 5 = 0 AND count(*) OVER own > 1 AND min(id) = max(min(id)) OVER own AS hidden
-FROM stored_classifications WHERE user_id IS NOT NULL AND project_id IS NOT NULL
-GROUP BY user_id, project_id WINDOW own AS (PARTITION BY user_id)
-"""
-
 
 def frame_of(result):
     return pd.DataFrame(rows_of(result))

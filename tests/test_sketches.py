@@ -10,18 +10,10 @@ from pyspark.sql import functions as F
 
 from crowdtab.analytics import queries as reports
 from crowdtab.analytics import sketches
-from crowdtab.operators.shared_sql import DEVICES, RECORDS
+from crowdtab.analytics.sketches_sql import DISTINCT_COUNTS, DURATIONS
 from tests.support import plain
 from tests.support.compare import rows_of
 
-DISTINCT_COUNTS = f"""
-WITH {RECORDS}
-SELECT project_id, month, count(*) AS records, count(DISTINCT volunteer) AS volunteers,
-       count(DISTINCT subject) AS subjects
-FROM (SELECT *, date_trunc('month', created_at)::DATE AS month FROM records)
-WHERE project_id IS NOT NULL AND created_at IS NOT NULL GROUP BY ROLLUP (project_id, month)
-"""
-
 
 @pytest.fixture(scope="module")
 def multitude(spark):
@@ -53,8 +45,7 @@ def test_distinct_counts_of_a_multitude(multitude):
 
 
 def test_duration_quantiles(spark, data):
-    timed = data.sql(f"WITH {DEVICES} FROM devices WHERE workflow_id IS NOT NULL AND seconds IS NOT NULL")
-    exact = plain.grouped(timed, "workflow_id")
+    exact = plain.grouped(data.sql(DURATIONS), "workflow_id")
     for row in rows_of(reports.approx_duration_quantiles(spark, data.path)):
         seconds = sorted(record["seconds"] for record in exact.pop((row["workflow_id"],)))
         count = len(seconds)
