@@ -19,29 +19,23 @@ _SCREEN_WIDTHS = {"large": 1280, "medium": 768, "small": 1}
 
 def rollup(classifications: DataFrame) -> DataFrame:
     """Records and exact distinct counts per workflow, per project and overall. ``level`` tells totals from nulls."""
-    depth = F.grouping("project_id") + F.grouping("workflow_id")
+    keys = ["project_id", "workflow_id"]
     figures = {
         "records": F.count("*"),
         "completed_records": F.count_if("completed"),
         "gold_records": F.count_if("gold_standard"),
         "anonymous_records": F.count_if(F.col("user_id").isNull()),
-        "volunteers": F.count_distinct("volunteer"),
-        "subjects": F.count_distinct("subject"),
+        "volunteers": F.count_distinct(volunteer()),
+        "subjects": F.count_distinct(subject()),
         "user_groups": F.count_distinct("user_group_id"),
-        "annotations": F.sum("annotations"),
+        "annotations": F.zeroifnull(F.sum(F.size("answered_tasks"))),
     }
-    levels = (
-        classifications.withColumns({"volunteer": volunteer(), "subject": subject()})
-        .withColumn("annotations", F.size("answered_tasks"))
-        .rollup("project_id", "workflow_id")
-        .agg(
-            F.lit(["workflow", "project", "all"])[depth].alias("level"),
-            *(figure.alias(name) for name, figure in figures.items()),
-        )
-    )
+    aggregates = [figure.alias(name) for name, figure in figures.items()]
+    level = F.when(F.grouping("workflow_id") == 0, "workflow").otherwise("project")
+    parts = classifications.groupingSets([keys, keys[:1]], *keys).agg(level.alias("level"), *aggregates)
     # Spark's rollup of no rows has no total, but a report on an empty table should still say zero.
-    total = classifications.sparkSession.sql("SELECT 'all' AS level")
-    return levels.join(total, "level", "full").fillna(0, list(figures))
+    total = classifications.agg(F.lit("all").alias("level"), *aggregates)
+    return parts.unionByName(total, allowMissingColumns=True).select("level", *keys, *figures)
 
 
 def daily_activity(classifications: DataFrame) -> DataFrame:

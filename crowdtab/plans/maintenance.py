@@ -10,7 +10,7 @@ from crowdtab.scratch import materialize, scratch_scope
 from crowdtab.session import run_together
 from crowdtab.sources.locations import RecordSource
 from crowdtab.sources.store import Change
-from crowdtab.sources.warehouse import IMPORTED_MARK, QUARANTINED_RECORDS, Warehouse, additions
+from crowdtab.sources.warehouse import CLASSIFICATIONS, IMPORTED_MARK, QUARANTINED_RECORDS, Warehouse, additions
 
 
 def import_tables(tables: Tables, warehouse: Warehouse) -> None:
@@ -27,7 +27,7 @@ def merge_source(source: RecordSource, warehouse: Warehouse) -> None:
     """
     with scratch_scope(source.spark):
         decoded = decode_records(source.records()).staged()
-        stored = warehouse.tables().classifications
+        stored = warehouse.read(CLASSIFICATIONS)
         newer = with_merge_action(decoded.records(), stored).where(F.col("action") != "kept")
         changes = warehouse.replace_records(materialize(newer))
         warehouse.commit(*changes, warehouse.quarantine(decoded.quarantined()), label="merge")

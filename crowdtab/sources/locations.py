@@ -25,7 +25,7 @@ class RecordSource(Protocol):
 
 
 class TableSource(Protocol):
-    """The three decoded tables: a :class:`Warehouse` or a :class:`TableFolder`."""
+    """The three decoded tables: a :class:`Warehouse`, a :class:`TableFolder` or ``ExternalTables``."""
 
     def tables(self, project_id: int | None = None) -> Tables: ...
 
