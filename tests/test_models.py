@@ -7,6 +7,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from crowdtab.analytics.consensus_sql import GOLD_ACCURACY
 from crowdtab.models import queries as models
 from crowdtab.models.audience_sql import MEMBERSHIPS, USER_PROFILES
 from crowdtab.models.outlines import outline_consensus
@@ -72,6 +73,13 @@ def test_planted_skills_and_difficulties_are_found(spark, tmp_path):
     assert fitted["subject"].corr(pd.Series(difficulties)) > 0.9
 
 
+def test_skill_fitted_without_gold_labels_follows_accuracy_on_them(spark, large_sample):
+    skills = frame_of(models.skill_and_difficulty(spark, large_sample.path)).query("kind == 'volunteer'")
+    scores = frame_of(large_sample.sql(GOLD_ACCURACY)).groupby("volunteer").sum().query("attempts >= 20")
+    assert len(scores) >= 100
+    assert skills.set_index("name").estimate.corr(scores.correct / scores.attempts) > 0.7
+
+
 def test_every_volunteer_and_subject_gets_a_finite_estimate(spark, odd):
     fitted = rows_of(models.skill_and_difficulty(spark, odd.path))
     parties = "SELECT '{0}' AS kind, {0} AS name, count(*) AS answers FROM votes GROUP BY ALL"
