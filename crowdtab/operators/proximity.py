@@ -81,7 +81,7 @@ def _links(cells: DataFrame, points: DataFrame, keys: Sequence[str], distance: f
 
     def fringe(own: str, other: Column, name: str) -> DataFrame:
         near = close(*(gap(axis, F.col(axis), F.col(axis), other) for axis in "xy"))
-        inside = pairs.where(undecided).join(points.withColumnRenamed("node", own), own).where(near)
+        inside = attach(points.withColumnRenamed("node", own), pairs.where(undecided), [own]).where(near)
         return inside.select("a", "b", F.struct("x", "y").alias(name)).distinct()
 
     compared = fringe("a", there, "p").join(fringe("b", here, "q"), ["a", "b"])

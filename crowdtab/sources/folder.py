@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from crowdtab import schemas
-from crowdtab.operators.hints import spread_if_small
+from crowdtab.files import Location
 from crowdtab.operators.normalize import Tables, of_project
 from crowdtab.operators.wording import Wording
 from crowdtab.sources.warehouse import Warehouse
@@ -28,6 +28,9 @@ SCHEMAS = {
     "stored_annotations": schemas.ANNOTATIONS,
 }
 
+_SMALL_FILE_BYTES = 256 * 2**20
+_MIN_TASK_BYTES = 32 * 2**10
+
 
 @dataclass(frozen=True)
 class TableFolder:
@@ -44,11 +47,11 @@ class TableFolder:
 
     def records(self, project_id: int | None = None) -> DataFrame:
         """The raw source rows, optionally of one project, ready to be decoded."""
-        return spread_if_small(of_project(self.read("classifications"), project_id), "id")
+        return of_project(self._read_for_decoding("classifications", spread_by="id"), project_id)
 
     def messages(self) -> DataFrame:
         """The archived messages, ready to be decoded."""
-        return spread_if_small(self.read("classification_messages"), "msg_offset")
+        return self._read_for_decoding("classification_messages", spread_by="msg_offset")
 
     def wording(self) -> Wording:
         return Wording(self.read("workflows"), self.read("workflow_contents"))
@@ -58,3 +61,11 @@ class TableFolder:
         if warehouse.version:
             return warehouse.tables(project_id)
         return Tables(*(self.read(f"stored_{name}") for name in Tables._fields)).classified_in(project_id)
+
+    def _read_for_decoding(self, name: str, spread_by: str) -> DataFrame:
+        """A small file may be a single row group, which Spark cannot split. Its JSON is still work for many cores."""
+        rows, location = self.read(name), Location(self.spark, self.path_of(name))
+        if not location.is_file() or location.size() >= _SMALL_FILE_BYTES:
+            return rows
+        tasks = min(self.spark.sparkContext.defaultParallelism, location.size() // _MIN_TASK_BYTES)
+        return rows.repartition(tasks, spread_by) if tasks > 1 else rows
