@@ -3,11 +3,24 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-
-from crowdtab.llm import html_extraction, mixing, pii, quality
+from pyspark.sql import functions as F
+
+from crowdtab.llm import (
+    html_extraction,
+    jaccard_join,
+    language_model,
+    mixing,
+    neighbours,
+    pieces,
+    pii,
+    quality,
+    toxicity,
+)
+from crowdtab.llm.tables import id_remainder
 from crowdtab.llm.vocabularies import vocabulary_path
 
 MIX_SHARE = 1.5
+TOXIC_FROM = 0.7
 PIECE_MODEL = "piece_bpe_32k.model"
 BYTE_MODEL = "byte_bpe_multi_50k.tiktoken"
 
@@ -26,6 +39,14 @@ def standard_mix(docs: DataFrame) -> mixing.Mix:
     return mixing.plan_mix(docs, mixing.cyclic_weights([3, 1, 2]), [MIX_SHARE], max_repeats=2)
 
 
+def toxicity_verdicts(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Scores and predictions, learned from two thirds of the labels; the other third is ``held_out`` to audit them."""
+    held_out = id_remainder(3).eqNullSafe(1)
+    predicted = (F.col("score") >= TOXIC_FROM).cast("int")
+    scores = toxicity.score_toxicity(docs, labels.where(~held_out))
+    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"), "terms", "neighbours")
+
+
 def mix_sources(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many words the standard mix takes of each document, with its source's size and target."""
     return standard_mix(read_table(spark, sf_dir, "documents")).report(MIX_SHARE)
@@ -45,3 +66,28 @@ def fertility_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's measures under two public vocabularies, and whether it is kept."""
     vocabularies = {"piece": vocabulary_path(PIECE_MODEL), "byte": vocabulary_path(BYTE_MODEL)}
     return quality.judge_quality(read_table(spark, sf_dir, "documents"), vocabularies)
+
+
+def score_language(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's log10 probability under a context-mixing and a unigram model of nine tenths of them."""
+    return language_model.score_documents(read_table(spark, sf_dir, "documents"), id_remainder(10) == 0)
+
+
+def join_similar(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's class and number of links, at a similarity of 0.8 on five-word shingles."""
+    return jaccard_join.similarity_classes(read_table(spark, sf_dir, "documents"))
+
+
+def search_neighbours(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 20 nearest embeddings of every one whose id is divisible by 20."""
+    return neighbours.nearest_neighbours(read_table(spark, sf_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def rate_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's probability of being toxic, with the terms and examples that say so."""
+    return toxicity_verdicts(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))
+
+
+def encode_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's SentencePiece ids, and whether they decode to its text."""
+    return pieces.encode(read_table(spark, sf_dir, "documents"), vocabulary_path(PIECE_MODEL))
