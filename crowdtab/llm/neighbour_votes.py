@@ -12,8 +12,9 @@ from crowdtab.llm.block_max import BlockMaxIndex
 # A neighbour at cosine distance d weighs 1 / (d + softening), less what that is at distance 1. One imaginary clean
 # neighbour always votes too, so that remote neighbours alone decide nothing.
 _SOFTENING, _CLEAN_PRIOR = 0.1, 0.25
-# A term is idle if the toxic examples that it marks are this well explained by stronger terms.
-_LEAST_OWN_SUPPORT, _LEAST_OWN_SHARE = 1.0, 0.02
+# A term needs so many distinct toxic examples, or fewer that no stronger term explains. It is idle if one stronger
+# term marks nearly all of them.
+_SUPPORT, _UNEXPLAINED_SUPPORT, _NEARLY_ALL = 5, 2, 0.9
 
 
 class NeighbourVotes(NamedTuple):
@@ -79,11 +80,13 @@ def _useful_terms(term_lists: pa.ListArray, is_toxic: np.ndarray, n_terms: int)
     """Sequential covering. Harmless words look toxic when a toxic text has many copies, but explain nothing new."""
     terms, entries = term_lists.flatten().to_numpy(), term_lists.value_parent_indices().to_numpy()
     order = np.argsort(terms, kind="stable")
-    unexplained, useful = is_toxic.astype(np.float64), np.zeros(n_terms, bool)
-    for term, marked in zip(range(n_terms), np.split(entries[order], np.searchsorted(terms[order], range(1, n_terms)))):
-        if unexplained[marked].sum() >= max(_LEAST_OWN_SUPPORT, _LEAST_OWN_SHARE * len(marked)):
-            useful[term] = True
-            unexplained[marked] /= 4
+    explained, useful = np.zeros(len(is_toxic), bool), np.zeros(n_terms, bool)
+    for term, holders in zip(range(n_terms), np.split(entries[order], np.searchsorted(terms[order], range(1, n_terms)))):
+        marked = holders[is_toxic[holders]]
+        if len(marked) >= _SUPPORT or np.count_nonzero(~explained[marked]) >= _UNEXPLAINED_SUPPORT:
+            beside = term_lists.take(marked).flatten().to_numpy()
+            if np.bincount(beside[useful[beside]]).max(initial=0) < _NEARLY_ALL * len(marked):
+                useful[term] = explained[marked] = True
     return useful
 
 

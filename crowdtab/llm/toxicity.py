@@ -20,7 +20,6 @@ from crowdtab.llm.neighbour_votes import NeighbourVotes
 from crowdtab.llm.tables import store
 from crowdtab.llm.words import Words, bounded_batches, lists_of, text_or_empty
 
-_STEM_CHARS = 4
 _NEIGHBOURS = pa.list_(pa.struct({"doc_id": pa.int64(), "cosine": pa.float64(), "toxic": pa.float64()}))
 _SCORES = "doc_id bigint, score double, terms array<string>, neighbours array<struct<doc_id bigint, cosine double, toxic double>>"
 
@@ -79,16 +78,10 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, settings: ToxicitySetting
 
 
 def _term_frequencies(texts: pa.Array, vocabulary: pa.Array | None = None) -> tuple[Words, np.ndarray]:
-    """Each text's distinct terms and their counts. Terms are lower-case runs of letters and digits, and their stems."""
+    """Each text's distinct terms, which are lower-case runs of letters and digits, and their counts."""
     words = Words.of(texts)
-    runs = pc.split_pattern_regex(pc.utf8_lower(words.vocabulary), r"[^\pL\pN\pM]+")
-    whole = runs.flatten()
-    stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(whole, 0, _STEM_CHARS), "", "-")
-    both = pa.concat_arrays([whole, stems]).take(np.arange(2 * len(whole)).reshape(2, -1).T.ravel())
-    of_word = Words.of_lists(lists_of(both, 2 * runs.offsets.to_numpy()))
-    if vocabulary is None:
-        of_word = of_word.keeping(pc.not_equal(of_word.vocabulary, "-").to_numpy(False))
-    else:
+    of_word = Words.of_lists(pc.split_pattern_regex(pc.utf8_lower(words.vocabulary), r"[^\pL\pN\pM]+"))
+    if vocabulary is not None:
         of_word = of_word.keeping(pc.is_in(of_word.vocabulary, vocabulary).to_numpy(False))
         of_word = Words(vocabulary, pc.index_in(of_word.vocabulary, vocabulary).to_numpy()[of_word.codes], of_word.offsets)
 
@@ -118,7 +111,7 @@ def _telling_terms(labelled: DataFrame, settings: ToxicitySettings) -> pa.Array:
     apart = log_likelihood(toxic, clean) + log_likelihood(all_toxic - toxic, all_clean - clean)
     evidence = 2 * (apart - log_likelihood(all_toxic, all_clean))
     telling = counts.where((toxic >= settings.min_precision * (toxic + clean)) & (evidence >= settings.min_evidence))
-    strongest = telling.orderBy(evidence.desc(), F.endswith("term", F.lit("-")), "term").limit(settings.max_terms)
+    strongest = telling.orderBy(evidence.desc(), "term").limit(settings.max_terms)
     return pa.array([row.term for row in strongest.collect()], pa.string())
 
 
