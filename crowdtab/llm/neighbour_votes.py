@@ -12,7 +12,7 @@ from crowdtab.llm.block_max import BlockMaxIndex
 # A neighbour at cosine distance d weighs 1 / (d + softening), less what that is at distance 1. One imaginary clean
 # neighbour always votes too, so that remote neighbours alone decide nothing.
 _SOFTENING, _CLEAN_PRIOR = 0.1, 0.25
-# A term needs so many distinct toxic examples, or fewer that no stronger term explains. It is idle if one stronger
+# A term needs so many toxic examples, or fewer that no stronger term explains. It is idle if one stronger
 # term marks nearly all of them.
 _SUPPORT, _UNEXPLAINED_SUPPORT, _NEARLY_ALL = 5, 2, 0.9
 
@@ -37,7 +37,7 @@ class NeighbourVotes(NamedTuple):
         """
         doc_ids, sizes, toxic = (examples[name].to_numpy() for name in ("doc_id", "examples", "toxic"))
         vectors = list(zip(examples["terms"].to_numpy(), examples["counts"].to_numpy()))
-        idf = idf * _useful_terms(examples["terms"].combine_chunks(), toxic > 0, len(idf))
+        idf = idf * _useful_terms(examples["terms"].combine_chunks(), toxic, len(idf))
         units = [_unit_vector(terms, counts, idf) for terms, counts in vectors]
         entries = np.repeat(np.arange(len(units)), [len(terms) for terms, _ in units])
         terms, weights = map(np.concatenate, zip((np.zeros(0, np.int32), np.zeros(0)), *units))
@@ -76,14 +76,14 @@ def _vote(cosines: np.ndarray, toxic_shares: np.ndarray) -> float:
     return float(weights @ toxic_shares / (weights.sum() + _CLEAN_PRIOR))
 
 
-def _useful_terms(term_lists: pa.ListArray, is_toxic: np.ndarray, n_terms: int) -> np.ndarray:
+def _useful_terms(term_lists: pa.ListArray, toxic: np.ndarray, n_terms: int) -> np.ndarray:
     """Sequential covering. Harmless words look toxic when a toxic text has many copies, but explain nothing new."""
     terms, entries = term_lists.flatten().to_numpy(), term_lists.value_parent_indices().to_numpy()
     order = np.argsort(terms, kind="stable")
-    explained, useful = np.zeros(len(is_toxic), bool), np.zeros(n_terms, bool)
+    explained, useful = np.zeros(len(toxic), bool), np.zeros(n_terms, bool)
     for term, holders in zip(range(n_terms), np.split(entries[order], np.searchsorted(terms[order], range(1, n_terms)))):
-        marked = holders[is_toxic[holders]]
-        if len(marked) >= _SUPPORT or np.count_nonzero(~explained[marked]) >= _UNEXPLAINED_SUPPORT:
+        marked = holders[toxic[holders] > 0]
+        if toxic[marked].sum() >= _SUPPORT or toxic[marked] @ ~explained[marked] >= _UNEXPLAINED_SUPPORT:
             beside = term_lists.take(marked).flatten().to_numpy()
             if np.bincount(beside[useful[beside]]).max(initial=0) < _NEARLY_ALL * len(marked):
                 useful[term] = explained[marked] = True

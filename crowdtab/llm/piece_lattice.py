@@ -30,9 +30,7 @@ def _edges(words: DataFrame, model: PieceModel) -> DataFrame:
     """Each piece that occurs in a word. A character without a piece is an edge too, with minus its place as id."""
     pieces = words.sparkSession.createDataFrame(model.pieces())
     if model.is_bpe:
-        inner = F.slice("merges", 2, F.length("piece") - 1)
-        last_gap = F.length("piece") - F.array_position(F.reverse(inner), F.array_max(inner)).cast("int")
-        pieces = pieces.withColumns({"time": F.array_max(inner), "last_gap": last_gap})
+        pieces = pieces.selectExpr("piece", "id", "making.*", "making.merges[making.last_gap] AS time")
         details = [(F.col("start") + F.col("last_gap")).alias("joint"), "time", "merges"]
     else:
         details = [F.coalesce("score", F.lit(model.unknown_score).cast("float")).alias("score")]

@@ -82,23 +82,23 @@ class PieceModel:
         self.content_without_prefix = proto.SerializeToString()
 
     def pieces(self) -> pa.Table:
-        """``piece`` and ``id``, with the ``score`` of a unigram piece or the ``merges`` that make a BPE piece."""
+        """``piece`` and ``id``, with the ``score`` of a unigram piece or the ``making`` of a BPE piece."""
         table = pa.table({"piece": list(self._ids), "id": pa.array(self._ids.values(), pa.int32())})
         if not self.is_bpe:
             return table.append_column("score", pa.array(self._scores.values(), pa.float32()))
         times = {score: time for time, score in enumerate(sorted(set(self._scores.values()), reverse=True))}
         times = {piece: times[score] for piece, score in self._scores.items()}
-        merges = pa.array([_merge_times(piece, times) for piece in self._ids], pa.list_(pa.int32()))
-        return table.append_column("merges", merges).drop_null()
+        fields = pa.struct({"merges": pa.list_(pa.int32()), "last_gap": pa.int32()})
+        return table.append_column("making", pa.array([_making(piece, times) for piece in self._ids], fields)).drop_null()
 
 
-def _merge_times(piece: str, times: dict[str, int]) -> list[int] | None:
-    """When BPE closes each gap of ``piece``, from the one before it to the one after; None if it never makes it."""
-    gaps, closed, now = list(range(len(piece) + 1)), [_NEVER] * (len(piece) + 1), 0
+def _making(piece: str, times: dict[str, int]) -> tuple[list[int], int | None] | None:
+    """When BPE closes each gap of ``piece``, its two ends included, and which gap last; None if it never makes it."""
+    gaps, closed, now, gap = list(range(len(piece) + 1)), [_NEVER] * (len(piece) + 1), 0, None
     while len(gaps) > 2:
         time, gap = min((times.get(piece[a:c], _NEVER), b) for a, b, c in zip(gaps, gaps[1:], gaps[2:]))
         if time == _NEVER:
             return None
         closed[gap] = now = max(now, time)
         gaps.remove(gap)
-    return closed
+    return closed, gap
