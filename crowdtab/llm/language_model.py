@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from crowdtab.llm.context_mixing import Events, Evidence, Mixer, add_counts
 from crowdtab.llm.lexicon import HEAD_BYTES, broadcast_head, rows_in_head, word_counts
 from crowdtab.llm.tables import store
-from crowdtab.llm.words import Words, bounded_batches, text_or_empty
+from crowdtab.llm.words import SMALL_BATCH_BYTES, Words, bounded_batches, text_or_empty
 
 _SMOOTHING = 0.1
 _TABLE_SLICES, _FAN_IN = 32, 256
@@ -45,7 +45,7 @@ def train(docs: DataFrame, table_bits: int = 23) -> Model:
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         mixer, volume = Mixer(Evidence(*left_out.value)), 0
-        for batch in bounded_batches(batches):
+        for batch in bounded_batches(batches, max_bytes=SMALL_BATCH_BYTES):
             events = Events(_words(batch["text"]))
             mixer.learn(events)
             volume += int(events.counts.sum())
@@ -78,7 +78,7 @@ def score_documents(docs: DataFrame, held_out: Column, table_bits: int = 23, hea
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         mixer = Mixer(Evidence(*model.evidence.value), model.parameters)
-        for batch in bounded_batches(batches):
+        for batch in bounded_batches(batches, max_bytes=SMALL_BATCH_BYTES):
             words = _words(batch["text"])
             events = Events(words)
             counts = np.append(head.value["count"].to_numpy(), 0)[rows_in_head(head.value, words.vocabulary)]
@@ -140,7 +140,7 @@ def _evidence(texts: DataFrame, cells: int) -> list[tuple[np.ndarray, np.ndarray
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts, volume = np.zeros(cells, np.uint32), 0
-        for batch in bounded_batches(batches):
+        for batch in bounded_batches(batches, max_bytes=SMALL_BATCH_BYTES):
             add_counts(counts, Events(_words(batch["text"])))
             volume += batch.nbytes
             if volume > _BYTES_PER_TABLE:

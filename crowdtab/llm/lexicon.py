@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from crowdtab.llm.words import Words, bounded_batches
 
-HEAD_BYTES = 32 * 2**20
+HEAD_BYTES = 24 * 2**20
 
 
 def word_counts(texts: DataFrame, split: Callable[[pa.Array], Words]) -> DataFrame:

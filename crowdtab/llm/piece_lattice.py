@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from crowdtab.functions.expressions import bind
 from crowdtab.llm.piece_model import PieceModel
 
-_CHARS_PER_TASK = 400_000
+_CHARS_PER_TASK = 250_000
 
 
 def encode_words(words: DataFrame, model: PieceModel) -> DataFrame:

@@ -21,7 +21,7 @@ from crowdtab.llm.lexicon import HEAD_BYTES, broadcast_head, rows_in_head, word_
 from crowdtab.llm.piece_lattice import encode_words
 from crowdtab.llm.piece_model import PieceModel
 from crowdtab.llm.tables import store
-from crowdtab.llm.words import Words, bounded_batches, text_or_empty
+from crowdtab.llm.words import SMALL_BATCH_BYTES, Words, bounded_batches, text_or_empty
 
 _IDS = pa.list_(pa.int32())
 
@@ -62,13 +62,13 @@ def encode(docs: DataFrame, model_path: str | Path, longest_word: int = 128, hea
 
     def decompress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         decompressor = zstandard.ZstdDecompressor()
-        for batch in bounded_batches(batches, "packed"):
+        for batch in bounded_batches(batches, "packed", SMALL_BATCH_BYTES):
             plain = pa.array(map(decompressor.decompress, batch["packed"].to_numpy(False)), pa.binary())
             yield batch.append_column("text", plain.view(pa.string()))
 
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         library = sentencepiece.SentencePieceProcessor(model_proto=bare_model.value)
-        for batch in bounded_batches(decompress(batches)):
+        for batch in bounded_batches(decompress(batches), max_bytes=SMALL_BATCH_BYTES):
             words = spelling.words(batch["text"])
             rows, is_rare = sort_out(words)
             frequent, unbroken = np.flatnonzero(rows >= 0), np.flatnonzero((rows < 0) & ~is_rare)

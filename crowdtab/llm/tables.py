@@ -17,6 +17,8 @@ def store(rows: DataFrame) -> DataFrame:
     settings = {
         "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
         "spark.sql.parquet.compression.codec": "zstd",
+        # Just under what a task works on at once, so that neither the JVM nor Python holds more text than that.
+        "spark.sql.execution.arrow.maxBytesPerBatch": "7800k",
     }
     with overridden(rows.sparkSession, settings):
         return materialize(rows)

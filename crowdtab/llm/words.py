@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 WORD = r"[^\x20\x09-\x0D]+"
 
 _BATCH_BYTES = 8 * 2**20
+# For work whose arrays take dozens of bytes per byte of text.
+SMALL_BATCH_BYTES = 4 * 2**20
 
 
 def text_or_empty(name: str = "text") -> Column:
@@ -36,6 +38,8 @@ def bounded_batches(
             marks = np.linspace(0, ends[-1], -(-ends[-1] // max_bytes) + 1)
             for start, stop in pairwise(np.unique(np.searchsorted(ends, marks, side="right"))):
                 yield batch.slice(start, stop - start)
+                # Arrow's allocator would keep what the slice needed, beside what NumPy's keeps.
+                pa.default_memory_pool().release_unused()
 
 
 class Words(NamedTuple):
