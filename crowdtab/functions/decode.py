@@ -17,16 +17,18 @@ from crowdtab import schemas
 from crowdtab.functions.expressions import all_of, bind, last_of_each_key
 from crowdtab.functions.json_values import (
     BOOLEAN,
+    ID,
+    INT,
     NUMBER,
-    NUMBER_BELOW_1E19,
     STRING,
-    closed_object,
     either,
+    from_json,
     kind_of,
     list_of,
     map_of,
     member_of,
     nullable,
+    object_of,
     object_with,
     parse_json,
 )
@@ -35,7 +37,7 @@ _TEXTS = map_of(STRING)
 
 # Metadata: every field may be absent or null.
 _METADATA_TEXTS = ("started_at", "finished_at", "user_agent", "utc_offset", "user_language")
-_SIZES = nullable(map_of(NUMBER))
+_SIZES = nullable(map_of(INT))
 _METADATA = object_with(
     {
         "viewport": _SIZES,
@@ -48,10 +50,10 @@ _METADATA = object_with(
 _PICK = object_with(
     {"choice": STRING, "answers": map_of(either(STRING, list_of(STRING))), "filters": _TEXTS}, recognised_by="choice"
 )
-_DRAWING = closed_object(
-    {r'"[xy](?:0|[1-9]\d{0,37})"': NUMBER, '"tool"': NUMBER, '"frame"': NUMBER, '"details"': list_of(NUMBER)}
+_DRAWING = object_of(
+    {"tool": INT, "frame": INT, "details": list_of(INT)}, {r'"[xy](?:0|[1-9]\d*+)"': NUMBER}, lacking="choice"
 )
-_ENTRY = object_with({"task": STRING, "value": either(NUMBER, _PICK, list_of(either(NUMBER, _DRAWING, _PICK)))})
+_ENTRY = object_with({"task": STRING, "value": either(INT, _PICK, list_of(either(INT, _DRAWING, _PICK)))})
 _ANNOTATIONS = list_of(_ENTRY)
 
 # Messages: these fields, with the annotations and the metadata nested beside them.
@@ -60,13 +62,13 @@ _MESSAGE_OPTIONAL_IDS = ("user_id", "user_group_id")
 _MESSAGE_TIMES = ("created_at", "updated_at")
 _MESSAGE_TEXTS = ("workflow_version", "user_ip")
 _MESSAGE_FIELDS = {
-    **dict.fromkeys(_MESSAGE_IDS, NUMBER_BELOW_1E19),
-    **dict.fromkeys(_MESSAGE_OPTIONAL_IDS, nullable(NUMBER_BELOW_1E19)),
-    **dict.fromkeys((*_MESSAGE_TIMES, "expert_classifier"), NUMBER),
+    **dict.fromkeys(_MESSAGE_IDS, ID),
+    **dict.fromkeys(_MESSAGE_OPTIONAL_IDS, nullable(ID)),
+    **dict.fromkeys((*_MESSAGE_TIMES, "expert_classifier"), INT),
     **dict.fromkeys(_MESSAGE_TEXTS, STRING),
     "completed": BOOLEAN,
     "gold_standard": nullable(BOOLEAN),
-    "subject_ids": list_of(NUMBER_BELOW_1E19),
+    "subject_ids": list_of(ID),
 }
 _MESSAGE = object_with(_MESSAGE_FIELDS | {"annotations": _ANNOTATIONS, "metadata": _METADATA})
 
@@ -96,7 +98,7 @@ _PARSED_MESSAGE = f"{_PARSED_MESSAGE_FIELDS}, annotations {_PARSED_ANNOTATIONS},
 
 def read_texts(text: Column) -> Column:
     """An object of strings, such as a workflow's wording."""
-    return last_of_each_key(F.from_json(_TEXTS.check(text), "map<string,string>"))
+    return last_of_each_key(from_json(_TEXTS.check(text), "map<string,string>"))
 
 
 def read_metadata(text: Column) -> Column:
@@ -106,7 +108,7 @@ def read_metadata(text: Column) -> Column:
 
 def read_annotations(text: Column) -> Column:
     """All annotations of a list of entries in the order written, as structs of ``schemas.ANNOTATION_FIELDS``."""
-    return _annotations(F.from_json(_ANNOTATIONS.check(text), _PARSED_ANNOTATIONS))
+    return _annotations(from_json(_ANNOTATIONS.check(text), _PARSED_ANNOTATIONS))
 
 
 def is_refused_entry(entry: Column) -> Column:
@@ -141,8 +143,8 @@ def message_fault(payload: Column) -> Column:
 
 
 def _from_object(text: Column, fields: str, convert: Callable[[Column], Column]) -> Column:
-    """Parse and convert an object. Text beyond the parser's size limits is refused rather than read in part."""
-    parsed = F.from_json(text, f"{fields}, unparsed string", {"columnNameOfCorruptRecord": "unparsed"})
+    """Parse and convert an object. Text that the parser gives up on is refused rather than read in part."""
+    parsed = from_json(text, f"{fields}, unparsed string", columnNameOfCorruptRecord="unparsed")
     return bind(parsed, lambda found: F.when(found["unparsed"].isNull(), convert(found)))
 
 
@@ -182,7 +184,7 @@ def _message_fields(parsed: Column, **nested: Column) -> Column:
 def _annotations(entries: Column) -> Column:
     def of_entry(entry: Column) -> Column:
         task, value = entry["task"], entry["value"]
-        items = F.when(value.startswith("["), F.from_json(value, "array<string>")).otherwise(F.array(value))
+        items = F.when(value.startswith("["), from_json(value, "array<string>")).otherwise(F.array(value))
         return F.when(task.isNotNull(), F.transform(items, lambda item: _annotation(task, item)))
 
     return _unless_any_null(F.flatten(F.transform(entries, of_entry)))
@@ -207,8 +209,8 @@ def _annotation(task: Column, item: Column) -> Column:
 
     return (
         F.when(~item.startswith("{"), annotation(value=item.try_cast("double").try_cast("int")))
-        .when(_DRAWING.matches(item), bind(F.from_json(item, _PARSED_DRAWING), drawing))
-        .otherwise(bind(F.from_json(item, _PARSED_PICK), pick))
+        .when(_DRAWING.matches(item), bind(from_json(item, _PARSED_DRAWING), drawing))
+        .otherwise(bind(from_json(item, _PARSED_PICK), pick))
     )
 
 
@@ -220,14 +222,16 @@ def _points(drawing: Column) -> Column:
     """A drawing's points by ascending index, or null unless every coordinate has its partner."""
 
     def along(axis: str) -> Column:
-        indexes = F.regexp_extract_all(drawing, F.lit(rf'"{axis}(\d+)')).cast("array<decimal(38)>")
+        indexes = F.regexp_extract_all(drawing, F.lit(rf'"{axis}(\d+)'))
         values = F.regexp_extract_all(drawing, F.lit(rf'"{axis}\d+"\s*:([^,}}]+)')).cast("array<double>")
         return F.arrays_zip(indexes.alias("index"), values.alias("at"))
 
     def ordered(written: Column) -> Column:
         indexes, count = written["index"], F.size(written)
         last = F.filter(written, lambda one, place: ~F.array_contains(F.slice(indexes, place + 2, count), one["index"]))
-        return F.sort_array(F.when(F.size(F.array_distinct(indexes)) < count, last).otherwise(written))
+        distinct = F.when(F.size(F.array_distinct(indexes)) < count, last).otherwise(written)
+        # Without leading zeros, a longer index is a greater one.
+        return F.sort_array(F.transform(distinct, lambda one: F.struct(F.length(one["index"]), one.alias("one"))))["one"]
 
     def paired(axes: Column) -> Column:
         xs, ys = axes[0], axes[1]

@@ -15,17 +15,24 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from crowdtab.functions.expressions import bind
+from crowdtab.functions.json_limits import (
+    NO_LIMITS,
+    NUMBER_PATTERN,
+    STRING_PATTERN,
+    UNESCAPED,
+    with_long_strings,
+    within_limits,
+)
 
 _BLANKS = r"[ \t\n\r]*"
-_UNESCAPED = r'[^"\\\x00-\x1f]*'
 
 
 @dataclass(frozen=True)
 class Shape:
     """A kind of JSON value. ``pattern`` matches its text.
 
-    Each of ``trims`` takes a VARIANT and returns it without the keys that the shape ignores, or null if it does not
-    apply to that value.
+    Each of ``trims`` takes a VARIANT and returns it without the keys and fractions that the shape ignores, or null
+    if it does not apply to that value.
     """
 
     pattern: str
@@ -39,9 +46,9 @@ class Shape:
         """JSON text that says what ``text`` says, if that has this shape; otherwise null.
 
         The few texts that do not match as they are get a second try in normal form, which has no escaped, repeated
-        or ignored keys.
+        or ignored keys, and whole numbers written as such.
         """
-        normal_form = F.to_json(bind(parse_json(text), self.trimmed))
+        normal_form = text_of(bind(parse_json(text), self.trimmed), text)
         second_try = bind(normal_form, lambda form: F.when(self.matches(form), form))
         return F.when(self.matches(text), text).otherwise(second_try)
 
@@ -49,10 +56,15 @@ class Shape:
         return F.coalesce(*(trim(value) for trim in self.trims), value)
 
 
-# Choices are atomic and repeated groups possessive, so long texts cost neither backtracking nor stack.
-STRING = Shape(rf'(?>"{_UNESCAPED}(?:\\(?:["\\/bfnrt]|u[0-9a-fA-F]{{4}}){_UNESCAPED})*+")')
-NUMBER = Shape(r"(?>-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?)")
-NUMBER_BELOW_1E19 = Shape(r"(?>-?(?:\d\.\d+E(?:1[0-8]|\d|-\d{1,3})|(?:0|[1-9]\d{0,18})(?:\.\d+)?))")
+def _cut(value: Column) -> Column:
+    return F.when(F.to_json(value).rlike(r"\A[-\d]"), F.try_variant_get(value, "$", "bigint").cast("variant"))
+
+
+STRING = Shape(STRING_PATTERN)
+NUMBER = Shape(NUMBER_PATTERN)
+# Numbers that are cut toward zero. They match as they are only if a double, or a decimal(38,18), cuts them exactly.
+INT = Shape(r"(?>-?(?:0|[1-9]\d{0,9})(?:\.\d{1,5})?)", (_cut,))
+ID = Shape(r"(?>-?(?:0|[1-9]\d{0,18})(?:\.\d{1,18})?)", (_cut,))
 BOOLEAN = Shape("(?>true|false)")
 NULL = Shape("null")
 
@@ -81,7 +93,20 @@ def closed_object(members: dict[str, Shape]) -> Shape:
 
 def map_of(value: Shape) -> Shape:
     """An object with any keys."""
-    return closed_object({STRING.pattern: value})
+
+    def trim(members: Column) -> Column:
+        return F.to_variant_object(F.transform_values(members_of(members), lambda _, member: value.trimmed(member)))
+
+    return Shape(closed_object({STRING.pattern: value}).pattern, (trim,) if value.trims else ())
+
+
+def object_of(fields: dict[str, Shape], others: dict[str, Shape], lacking: str) -> Shape:
+    """An object of ``fields`` and of keys that match ``others``. An object with the key ``lacking`` is another kind."""
+
+    def trim(value: Column) -> Column:
+        return F.when(member_of(value, lacking).isNull(), _trimmed_fields(members_of(value), fields))
+
+    return Shape(closed_object(others | {f'"{name}"': shape for name, shape in fields.items()}).pattern, (trim,))
 
 
 def object_with(fields: dict[str, Shape], recognised_by: str | None = None) -> Shape:
@@ -91,19 +116,22 @@ def object_with(fields: dict[str, Shape], recognised_by: str | None = None) -> S
     """
 
     def trim(value: Column) -> Column:
-        def trimmed_member(key: Column, member: Column) -> Column:
-            nested = (F.when(key == name, shape.trimmed(member)) for name, shape in fields.items() if shape.trims)
-            return F.coalesce(*nested, member)
-
-        known = F.map_filter(members_of(value), lambda key, _: key.isin(*fields))
-        trimmed = F.to_variant_object(F.transform_values(known, trimmed_member))
+        trimmed = _trimmed_fields(F.map_filter(members_of(value), lambda key, _: key.isin(*fields)), fields)
         return F.when(member_of(value, recognised_by).isNotNull(), trimmed) if recognised_by else trimmed
 
     members = {f'"{name}"': shape for name, shape in fields.items()}
-    ignored = {f'(?!{"|".join(members)})"{_UNESCAPED}"': either(STRING, NUMBER, BOOLEAN, NULL)}
+    ignored = {f'(?!{"|".join(members)})"{UNESCAPED}{{0,999}}+"': either(STRING, NUMBER, BOOLEAN, NULL)}
     return Shape(closed_object(members | ignored).pattern, (trim,))
 
 
+def _trimmed_fields(members: Column, fields: dict[str, Shape]) -> Column:
+    def trimmed(key: Column, member: Column) -> Column:
+        names = {shape: [name for name in fields if fields[name] == shape] for shape in fields.values() if shape.trims}
+        return F.coalesce(*(F.when(key.isin(names[shape]), shape.trimmed(member)) for shape in names), member)
+
+    return F.to_variant_object(F.transform_values(members, trimmed))
+
+
 def _sequence(opening: str, item: str, closing: str) -> str:
     return f"{opening}{_BLANKS}(?:{item}{_BLANKS}(?>,(?>{_BLANKS})(?!{closing})|(?={closing})))*+{closing}"
 
@@ -114,7 +142,30 @@ def accept_repeated_keys(spark: SparkSession) -> None:
 
 
 def parse_json(text: Column) -> Column:
-    """``text`` as a VARIANT, or null unless it is exactly one complete JSON value.
+    """``text`` as a VARIANT, or null unless it is exactly one complete JSON value, of whatever size.
+
+    Very long strings have stand-ins in the VARIANT, which :func:`text_of` resolves.
+    """
+    return bind(within_limits(text, lambda part: F.try_parse_json(part).isNotNull()), _parse_whole)
+
+
+def text_of(value: Column, source: Column) -> Column:
+    """The JSON text of a VARIANT that was derived from :func:`parse_json` of ``source``."""
+    return texts_of(F.array(value), source)[0]
+
+
+def texts_of(values: Column, source: Column) -> Column:
+    """Like :func:`text_of`, for each of a list of values."""
+    return with_long_strings(F.transform(values, lambda value: F.to_json(value)), source)
+
+
+def from_json(text: Column, schema: str, **options: str) -> Column:
+    """Spark's ``from_json`` for strings and numbers of any length."""
+    return F.from_json(text, schema, NO_LIMITS | options)
+
+
+def _parse_whole(text: Column) -> Column:
+    """A text that is within the parser's limits as a VARIANT, or null.
 
     Spark's parser stops after the first value and ignores whatever follows. So the text is parsed as the first
     element of a list whose second is the text's own hash: the hash is found there only if nothing came between.
