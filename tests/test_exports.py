@@ -16,12 +16,13 @@ from crowdtab.operators.export import annotations_from_export, export_tables
 from crowdtab.operators.wording import Wording
 from crowdtab.plans import exporting, exporting_sql, maintenance
 from crowdtab.plans import queries as jobs
+from crowdtab.session import overridden
 from crowdtab.sources.csv_files import read_export, write_export
 from crowdtab.sources.folder import TableFolder
 from crowdtab.sources.store import TableStore
 from crowdtab.sources.warehouse import QUARANTINED_RECORDS, QUARANTINED_TEXTS, Warehouse
 from tests.support import plain
-from tests.support.compare import assert_same_rows, executed_plan, export_rows_of, rows_of, settings
+from tests.support.compare import assert_same_rows, executed_plan, export_rows_of, rows_of
 from tests.support.failures import stopped_at
 
 
@@ -101,8 +102,8 @@ def test_any_text_survives_a_file(spark, tmp_path, monkeypatch, can_join_files):
     write_export(spark.createDataFrame(rows, schemas.EXPORT), str(tmp_path / "export.csv"), single_file=True)
 
     assert_same_rows(read_export(spark, str(tmp_path / "export.csv")), rows)
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "20k", "spark.sql.files.openCostInBytes": "0"}):
-        assert_same_rows(read_export(spark, str(tmp_path / "export.csv"), split_above=0), rows)
+    with overridden(spark, {"spark.sql.files.maxPartitionBytes": "20k", "spark.sql.files.openCostInBytes": "0"}):
+        assert_same_rows(read_export(spark, str(tmp_path / "export.csv")), rows)
     csv.field_size_limit(2**22)
     with (tmp_path / "export.csv").open(encoding="utf-8", newline="") as file:
         assert sorted(row["task"] for row in csv.DictReader(file)) == sorted(text or "" for text in texts)
@@ -114,16 +115,23 @@ def test_wrong_header_is_refused(spark, tmp_path, header):
     with pytest.raises(Exception, match="header"):
         annotations_from_export(read_export(spark, str(tmp_path))).select("task").collect()
     with pytest.raises(Exception, match="header"):
-        read_export(spark, str(tmp_path / "export.csv"), split_above=0).collect()
+        read_export(spark, str(tmp_path / "export.csv")).collect()
 
 
-@pytest.mark.parametrize("split_above", [0, 2**20])
-@pytest.mark.parametrize("row", ["1,2,", "one" + "," * 36, "1" + "," * 14 + '"cut\noff'])
-def test_damaged_row_is_refused(spark, tmp_path, row, split_above):
+@pytest.mark.parametrize("row", ["1,2,", "one" + "," * 36, "1" + "," * 14 + '"cut\noff', ",".join(schemas.EXPORT.names)])
+def test_damaged_row_is_refused(spark, tmp_path, row):
     # The rows are made up, and broken on purpose.
     (tmp_path / "export.csv").write_text(f"{','.join(schemas.EXPORT.names)}\n1{',' * 36}\n{row}")
     with pytest.raises(Exception, match="MALFORMED"):
-        read_export(spark, str(tmp_path / "export.csv"), split_above).collect()
+        read_export(spark, str(tmp_path / "export.csv")).collect()
+
+
+@pytest.mark.parametrize("length", [1, 40 * 2**20])
+def test_quoted_header_names_and_blank_lines_are_read_at_any_size(spark, tmp_path, length):
+    header = ",".join(f'"{name}"' for name in schemas.EXPORT.names)
+    (tmp_path / "export.csv").write_text(f"{header}\n1{',' * 36}\n\n2{',' * 14}{'x' * length}{',' * 22}\n")
+    rows = read_export(spark, str(tmp_path / "export.csv")).selectExpr("id", "length(task)").collect()
+    assert list(map(tuple, rows)) == [(1, None), (2, length)]
 
 
 def test_exports_read_back_as_annotations(spark, data, tmp_path):
@@ -154,7 +162,7 @@ def test_stopped_chain_is_completed_by_a_rerun(spark, odd, tmp_path):
 def test_texts_too_large_to_broadcast_give_the_same_export(spark, odd):
     folder = TableFolder(spark, odd.path)
     wording = Wording(folder.wording().workflows, folder.wording().contents, broadcast_limit=100)
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         export = export_tables(folder.tables(3), wording)
         assert "Broadcast" not in executed_plan(export)
         assert_same_rows(export_rows_of(export), export_rows_of(odd.sql(exporting_sql.CSV_FROM_WAREHOUSE)))
