@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from crowdtab.llm.shingles import SKETCH_TOKENS
 from crowdtab.llm.tables import store
 from crowdtab.llm.words import scrambled, utf8_bytes
+from crowdtab.operators.groups import attach
 
 # Buckets are measured, which takes a shuffle, after every few splits.
 _SPLITS_PER_LEVEL, _LEVELS = 4, 3
@@ -73,7 +74,8 @@ def find_candidates(sets: DataFrame, threshold: float, recall: float, small_buck
         buckets = members.groupBy("path").agg(F.count("*").alias("size"), F.min("node").alias("least"))
         thinned = F.col("size") * paths_per_level < F.col("parent_size")
         going_on = (F.col("size") > small_bucket) & thinned & F.lit(level < _LEVELS)
-        levels.append(store(members.join(buckets.where(F.col("size") > 1), "path").withColumn("going_on", going_on)))
+        accompanied = attach(members, buckets.where(F.col("size") > 1), ["path"])
+        levels.append(store(accompanied.withColumn("going_on", going_on)))
         unfinished = levels[-1].where("going_on")
         if unfinished.isEmpty():
             break

@@ -21,6 +21,7 @@ from crowdtab.llm.shingles import shingle_sets, similarities, sketch_of
 from crowdtab.llm.tables import broadcast_if_small, store
 from crowdtab.llm.words import bounded_batches, text_or_empty
 from crowdtab.operators.components import connected_components
+from crowdtab.operators.groups import attach
 
 # A set counts as this many shingles more than it has, which also bounds the number of sets in a block.
 _SET_OVERHEAD = 500
@@ -80,7 +81,7 @@ def _classified(docs: DataFrame, settings: JoinSettings) -> DataFrame:
     linked = links.groupBy("node").agg(F.sum("links").alias("links")).join(classes, "node")
     shared = sets.join(linked, "node", "left").where("copies > 1 OR links > 0")
     facts = shared.selectExpr("high", "low", "coalesce(component, node) AS class", "copies - 1 + coalesce(links, 0) AS n_links")
-    members = store(rows.join(facts, ["high", "low"], "left").select("doc_id", "node", "class", "n_links"))
+    members = store(attach(rows, facts, ["high", "low"], "left").select("doc_id", "node", "class", "n_links"))
 
     first = F.min(F.struct(F.isnull("doc_id"), "doc_id", "node"))
     grouped = members.where(F.col("class").isNotNull())
@@ -90,7 +91,7 @@ def _classified(docs: DataFrame, settings: JoinSettings) -> DataFrame:
     alone = members.where(F.col("class").isNull()).withColumns(
         {"n_links": F.lit(0), "class_id": F.col("doc_id"), "leader": F.col("node"), "class_size": F.lit(1)}
     )
-    return grouped.join(names, "class").unionByName(alone)
+    return attach(grouped, names, ["class"]).unionByName(alone)
 
 
 def _sketched(texts: DataFrame, width: int) -> DataFrame:
@@ -113,7 +114,8 @@ def _tiles(sets: DataFrame, settings: JoinSettings) -> DataFrame:
 
     crowded = placed.where(F.col("component").isNotNull())
     blocks = F.ceil(F.sum(F.col("size") + _SET_OVERHEAD) / settings.block_shingles).alias("blocks")
-    dealt = crowded.join(crowded.groupBy("component").agg(blocks), "component").withColumn("own", F.pmod("node", "blocks"))
+    sized = attach(crowded, crowded.groupBy("component").agg(blocks), ["component"])
+    dealt = sized.withColumn("own", F.pmod("node", "blocks"))
     of_crowds = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
         F.array("component", F.least("own", "other"), F.greatest("own", "other")).alias("tile"),
         (F.col("own") <= F.col("other")).alias("on_left"),
