@@ -17,7 +17,7 @@ class CentroidGraph(NamedTuple):
 
     @classmethod
     def fit(cls, sample: np.ndarray, lists: int) -> CentroidGraph:
-        """Link each centroid to its nearest ones, and to those 1, 4, 16... places on, which keeps the graph connected."""
+        """Link each centroid to its nearest ones, and to those 1, 4, 16... places on, so that all are connected."""
         centroids = np.array(_balanced_centroids(sample, min(lists, len(sample))))
         count, squares = len(centroids), (centroids**2).sum(axis=1)
         degree = min(_NEAR_LINKS, count - 1)

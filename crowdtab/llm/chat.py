@@ -106,7 +106,8 @@ def read_back(formatted: DataFrame, template: ChatTemplate = CHATML, in_order: b
                 counts["loss_chars"] += len(trained)
                 counts["formatted_chars"] += len(part["text"])
                 counts["escaped_turns"] += part["escaped_turns"]
-            yield {"conv_id": conv_id, "turns_sha256": of_turns.hexdigest(), "loss_sha256": of_loss.hexdigest()} | counts
+            hashes = {"turns_sha256": of_turns.hexdigest(), "loss_sha256": of_loss.hexdigest()}
+            yield {"conv_id": conv_id} | hashes | counts
 
     formatted = formatted.select(*_PARTS.names)
     if not in_order:

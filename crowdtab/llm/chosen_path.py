@@ -28,7 +28,7 @@ _MOST_RUNS = 1000
 
 
 class Candidates(NamedTuple):
-    """``pairs`` (``a`` < ``b``) met in a small bucket. ``dense`` ties each member ``a`` of a dense one to its least, ``b``."""
+    """``pairs`` (``a`` < ``b``) met in a small bucket. ``dense`` ties each ``a`` of a dense one to its least, ``b``."""
 
     pairs: DataFrame
     dense: DataFrame
@@ -64,9 +64,10 @@ def sketch_matrix(sketches: pa.BinaryArray) -> np.ndarray:
 
 
 def find_candidates(sets: DataFrame, threshold: float, recall: float, small_bucket: int) -> Candidates:
-    """Split ``sets`` (``node``, ``sketch``) in as many independent runs as ``recall`` takes, all in the same shuffles."""
+    """Split ``sets`` (``node``, ``sketch``) in as many runs as ``recall`` takes, all in the same shuffles."""
     roots = F.sequence(F.lit(1).cast("bigint"), F.lit(runs_for(threshold, recall)))
-    frontier = sets.select("node", "sketch", roots.alias("paths"), F.transform(roots, lambda _: F.lit(2**62)).alias("sizes"))
+    boundless = F.transform(roots, lambda _: F.lit(2**62))
+    frontier = sets.select("node", "sketch", roots.alias("paths"), boundless.alias("sizes"))
     paths_per_level = threshold**-_SPLITS_PER_LEVEL
     levels = []
     for level in range(1, _LEVELS + 1):
@@ -80,7 +81,7 @@ def find_candidates(sets: DataFrame, threshold: float, recall: float, small_buck
         if unfinished.isEmpty():
             break
         places = unfinished.groupBy("node").agg(F.collect_list(F.struct("path", "size")).alias("places"))
-        frontier = places.join(sets, "node").selectExpr("node", "sketch", "places.path AS paths", "places.size AS sizes")
+        frontier = places.join(sets, "node").selectExpr("node", "sketch", "places.path paths", "places.size sizes")
 
     finished = reduce(DataFrame.unionByName, levels).where(~F.col("going_on"))
     small = finished.where(F.col("size") <= small_bucket).groupBy("path")

@@ -127,7 +127,8 @@ class Mixer:
             logits, inputs, gates, buckets = self._predict(events, chosen)
             errors = events.counts[chosen, None].astype(np.float32) / (1 + np.exp(logits))
             by_gate = (np.arange(_GATES, dtype=np.int8)[:, None] == gates).astype(np.float32)
-            of_refiner = np.bincount(buckets.ravel(), (errors * _SIGNS.take(events.targets[chosen], axis=0)).ravel(), len(self._refiner))
+            towards_one = errors * _SIGNS.take(events.targets[chosen], axis=0)
+            of_refiner = np.bincount(buckets.ravel(), towards_one.ravel(), len(self._refiner))
             gradient = np.append(by_gate @ (inputs * errors), of_refiner)
             self._squared_gradients += gradient**2
             self.parameters += _LEARNING_RATE * gradient / np.sqrt(self._squared_gradients)
@@ -139,7 +140,8 @@ class Mixer:
         gates = events.places[chosen] * _CONFIDENCES + self._evidence.confidence[cells[-1, :, 0] >> 1]
         mixed = np.clip((self._weights.take(gates, axis=1) * inputs).sum(axis=0), -_LOGIT_LIMIT, _LOGIT_LIMIT)
         signs = _SIGNS.take(targets, axis=0)
-        buckets = (_NODES * _REFINER_BUCKETS).take(targets, axis=0) + (mixed * signs + (_LOGIT_LIMIT + 0.5)).astype(np.int32)
+        levels = (mixed * signs + (_LOGIT_LIMIT + 0.5)).astype(np.int32)
+        buckets = (_NODES * _REFINER_BUCKETS).take(targets, axis=0) + levels
         return mixed + signs * self._refiner.take(buckets), inputs, gates, buckets
 
 

@@ -38,7 +38,7 @@ def host_paths(pages: DataFrame, min_votes: int = 2, min_share: float = 0.1) ->
 
 
 def extract_main_text(pages: DataFrame, min_votes: int = 2, min_share: float = 0.1) -> DataFrame:
-    """Per row of ``pages`` (``page_id``, ``url``, ``html``): the ids, ``text``, ``n_chars``, ``path``, ``by_consensus``.
+    """Each row's ``page_id`` and ``url``, the ``text`` of its ``html``, ``n_chars``, ``path`` and ``by_consensus``.
 
     The text is the article with its headline, a block per line, without menus, sidebars, notices, adverts, forms and
     comments. A page without a host, or without any of its host's paths, uses its own best container; of tied ones the

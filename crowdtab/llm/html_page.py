@@ -41,8 +41,8 @@ _FURNITURE_WORDS = set(
     "ad ads adv advert adverts advertisement advertising adsbygoogle sponsor sponsored promo banner "
     "nav navbar navigation menu menubar breadcrumb breadcrumbs pagination pager toolbar topbar search "
     "header masthead footer contentinfo copyright sidebar side aside complementary widget related recommended "
-    "notice alert cookie cookies consent gdpr popup modal dialog newsletter subscribe signup login share sharing social "
-    "comment comments commentlist reply replies respond discussion".split()
+    "notice alert cookie cookies consent gdpr popup modal dialog newsletter subscribe signup login "
+    "share sharing social comment comments commentlist reply replies respond discussion".split()
 )
 _CONTENT_WORDS = set("article content entry main post story text body".split())
 # Class names such as "has-sidebar" or "tag-social" describe an element without saying what it is.
@@ -196,10 +196,12 @@ class Page:
         page, *elements = self._elements
         for element in elements:
             # What holds the title, and lies in the article or wraps most of the page, only looks like furniture.
-            if element.holds_title and (element.in_article or 2 * element.chars > page.chars and element.tag != "header"):
+            wraps_page = 2 * element.chars > page.chars and element.tag != "header"
+            if element.holds_title and (element.in_article or wraps_page):
                 element.furniture = False
             menu = element.links >= _MENU_LINKS and element.link_chars >= _MENU_LINK_SHARE * element.chars
-            element.furniture |= element.parent.furniture or (menu and not element.in_article and not element.holds_title)
+            menu &= not (element.in_article or element.holds_title)
+            element.furniture |= element.parent.furniture or menu
         for element in reversed(elements):
             element.weight *= not element.furniture
             element.parent.weight += element.weight * (_SHARE_PASSED_UP if element.tag in _CONTAINERS else 1)

@@ -29,7 +29,7 @@ _SET_OVERHEAD = 500
 
 @dataclass(frozen=True)
 class JoinSettings:
-    """``recall`` is the least probability of finding a pair at the threshold; more similar pairs are all but certain."""
+    """``recall`` is the least probability of finding a pair at the threshold; closer pairs are all but certain."""
 
     threshold: float = 0.8
     width: int = 5
@@ -80,7 +80,8 @@ def _classified(docs: DataFrame, settings: JoinSettings) -> DataFrame:
     classes = connected_components(links.selectExpr("node AS a", "root AS b"))
     linked = links.groupBy("node").agg(F.sum("links").alias("links")).join(classes, "node")
     shared = sets.join(linked, "node", "left").where("copies > 1 OR links > 0")
-    facts = shared.selectExpr("high", "low", "coalesce(component, node) AS class", "copies - 1 + coalesce(links, 0) AS n_links")
+    n_links = (F.col("copies") - 1 + F.zeroifnull("links")).alias("n_links")
+    facts = shared.select("high", "low", F.coalesce("component", "node").alias("class"), n_links)
     members = store(attach(rows, facts, ["high", "low"], "left").select("doc_id", "node", "class", "n_links"))
 
     first = F.min(F.struct(F.isnull("doc_id"), "doc_id", "node"))
@@ -102,7 +103,8 @@ def _sketched(texts: DataFrame, width: int) -> DataFrame:
             sets = list(shingle_sets(batch["text"], width))
             high, low = np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, sets)), np.int64).reshape(-1, 2).T
             keys = {"doc_id": batch["doc_id"], "node": batch["node"], "high": high, "low": low}
-            yield pa.record_batch(keys | {"size": list(map(len, sets)), "sketch": [sketch_of(x).tobytes() for x in sets]})
+            sketches = [sketch_of(shingles).tobytes() for shingles in sets]
+            yield pa.record_batch(keys | {"size": list(map(len, sets)), "sketch": sketches})
 
     return texts.mapInArrow(sketch, "doc_id bigint, node bigint, high bigint, low bigint, size bigint, sketch binary")
 
@@ -127,8 +129,8 @@ def _tiles(sets: DataFrame, settings: JoinSettings) -> DataFrame:
     for end in "ab":
         pairs = pairs.join(placed.toDF(*(end if name == "node" else f"{end}_{name}" for name in placed.columns)), end)
     apart = pairs.where(~F.coalesce(F.col("a_component") == F.col("b_component"), F.lit(False)))
-    ends = (F.struct(F.lit(end == "a").alias("on_left"), F.col(end).alias("node"), F.col(f"{end}_copies").alias("copies")) for end in "ab")
-    of_pairs = _plausible(apart, settings.threshold).select(F.array("a").alias("tile"), F.inline(F.array(*ends)))
+    ends = "stack(2, true, a, a_copies, false, b, b_copies) AS (on_left, node, copies)"
+    of_pairs = _plausible(apart, settings.threshold).selectExpr("array(a) AS tile", ends)
     return of_crowds.unionByName(of_pairs.distinct())
 
 

@@ -159,9 +159,10 @@ def _evidence(texts: DataFrame, cells: int) -> list[tuple[np.ndarray, np.ndarray
     partial = texts.mapInArrow(count, _COUNTS).withColumn("branch", F.floor(F.spark_partition_id() / _FAN_IN))
     summed = partial.groupBy("slice", "branch").applyInArrow(add, _COUNTS).groupBy("slice").applyInArrow(add, _COUNTS)
     slices = dict(summed.collect())
-    nothing = zstandard.compress(bytes(width))
-    tables = (
-        [Evidence.of(unpacked(slices.get(number, nothing)).astype(np.float32), left_out) for number in range(_TABLE_SLICES)]
-        for left_out in (0, 1)
-    )
-    return [tuple(map(np.concatenate, zip(*parts))) for parts in tables]
+    in_order = [slices.get(number) or zstandard.compress(bytes(width)) for number in range(_TABLE_SLICES)]
+
+    def evidence(left_out: int) -> tuple[np.ndarray, np.ndarray]:
+        parts = [Evidence.of(unpacked(content).astype(np.float32), left_out) for content in in_order]
+        return tuple(map(np.concatenate, zip(*parts)))
+
+    return [evidence(left_out=0), evidence(left_out=1)]

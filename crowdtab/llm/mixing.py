@@ -84,7 +84,8 @@ def plan_mix(docs: DataFrame, weight: Column, shares: Sequence[float], max_repea
         if boundaries.where("divisible").isEmpty():
             break
     nearer_with_it = (2 * F.col("missing") > F.col("bucket_size")).cast("bigint")
-    return Mix(docs, sizes, boundaries.withColumn("threshold", F.shiftleft(F.col("bucket") + nearer_with_it, shift)), seed)
+    thresholds = boundaries.withColumn("threshold", F.shiftleft(F.col("bucket") + nearer_with_it, shift))
+    return Mix(docs, sizes, thresholds, seed)
 
 
 def _hash(seed: int) -> Column:
@@ -117,10 +118,10 @@ def _targets(sources: DataFrame, shares: Sequence[float], max_repeats: int) -> D
 def _refined(boundaries: DataFrame, sizes: DataFrame, shift: int) -> DataFrame:
     """Narrow each boundary bucket to the part of it in which the words that are still ``missing`` run out."""
     plan = ["share", "source", "source_size", "target", "repeats"]
-    inside = sizes.withColumnRenamed("source", "own_source").join(
-        broadcast_if_small(boundaries),
-        F.col("own_source").eqNullSafe(F.col("source")) & (F.shiftright("hash", shift + _BUCKET_BITS) == F.col("bucket")),
-    )
+    same_source = F.col("own_source").eqNullSafe(F.col("source"))
+    in_bucket = F.shiftright("hash", shift + _BUCKET_BITS) == F.col("bucket")
+    renamed = sizes.withColumnRenamed("source", "own_source")
+    inside = renamed.join(broadcast_if_small(boundaries), same_source & in_bucket)
     histogram = inside.groupBy(*plan, "missing", F.shiftright("hash", shift).alias("bucket")).agg(
         F.sum("size").alias("bucket_size"), (F.min("hash") < F.max("hash")).alias("divisible")
     )

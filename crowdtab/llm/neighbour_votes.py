@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -81,7 +82,8 @@ def _useful_terms(term_lists: pa.ListArray, toxic: np.ndarray, n_terms: int) ->
     terms, entries = term_lists.flatten().to_numpy(), term_lists.value_parent_indices().to_numpy()
     order = np.argsort(terms, kind="stable")
     explained, useful = np.zeros(len(toxic), bool), np.zeros(n_terms, bool)
-    for term, holders in zip(range(n_terms), np.split(entries[order], np.searchsorted(terms[order], range(1, n_terms)))):
+    for term, (start, stop) in enumerate(pairwise(np.searchsorted(terms[order], range(n_terms + 1)))):
+        holders = entries[order[start:stop]]
         marked = holders[toxic[holders] > 0]
         if toxic[marked].sum() >= _SUPPORT or toxic[marked] @ ~explained[marked] >= _UNEXPLAINED_SUPPORT:
             beside = term_lists.take(marked).flatten().to_numpy()

@@ -51,7 +51,7 @@ class Pruning(NamedTuple):
 
 
 class _Index(NamedTuple):
-    """``postings`` has each vector's ``lists``, its own first; ``sizes`` counts all postings and ``owned`` the first."""
+    """``postings`` has each vector's ``lists``, its own first. ``sizes`` counts all postings, ``owned`` the first."""
 
     graph: Broadcast[tuple[np.ndarray, np.ndarray]]
     postings: DataFrame
@@ -59,7 +59,9 @@ class _Index(NamedTuple):
     owned: np.ndarray
 
 
-def nearest_neighbours(embeddings: DataFrame, is_query: Column, settings: SearchSettings = SearchSettings()) -> DataFrame:
+def nearest_neighbours(
+    embeddings: DataFrame, is_query: Column, settings: SearchSettings = SearchSettings()
+) -> DataFrame:
     """``query_id``, ``rank``, ``vec_id`` and ``score`` for the rows of ``embeddings`` where ``is_query`` holds.
 
     ``embeddings`` has ``vec_id`` and ``embedding``. Each query gets the ``k`` other rows with the largest inner product
@@ -90,7 +92,7 @@ def nearest_neighbours(embeddings: DataFrame, is_query: Column, settings: Search
 
 def _usable(embeddings: DataFrame, is_query: Column) -> DataFrame:
     vector = F.col("embedding").cast("array<double>").alias("vector")
-    given = embeddings.select(F.col("vec_id").cast("bigint"), vector, F.coalesce(is_query, F.lit(False)).alias("is_query"))
+    given = embeddings.select(F.col("vec_id").cast("bigint"), vector, is_query.eqNullSafe(True).alias("is_query"))
     measured = given.withColumn("norm", F.aggregate("vector", F.lit(0.0), lambda norm, x: F.hypot(norm, x)))
     usable = measured.where(F.col("vec_id").isNotNull() & (F.nullif("norm", F.lit(0.0)) < float("inf")))
     return usable.groupBy("vec_id").agg(
@@ -191,8 +193,8 @@ def _tile_hits(probes: DataFrame, index: _Index, settings: SearchSettings) -> Da
 
     def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
         listed = rows.select("vec_id", "vector", F.explode("lists").alias("list")).join(layout, "list")
-        tile = F.pmod(F.xxhash64("vec_id"), own).alias(own), F.explode(F.sequence(F.lit(0), F.col(other) - 1)).alias(other)
-        return listed.select("vec_id", "vector", "list", *tile)
+        each_other = F.explode(F.sequence(F.lit(0), F.col(other) - 1)).alias(other)
+        return listed.select("vec_id", "vector", "list", F.pmod(F.xxhash64("vec_id"), own).alias(own), each_other)
 
     def search(queries: pa.Table, vectors: pa.Table) -> pa.Table:
         return block_hits(queries, vectors, k) if len(queries) and len(vectors) else pa.table({})

@@ -18,7 +18,7 @@ _NEVER = 2**31 - 1
 
 
 class Spelling(NamedTuple):
-    """``surfaces`` has the bytes of each id. ``joinable`` says for two bytes whether a piece or character holds both."""
+    """``surfaces`` has each id's bytes. ``joinable`` says for two bytes whether a piece or character holds both."""
 
     surfaces: pa.BinaryArray
     joinable: np.ndarray
@@ -89,7 +89,8 @@ class PieceModel:
         times = {score: time for time, score in enumerate(sorted(set(self._scores.values()), reverse=True))}
         times = {piece: times[score] for piece, score in self._scores.items()}
         fields = pa.struct({"merges": pa.list_(pa.int32()), "last_gap": pa.int32()})
-        return table.append_column("making", pa.array([_making(piece, times) for piece in self._ids], fields)).drop_null()
+        makings = pa.array([_making(piece, times) for piece in self._ids], fields)
+        return table.append_column("making", makings).drop_null()
 
 
 def _making(piece: str, times: dict[str, int]) -> tuple[list[int], int | None] | None:

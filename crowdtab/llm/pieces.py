@@ -82,8 +82,9 @@ def encode(docs: DataFrame, model_path: str | Path, longest_word: int = 128, hea
             codes = entries[words.codes]
             codes[codes < 0] = np.arange(len(listed), len(known))
             ids = words._replace(codes=codes).expanded(known)
-            checks = {"n_tokens": ids.value_lengths().cast(pa.int64()), "round_trip": pc.equal(spelling.decode(ids), batch["text"])}
-            yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ids} | checks)
+            n_tokens, round_trip = ids.value_lengths().cast(pa.int64()), pc.equal(spelling.decode(ids), batch["text"])
+            columns = {"doc_id": batch["doc_id"], "ids": ids, "n_tokens": n_tokens, "round_trip": round_trip}
+            yield pa.record_batch(columns)
 
     key = ["of_id", "of_text"]
     wanted = texts.mapInArrow(list_rare, "of_id bigint, of_text bigint, rare array<string>").dropDuplicates(key)

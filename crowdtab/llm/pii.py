@@ -43,10 +43,13 @@ def pseudonymized(text: Column, key: str, kinds: Collection[str] = tuple(FORMATS
 
     # Every kind holds a digit or an at sign, and looking for those is far cheaper than the full pattern.
     values = F.when(text.rlike("[0-9@]"), F.regexp_extract_all(text, F.lit(anything), 0)).otherwise(F.array())
-    return bind(F.transform(values, lambda value: bind(kind_of(value), lambda kind: replacement(value, kind))), assembled)
+    replacements = F.transform(values, lambda value: bind(kind_of(value), lambda kind: replacement(value, kind)))
+    return bind(replacements, assembled)
 
 
-def pseudonymize(docs: DataFrame, key: str, kinds: Collection[str] = tuple(FORMATS), inverse: bool = False) -> DataFrame:
+def pseudonymize(
+    docs: DataFrame, key: str, kinds: Collection[str] = tuple(FORMATS), inverse: bool = False
+) -> DataFrame:
     """Per row of ``docs``: ``doc_id``, the new ``text``, ``n_replaced`` and the ``pseudonyms`` in order.
 
     ``inverse`` restores the values with the same key. Dates come back with two-digit days and months, and a pseudonym

@@ -99,11 +99,13 @@ def _bands(measured: DataFrame, measures: Mapping[str, str], rules: QualityRules
     """Per ``group``, a map from measure to band. Quartiles come from fine histograms over all documents."""
     bins = F.create_map(*(x for name in measures for x in (F.lit(name), F.round(F.col(name) * _BINS_PER_UNIT))))
     values = measured.select(F.explode(F.array_compact(F.array(*_groups().values()))).alias("group"), *measures)
-    histogram = values.select("group", F.explode(bins).alias("measure", "bin")).groupBy("group", "measure", "bin").count()
+    binned = values.select("group", F.explode(bins).alias("measure", "bin"))
+    histogram = binned.groupBy("group", "measure", "bin").count()
 
     whole = Window.partitionBy("group", "measure")
-    placed = histogram.withColumns({"all": F.sum("count").over(whole), "so_far": F.sum("count").over(whole.orderBy("bin"))})
-    lower, upper = (F.min(F.when(F.col("so_far") >= q * F.col("all"), F.col("bin"))) / _BINS_PER_UNIT for q in (0.25, 0.75))
+    everything, so_far = (F.sum("count").over(window) for window in (whole, whole.orderBy("bin")))
+    placed = histogram.withColumns({"all": everything, "reached": so_far / everything})
+    lower, upper = (F.min(F.when(F.col("reached") >= share, F.col("bin"))) / _BINS_PER_UNIT for share in (0.25, 0.75))
     least = F.create_map(*(F.lit(x) for name, kind in measures.items() for x in (name, list(_LEAST_MARGINS[kind]))))
     below, above = (F.greatest(rules.fence * (upper - lower), least[F.col("measure")][side]) for side in (0, 1))
     band = F.struct((lower - below).alias("low"), (upper + above).alias("high"))

@@ -44,7 +44,8 @@ def toxicity_verdicts(docs: DataFrame, labels: DataFrame) -> DataFrame:
     held_out = id_remainder(3).eqNullSafe(1)
     predicted = (F.col("score") >= TOXIC_FROM).cast("int")
     scores = toxicity.score_toxicity(docs, labels.where(~held_out))
-    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"), "terms", "neighbours")
+    verdicts = scores.withColumns({"held_out": held_out, "predicted": predicted})
+    return verdicts.select("doc_id", "held_out", "score", "predicted", "terms", "neighbours")
 
 
 def mix_sources(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -15,13 +15,15 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from crowdtab.llm.neighbour_votes import NeighbourVotes
 from crowdtab.llm.tables import store
 from crowdtab.llm.words import Words, bounded_batches, lists_of, text_or_empty
 
+_TERMS = pa.list_(pa.string())
 _NEIGHBOURS = pa.list_(pa.struct({"doc_id": pa.int64(), "cosine": pa.float64(), "toxic": pa.float64()}))
-_SCORES = "doc_id bigint, score double, terms array<string>, neighbours array<struct<doc_id bigint, cosine double, toxic double>>"
+_SCORES = pa.schema({"doc_id": pa.int64(), "score": pa.float64(), "terms": _TERMS, "neighbours": _NEIGHBOURS})
 
 
 @dataclass(frozen=True)
@@ -71,10 +73,9 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, settings: ToxicitySetting
                     verdicts[key] = *model.judge(terms, counts), names[terms[model.idf[terms] > 0]].tolist()
                 rows.append(verdicts[key])
             scores, neighbours, matched = zip(*rows)
-            evidence = {"terms": pa.array(matched, pa.list_(pa.string())), "neighbours": pa.array(neighbours, _NEIGHBOURS)}
-            yield pa.record_batch({"doc_id": batch["doc_id"], "score": scores} | evidence)
+            yield pa.record_batch([batch["doc_id"], scores, matched, neighbours], _SCORES)
 
-    return vectors.mapInArrow(judge, _SCORES)
+    return vectors.mapInArrow(judge, from_arrow_schema(_SCORES))
 
 
 def _term_frequencies(texts: pa.Array, vocabulary: pa.Array | None = None) -> tuple[Words, np.ndarray]:
@@ -83,10 +84,12 @@ def _term_frequencies(texts: pa.Array, vocabulary: pa.Array | None = None) -> tu
     of_word = Words.of_lists(pc.split_pattern_regex(pc.utf8_lower(words.vocabulary), r"[^\pL\pN\pM]+"))
     if vocabulary is not None:
         of_word = of_word.keeping(pc.is_in(of_word.vocabulary, vocabulary).to_numpy(False))
-        of_word = Words(vocabulary, pc.index_in(of_word.vocabulary, vocabulary).to_numpy()[of_word.codes], of_word.offsets)
+        numbers = pc.index_in(of_word.vocabulary, vocabulary).to_numpy()
+        of_word = Words(vocabulary, numbers[of_word.codes], of_word.offsets)
 
     found, width = words.expanded(lists_of(of_word.codes, of_word.offsets)), max(len(of_word.vocabulary), 1)
-    cells, counts = np.unique(found.value_parent_indices().to_numpy() * width + found.values.to_numpy(), return_counts=True)
+    owners = found.value_parent_indices().to_numpy()
+    cells, counts = np.unique(owners * width + found.values.to_numpy(), return_counts=True)
     offsets = np.searchsorted(cells, np.arange(len(texts) + 1) * width)
     return Words(of_word.vocabulary, (cells % width).astype(np.int32), offsets), counts.astype(np.int32)
 

@@ -49,7 +49,7 @@ class RankVocabulary:
         self.is_fallback[list(ranks.values())] = [token.decode(errors="ignore").encode() != token for token in ranks]
 
     def encode(self, words: list[str]) -> pa.ListArray:
-        """The token ids of each word as it stands after a blank. No token crosses a blank, so one call does them all."""
+        """The token ids of each word as it stands after a blank. No token crosses a blank, so one call does all."""
         ids = self._encoding.encode_to_numpy(" ".join(["", *words]), disallowed_special=()).astype(np.int32)
         word_offsets = offsets_of(np.fromiter((len(word.encode()) + 1 for word in words), np.int64, len(words)))
         return lists_of(ids, np.searchsorted(offsets_of(self._lengths[ids]), word_offsets))

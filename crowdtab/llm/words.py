@@ -119,7 +119,8 @@ def utf8_bytes(texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
 
 def hashes_of(strings: pa.Array) -> np.ndarray:
     """A 64-bit hash of each string that is the same in every process."""
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, strings.cast(pa.binary()).to_numpy(False)), np.uint64, len(strings))
+    encoded = strings.cast(pa.binary()).to_numpy(False)
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, encoded), np.uint64, len(strings))
 
 
 def scrambled(values: np.ndarray) -> np.ndarray:

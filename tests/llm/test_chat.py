@@ -12,8 +12,9 @@ from tests.llm.corpus import prose, table
 from tests.support.compare import assert_same_rows, rows_of
 
 TURNS = "conv_id bigint, turn bigint, role string, text string"
-TEMPLATES = [CHATML, ChatTemplate("<|start_header_id|>", "<|end_header_id|>\n\n", "<|eot_id|>", ""), ChatTemplate("### ", ": ", "\n\n", "")]
-FRAGMENTS = ["<|im_end|>", "<|im_start|>", "<|eot_id|>", "<|", "|>", "&#60;", "&#", "38;", "&", "#", "### ", ": ", "\n", "a", "🦎"]
+HEADERS = ChatTemplate("<|start_header_id|>", "<|end_header_id|>\n\n", "<|eot_id|>", "")
+TEMPLATES = [CHATML, HEADERS, ChatTemplate("### ", ": ", "\n\n", "")]
+FRAGMENTS = [*"<|im_end|> <|im_start|> <|eot_id|> <| |> &#60; &# 38; & # a 🦎".split(), "### ", ": ", "\n"]
 hostile = st.lists(st.sampled_from(FRAGMENTS)).map("".join)
 
 

@@ -65,9 +65,11 @@ def test_scores_of_a_corpus(spark):
     fluent = story(999)
     shuffled = " ".join(random.Random(0).sample(fluent.split(), len(fluent.split())))
     junk = "".join(random.Random(0).choices("qzxj#7 ", k=len(fluent)))
-    rows = numbered([story(0), fluent, shuffled, junk, fluent.upper(), *ODD_TEXTS, *map(story, range(60)), story(7, 9000)])
+    training = [*ODD_TEXTS, *map(story, range(60)), story(7, 9000)]
+    rows = numbered([story(0), fluent, shuffled, junk, fluent.upper(), *training])
     held_out = range(1, 5)
-    scored = score_documents(table(spark, rows, DOCUMENTS), F.col("doc_id").isin(*held_out), table_bits=18, head_bytes=400)
+    docs = table(spark, rows, DOCUMENTS)
+    scored = score_documents(docs, F.col("doc_id").isin(*held_out), table_bits=18, head_bytes=400)
     result = rows_of(scored)
 
     counts = Counter(token for key, text, *_ in rows if key not in held_out for token in tokens_of(text))
@@ -87,7 +89,8 @@ def test_scores_of_a_corpus(spark):
 
 def test_without_training_rows_every_byte_costs_eight_bits(spark):
     result = rows_of(score_documents(table(spark, numbered(["two words"]), DOCUMENTS), F.lit(True), table_bits=12))
-    assert [(row["n_known"], row["base_score"], row["bits_per_byte"]) for row in result] == [(0, 0, pytest.approx(8))] * 3
+    assert [(row["n_known"], row["base_score"]) for row in result] == [(0, 0)] * 3
+    assert [row["bits_per_byte"] for row in result] == pytest.approx([8] * 3)
 
 
 def test_empty_table(spark):

@@ -25,7 +25,8 @@ def test_the_graph_finds_the_nearest_centroids():
 
 def test_recall_with_unequal_lengths_and_a_third_of_the_rows_equal(spark):
     chance = np.random.default_rng(1)
-    vectors = (chance.normal(size=(3000, 16)) + chance.normal(size=(30, 16)).repeat(100, 0)) * chance.uniform(0.5, 2, (3000, 1))
+    centres, lengths = chance.normal(size=(30, 16)).repeat(100, 0), chance.uniform(0.5, 2, (3000, 1))
+    vectors = (centres + chance.normal(size=(3000, 16))) * lengths
     vectors[::3] = 3 * vectors[0]
     embeddings = table(spark, list(enumerate(vectors.tolist())), EMBEDDINGS)
     settings = SearchSettings(list_size=64, tile_rows=40, trial_queries=60, sample_cells=20_000)

@@ -24,7 +24,7 @@ def vocabularies():
     return {"piece": vocabulary_path("piece_bpe_32k.model"), "byte": vocabulary_path("byte_bpe_50k.tiktoken")}
 
 
-JUNK = [letters("qzxjkv0123456789", 0), prose(0, 100) + " ꙮꙮꙮ" * 10, "".join(f"{word}%$# " for word in prose(1).split())]
+JUNK = [letters("qzxjkv0123456789", 0), prose(0, 100) + " ꙮꙮꙮ" * 10, prose(1).replace(" ", "%$# ")]
 REPETITIVE = ["a a a a", "x y z\nx y z\n\n\n \n \nx y z\r\n<#>", f"{prose(2, 40)}\n" * 3, "a b", "c a b c", "a b c"]
 ROWS = numbered([*map(prose, range(40)), prose(40, 20_000), *JUNK, *REPETITIVE, *ODD_TEXTS])
 ROWS += [(100 + seed, letters("qzxjkv0123456789", seed), "code", None) for seed in range(25)]
@@ -72,4 +72,5 @@ def test_each_language_or_script_is_judged_by_its_own_band(result):
 
 @pytest.mark.parametrize("rows", [[], [(0, None, None, None)], [(0, "ab" * 200_000, "en", None)]], ids=len)
 def test_tables_without_prose(spark, rows):
-    assert [row["kept"] for row in rows_of(judge_quality(table(spark, rows, DOCUMENTS), vocabularies()))] == [False] * len(rows)
+    judged = rows_of(judge_quality(table(spark, rows, DOCUMENTS), vocabularies()))
+    assert [row["kept"] for row in judged] == [False] * len(rows)

@@ -37,7 +37,8 @@ def test_planted_insults_are_found_and_the_words_beside_them_are_not_blamed(spar
     unseen = [f"{prose(1, 100_000)} (WUMPUS!)", "Blätzer", "marmalade", *ODD_TEXTS]
     rows = numbered([*map(text, range(300)), *copied, *unseen])
     toxic = {*range(0, 300, 5), *range(300, 342)}
-    labels = [(key, int(key in toxic)) for key in (*range(200), *range(300, 340))] + [(0, 0), (201, None), (None, 1), (999, 1)]
+    labels = [(key, int(key in toxic)) for key in (*range(200), *range(300, 340))]
+    labels += [(0, 0), (201, None), (None, 1), (999, 1)]
     result = rows_of(score_toxicity(table(spark, rows, DOCUMENTS), table(spark, labels, LABELS)))
 
     assert len(result) == len(rows)
