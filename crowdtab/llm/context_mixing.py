@@ -1,8 +1,8 @@
 """The arithmetic of logistic context mixing (Mahoney, 2005), on all bytes of a batch of texts at once.
 
-A text is its words, each followed by a blank, and then a line feed. Each byte is eight binary decisions. The history
-of a byte is the beginning of its word or, for a word's first byte, the word before. So equal histories recur all over
-a batch, and each distinct pair of history and byte, an *event*, is worked out once.
+A text is its words, each followed by a blank, and then a line feed. Each byte is eight binary decisions. A word's first
+byte, its *opening*, is predicted from the word before; the others, its *spelling*, from the word so far. So equal
+histories recur all over a batch, and each distinct pair of history and byte, an *event*, is worked out once.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from crowdtab.llm.words import Words, scrambled, segment_sums, utf8_bytes
+from crowdtab.llm.words import Words, hashes_of, scrambled, segment_sums, utf8_bytes
 
 # Each predictor sees so many last bytes of the history; one more sees all of it.
 _ORDERS = (1, 2, 3, 5)
@@ -53,36 +53,19 @@ class Evidence(NamedTuple):
 
 
 class Events:
-    """The distinct events of a batch, how often each occurs, and the way back from events to texts."""
+    """The distinct events of a batch and how often each occurs.
 
-    def __init__(self, words: Words):
-        self._words = words
-        # The empty word at the end of the vocabulary is the history of a text's first byte.
-        spelled = pc.binary_join_element_wise(pa.concat_arrays([words.vocabulary, pa.array([""])]), "", " ")
-        data, starts = utf8_bytes(spelled)
-        lengths = np.diff(starts)
-        depths = (np.arange(len(data)) - np.repeat(starts[:-1], lengths)).view(np.uint64)
-        histories = np.cumsum(scrambled((depths + 1) << 8 | data))
-        histories -= np.repeat(np.append(np.uint64(0), histories[starts[1:-1] - 1]), lengths)
-
-        inner = np.flatnonzero(depths)
-        self._inner_events, examples = _distinct(histories[inner])
-        self._inner_offsets = starts[:-1] - np.arange(len(lengths))
-        inner_counts = np.bincount(self._inner_events, np.repeat(np.bincount(words.codes), lengths[:-1] - 1))
+    Item ``i`` of the batch, a word or a text, consists of the events ``numbers[offsets[i]:offsets[i + 1]]``.
+    """
 
-        before = np.insert(words.codes, words.offsets[:-1], len(words.vocabulary))
-        initials = np.insert(data[starts[:-1]][words.codes], words.offsets[1:], _END)
-        opening_events, openings = _distinct(before.astype(np.int64) << 8 | initials)
-        self._opening_events = opening_events + len(examples)
-
-        ends = np.concatenate([inner[examples] - 1, starts[before[openings] + 1] - 1])
-        self.targets = np.concatenate([data[inner[examples]], initials[openings]])
-        self.counts = np.concatenate([inner_counts, np.bincount(opening_events)]).astype(np.uint32)
-        self.places = np.minimum(depths[ends] // 2 + 1, _PLACES - 1).astype(np.int8)
-        self.places[len(examples) :] = 0
-        self._histories = histories[ends]
-        last_eight = np.ndarray(len(data), ">u8", np.append(np.zeros(7, np.uint8), data), strides=(1,))
-        self._tails = last_eight[ends] & (np.uint64(2**64 - 1) >> (56 - 8 * np.minimum(depths[ends], 7)))
+    numbers: np.ndarray
+    offsets: np.ndarray
+    counts: np.ndarray
+    targets: np.ndarray
+    places: np.ndarray
+    # Per event, a hash of its whole history, and the last eight bytes of that.
+    _histories: np.ndarray
+    _tails: np.ndarray
 
     def slices(self) -> Iterator[slice]:
         return (slice(at, at + _EVENTS_AT_ONCE) for at in range(0, len(self.targets), _EVENTS_AT_ONCE))
@@ -94,17 +77,52 @@ class Events:
         slots = (scrambled(contexts) >> 32) * np.uint64((table_cells - _CELLS.max()) // 2) >> 32
         return 2 * slots.view(np.int64)[:, :, None] + _CELLS.take(self.targets[chosen], axis=0)
 
-    def text_totals(self, per_event: np.ndarray) -> np.ndarray:
-        """For each text, the sum over its bytes of a value given per event."""
-        spelling = self._words.totals(segment_sums(per_event[self._inner_events], self._inner_offsets))
-        with_ends = self._words.offsets + np.arange(len(self._words.offsets))
-        return spelling + segment_sums(per_event[self._opening_events], with_ends)
+    def totals(self, per_event: np.ndarray) -> np.ndarray:
+        """For each item, the sum over its bytes of a value given per event."""
+        return segment_sums(per_event[self.numbers], self.offsets)
+
+
+class Spellings(Events):
+    """The bytes after the first of words that occur ``counts`` times, and the blank that ends each."""
+
+    def __init__(self, words: pa.Array, counts: np.ndarray):
+        data, starts = utf8_bytes(pc.binary_join_element_wise(words, "", " "))
+        lengths = np.diff(starts)
+        depths = (np.arange(len(data)) - np.repeat(starts[:-1], lengths)).view(np.uint64)
+        prefixes = np.cumsum(scrambled((depths + 1) << 8 | data))
+        prefixes -= np.repeat(np.append(np.uint64(0), prefixes[starts[1:-1] - 1]), lengths)
+
+        inner = np.flatnonzero(depths)
+        self.numbers, examples = _distinct(prefixes[inner])
+        self.offsets = starts - np.arange(len(starts))
+        self.counts = np.bincount(self.numbers, np.repeat(counts, lengths - 1)).astype(np.uint64)
+        at = inner[examples]
+        self.targets, self.places = data[at], np.minimum(depths[at] // 2, _PLACES - 1).astype(np.int8)
+        self._histories, self._tails = prefixes[at - 1], _tails(data, at, depths[at])
+
+
+class Openings(Events):
+    """The first byte of each word of some texts, and the line feed that ends each text."""
+
+    def __init__(self, words: Words):
+        data, starts = utf8_bytes(words.vocabulary)
+        # An empty word at the end of the vocabulary stands before each text.
+        before = np.insert(words.codes, words.offsets[:-1], len(words.vocabulary))
+        initials = np.insert(data[starts[:-1]][words.codes], words.offsets[1:], _END)
+        self.numbers, examples = _distinct(before.astype(np.int64) << 8 | initials)
+        self.offsets = words.offsets + np.arange(len(words.offsets))
+        self.counts = np.bincount(self.numbers).astype(np.uint64)
+
+        before, lengths = before[examples], np.append(np.diff(starts), 0).view(np.uint64)
+        self.targets, self.places = initials[examples], np.minimum(lengths[before] // 3, _PLACES - 1).astype(np.int8)
+        self._histories = np.append(hashes_of(words.vocabulary), np.uint64(0))[before]
+        self._tails = _tails(data, np.append(starts[1:], 0), lengths)[before]
 
 
 class Mixer:
     """Gated weights over the predictors' log odds, followed by an adaptive map that refines the mixed prediction.
 
-    The gate is the place in the word, how well the whole history is known, and the bit. ``parameters`` holds the
+    The gate is the length of the history, how well all of it is known, and the bit. ``parameters`` holds the
     weights and the map in one vector.
     """
 
@@ -152,9 +170,16 @@ def add_counts(counts: np.ndarray, events: Events) -> None:
         np.add.at(counts, events.cells(chosen, len(counts)).ravel(), amounts)
 
 
+def _tails(data: np.ndarray, stops: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The bytes before each stop as one number: so many as ``lengths`` says, and eight at most."""
+    last_eight = np.ndarray(len(data) + 1, ">u8", np.append(np.zeros(8, np.uint8), data), strides=(1,))
+    return last_eight[stops] & np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64)[np.minimum(lengths, 8)]
+
+
 def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The number of each key among the distinct ones, and a position at which each of those occurs."""
-    encoded = pa.array(keys).dictionary_encode()
-    numbers, examples = encoded.indices.to_numpy(), np.zeros(len(encoded.dictionary), np.int64)
-    examples[numbers] = np.arange(len(keys))
-    return numbers, examples
+    order = np.argsort(keys)
+    in_order, numbers = keys[order], np.empty(len(keys), np.int32)
+    is_first = np.append(True, in_order[1:] != in_order[:-1])
+    numbers[order] = np.cumsum(is_first, dtype=np.int32) - 1
+    return numbers, order[is_first]

@@ -1,13 +1,15 @@
 """Score texts with a context-mixing model, beside a unigram baseline.
 
-Training passes over all training texts twice. First each task counts bits by hashed context, and the tables are
-summed in a tree. Then each task trains the mixer online against those counts, and the mixers are averaged. Nothing is
-learned while scoring, so equal texts score alike and held-out texts teach nothing.
+One model predicts how words open, and learns from all training texts. Another predicts how they are spelled, and
+learns from all their distinct words, weighted by count; so each word of the corpus is spelled out once. Each model
+takes two passes. First every task counts bits by hashed context, and the tables are summed in a tree. Then every task
+trains the mixer online against those counts, and the mixers are averaged. Nothing is learned while scoring, so equal
+texts score alike and held-out texts teach nothing.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -18,7 +20,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crowdtab.llm.context_mixing import Events, Evidence, Mixer, add_counts
+from crowdtab.llm.context_mixing import Events, Evidence, Mixer, Openings, Spellings, add_counts
 from crowdtab.llm.lexicon import HEAD_BYTES, broadcast_head, rows_in_head, word_counts
 from crowdtab.llm.tables import store
 from crowdtab.llm.words import SMALL_BATCH_BYTES, Words, bounded_batches, text_or_empty
@@ -26,127 +28,157 @@ from crowdtab.llm.words import SMALL_BATCH_BYTES, Words, bounded_batches, text_o
 _SMOOTHING = 0.1
 _TABLE_SLICES, _FAN_IN = 32, 256
 _COUNTS = "slice bigint, counts binary"
-# A task's 32-bit counters are handed on before they can overflow.
-_BYTES_PER_TABLE = 2**29
 
 
-class Model(NamedTuple):
+class _Reading(NamedTuple):
+    """How rows become events: about ``batch_bytes`` of ``column`` at a time."""
+
+    column: str
+    batch_bytes: int
+    events_of: Callable[[pa.RecordBatch], Events]
+
+    def __call__(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Events]]:
+        return ((batch, self.events_of(batch)) for batch in bounded_batches(batches, self.column, self.batch_bytes))
+
+
+class _Model(NamedTuple):
     """The fields of :class:`Evidence`, and the mixer's parameters; None if there was nothing to learn from."""
 
     evidence: Broadcast[tuple[np.ndarray, np.ndarray]]
     parameters: np.ndarray | None
 
+    def mixer(self) -> Mixer:
+        return Mixer(Evidence(*self.evidence.value), self.parameters)
 
-def train(docs: DataFrame, table_bits: int = 23) -> Model:
-    """Learn from the column ``text``. Contexts share ``2 ** table_bits`` slots, which take three bytes each."""
-    texts, context = docs.select(text_or_empty()), docs.sparkSession.sparkContext
-    seen, unseen = _evidence(texts, 2 ** (table_bits + 1))
-    left_out = context.broadcast(unseen)
-
-    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        mixer, volume = Mixer(Evidence(*left_out.value)), 0
-        for batch in bounded_batches(batches, max_bytes=SMALL_BATCH_BYTES):
-            events = Events(_words(batch["text"]))
-            mixer.learn(events)
-            volume += int(events.counts.sum())
-        if volume:
-            yield pa.record_batch({"volume": [volume], "parameters": [mixer.parameters.astype(np.float64)]})
 
-    learned = texts.mapInArrow(learn, "volume bigint, parameters array<double>")
-    spread = learned.select("volume", F.posexplode("parameters").alias("place", "value"))
-    means = sorted(spread.groupBy("place").agg(F.sum(F.col("value") * F.col("volume")) / F.sum("volume")).collect())
-    left_out.destroy()
-    return Model(context.broadcast(seen), np.array([value for _, value in means]) if means else None)
+_OPENINGS = _Reading("text", SMALL_BATCH_BYTES, lambda batch: Openings(_words(batch["text"])))
+_SPELLINGS = _Reading("word", 2**20, lambda batch: Spellings(batch["word"], batch["trained"].to_numpy()))
 
 
-def score_documents(docs: DataFrame, held_out: Column, table_bits: int = 23, head_bytes: int = HEAD_BYTES) -> DataFrame:
+def score_documents(docs: DataFrame, held_out: Column, table_bits: int = 22, head_bytes: int = HEAD_BYTES) -> DataFrame:
     """Train on the rows of ``docs`` (``doc_id``, ``text``) that are not ``held_out``, and score every row.
 
     Tokens are the words, with A to Z in lower case, and one end. ``score`` is the model's log10 probability of them;
     ``bits_per_byte`` is the same as a code length. ``base_score`` is the log10 probability under unigram counts plus
-    0.1. ``n_known`` of the ``n_tokens`` occur among the ``train_tokens``.
+    0.1. ``n_known`` of the ``n_tokens`` occur among the ``train_tokens``. A model's contexts share
+    ``2 ** table_bits`` slots, which take 3 bytes each when broadcast and 16 in a task that counts.
 
     A null or blank text is one end token, and a null ``held_out`` is false. Long texts are scored whole. Repeated rows
     each train and each come back. Without training rows every bit has even odds. Other columns play no part, and an
     empty table gives no rows.
     """
-    given = docs.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), text_or_empty())
-    training = given.where(~F.col("held_out"))
-    model = train(training, table_bits)
-    lexicon = store(word_counts(training, _words))
-    head = broadcast_head(lexicon, "count", F.lit(8), head_bytes)
+    given = docs.select("doc_id", held_out.eqNullSafe(True).alias("held_out"), text_or_empty())
+    openings = _train(given.where(~F.col("held_out")).select("text"), _OPENINGS, table_bits)
+    lexicon = _lexicon(given, table_bits)
+    head = broadcast_head(lexicon, F.lit(16), head_bytes)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        mixer = Mixer(Evidence(*model.evidence.value), model.parameters)
+        mixer = openings.mixer()
         for batch in bounded_batches(batches, max_bytes=SMALL_BATCH_BYTES):
             words = _words(batch["text"])
-            events = Events(words)
-            counts = np.append(head.value["count"].to_numpy(), 0)[rows_in_head(head.value, words.vocabulary)]
+            events, rows = Openings(words), rows_in_head(head.value, words.vocabulary)
+            counts, spellings = (np.append(head.value[name].to_numpy(), 0)[rows] for name in ("trained", "spelling"))
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"],
                     "held_out": batch["held_out"],
                     "n_tokens": words.lengths + 1,
                     "n_bytes": words.totals(pc.binary_length(words.vocabulary).to_numpy() + 1) + 1,
-                    "score": events.text_totals(mixer.log_probabilities(events)) / np.log(10),
+                    "log_probability": events.totals(mixer.log_probabilities(events)) + words.totals(spellings),
                     "known": words.totals(counts > 0),
                     "gain": words.totals(np.log10(counts / _SMOOTHING + 1)),
-                    "rare": words.keeping(counts == 0).as_lists(),
+                    "rare": words.keeping(rows < 0).as_lists(),
                 }
             )
 
-    measures = "n_tokens bigint, n_bytes bigint, score double, known bigint, gain double, rare array<string>"
+    measures = "n_tokens bigint, n_bytes bigint, log_probability double, known bigint, gain double, rare array<string>"
     scored = given.mapInArrow(score, f"{given.drop('text').schema.toDDL()}, {measures}")
-    return _with_baseline(store(scored.withColumn("row", F.monotonically_increasing_id())), lexicon)
+    return _completed(store(scored.withColumn("row", F.monotonically_increasing_id())), lexicon)
 
 
 def _words(texts: pa.Array) -> Words:
     return Words.of(pc.ascii_lower(texts))
 
 
-def _with_baseline(scored: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """Complete the unigram score. A token's gain is what it scores above an unknown one; rare words get theirs here."""
-    ends, tokens = scored.where(~F.col("held_out")).agg(F.count("*"), F.coalesce(F.sum("n_tokens"), F.lit(0))).first()
-    kinds = lexicon.count() + (ends > 0)
+def _lexicon(given: DataFrame, table_bits: int) -> DataFrame:
+    """Each distinct ``word`` with its ``count``, how often it was ``trained`` on, and its ``spelling`` (a log)."""
+    counted = store(word_counts(given.withColumn("trained", ~F.col("held_out")), _words, "trained"))
+    model = _train(counted.where(F.col("trained") > 0), _SPELLINGS, table_bits)
+
+    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, events in _SPELLINGS(batches):
+            yield batch.append_column("spelling", pa.array(events.totals(model.mixer().log_probabilities(events))))
+
+    return store(counted.mapInArrow(spell, f"{counted.schema.toDDL()}, spelling double"))
+
+
+def _completed(scored: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """Add the rare words to both scores. A token's gain is what the baseline gives it above an unknown one."""
+    ends, tokens = scored.where(~F.col("held_out")).agg(F.count("*"), F.zeroifnull(F.sum("n_tokens"))).first()
+    kinds = lexicon.where(F.col("trained") > 0).count() + (ends > 0)
     unknown = float(np.log10(_SMOOTHING / (tokens + _SMOOTHING * (kinds + 1))))
 
+    def in_any_order(terms: Column) -> Column:
+        return F.sum(terms.cast("decimal(28, 15)")).cast("double")
+
     found = scored.select("row", F.explode("rare").alias("word")).join(lexicon, "word")
-    # Decimals add up alike in any order.
-    gains = F.sum(F.log10(F.col("count") / _SMOOTHING + 1).cast("decimal(18, 15)")).cast("double")
-    rare = found.groupBy("row").agg(F.count("*").alias("rare_known"), gains.alias("rare_gain"))
-    gain = F.col("gain") + F.coalesce("rare_gain", F.lit(0.0)) + float(np.log10(ends / _SMOOTHING + 1))
+    rare = found.groupBy("row").agg(
+        F.count_if(F.col("trained") > 0).alias("rare_known"),
+        in_any_order(F.log10(F.col("trained") / _SMOOTHING + 1)).alias("rare_gain"),
+        in_any_order(F.col("spelling")).alias("rare_spelling"),
+    )
+    gain = F.col("gain") + F.zeroifnull("rare_gain") + float(np.log10(ends / _SMOOTHING + 1))
+    log_probability = F.col("log_probability") + F.zeroifnull("rare_spelling")
     return scored.join(rare, "row", "left").select(
         "doc_id",
         "held_out",
         "n_tokens",
-        (F.col("known") + F.coalesce("rare_known", F.lit(0)) + int(ends > 0)).alias("n_known"),
+        (F.col("known") + F.zeroifnull("rare_known") + int(ends > 0)).alias("n_known"),
         F.lit(tokens).cast("bigint").alias("train_tokens"),
         (F.col("n_tokens") * unknown + gain).alias("base_score"),
-        "score",
-        (-F.col("score") * float(np.log2(10)) / F.col("n_bytes")).alias("bits_per_byte"),
+        (log_probability / float(np.log(10))).alias("score"),
+        (-log_probability / float(np.log(2)) / F.col("n_bytes")).alias("bits_per_byte"),
     )
 
 
-def _evidence(texts: DataFrame, cells: int) -> list[tuple[np.ndarray, np.ndarray]]:
-    """The evidence of all bits of ``texts``: as counted, and with each bit's own count left out."""
+def _train(rows: DataFrame, reading: _Reading, table_bits: int) -> _Model:
+    context = rows.sparkSession.sparkContext
+    seen, unseen = _evidence(rows, reading, 2 ** (table_bits + 1))
+    untrained = _Model(context.broadcast(unseen), None)
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        mixer, volume = untrained.mixer(), 0
+        for _, events in reading(batches):
+            mixer.learn(events)
+            volume += int(events.counts.sum())
+        if volume:
+            yield pa.record_batch({"volume": [volume], "parameters": [mixer.parameters.astype(np.float64)]})
+
+    learned = rows.mapInArrow(learn, "volume bigint, parameters array<double>")
+    spread = learned.select("volume", F.posexplode("parameters").alias("place", "value"))
+    means = sorted(spread.groupBy("place").agg(F.sum(F.col("value") * F.col("volume")) / F.sum("volume")).collect())
+    untrained.evidence.unpersist()
+    return _Model(context.broadcast(seen), np.array([value for _, value in means]) if means else None)
+
+
+def _evidence(rows: DataFrame, reading: _Reading, cells: int) -> list[tuple[np.ndarray, np.ndarray]]:
+    """The evidence of all bits of ``rows``: as counted, and with each bit's own count left out."""
     width = cells // _TABLE_SLICES
 
     def packed(number: int, counts: np.ndarray) -> pa.RecordBatch:
-        return pa.record_batch({"slice": [number], "counts": [zstandard.compress(counts.tobytes(), 1)]})
+        narrow = counts.astype(np.min_scalar_type(counts.max()))
+        return pa.record_batch({"slice": [number], "counts": [zstandard.compress(narrow.tobytes(), 1)]})
 
     def unpacked(content: bytes) -> np.ndarray:
         content = zstandard.decompress(content)
         return np.frombuffer(content, f"u{len(content) // width}")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts, volume = np.zeros(cells, np.uint32), 0
-        for batch in bounded_batches(batches, max_bytes=SMALL_BATCH_BYTES):
-            add_counts(counts, Events(_words(batch["text"])))
-            volume += batch.nbytes
-            if volume > _BYTES_PER_TABLE:
-                yield from map(packed, range(_TABLE_SLICES), counts.reshape(-1, width))
-                counts, volume = np.zeros(cells, np.uint32), 0
-        if volume:
+        counts = None
+        for _, events in reading(batches):
+            counts = np.zeros(cells, np.uint64) if counts is None else counts
+            add_counts(counts, events)
+        if counts is not None:
             yield from map(packed, range(_TABLE_SLICES), counts.reshape(-1, width))
 
     def add(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -156,7 +188,7 @@ def _evidence(texts: DataFrame, cells: int) -> list[tuple[np.ndarray, np.ndarray
                 total += unpacked(content.as_py())
         yield packed(key[0].as_py(), total)
 
-    partial = texts.mapInArrow(count, _COUNTS).withColumn("branch", F.floor(F.spark_partition_id() / _FAN_IN))
+    partial = rows.mapInArrow(count, _COUNTS).withColumn("branch", F.floor(F.spark_partition_id() / _FAN_IN))
     summed = partial.groupBy("slice", "branch").applyInArrow(add, _COUNTS).groupBy("slice").applyInArrow(add, _COUNTS)
     slices = dict(summed.collect())
     in_order = [slices.get(number) or zstandard.compress(bytes(width)) for number in range(_TABLE_SLICES)]

@@ -21,25 +21,32 @@ from crowdtab.llm.words import Words, bounded_batches
 HEAD_BYTES = 24 * 2**20
 
 
-def word_counts(texts: DataFrame, split: Callable[[pa.Array], Words]) -> DataFrame:
-    """``word`` and ``count`` over the column ``text``, summed within each batch before the shuffle."""
+def word_counts(texts: DataFrame, split: Callable[[pa.Array], Words], *subsets: str) -> DataFrame:
+    """``word`` and ``count`` over the column ``text``, summed within each batch before the shuffle.
+
+    Each of ``subsets`` is a boolean column, and gives a further count of that name over the rows where it holds.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded_batches(batches):
             words = split(batch["text"])
-            yield pa.record_batch({"word": words.vocabulary, "count": np.bincount(words.codes)})
+            chosen = (words.codes[np.repeat(batch[name].to_numpy(False), words.lengths)] for name in subsets)
+            counts = (np.bincount(codes, minlength=len(words.vocabulary)) for codes in (words.codes, *chosen))
+            yield pa.record_batch([words.vocabulary, *counts], ["word", *names])
 
-    partial = texts.select("text").mapInArrow(count, "word string, count bigint")
-    return partial.groupBy("word").agg(F.sum("count").alias("count"))
+    names = ["count", *subsets]
+    schema = ", ".join(["word string", *(f"{name} bigint" for name in names)])
+    partial = texts.select("text", *subsets).mapInArrow(count, schema)
+    return partial.groupBy("word").agg(*(F.sum(name).alias(name) for name in names))
 
 
-def broadcast_head(lexicon: DataFrame, value: str, value_bytes: Column, max_bytes: int) -> Broadcast[pa.Table]:
-    """``word`` and ``value`` of the most frequent words of a stored lexicon that are measured to fit ``max_bytes``."""
+def broadcast_head(lexicon: DataFrame, value_bytes: Column, max_bytes: int) -> Broadcast[pa.Table]:
+    """The most frequent words of a stored lexicon that, with their values, are measured to fit ``max_bytes``."""
     level = F.floor(4 * F.log2("count"))
     volumes = lexicon.groupBy(level).agg(F.sum(F.octet_length("word") + value_bytes + 4))
     levels = sorted(volumes.collect(), reverse=True)
     fitting = [row[0] for row, total in zip(levels, accumulate(row[1] for row in levels)) if total <= max_bytes]
-    head = lexicon.where(level.isin(fitting)).select("word", value).toArrow().combine_chunks()
+    head = lexicon.where(level.isin(fitting)).drop("count").toArrow().combine_chunks()
     return lexicon.sparkSession.sparkContext.broadcast(head)
 
 

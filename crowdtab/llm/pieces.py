@@ -42,7 +42,7 @@ def encode(docs: DataFrame, model_path: str | Path, longest_word: int = 128, hea
     texts = docs.select(*keys, F.col("doc_id").cast("bigint"), text_or_empty())
     vocabulary = store(word_counts(texts, spelling.words).where(F.length("word") <= longest_word))
     lexicon = store(encode_words(vocabulary, model))
-    head = broadcast_head(lexicon, "ids", 4 * F.size("ids") + 4, head_bytes)
+    head = broadcast_head(lexicon, 4 * F.size("ids") + 4, head_bytes)
 
     def sort_out(words: Words) -> tuple[np.ndarray, np.ndarray]:
         """Each word's row in the head, and whether it is to be joined instead."""

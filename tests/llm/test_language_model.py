@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from crowdtab.llm.context_mixing import Events, Evidence, Mixer, add_counts
+from crowdtab.llm.context_mixing import Evidence, Mixer, Openings, Spellings, add_counts
 from crowdtab.llm.language_model import score_documents
 from crowdtab.llm.words import Words
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, numbered, prose, table, words_of
@@ -24,25 +24,29 @@ def tokens_of(text):
     return [word.encode().lower() for word in words_of(text)] + [None]
 
 
-def events_of(texts):
-    return Events(Words.of(pa.array(texts)))
+@pytest.fixture(params=["openings", "spellings"])
+def events_of(request):
+    """The events of some texts; for spellings, each text is run together into one word."""
+    if request.param == "openings":
+        return lambda texts: Openings(Words.of(pa.array(texts)))
+    return lambda texts: Spellings(pa.array(["_" + "_".join(text.split()) for text in texts]), np.ones(len(texts)))
 
 
-@pytest.fixture(scope="module")
-def evidence():
-    counts = np.zeros(2**18, np.uint32)
+@pytest.fixture
+def evidence(events_of):
+    counts = np.zeros(2**18, np.uint64)
     add_counts(counts, events_of([story(seed) for seed in range(50)]))
     return Evidence.of(counts.astype(np.float32), left_out=0)
 
 
-def test_online_learning_shortens_the_code_of_unseen_text(evidence):
+def test_online_learning_shortens_the_code_of_unseen_text(evidence, events_of):
     mixer, unseen = Mixer(evidence), events_of([story(99)])
-    before = unseen.text_totals(mixer.log_probabilities(unseen))
+    before = unseen.totals(mixer.log_probabilities(unseen))
     mixer.learn(events_of([story(seed) for seed in range(50, 60)]))
-    assert before < unseen.text_totals(mixer.log_probabilities(unseen)) < 0
+    assert before < unseen.totals(mixer.log_probabilities(unseen)) < 0
 
 
-def test_the_probabilities_of_all_next_bytes_add_up_to_one(evidence):
+def test_the_probabilities_of_all_next_bytes_add_up_to_one(evidence, events_of):
     mixer, events = Mixer(evidence), events_of([story(99, 2), "zzz"])
     mixer.learn(events)
     total = 0
@@ -52,10 +56,10 @@ def test_the_probabilities_of_all_next_bytes_add_up_to_one(evidence):
     assert total == pytest.approx(1, abs=1e-4)
 
 
-def test_a_score_does_not_depend_on_the_batch(evidence):
+def test_a_score_does_not_depend_on_the_batch(evidence, events_of):
     def scores(texts):
         events = events_of(texts)
-        return events.text_totals(Mixer(evidence).log_probabilities(events)).tolist()
+        return events.totals(Mixer(evidence).log_probabilities(events)).tolist()
 
     texts = [story(1), *ODD_TEXTS[1:], "x" * 1000]
     assert scores(texts) == [scores([text])[0] for text in texts]
