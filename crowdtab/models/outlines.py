@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from crowdtab.functions.geometry import between, distance, path_length, point, signed_area, sum_over_steps
 from crowdtab.operators.canvases import CANVAS, count_per_canvas, subject_marks
-from crowdtab.operators.groups import attach, first_per_group
+from crowdtab.operators.groups import attach
 from crowdtab.operators.hints import compute_once
 from crowdtab.operators.normalize import Tables
 from crowdtab.operators.proximity import cluster_points
@@ -22,30 +22,35 @@ from crowdtab.scratch import materialize
 
 _MEDIAN_ACCURACY = 1000
 
+# Shapes of one object may differ by these shares of its radius in centre and in stretch, and always by a hand's tremor.
+_CENTRE_SHARE, _STRETCH_SHARE, _TREMOR_PIXELS = 0.75, 0.35, 4.0
+# Sizes fall into steps of this ratio, and an empty step parts two objects.
+_SIZE_STEP = 1.2
+
 
 def outline_consensus(
     tables: Tables, tolerance: float = 20.0, vertices: int = 24, min_volunteers: int = 2
 ) -> DataFrame:
     """A row per object that at least ``min_volunteers`` drew, with its fused ``outline``.
 
-    Shapes of one ``kind`` show the same object if both their centres and their extents are connected by steps of up
-    to ``tolerance`` pixels. Each volunteer's first drawing of an object counts. The outline has two points for a
-    line and ``vertices`` for a polygon, each the median of the volunteers' points, so a few sloppy drawings do not
-    move it. ``spread`` is the volunteers' root mean square distance from it; ``support`` is their share of all who
-    drew on the canvas.
+    Shapes of one ``kind`` show the same object if small steps connect their centres, their sizes and their stretch,
+    which is how long they are in which direction. Steps are small relative to the shapes, and centres never step
+    further than ``tolerance`` pixels. Each volunteer's first record of an object counts, and different shapes of one
+    record are different objects. The outline has two points for a line and ``vertices`` for a polygon, each the median
+    of the volunteers' points, so a few sloppy drawings do not move it. ``spread`` is the volunteers' root mean square
+    distance from it; ``support`` is their share of all who drew on the canvas.
     """
     shapes = _described(subject_marks(tables).where(F.size("marking") > 1))
-    at_one_place = cluster_points(shapes.select("*", "centre.*"), [*CANVAS, "kind"], tolerance)
-    by_extent = at_one_place.withColumnRenamed("cluster", "place").drop("x", "y").select("*", "extent.*")
-    drawings = cluster_points(by_extent, ["place"], tolerance)
-    drawings = materialize(first_per_group(drawings, ["cluster", "drawer"], ["id", "path"]))
+    nearby = cluster_points(shapes.select("*", "centre.*"), [*CANVAS, "kind"], tolerance)
+    at_one_place = _split_by(nearby, "centre", _CENTRE_SHARE)
+    drawings = materialize(_one_per_drawer(_split_by(_split_by_size(at_one_place), "stretch", _STRETCH_SHARE)))
 
     objects = drawings.groupBy(*CANVAS, "kind", "cluster").agg(
-        F.count("*").alias("volunteers"), (F.atan2(F.avg("extent.y"), F.avg("extent.x")) / 2).alias("heading")
+        F.count("*").alias("volunteers"), (F.atan2(F.avg("stretch.y"), F.avg("stretch.x")) / 2).alias("heading")
     )
     objects = objects.where(F.col("volunteers") >= min_volunteers)
     aligned = _aligned(attach(drawings, objects.select("cluster", "heading"), ["cluster"]), vertices)
-    drawers = count_per_canvas(at_one_place, "drawer", "drawers")
+    drawers = count_per_canvas(nearby, "drawer", "drawers")
     return (
         attach(objects.join(_fused(aligned), "cluster"), drawers, CANVAS)
         .withColumn("object_no", F.row_number().over(Window.partitionBy(*CANVAS).orderBy("outline")))
@@ -54,11 +59,41 @@ def outline_consensus(
     )
 
 
+def _split_by(shapes: DataFrame, feature: str, share: float) -> DataFrame:
+    """Split each cluster where the point ``feature`` leaps by more than a share of the cluster's typical radius."""
+    step = F.greatest(share * F.exp(F.avg(F.log("radius"))), F.lit(_TREMOR_PIXELS))
+    scaled = attach(shapes, shapes.groupBy("cluster").agg(step.alias("unit")), ["cluster"])
+    placed = scaled.withColumns({axis: F.col(feature)[axis] / F.col("unit") for axis in "xy"})
+    return cluster_points(placed.withColumnRenamed("cluster", "whole"), ["whole"], 1.0).drop("whole", "unit")
+
+
+def _split_by_size(shapes: DataFrame) -> DataFrame:
+    sized = shapes.withColumn("size", F.floor(F.log(_SIZE_STEP, F.col("radius") + _TREMOR_PIXELS)))
+    run = F.col("size") - F.row_number().over(Window.partitionBy("cluster").orderBy("size"))
+    runs = sized.select("cluster", "size").distinct().withColumn("run", run)
+    return attach(sized, runs, ["cluster", "size"]).withColumn("cluster", F.struct("cluster", "run"))
+
+
+def _one_per_drawer(shapes: DataFrame) -> DataFrame:
+    """Keep each drawer's first record of a cluster, and deal its distinct shapes out to as many objects.
+
+    They are dealt in the order of whichever varies most in the cluster: left to right, top to bottom, or by size.
+    """
+    measures = [F.col("centre.x"), F.col("centre.y"), F.col("radius")]
+    variances = F.array(*map(F.var_pop, measures))
+    axes = shapes.groupBy("cluster").agg(F.array_position(variances, F.array_max(variances)).cast("int").alias("axis"))
+    firsts = shapes.groupBy("cluster", "drawer").agg(F.min("id").alias("id")).drop("drawer")
+    counted = attach(shapes, firsts, ["cluster", "id"], "left_semi").dropDuplicates(["cluster", "id", "path"])
+    in_order = Window.partitionBy("cluster", "id").orderBy(F.element_at(F.array(*measures), F.col("axis")), "path")
+    dealt = attach(counted, axes, ["cluster"]).withColumn("turn", F.row_number().over(in_order))
+    return dealt.withColumn("cluster", F.struct("cluster", "turn"))
+
+
 def _described(marks: DataFrame) -> DataFrame:
-    """Each shape's ``path`` (closed and turning one way for a polygon), its ``centre`` and its ``extent``.
+    """Each shape's ``path`` (closed and turning one way for a polygon), ``centre``, ``radius`` and ``stretch``.
 
-    A polygon's extent is the radius of a circle with its perimeter. A line's is its half length in the direction of
-    twice its angle, which is the same whichever end was drawn first.
+    They are the path's first and second moments. The stretch points in the direction of twice the long axis's angle,
+    which is the same from either end. Its length is 0 for a round shape and the radius for a line.
     """
     marking, path, is_line = F.col("marking"), F.col("path"), F.size("marking") == 2
     closed = F.array_append(marking, marking[0])
@@ -68,20 +103,31 @@ def _described(marks: DataFrame) -> DataFrame:
         moment = sum_over_steps(path, lambda start, end: distance(start, end) * (start[axis] + end[axis]) / 2)
         return moment / F.col("length")
 
-    angle = F.when(is_line, 2 * F.atan2(path[1]["y"] - path[0]["y"], path[1]["x"] - path[0]["x"])).otherwise(0.0)
-    radius = F.col("length") / F.when(is_line, 2).otherwise(math.tau)
+    def moment(first: str, second: str) -> Column:
+        def of_edge(start: Column, end: Column) -> Column:
+            u, v = ([at[axis] - F.col("centre")[axis] for at in (start, end)] for axis in (first, second))
+            return distance(start, end) * ((u[0] + u[1]) * (v[0] + v[1]) + u[0] * v[0] + u[1] * v[1]) / 6
+
+        return sum_over_steps(path, of_edge) / F.col("length")
+
+    radius = F.sqrt(F.col("xx") + F.col("yy"))
+    stretch = (F.zeroifnull(F.try_divide(part, radius)) for part in (F.col("xx") - F.col("yy"), 2 * F.col("xy")))
     return (
-        marks.withColumn("path", traced)
-        .withColumn("length", path_length(path))
-        .where(F.size(F.array_distinct(marking)) > 1)
+        marks.where(F.size(F.array_distinct(marking)) > 1)
+        .transform(compute_once, path=traced)
+        .transform(compute_once, length=path_length(path))
+        .where(F.col("length") > 0)
+        .transform(compute_once, centre=point(middle("x"), middle("y")))
+        .transform(compute_once, **{axes: moment(*axes) for axes in ("xx", "xy", "yy")})
         .select(
             *CANVAS,
             "id",
             F.coalesce("volunteer", F.concat(F.lit("record:"), F.col("id").cast("string"))).alias("drawer"),
             F.when(is_line, "line").otherwise("polygon").alias("kind"),
             "path",
-            point(middle("x"), middle("y")).alias("centre"),
-            point(radius * F.cos(angle), radius * F.sin(angle)).alias("extent"),
+            "centre",
+            radius.alias("radius"),
+            point(*stretch).alias("stretch"),
         )
     )
 

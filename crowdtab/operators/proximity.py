@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -14,6 +15,8 @@ from crowdtab.scratch import materialize, materialize_measured
 # Just under 1/sqrt(2): a cell's diagonal is shorter than the linking distance, and links span at most two cells.
 _CELL_SIDE = 0.7
 _FORWARD_NEIGHBOURS = [[across, down] for across in range(3) for down in range(-2, 3) if (across, down) > (0, 0)]
+# Two boxes whose points make more pairs than this are cut into smaller ones, so many along each side.
+_MOST_COMPARISONS, _CUTS = 4096, 8
 
 
 def cluster_points(points: DataFrame, keys: Sequence[str], distance: float) -> DataFrame:
@@ -41,6 +44,7 @@ def _outline() -> Column:
     return F.struct(
         *(bound(axis).alias(f"{bound.__name__}_{axis}") for axis in "xy" for bound in (F.min, F.max)),
         outermost.alias("outermost"),
+        F.count("*").alias("points"),
         (F.size(outermost) == F.count("*")).alias("complete"),
     ).alias("outline")
 
@@ -48,41 +52,82 @@ def _outline() -> Column:
 def _links(cells: DataFrame, points: DataFrame, keys: Sequence[str], distance: float) -> DataFrame:
     """The pairs of cells that hold two points within ``distance`` of each other.
 
-    Bounding boxes rule most pairs out and outermost points rule most others in. Only for the rest are points
-    compared, and only those close enough to the other cell's box.
+    Bounding boxes rule most pairs out and outermost points rule most others in. Only the rest are looked into, and
+    only at their fringes: the points close enough to the other cell's box.
     """
-
-    def close(dx: Column, dy: Column) -> Column:
-        return dx * dx + dy * dy <= distance * distance
-
-    def gap(axis: str, low: Column, high: Column, outline: Column) -> Column:
-        return F.greatest(outline[f"min_{axis}"] - high, low - outline[f"max_{axis}"], F.lit(0.0))
-
-    here, there = F.col("here"), F.col("there")
     seekers = cells.withColumn("step", F.explode(F.lit(_FORWARD_NEIGHBOURS))).select(
         *keys,
         *((F.col(f"cell_{axis}") + F.col("step")[place]).alias(f"cell_{axis}") for place, axis in enumerate("xy")),
         F.col("node").alias("a"),
         F.col("outline").alias("here"),
     )
-    witnessed = F.exists(
-        here["outermost"], lambda p: F.exists(there["outermost"], lambda q: close(p["x"] - q["x"], p["y"] - q["y"]))
-    )
-    neighbours = (
-        attach(seekers, cells.withColumnsRenamed({"node": "b", "outline": "there"}), [*keys, "cell_x", "cell_y"])
-        .where(close(*(gap(axis, here[f"min_{axis}"], here[f"max_{axis}"], there) for axis in "xy")))
-        .select("a", "b", "here", "there", witnessed.alias("witnessed"))
-    )
-    undecided = ~F.col("witnessed") & ~(here["complete"] & there["complete"])
-    pairs, measured = materialize_measured(neighbours, undecided=F.count_if(undecided))
+    sought = cells.withColumnsRenamed({"node": "b", "outline": "there"})
+    neighbours = attach(seekers, sought, [*keys, "cell_x", "cell_y"])
+    judged = _judged(neighbours.select("a", "b", "here", "there"), distance)
+    pairs, measured = materialize_measured(judged, undecided=F.count_if("undecided"))
     links = pairs.where("witnessed").select("a", "b")
     if not measured.undecided:
         return links
 
-    def fringe(own: str, other: Column, name: str) -> DataFrame:
-        near = close(*(gap(axis, F.col(axis), F.col(axis), other) for axis in "xy"))
-        inside = attach(points.withColumnRenamed("node", own), pairs.where(undecided), [own]).where(near)
-        return inside.select("a", "b", F.struct("x", "y").alias(name)).distinct()
+    def fringe(own: str, other: str) -> DataFrame:
+        near = _within(*(_gap(axis, F.col(axis), F.col(axis), F.col(other)) for axis in "xy"), distance)
+        inside = attach(points.withColumnRenamed("node", own), pairs.where("undecided"), [own]).where(near)
+        return inside.select("a", "b", F.lit(own).alias("side"), "x", "y")
+
+    return links.union(_fringe_links(materialize(fringe("a", "there").union(fringe("b", "here")).distinct()), distance))
+
+
+def _fringe_links(fringes: DataFrame, distance: float) -> DataFrame:
+    """Cut both fringes into ever smaller boxes, until a pair of boxes is decided or small enough to compare."""
+    whole = F.struct(F.lit(0.0).alias("x"), F.lit(0.0).alias("y"))
+    pairs = fringes.select("a", "b", whole.alias("box_a"), whole.alias("box_b")).distinct()
+    links, outer, inner = fringes.select("a", "b").limit(0), whole, whole
+    # Sides are powers of two, so boxes nest exactly.
+    side = 2.0 ** math.floor(math.log2(distance))
+    while True:
+        boxed = fringes.withColumns({"outer": outer, "inner": inner})
+        boxes = boxed.groupBy("a", "b", "side", "outer", "inner").agg(_outline())
+        for own, name in (("a", "here"), ("b", "there")):
+            parts = boxes.where(F.col("side") == own).drop("side").toDF("a", "b", f"box_{own}", "inner", name)
+            pairs = attach(pairs, parts, ["a", "b", f"box_{own}"])
+            pairs = pairs.drop(f"box_{own}").withColumnRenamed("inner", f"box_{own}")
+        large = F.col("here.points") * F.col("there.points") > _MOST_COMPARISONS
+        judged = materialize(_judged(pairs, distance).withColumn("large", large).drop("here", "there"))
+
+        compared = judged.where("undecided AND NOT large")
+        for own, name in (("a", "p"), ("b", "q")):
+            members = boxed.where(F.col("side") == own).select("a", "b", "inner", F.struct("x", "y"))
+            compared = compared.join(members.toDF("a", "b", f"box_{own}", name), ["a", "b", f"box_{own}"])
+        touching = compared.where(_are_close(F.col("p"), F.col("q"), distance))
+        found = touching.select("a", "b").union(judged.where("witnessed").select("a", "b"))
+        links = materialize(links.union(found).distinct())
+
+        pairs = judged.where("undecided AND large").select("a", "b", "box_a", "box_b")
+        pairs = pairs.join(links, ["a", "b"], "left_anti")
+        if pairs.isEmpty():
+            return links
+        side /= _CUTS
+        outer, inner = inner, F.struct(*((F.col(axis) - F.col(axis) % side).alias(axis) for axis in "xy"))
+
+
+def _judged(pairs: DataFrame, distance: float) -> DataFrame:
+    """The pairs of outlines, ``here`` and ``there``, whose boxes are close; ``witnessed`` ones are surely linked."""
+    here, there = F.col("here"), F.col("there")
+    witnessed = F.exists("here.outermost", lambda p: F.exists("there.outermost", lambda q: _are_close(p, q, distance)))
+    return (
+        pairs.where(_within(*(_gap(axis, here[f"min_{axis}"], here[f"max_{axis}"], there) for axis in "xy"), distance))
+        .withColumn("witnessed", witnessed)
+        .withColumn("undecided", ~F.col("witnessed") & ~(here["complete"] & there["complete"]))
+    )
+
+
+def _gap(axis: str, low: Column, high: Column, outline: Column) -> Column:
+    return F.greatest(outline[f"min_{axis}"] - high, low - outline[f"max_{axis}"], F.lit(0.0))
+
+
+def _are_close(p: Column, q: Column, distance: float) -> Column:
+    return _within(p["x"] - q["x"], p["y"] - q["y"], distance)
+
 
-    compared = fringe("a", there, "p").join(fringe("b", here, "q"), ["a", "b"])
-    return links.union(compared.where(close(F.col("p.x") - F.col("q.x"), F.col("p.y") - F.col("q.y"))).select("a", "b"))
+def _within(dx: Column, dy: Column, distance: float) -> Column:
+    return dx * dx + dy * dy <= distance * distance
