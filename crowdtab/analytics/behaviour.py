@@ -31,12 +31,10 @@ def _timed_records(classifications: DataFrame) -> DataFrame:
 def sessions(tables: Tables, gap: timedelta = timedelta(minutes=30)) -> DataFrame:
     """Each volunteer's working sessions, which end with a pause longer than ``gap``, and the time spent in them."""
     slot, session = ["volunteer", "slot"], ["volunteer", "session_no"]
-    records = materialize(
-        _timed_records(tables.classifications)
-        .join(tables.metadata.select("id", duration_millis().alias("millis")), "id", "left")
-        .select("volunteer", session_slot("instant", gap).alias("slot"), "instant", "project_id", "millis")
-    )
-    spans = records.groupBy(*slot).agg(F.min("instant").alias("start"), F.max("instant").alias("end"))
+    timed = _timed_records(tables.classifications).withColumn("slot", session_slot("instant", gap))
+    durations = tables.metadata.select("id", duration_millis().alias("millis"))
+    records = timed.join(durations, "id", "left").select(*slot, "instant", "project_id", "millis")
+    spans = timed.groupBy(*slot).agg(F.min("instant").alias("start"), F.max("instant").alias("end"))
     numbers = number_sessions(spans, ["volunteer"], gap).select(*slot, "session_no")
     numbered = materialize(attach(records, numbers, slot).drop("slot"))
     totals = numbered.groupBy(*session).agg(

@@ -18,24 +18,32 @@ _SCREEN_WIDTHS = {"large": 1280, "medium": 768, "small": 1}
 
 
 def rollup(classifications: DataFrame) -> DataFrame:
-    """Records and exact distinct counts per workflow, per project and overall. ``level`` tells totals from nulls."""
+    """Records and exact distinct counts per workflow, per project and overall. ``level`` tells totals from nulls.
+
+    One scan reduces the records to the distinct members of each workflow; only those are repeated for the levels.
+    """
     keys = ["project_id", "workflow_id"]
-    figures = {
+    members = {"volunteers": volunteer(), "subjects": subject(), "user_groups": F.col("user_group_id").cast("string")}
+    additive = {
         "records": F.count("*"),
         "completed_records": F.count_if("completed"),
         "gold_records": F.count_if("gold_standard"),
         "anonymous_records": F.count_if(F.col("user_id").isNull()),
-        "volunteers": F.count_distinct(volunteer()),
-        "subjects": F.count_distinct(subject()),
-        "user_groups": F.count_distinct("user_group_id"),
-        "annotations": F.zeroifnull(F.sum(F.size("answered_tasks"))),
+        "annotations": F.sum(F.size("answered_tasks")),
     }
-    aggregates = [figure.alias(name) for name, figure in figures.items()]
-    level = F.when(F.grouping("workflow_id") == 0, "workflow").otherwise("project")
-    parts = classifications.groupingSets([keys, keys[:1]], *keys).agg(level.alias("level"), *aggregates)
+    mentions = classifications.withColumns(members).unpivot(classifications.columns, list(members), "kind", "member")
+    distinct = mentions.groupBy(*keys, "kind", "member").agg(*(total.alias(name) for name, total in additive.items()))
+    level = F.lit(["workflow", "project", "all"])[sum(map(F.grouping, keys))].alias("level")
+    levels = [["kind", "member", *keys[:depth]] for depth in range(3)]
+    per_level = distinct.groupingSets(levels, *levels[-1])
+    levelled = per_level.agg(level, *(F.sum(name).alias(name) for name in additive))
     # Spark's rollup of no rows has no total, but a report on an empty table should still say zero.
-    total = classifications.agg(F.lit("all").alias("level"), *aggregates)
-    return parts.unionByName(total, allowMissingColumns=True).select("level", *keys, *figures)
+    nothing = classifications.sparkSession.range(1, numPartitions=1).select(F.lit("all").alias("level"))
+
+    sums = [F.zeroifnull(F.sum(F.when(F.col("kind") == "user_groups", F.col(name)))).alias(name) for name in additive]
+    counts = [F.count(F.when(F.col("kind") == name, F.col("member"))).alias(name) for name in members]
+    groups = levelled.unionByName(nothing, allowMissingColumns=True).groupBy("level", *keys)
+    return groups.agg(*sums[:-1], *counts, sums[-1])
 
 
 def daily_activity(classifications: DataFrame) -> DataFrame:
