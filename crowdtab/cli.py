@@ -15,8 +15,9 @@ from pyspark.sql import SparkSession
 from crowdtab.analytics import queries as reports
 from crowdtab.models import queries as models
 from crowdtab.operators.export import annotations_from_export
-from crowdtab.plans import exporting, loading, maintenance
+from crowdtab.plans import deliveries, erasure, exporting, loading, maintenance
 from crowdtab.plans import queries as batch_jobs
+from crowdtab.plans.publishing import PlainCopy
 from crowdtab.session import build_session
 from crowdtab.sources.compaction import compact
 from crowdtab.sources.csv_files import read_export
@@ -27,7 +28,7 @@ from crowdtab.sources.message_log import read_message_stream
 from crowdtab.sources.store import TableStore
 from crowdtab.sources.warehouse import ALL_TABLES, Warehouse
 from crowdtab.streaming import activity, feeds, lateness, subjects
-from crowdtab.streaming.loading import append_to_warehouse, upsert_into_warehouse
+from crowdtab.streaming.loading import append_to_warehouse, backfill_and_follow, upsert_into_warehouse
 from crowdtab.streaming.runs import DEFAULT_INTERVAL, StreamRun
 
 Job = Callable[[SparkSession, Namespace], None]
@@ -51,6 +52,7 @@ _LIVE_FIGURES = {
     "retirements": (subjects.announce_retirements, subjects.retirement_status),
     "lateness": (lateness.monitor_lateness, lateness.current_lateness),
 }
+_STREAMS = [*_WAREHOUSE_STREAMS, "follow", "exports", *_FOLDER_STREAMS, *_LIVE_FIGURES]
 
 
 def _instant(text: str) -> datetime:
@@ -62,6 +64,9 @@ _OPTIONS = {
     "source": {"help": "a jdbc: URL, or a folder with a snapshot of the source tables"},
     "jdbc-properties": {"type": Path, "help": "a JSON file of connection properties, such as user and password"},
     "connections": {"type": int, "default": 8, "help": "parallel reads from the database (default: %(default)s)"},
+    "source-tables": {"nargs": 3, "default": [], "metavar": ("RECORDS", "WORKFLOWS", "CONTENTS"), "help": "names"},
+    "requests": {"help": "a Parquet table with the user_id of each user who asked to be erased"},
+    "state": {"help": "the folder that remembers what has been delivered"},
     "warehouse": {"help": "the warehouse's folder"},
     "format": {"choices": FILE_FORMATS, "default": "parquet", "help": "of a new warehouse (default: %(default)s)"},
     "tables": {"nargs": 3, "metavar": ("CLASSIFICATIONS", "METADATA", "ANNOTATIONS"), "help": "their folders"},
@@ -72,7 +77,7 @@ _OPTIONS = {
     "single-file": {"action": "store_true", "help": "write one CSV file instead of a folder of parts"},
     "cutoff": {"type": _instant, "help": "take records updated before this time, by default UTC"},
     "file-mb": {"type": int, "default": 128, "help": "the target file size (default: %(default)s)"},
-    "task": {"choices": [*_WAREHOUSE_STREAMS, "exports", *_FOLDER_STREAMS, *_LIVE_FIGURES], "default": "append"},
+    "task": {"choices": _STREAMS, "default": "append"},
     "figures": {"choices": _LIVE_FIGURES},
     "store": {"help": "the folder that the streaming job writes to"},
     "exports": {"help": "a CSV export, or a folder of them"},
@@ -85,7 +90,7 @@ _OPTIONS = {
     "name": {"choices": QUERIES, "metavar": "NAME", "help": "one of: %(choices)s"},
     "data": {"help": "a folder of tables"},
 }
-_CONNECTION = ["jdbc-properties", "connections"]
+_CONNECTION = ["jdbc-properties", "connections", "source-tables"]
 
 
 def _settings_in(file: Path | None) -> dict[str, str]:
@@ -96,7 +101,8 @@ def _settings_in(file: Path | None) -> dict[str, str]:
 def _source(spark: SparkSession, options: Namespace) -> RecordSource:
     if not options.source:
         raise SystemExit("this job needs --source")
-    return open_source(spark, options.source, _settings_in(options.jdbc_properties), options.connections)
+    properties = _settings_in(options.jdbc_properties)
+    return open_source(spark, options.source, properties, options.connections, *options.source_tables)
 
 
 def _load(spark: SparkSession, options: Namespace) -> None:
@@ -115,6 +121,11 @@ def _load_changes(spark: SparkSession, options: Namespace) -> None:
     loading.load_changes(_source(spark, options), Warehouse(spark, options.warehouse, options.format), options.cutoff)
 
 
+def _salvage(spark: SparkSession, options: Namespace) -> None:
+    """Load the usable parts of the malformed records into a warehouse of their own."""
+    loading.load_salvaged(_source(spark, options), Warehouse(spark, options.warehouse, options.format))
+
+
 def _snapshot(spark: SparkSession, options: Namespace) -> None:
     """Copy the source tables into a folder."""
     loading.snapshot_source(_source(spark, options), options.output, options.project)
@@ -141,6 +152,17 @@ def _compact(spark: SparkSession, options: Namespace) -> None:
     compact(Warehouse(spark, options.warehouse), ALL_TABLES, options.file_mb * 2**20)
 
 
+def _erase(spark: SparkSession, options: Namespace) -> None:
+    """Write a warehouse's successor, without the identities of the users who asked for that."""
+    successor = Warehouse(spark, options.output, options.format)
+    erasure.erase_users(Warehouse(spark, options.warehouse), spark.read.parquet(options.requests), successor)
+
+
+def _publish(spark: SparkSession, options: Namespace) -> None:
+    """Write a warehouse's current rows as three plain partitioned folders."""
+    PlainCopy(spark, options.output, options.format).publish(open_tables(spark, options.warehouse))
+
+
 def _unused_files(spark: SparkSession, options: Namespace) -> None:
     """Print a warehouse's replaced and unpublished files, which may be deleted while no job uses it."""
     warehouse = Warehouse(spark, options.warehouse)
@@ -150,10 +172,11 @@ def _unused_files(spark: SparkSession, options: Namespace) -> None:
 
 
 def _export(spark: SparkSession, options: Namespace) -> None:
-    """Export one project as labelled CSV, from a warehouse if one is named, otherwise straight from the source."""
+    """Export one project as labelled CSV, from a warehouse or three folders if named, otherwise from the source."""
     source = _source(spark, options)
-    if options.warehouse:
-        tables = open_tables(spark, options.warehouse)
+    if options.warehouse or options.tables:
+        foreign = options.tables and ExternalTables(spark, *options.tables, options.tables_format)
+        tables = foreign or open_tables(spark, options.warehouse)
         exporting.export_from_warehouse(tables, source, options.output, options.project, options.single_file)
     else:
         exporting.export_from_source(source, options.output, options.project, single_file=options.single_file)
@@ -165,6 +188,12 @@ def _export_all(spark: SparkSession, options: Namespace) -> None:
     exporting.load_and_export(_source(spark, options), warehouse, options.output)
 
 
+def _export_changes(spark: SparkSession, options: Namespace) -> None:
+    """Deliver the export rows that were added or withdrawn since the last run, and print the delivery's folder."""
+    tables, state = open_tables(spark, options.warehouse), TableStore(spark, options.state)
+    print(deliveries.deliver_changes(tables, _source(spark, options), state, options.output))
+
+
 def _reimport(spark: SparkSession, options: Namespace) -> None:
     """Read CSV exports back and save their typed annotations as Parquet."""
     annotations_from_export(read_export(spark, options.exports)).write.parquet(options.output)
@@ -186,13 +215,16 @@ def _stream(spark: SparkSession, options: Namespace) -> None:
     run = StreamRun(options.checkpoint, None if options.once else options.interval)
     if options.task in _WAREHOUSE_STREAMS:
         query = _WAREHOUSE_STREAMS[options.task](messages, run, Warehouse(spark, options.output, options.format))
+    elif options.task == "follow":
+        warehouse = Warehouse(spark, options.output, options.format)
+        query = backfill_and_follow(messages, run, warehouse, _source(spark, options))
     elif options.task in _LIVE_FIGURES:
         keep_figures, _ = _LIVE_FIGURES[options.task]
         query = keep_figures(messages, run, TableStore(spark, options.output, options.format))
     elif options.task in _FOLDER_STREAMS:
         query = _FOLDER_STREAMS[options.task](messages, run, options.output)
     else:
-        query = feeds.feed_exports(messages, run, _source(spark, options).wording(), options.output)
+        query = feeds.feed_exports(messages, run, _source(spark, options).primary_wording(), options.output)
     query.awaitTermination()
 
 
@@ -220,13 +252,18 @@ def build_parser() -> ArgumentParser:
     add("load", _load, ["source", "warehouse"], ["project", "format", "strict", *_CONNECTION])
     add("load-clean", _load_clean, ["source", "warehouse"], ["format", *_CONNECTION])
     add("load-changes", _load_changes, ["source", "warehouse"], ["cutoff", "format", *_CONNECTION])
+    add("salvage", _salvage, ["source", "warehouse"], ["format", *_CONNECTION])
     add("snapshot", _snapshot, ["source", "output"], ["project", *_CONNECTION])
     add("import", _import, ["tables", "warehouse"], ["tables-format", "format"])
     add("merge", _merge, ["source", "warehouse"], _CONNECTION)
     add("reload", _reload, ["source", "warehouse", "project"], _CONNECTION)
     add("compact", _compact, ["warehouse"], ["file-mb"])
+    add("erase", _erase, ["warehouse", "requests", "output"], ["format"])
+    add("publish", _publish, ["warehouse", "output"], ["format"])
     add("unused-files", _unused_files, ["warehouse"], [])
-    add("export", _export, ["source", "output", "project"], ["warehouse", "single-file", *_CONNECTION])
+    export_options = ["warehouse", "tables", "tables-format", "single-file", *_CONNECTION]
+    add("export", _export, ["source", "output", "project"], export_options)
+    add("export-changes", _export_changes, ["source", "warehouse", "state", "output"], _CONNECTION)
     add("export-all", _export_all, ["source", "warehouse", "output"], ["format", *_CONNECTION])
     add("reimport", _reimport, ["exports", "output"], [])
     add("release", _release, ["warehouse", "output"], [])

@@ -231,7 +231,8 @@ def _points(drawing: Column) -> Column:
         last = F.filter(written, lambda one, place: ~F.array_contains(F.slice(indexes, place + 2, count), one["index"]))
         distinct = F.when(F.size(F.array_distinct(indexes)) < count, last).otherwise(written)
         # Without leading zeros, a longer index is a greater one.
-        return F.sort_array(F.transform(distinct, lambda one: F.struct(F.length(one["index"]), one.alias("one"))))["one"]
+        measured = F.transform(distinct, lambda one: F.struct(F.length(one["index"]), one.alias("one")))
+        return F.sort_array(measured)["one"]
 
     def paired(axes: Column) -> Column:
         xs, ys = axes[0], axes[1]

@@ -29,3 +29,13 @@ def viewport_size(side: str) -> Column:
 def image_size(key: str) -> Column:
     """A size, such as ``naturalWidth``, of the first frame that reported any. Later frames do not fill gaps."""
     return F.get(F.array_compact("subject_dimensions"), 0)[key]
+
+
+def comparable_annotations() -> Column:
+    """The record's annotations with their maps as sorted lists, which Spark can compare."""
+
+    def comparable(annotation: Column) -> Column:
+        answers, filters = (F.sort_array(F.map_entries(annotation[name])) for name in ("answers", "filters"))
+        return annotation.withField("answers", answers).withField("filters", filters)
+
+    return F.transform("annotations", comparable)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from crowdtab import schemas
 from crowdtab.functions.decode import message_fault, read_message
 from crowdtab.functions.encode import annotation_entry, fits_message, message_payload
-from crowdtab.functions.json_values import accept_repeated_keys, member_of, parse_json
+from crowdtab.functions.json_values import accept_repeated_keys, member_of, parse_json, text_of
 from crowdtab.functions.text import list_text
 from crowdtab.operators.groups import first_per_group
 from crowdtab.operators.hints import compute_once
@@ -28,10 +28,10 @@ class DecodedMessages:
 
     rows: DataFrame
 
-    def staged(self) -> DecodedMessages:
-        """Decode a batch now, once, for several outputs. Only dead letters keep their payload."""
-        payload = F.when(F.col("refused"), F.col("payload"))
-        return DecodedMessages(materialize(self.rows.withColumn("payload", payload)))
+    def staged(self, *arranged_by: str) -> DecodedMessages:
+        """Decode a batch now, once, for several outputs, and shuffle it once. Only dead letters keep their payload."""
+        rows = self.rows.withColumn("payload", F.when(F.col("refused"), F.col("payload")))
+        return DecodedMessages(materialize(rows.hint("rebalance", *arranged_by) if arranged_by else rows))
 
     def records(self) -> DataFrame:
         """Well-formed messages: position, ``received_at``, ``payload`` and the columns of ``schemas.RECORDS``."""
@@ -42,10 +42,10 @@ class DecodedMessages:
         return self.rows.where("refused").withColumn("fault", _payload_fault()).select(*schemas.DEAD_LETTERS.names)
 
 
-def decode_messages(messages: DataFrame) -> DecodedMessages:
-    """Validate each payload against the 15 fields of a record and decode it."""
+def decode_messages(messages: DataFrame, *carried: str) -> DecodedMessages:
+    """Validate each payload against the 15 fields of a record and decode it. ``carried`` columns come along."""
     accept_repeated_keys(messages.sparkSession)
-    envelope = [*schemas.MESSAGE_POSITION.names, "received_at", "payload"]
+    envelope = [*schemas.MESSAGE_POSITION.names, "received_at", "payload", *carried]
     shaped = (
         compute_once(messages, decoded=_decoded_payload())
         .select(*envelope, "decoded.*", F.col("decoded").isNull().alias("refused"))
@@ -70,6 +70,16 @@ def latest_versions(records: DataFrame) -> DataFrame:
     return first_per_group(records, ["id"], [F.desc(name) for name in VERSION_ORDER])
 
 
+def version_text() -> Column:
+    """A text that sorts as ``VERSION_ORDER`` does."""
+
+    def ordered(number: Column) -> Column:
+        return F.lpad(F.hex(number.cast("bigint").bitwiseXOR(-(2**63))), 16, "0")
+
+    times = (ordered(F.unix_micros(name)) for name in ("updated_at", "received_at"))
+    return F.concat_ws(" ", *times, F.hex("topic"), ordered(F.col("msg_partition")), ordered(F.col("msg_offset")))
+
+
 def newer_than(records: DataFrame, known: DataFrame) -> DataFrame:
     """The decoded messages for whose id ``known`` has no version that is as late or later."""
     version = F.struct(*VERSION_ORDER)
@@ -82,10 +92,11 @@ def as_source_rows(messages: DataFrame) -> DataFrame:
     plain = [name for name in schemas.SOURCE_RECORDS.names if name not in ("metadata", "annotations")]
     records = decode_messages(messages).records()
     latest = latest_versions(records.select(*plain, *schemas.MESSAGE_POSITION.names, "received_at", "payload"))
+    nested = {name: text_of(member_of(F.col("parsed"), name), F.col("payload")) for name in ("metadata", "annotations")}
     return (
         compute_once(latest, parsed=parse_json(F.col("payload")))
         .withColumn("subject_ids", list_text(F.col("subject_ids")))
-        .withColumns({name: F.to_json(member_of(F.col("parsed"), name)) for name in ("metadata", "annotations")})
+        .withColumns(nested)
         .select(*schemas.SOURCE_RECORDS.names)
     )
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from crowdtab import schemas
 from crowdtab.functions.decode import is_refused_entry, read_annotations, read_metadata
-from crowdtab.functions.expressions import bind
+from crowdtab.functions.expressions import all_of, bind
 from crowdtab.functions.json_values import accept_repeated_keys, elements_of, parse_json, refusal_fault
 from crowdtab.operators.hints import compute_once
 from crowdtab.scratch import materialize
@@ -87,6 +87,11 @@ def decode_records(raw: DataFrame, project_id: int | None = None) -> DecodedReco
     return DecodedRecords(shaped.select(*schemas.RECORDS.names, "refused"))
 
 
+def is_malformed() -> Column:
+    """Whether :func:`decode_records` refuses a source row."""
+    return ~all_of(decoded.isNotNull() for decoded in _decoded_columns().values())
+
+
 def record_body(metadata: Column, annotations: Column) -> dict[str, Column]:
     """The columns of ``schemas.RECORDS`` that come from the decoded metadata and annotations."""
     fields = {name: metadata[name] for name in schemas.METADATA_FIELDS.names}

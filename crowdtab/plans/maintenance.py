@@ -7,9 +7,7 @@ from pyspark.sql import functions as F
 
 from crowdtab.operators.normalize import Tables, decode_records
 from crowdtab.scratch import materialize, scratch_scope
-from crowdtab.session import run_together
 from crowdtab.sources.locations import RecordSource
-from crowdtab.sources.store import Change
 from crowdtab.sources.warehouse import CLASSIFICATIONS, IMPORTED_MARK, QUARANTINED_RECORDS, Warehouse, additions
 
 
@@ -46,12 +44,10 @@ def with_merge_action(records: DataFrame, stored: DataFrame) -> DataFrame:
 
 def reload_project(source: RecordSource, warehouse: Warehouse, project_id: int) -> None:
     """Replace all of a project's rows with what the source holds now. Other projects' files are not touched."""
-    of_project = F.col("project_id") == project_id
     with scratch_scope(source.spark):
         decoded = decode_records(source.records(project_id)).staged()
-        changes = run_together(
-            source.spark,
-            lambda new: warehouse.replace_where(new.table, of_project, new.rows),
-            [*additions(decoded.tables()), Change(QUARANTINED_RECORDS, decoded.quarantined())],
+        warehouse.commit(
+            *(warehouse.replace_partition(new.table, project_id, new.rows) for new in additions(decoded.tables())),
+            warehouse.replace_where(QUARANTINED_RECORDS, F.col("project_id") == project_id, decoded.quarantined()),
+            label="reload",
         )
-        warehouse.commit(*changes, label="reload")

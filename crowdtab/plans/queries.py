@@ -9,15 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crowdtab import schemas
-from crowdtab.operators import export, export_forms, messages
+from crowdtab.operators import export, export_forms, history, messages
 from crowdtab.operators.normalize import DecodedRecords, decode_records
 from crowdtab.operators.wording import labels_of
-from crowdtab.plans import exporting, loading, maintenance, summaries
-from crowdtab.scratch import scratch_folder
+from crowdtab.plans import deliveries, erasure, exporting, loading, maintenance, summaries
+from crowdtab.plans.publishing import PlainCopy
+from crowdtab.scratch import materialize, scratch_folder, scratch_scope
 from crowdtab.sources.csv_files import read_export
 from crowdtab.sources.folder import TableFolder
 from crowdtab.sources.store import TableStore
-from crowdtab.sources.warehouse import LOAD_VERDICTS, PARTITIONS, QUARANTINED_RECORDS, Warehouse
+from crowdtab.sources.warehouse import LOAD_VERDICTS, PARTITIONS, QUARANTINED_RECORDS, SALVAGE_ACCOUNTS, Warehouse
 
 DEFAULT_PROJECT = 3
 
@@ -54,6 +55,15 @@ def quarantine_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read(QUARANTINED_RECORDS)
 
 
+def salvage_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load what is usable of each malformed record; what was dropped from it, and what the tables hold of it."""
+    warehouse = Warehouse(spark, scratch_folder(spark))
+    loading.load_salvaged(TableFolder(spark, data_dir), warehouse)
+    totals = ["annotation_rows", "value_sum", "points"]
+    held = summaries.record_overview(warehouse.tables()).select("id", "answered_tasks", "finished_at", *totals)
+    return warehouse.read(SALVAGE_ACCOUNTS).join(held, "id", "left").fillna(0, totals)
+
+
 def workflow_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each workflow's cleaned questions and labels in its primary language."""
     labels = labels_of(TableFolder(spark, data_dir).wording().primary_texts())
@@ -80,6 +90,11 @@ def messages_to_source_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return messages.as_source_rows(TableFolder(spark, data_dir).messages())
 
 
+def record_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A written table of every version of each record, the period in which it held and the tasks that it changed."""
+    return materialize(history.version_history(TableFolder(spark, data_dir).messages()))
+
+
 def warehouse_from_database(
     spark: SparkSession, data_dir: str, project_id: int | None = DEFAULT_PROJECT, file_format: str = "parquet"
 ) -> DataFrame:
@@ -131,6 +146,30 @@ def warehouse_reload_project(spark: SparkSession, data_dir: str, project_id: int
     )
 
 
+def warehouse_erase_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Erase the requesting users from a copy of the stored tables; each record as it is afterwards."""
+    folder, successor = TableFolder(spark, data_dir), Warehouse(spark, scratch_folder(spark))
+    requests = folder.read("erasure_requests")
+    with scratch_scope(spark):
+        erasure.erase_users(_writable_copy(folder), requests, successor)
+    erased = erasure.erased_ids(folder.tables().classifications, requests)
+    records = summaries.record_overview(successor.tables()).join(erased, "id", "left").fillna(False, ["erased"])
+    facts = ["finished_at", "user_agent", "utc_offset", "user_language", "annotation_rows", "value_sum"]
+    return records.select("id", "erased", *schemas.CLASSIFICATIONS.names[1:], *facts)
+
+
+def warehouse_publish_plain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish a copy of the stored tables as plain folders before and after a merge; what those hold per record."""
+    folder, published = TableFolder(spark, data_dir), PlainCopy(spark, f"{scratch_folder(spark)}/plain")
+    warehouse = _writable_copy(folder)
+    published.publish(warehouse)
+    maintenance.merge_source(folder, warehouse)
+    published.publish(warehouse)
+    times = (F.max(name).alias(name) for name in ("updated_at", "finished_at"))
+    totals = summaries.value_sum(), summaries.point_count()
+    return summaries.row_counts(published.tables(), schemas.RECORD_KEYS.names, *totals, *times)
+
+
 def export_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled export rows of all projects, from the stored tables, for use in Spark rather than as files."""
     folder = TableFolder(spark, data_dir)
@@ -165,6 +204,16 @@ def export_all_projects(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_export(spark, output)
 
 
+def export_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deliver a copy of the stored tables, merge the source into it and deliver again; the second delivery's rows."""
+    folder, output = TableFolder(spark, data_dir), scratch_folder(spark)
+    state = TableStore(spark, scratch_folder(spark))
+    warehouse = _writable_copy(folder)
+    deliveries.deliver_changes(warehouse, folder, state, output)
+    maintenance.merge_source(folder, warehouse)
+    return read_export(spark, deliveries.deliver_changes(warehouse, folder, state, output), schemas.EXPORT_CHANGES)
+
+
 def export_per_record(spark: SparkSession, data_dir: str) -> DataFrame:
     """One labelled row for every stored record."""
     folder = TableFolder(spark, data_dir)

@@ -80,6 +80,9 @@ ANNOTATIONS = schema_of(RECORD_KEYS, ANNOTATION_FIELDS)
 # A whole decoded record: what the database and the log have in common, and what the three tables are cut from.
 RECORDS = schema_of(CLASSIFICATIONS, METADATA_FIELDS, annotations=T.ArrayType(ANNOTATION_FIELDS))
 
+# Users who asked to have their identity removed.
+ERASURE_REQUESTS = schema_of(id=LONG, user_id=LONG, requested_at=TIMESTAMP)
+
 # Input that was set aside because it is malformed.
 QUARANTINED_RECORDS = schema_of(
     RECORD_KEYS,
@@ -92,6 +95,7 @@ QUARANTINED_RECORDS = schema_of(
 )
 QUARANTINED_TEXTS = schema_of(WORKFLOW_CONTENTS, fault=STRING)
 DEAD_LETTERS = schema_of(MESSAGE_POSITION, received_at=TIMESTAMP, fault=STRING, payload=STRING)
+SALVAGE_ACCOUNTS = schema_of(RECORD_KEYS, salvaged=BOOLEAN, dropped_entries=T.ArrayType(INT), dropped_fields=STRINGS)
 
 # Bookkeeping of loads: what an all-or-nothing load decided, and which messages became a record's current version.
 LOAD_VERDICTS = schema_of(project_id=LONG, records=LONG, malformed=LONG, first_malformed_id=LONG, published=BOOLEAN)
@@ -138,6 +142,9 @@ EXPORT = schema_of(
     natural_width=INT,
 )
 
+# A delivery of changes: export rows that were 'added' or 'removed' since the last one.
+EXPORT_CHANGES = schema_of(schema_of(change=STRING), EXPORT)
+
 # A public release: nothing in it names a user, group or address.
 PUBLIC_RELEASE = schema_of(
     RECORD_KEYS, alias=LONG, signed_in=BOOLEAN, created_on=DATE, subject_ids=STRINGS, answered_tasks=STRINGS

@@ -15,13 +15,16 @@ Result = TypeVar("Result")
 
 _STATE_STORES = "org.apache.spark.sql.execution.streaming.state"
 
+# Streams accept data however late it is, so their state grows and belongs on disk rather than on the heap.
+STREAM_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": f"{_STATE_STORES}.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # One project, subject or address can hold a large share of all rows; splitting it is worth another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Streams accept data however late it is, so their state grows and belongs on disk rather than on the heap.
-    "spark.sql.streaming.stateStore.providerClass": f"{_STATE_STORES}.RocksDBStateStoreProvider",
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 # Settings that only a new session takes.
@@ -37,13 +40,17 @@ _STARTUP_SETTINGS = {
 def build_session(name: str = "crowdtab", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session. ``DEFAULT_SETTINGS`` apply wherever neither ``settings`` nor the cluster says otherwise."""
     spark = SparkSession.builder.appName(name).config(map=_STARTUP_SETTINGS | dict(settings or {})).getOrCreate()
-    chosen = spark.conf.getAll
-    for key, value in DEFAULT_SETTINGS.items():
-        if key not in chosen:
-            spark.conf.set(key, value)
+    for key, value in unless_chosen(spark, DEFAULT_SETTINGS).items():
+        spark.conf.set(key, value)
     return spark
 
 
+def unless_chosen(spark: SparkSession, defaults: Mapping[str, str]) -> dict[str, str]:
+    """Those of ``defaults`` for which nobody has set a value."""
+    chosen = spark.conf.getAll
+    return {key: value for key, value in defaults.items() if key not in chosen}
+
+
 @contextmanager
 def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply ``settings`` inside this block, and leave the session as it was found."""

@@ -4,11 +4,13 @@
 * ``classification_messages``: an archive of the message log.
 * ``stored_classifications``, ``stored_metadata`` and ``stored_annotations``: decoded records. A warehouse in the
   subfolder ``warehouse`` takes the place of these three.
+* ``erasure_requests``: users who asked to have their identity removed.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,6 +28,7 @@ SCHEMAS = {
     "stored_classifications": schemas.CLASSIFICATIONS,
     "stored_metadata": schemas.METADATA,
     "stored_annotations": schemas.ANNOTATIONS,
+    "erasure_requests": schemas.ERASURE_REQUESTS,
 }
 
 _SMALL_FILE_BYTES = 256 * 2**20
@@ -45,8 +48,8 @@ class TableFolder:
     def read(self, name: str) -> DataFrame:
         return self.spark.read.schema(SCHEMAS[name]).parquet(self.path_of(name))
 
-    def records(self, project_id: int | None = None) -> DataFrame:
-        """The raw source rows, optionally of one project, ready to be decoded."""
+    def records(self, project_id: int | None = None, period: tuple[datetime | None, ...] = ()) -> DataFrame:
+        """The raw source rows, optionally of one project, ready to be decoded. Files need no ``period`` to be split."""
         return of_project(self._read_for_decoding("classifications", spread_by="id"), project_id)
 
     def messages(self) -> DataFrame:
@@ -56,6 +59,9 @@ class TableFolder:
     def wording(self) -> Wording:
         return Wording(self.read("workflows"), self.read("workflow_contents"))
 
+    def primary_wording(self) -> Wording:
+        return self.wording()
+
     def tables(self, project_id: int | None = None) -> Tables:
         warehouse = Warehouse(self.spark, f"{self.path}/warehouse")
         if warehouse.version:

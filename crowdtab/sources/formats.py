@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 
+from crowdtab.session import overridden
+
 RECORD_NAMESPACE = "crowdtab"
 
 
@@ -20,11 +24,12 @@ class FileFormat:
     def reader(self, spark: SparkSession) -> DataFrameReader:
         return spark.read.format(self.provider)
 
-    def writer(self, rows: DataFrame, record_name: str) -> DataFrameWriter:
-        for key, value in self.settings.items():
-            rows.sparkSession.conf.set(key, value)
+    @contextmanager
+    def writer(self, rows: DataFrame, record_name: str) -> Iterator[DataFrameWriter]:
+        """A writer to be used inside the block. Afterwards the session has its own settings again."""
         options = {"compression": self.compression, "recordName": record_name, "recordNamespace": RECORD_NAMESPACE}
-        return rows.write.format(self.provider).options(**options)
+        with overridden(rows.sparkSession, self.settings):
+            yield rows.write.format(self.provider).options(**options)
 
 
 FILE_FORMATS = {

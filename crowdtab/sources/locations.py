@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from datetime import datetime
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,10 +20,12 @@ class RecordSource(Protocol):
 
     spark: SparkSession
 
-    def records(self, project_id: int | None = None) -> DataFrame: ...
+    def records(self, project_id: int | None = None, period: tuple[datetime | None, ...] = ()) -> DataFrame: ...
 
     def wording(self) -> Wording: ...
 
+    def primary_wording(self) -> Wording: ...
+
 
 class TableSource(Protocol):
     """The three decoded tables: a :class:`Warehouse`, a :class:`TableFolder` or ``ExternalTables``."""
@@ -31,11 +34,11 @@ class TableSource(Protocol):
 
 
 def open_source(
-    spark: SparkSession, location: str, properties: Mapping[str, str] | None = None, connections: int = 8
+    spark: SparkSession, location: str, properties: Mapping[str, str] | None = None, connections: int = 8, *tables: str
 ) -> RecordSource:
-    """The database behind a ``jdbc:`` URL, or else the folder of that name."""
+    """The database behind a ``jdbc:`` URL, whose ``tables`` may be named, or else the folder of that name."""
     if location.startswith("jdbc:"):
-        return Database(spark, location, properties or {}, connections)
+        return Database(spark, location, properties or {}, connections, *tables)
     return TableFolder(spark, location)
 
 

@@ -12,7 +12,8 @@ import json
 import logging
 import uuid
 from bisect import bisect_left
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import ExitStack
 from dataclasses import asdict, dataclass, field
 from itertools import accumulate
 
@@ -22,7 +23,7 @@ from pyspark.sql.types import ArrayType, StructType
 
 from crowdtab import schemas
 from crowdtab.files import Location
-from crowdtab.session import run_together
+from crowdtab.session import overridden, run_together
 from crowdtab.sources.formats import file_format_named
 
 Mark = int | str | None
@@ -32,13 +33,17 @@ _log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Table:
-    """The name and layout of a table. ``record_name`` names its rows in formats that want that."""
+    """The name and layout of a table. ``record_name`` names its rows in formats that want that.
+
+    ``fold`` turns any part of the rows into fewer that mean the same. Compaction applies it to what it merges.
+    """
 
     name: str
     schema: StructType
     partition_by: tuple[str, ...] = ()
     sort_by: tuple[str, ...] = ()
     record_name: str = "Row"
+    fold: Callable[[DataFrame], DataFrame] | None = None
 
 
 @dataclass(frozen=True)
@@ -81,6 +86,10 @@ class TableStore:
         """The number of commits so far."""
         return self._commit.version
 
+    @property
+    def marks(self) -> Mapping[str, Mark]:
+        return self._commit.marks
+
     def refresh(self) -> None:
         """Catch up with what other jobs have committed."""
         self._commit = self._latest_commit() or self._commit
@@ -100,13 +109,24 @@ class TableStore:
             return self.spark.range(0).select(F.inline(F.lit(None).cast(ArrayType(columns)))).limit(0)
         return self._scan(table, paths).select(*table.schema.names, _file_name())
 
-    def file_sizes(self, table: Table) -> dict[str, int]:
-        """The bytes of each of the table's files. They come from the listing; no file is opened."""
-        paths = [f"{self.root}/{table.name}/{path}" for path in self._paths(table)]
+    def files(self, table: Table, label: str = "") -> DataFrame:
+        """``file`` and ``length`` of the files whose commit's label starts with ``label``. No file is opened."""
+        paths = [f"{self.root}/{table.name}/{path}" for path in self._paths(table) if path.startswith(f"load={label}")]
         if not paths:
-            return {}
-        listing = self.spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
-        return dict(listing.select(_file_name(), "length").collect())
+            return self.spark.createDataFrame([], "file string, length bigint")
+        return self.spark.read.load(paths, "binaryFile", recursiveFileLookup=True).select(_file_name(), "length")
+
+    def paths_within(self, table: Table, folders: Iterable[str]) -> frozenset[str]:
+        """Paths that hold just the table's part of these folders, or files."""
+        folders, listed = set(folders), set(self._paths(table))
+        inside = {path for path in listed if not folders.isdisjoint(_from_the_top(path))}
+        return frozenset(inside | {folder for folder in folders if not listed.isdisjoint(_from_the_top(folder))})
+
+    def replace_partition(self, table: Table, value: int, rows: DataFrame) -> Change:
+        """The change that puts ``rows`` in place of one outermost partition. Its folders are retired unread."""
+        folders = {f"{path.partition('/')[0]}/{table.partition_by[0]}={value}" for path in self._paths(table)}
+        existing = (folder for folder in folders if (self.root / f"{table.name}/{folder}").exists())
+        return Change(table, rows, self.paths_within(table, existing))
 
     def replace_all(self, table: Table, rows: DataFrame) -> Change:
         """The change after which the table holds just ``rows``."""
@@ -130,7 +150,11 @@ class TableStore:
     def commit(self, *changes: Change, marks: Mapping[str, Mark] | None = None, label: str = "full") -> None:
         """Write the changes, then publish them and the marks in one step. ``label`` starts the new folders' name."""
         folder = f"load={label}-{uuid.uuid4().hex}"
-        run_together(self.spark, lambda change: self.write(change, folder), changes)
+        with ExitStack() as held:
+            # Held across all writes, which would otherwise restore the settings under each other.
+            for session in {change.rows.sparkSession for change in changes}:
+                held.enter_context(overridden(session, self._format.settings))
+            run_together(self.spark, lambda change: self.write(change, folder), changes)
         self.publish(changes, folder, marks or {})
 
     def write(self, change: Change, folder: str) -> None:
@@ -142,8 +166,8 @@ class TableStore:
             rows = rows.hint("rebalance", *table.partition_by)
         if table.sort_by:
             rows = rows.sortWithinPartitions(*table.partition_by, *table.sort_by)
-        writer = self._format.writer(rows, table.record_name).partitionBy(*table.partition_by)
-        writer.save(f"{self.root}/{table.name}/{folder}")
+        with self._format.writer(rows, table.record_name) as writer:
+            writer.partitionBy(*table.partition_by).save(f"{self.root}/{table.name}/{folder}")
 
     def publish(self, changes: Iterable[Change], folder: str, marks: Mapping[str, Mark]) -> None:
         """The second half of a commit: record the new state, on top of whatever others committed meanwhile."""
@@ -185,9 +209,17 @@ class TableStore:
     def _path_edit(self, change: Change) -> tuple[set[str], set[str]]:
         """Paths to unlist and to list. A folder is listed whole until it loses a file, then by what is left in it."""
         touched = {path for retired in change.retired for path in _from_the_top(retired)}
+
+        def left_in(path: str) -> set[str]:
+            if path in change.retired:
+                return set()
+            if path not in touched:
+                return {path}
+            names = (self.root / f"{change.table.name}/{path}").names()
+            return {left for name in names for left in left_in(f"{path}/{name}")}
+
         leaving = touched.intersection(self._paths(change.table))
-        left = self._files_under(change.table, leaving - change.retired) - change.retired
-        return leaving, {next(path for path in _from_the_top(file) if path not in touched) for file in left}
+        return leaving, {left for path in leaving for left in left_in(path)}
 
     def _commit_file(self, version: int) -> Location:
         return self.root / f"_commits/{version:012d}.json"

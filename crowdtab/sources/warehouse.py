@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from crowdtab import schemas
 from crowdtab.operators.groups import attach
@@ -25,8 +26,10 @@ QUARANTINED_TEXTS = Table("quarantined_texts", schemas.QUARANTINED_TEXTS, record
 DEAD_LETTERS = Table("dead_letters", schemas.DEAD_LETTERS, record_name="DeadLetter")
 LOAD_VERDICTS = Table("load_verdicts", schemas.LOAD_VERDICTS, record_name="LoadVerdict")
 MESSAGE_VERSIONS = Table("message_versions", schemas.MESSAGE_VERSIONS, sort_by=("id",), record_name="MessageVersion")
+SALVAGE_ACCOUNTS = Table("salvage_accounts", schemas.SALVAGE_ACCOUNTS, record_name="SalvageAccount")
 
-ALL_TABLES = (*RECORD_TABLES, QUARANTINED_RECORDS, QUARANTINED_TEXTS, DEAD_LETTERS, LOAD_VERDICTS, MESSAGE_VERSIONS)
+_BOOKKEEPING = (LOAD_VERDICTS, MESSAGE_VERSIONS, SALVAGE_ACCOUNTS)
+ALL_TABLES = (*RECORD_TABLES, QUARANTINED_RECORDS, QUARANTINED_TEXTS, DEAD_LETTERS, *_BOOKKEEPING)
 
 
 class Warehouse(TableStore):
@@ -50,16 +53,21 @@ class Warehouse(TableStore):
 
     def replace_records(self, records: DataFrame) -> list[Change]:
         """The changes that put ``records`` in place of all rows with their ids, in whichever partition those are."""
-        ids, appended = records.select("id"), additions(split_records(records))
+        ids = records.select("id")
         if not self.version:
-            return appended
+            return additions(split_records(records))
         if not self.mark(IMPORTED_MARK):
             # Most ids are new. In tables that agree, only those with a classification can have any rows.
             nearby = self.read(CLASSIFICATIONS).select("id").where(in_range_of(ids, "id"))
             ids = materialize(nearby.join(ids, "id", "left_semi"))
+        return self.replace_ids(ids, records, F.lit(True))
+
+    def replace_ids(self, ids: DataFrame, records: DataFrame, within: Column) -> list[Change]:
+        """The changes that put ``records`` in place of the rows with these ``ids``, which all meet ``within``."""
+        appended = additions(split_records(records))
         if ids.isEmpty():
             return appended
-        within = in_range_of(ids, "id")
+        within &= in_range_of(ids, "id")
         return run_together(self.spark, lambda new: self.replace_keys(new.table, ids, new.rows, within), appended)
 
     def quarantine(self, malformed: DataFrame) -> Change:
@@ -69,6 +77,6 @@ class Warehouse(TableStore):
         return Change(QUARANTINED_RECORDS, attach(malformed, known, same, "left_anti"))
 
 
-def additions(tables: Tables) -> list[Change]:
+def additions(tables: Tables, arranged: bool = False) -> list[Change]:
     """The changes that append ``tables`` to a warehouse."""
-    return [Change(table, rows) for table, rows in zip(RECORD_TABLES, tables, strict=True)]
+    return [Change(table, rows, arranged=arranged) for table, rows in zip(RECORD_TABLES, tables, strict=True)]

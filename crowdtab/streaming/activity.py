@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -14,24 +14,35 @@ from crowdtab.operators.groups import attach
 from crowdtab.operators.messages import decode_messages
 from crowdtab.operators.ordered import in_time_blocks, number_sessions, session_slot
 from crowdtab.schemas import LONG, STRING, TIMESTAMP, schema_of
-from crowdtab.scratch import materialize_measured
+from crowdtab.scratch import materialize
 from crowdtab.sources.store import Change, Table, TableStore
 from crowdtab.streaming.live_tables import LiveTable
 from crowdtab.streaming.repeats import batch_time, is_new_group
 from crowdtab.streaming.runs import StreamRun
 
-# What each batch added to the counts of an hour.
+SESSION_GAP = timedelta(minutes=30)
+
 _HOUR = schema_of(project_id=LONG, hour_start=TIMESTAMP)
 _COUNTS = schema_of(messages=LONG, records=LONG, completed_records=LONG, volunteers=LONG)
-HOURLY_GAINS = Table("hourly_gains", schema_of(_HOUR, _COUNTS))
-
-# Times are microseconds. A session that was merged into an earlier one is revised to have no counts.
-VISITS = Table("visits", schema_of(volunteer=STRING, instant=LONG, id=LONG, project_id=LONG), sort_by=("instant",))
-SESSIONS = LiveTable(
-    "sessions",
-    schema_of(volunteer=STRING, start=LONG),
-    schema_of(end=LONG, records=LONG, projects=LONG),
-)
+
+
+def _summed_hours(gains: DataFrame) -> DataFrame:
+    return gains.groupBy(*_HOUR.names).agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in _COUNTS.names))
+
+
+# What each batch added to the counts of an hour.
+HOURLY_GAINS = Table("hourly_gains", schema_of(_HOUR, _COUNTS), fold=_summed_hours)
+
+_SLOT = schema_of(volunteer=STRING, slot=LONG)
+
+
+def _widest_stretches(stretches: DataFrame) -> DataFrame:
+    return stretches.groupBy(*_SLOT.names).agg(F.min("start").alias("start"), F.max("end").alias("end"))
+
+
+# The part of a session that lies in one slot of time, in microseconds, and the records that were made in it.
+STRETCHES = Table("stretches", schema_of(_SLOT, start=LONG, end=LONG), fold=_widest_stretches)
+VISITS = Table("visits", schema_of(_SLOT, id=LONG, project_id=LONG))
 
 DRAFTS = LiveTable(
     "drafts",
@@ -73,94 +84,73 @@ def count_hourly_activity(messages: DataFrame, run: StreamRun, store: TableStore
 
 def current_hours(store: TableStore) -> DataFrame:
     """The counts per project and hour as of the last batch."""
-    totals = (F.zeroifnull(F.sum(name)).alias(name) for name in _COUNTS.names)
-    return store.read(HOURLY_GAINS).groupBy(*_HOUR.names).agg(*totals)
+    return _summed_hours(store.read(HOURLY_GAINS))
 
 
 def track_sessions(
-    messages: DataFrame, run: StreamRun, store: TableStore, gap: timedelta = timedelta(minutes=30)
+    messages: DataFrame, run: StreamRun, store: TableStore, gap: timedelta = SESSION_GAP
 ) -> StreamingQuery:
     """Keep each volunteer's sessions, which end with a pause longer than ``gap``; see :func:`current_sessions`.
 
-    A late record can extend a session or join two. Each batch revises just the sessions that it touches, and reads
-    just the stretch of time that they cover.
+    A session is kept as one stretch per slot of time. A batch widens or adds the stretches that it touches and reads
+    no table. So a late record joins two sessions, however long, by the one stretch that it puts between them.
     """
-    visits = decode_messages(messages).records().withColumn("instant", F.unix_micros("created_at"))
-    visits = visits.withColumn("volunteer", volunteer()).select(*VISITS.schema.names)
-    return run.commit_batches(visits, store, lambda batch: _session_changes(batch, store, gap))
-
-
-def _session_changes(batch: DataFrame, store: TableStore, gap: timedelta) -> list[Change]:
-    visits, new = materialize_measured(batch, start=F.min("instant") - micros(gap), end=F.max("instant") + micros(gap))
-    slots = visits.groupBy("volunteer", session_slot("instant", gap).alias("slot")).agg(
-        F.min("instant").alias("start"), F.max("instant").alias("end"), F.lit(True).alias("is_new")
+    instant = F.unix_micros("created_at")
+    records = decode_messages(messages).records().withColumns({"volunteer": volunteer(), "instant": instant})
+    visits = (
+        records.withColumns({"slot": session_slot("instant", gap), "time": batch_time()})
+        .groupBy(*VISITS.schema.names)
+        .agg(F.min("instant").alias("start"), F.max("instant").alias("end"), is_new_group("time").alias("is_new"))
     )
-    # A session's end only ever grows, so this filter cannot hide a revision without hiding all older ones.
-    nearby = store.read(SESSIONS.table).where((F.col("end") >= new.start) & (F.col("start") <= new.end))
-    known = SESSIONS.newest(nearby.join(slots, "volunteer", "left_semi")).where(F.col("records").isNotNull())
 
-    session = Window.partitionBy("volunteer", "session_no")
-    spans = slots.drop("slot").unionByName(known.select("volunteer", "start", "end", F.lit(False).alias("is_new")))
-    merged = number_sessions(spans, ["volunteer"], gap).withColumns(
-        {
-            "session_start": F.min("start").over(session),
-            "session_end": F.max("end").over(session),
-            "touched": F.max("is_new").over(session),
-        }
-    )
-    touched, covered = materialize_measured(merged.where("touched"), start=F.min("start"), end=F.max("end"))
+    def changes_of(batch: DataFrame) -> list[Change]:
+        changed = materialize(batch)
+        return [Change(STRETCHES, _widest_stretches(changed)), Change(VISITS, changed.where("is_new"))]
 
-    history = store.read(VISITS).where(F.col("instant").between(covered.start, covered.end))
-    revised = _recounted(touched, history.unionByName(visits), gap)
-    absorbed = touched.where(~F.col("is_new") & (F.col("start") > F.col("session_start")))
-    revisions = revised.unionByName(absorbed.select("volunteer", "start", "end"), allowMissingColumns=True)
-    return [Change(VISITS, visits), SESSIONS.revise(store, revisions)]
+    return run.commit_batches(visits, store, changes_of, "update")
 
 
-def _recounted(spans: DataFrame, visits: DataFrame, gap: timedelta) -> DataFrame:
-    """Count from the visits: sessions that merge can share records and projects, so their counts do not add up."""
-    sessions = spans.select("volunteer", F.col("session_start").alias("start"), F.col("session_end").alias("end"))
-    slots = F.explode(F.sequence(session_slot("start", gap), session_slot("end", gap)))
-    slotted = visits.withColumn("slot", session_slot("instant", gap))
+def current_sessions(store: TableStore, gap: timedelta = SESSION_GAP) -> DataFrame:
+    """The sessions as of the last batch, those that are still open included. ``gap`` has to be the stream's."""
+    session = Window.partitionBy("volunteer", "session_no")
+    first_at, last_at = (F.timestamp_micros(bound.over(session)) for bound in (F.min("start"), F.max("end")))
+    stretches = number_sessions(_widest_stretches(store.read(STRETCHES)), ["volunteer"], gap)
+    bounds = stretches.select(*_SLOT.names, first_at.alias("first_at"), last_at.alias("last_at"))
     return (
-        attach(slotted, sessions.distinct().withColumn("slot", slots), ["volunteer", "slot"])
-        .groupBy("volunteer", "start", "end")
+        attach(store.read(VISITS), bounds, _SLOT.names)
+        .groupBy("volunteer", "first_at", "last_at")
         .agg(F.count_distinct("id").alias("records"), F.count_distinct("project_id").alias("projects"))
     )
 
 
-def current_sessions(store: TableStore) -> DataFrame:
-    """The sessions as of the last batch, those that are still open included."""
-    sessions = SESSIONS.current(store).where(F.col("records").isNotNull())
-    bounds = [F.timestamp_micros("start").alias("first_at"), F.timestamp_micros("end").alias("last_at")]
-    return sessions.select("volunteer", *bounds, "records", "projects")
-
-
 def match_drafts(
     messages: DataFrame, run: StreamRun, store: TableStore, patience: timedelta = timedelta(hours=24)
 ) -> StreamingQuery:
     """Keep in ``DRAFTS`` each draft with the first completion of its record within ``patience``, if there is one.
 
     Either may arrive first. The state is split by record and block of time, and holds only distinct seconds, so
-    its entries stay bounded even for a record that is sent without end.
+    its entries stay bounded even for a record that is sent without end. A block is matched in one sorted pass.
     """
     events = decode_messages(messages).records().withColumn("instant", F.unix_micros("updated_at"))
-    draft = F.struct("workflow_id", F.col("updated_at").alias("drafted_at"))
+    event = F.struct("instant", "completed", F.when(~F.col("completed"), F.col("workflow_id")).alias("workflow_id"))
     blocks = (
         in_time_blocks(events, length=patience, reach=-patience)
         .where(F.col("completed") | ~F.col("is_copy"))
         .groupBy("id", "block")
-        .agg(
-            F.collect_set(F.when(~F.col("completed"), draft)).alias("drafts"),
-            F.collect_set(F.when(F.col("completed"), F.col("instant"))).alias("completions"),
-        )
+        .agg(F.collect_set(event).alias("events"))
     )
 
-    def completed(draft: Column) -> Column:
-        start = F.unix_micros(draft["drafted_at"])
-        in_time = F.filter("completions", lambda instant: instant.between(start, start + micros(patience)))
-        return draft.withField("completed_at", F.timestamp_micros(F.array_min(in_time)))
+    def changes_of(batch: DataFrame) -> list[Change]:
+        backwards = Window.partitionBy("id", "block").orderBy(F.desc("instant"))
+        following = F.min(F.when(F.col("completed"), F.col("instant"))).over(backwards)
+        in_time = F.when(following - F.col("instant") <= micros(patience), following)
+        drafts = (
+            batch.where(F.array_contains("events.completed", False))
+            .select("id", "block", F.inline("events"))
+            .withColumns({"drafted_at": F.timestamp_micros("instant"), "completed_at": F.timestamp_micros(in_time)})
+            .where(~F.col("completed"))
+            .withColumn("wait_seconds", F.unix_seconds("completed_at") - F.unix_seconds("drafted_at"))
+        )
+        return [DRAFTS.revise(store, drafts)]
 
-    drafts = blocks.select("id", F.inline(F.transform("drafts", completed)))
-    drafts = drafts.withColumn("wait_seconds", F.unix_seconds("completed_at") - F.unix_seconds("drafted_at"))
-    return run.commit_batches(drafts, store, lambda changed: [DRAFTS.revise(store, changed)], "update")
+    return run.commit_batches(blocks, store, changes_of, "update")

@@ -23,13 +23,13 @@ class LiveTable:
 
     @property
     def table(self) -> Table:
-        return Table(self.name, schemas.schema_of(self.keys, self.values, revision=schemas.LONG))
+        return Table(self.name, schemas.schema_of(self.keys, self.values, revision=schemas.LONG), fold=self.newest)
 
     def revise(self, store: TableStore, rows: DataFrame) -> Change:
         return Change(self.table, rows.withColumn("revision", F.lit(store.version).cast("long")))
 
     def newest(self, revisions: DataFrame) -> DataFrame:
-        return first_per_group(revisions, self.keys.names, [F.desc("revision")]).drop("revision")
+        return first_per_group(revisions, self.keys.names, [F.desc("revision")])
 
     def current(self, store: TableStore) -> DataFrame:
-        return self.newest(store.read(self.table))
+        return self.newest(store.read(self.table)).drop("revision")

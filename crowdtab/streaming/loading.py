@@ -2,24 +2,32 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from crowdtab import schemas
 from crowdtab.operators.hints import in_range_of
-from crowdtab.operators.messages import decode_messages, latest_versions, newer_than
+from crowdtab.operators.messages import decode_messages, newer_than, version_text
 from crowdtab.operators.normalize import split_records
+from crowdtab.plans.loading import load_warehouse
 from crowdtab.scratch import materialize
+from crowdtab.sources.locations import RecordSource
 from crowdtab.sources.store import Change
-from crowdtab.sources.warehouse import DEAD_LETTERS, MESSAGE_VERSIONS, Warehouse, additions
-from crowdtab.streaming.runs import StreamRun
+from crowdtab.sources.warehouse import CLASSIFICATIONS, DEAD_LETTERS, MESSAGE_VERSIONS, PARTITIONS, Warehouse, additions
+from crowdtab.streaming.repeats import newer_versions
+from crowdtab.streaming.runs import LAST_BATCH, StreamRun, query_mark
 
 
 def append_to_warehouse(messages: DataFrame, run: StreamRun, warehouse: Warehouse) -> StreamingQuery:
     """Append every message to the three tables exactly once, resends and further versions of a record included."""
 
     def changes_of(batch: DataFrame) -> list[Change]:
-        decoded = decode_messages(batch).staged()
-        return [*additions(split_records(decoded.records())), Change(DEAD_LETTERS, decoded.dead_letters())]
+        decoded = decode_messages(batch).staged(*PARTITIONS)
+        records = additions(split_records(decoded.records()), arranged=True)
+        return [*records, Change(DEAD_LETTERS, decoded.dead_letters(), arranged=True)]
 
     return run.commit_batches(messages, warehouse, changes_of)
 
@@ -27,17 +35,58 @@ def append_to_warehouse(messages: DataFrame, run: StreamRun, warehouse: Warehous
 def upsert_into_warehouse(messages: DataFrame, run: StreamRun, warehouse: Warehouse) -> StreamingQuery:
     """Keep the three tables at each record's latest message, in whatever order its versions arrive.
 
-    The table ``message_versions`` remembers the messages that were applied, so that older ones can be ignored.
+    The state knows each id's version and partition. So a new record or a stale message reads nothing, and an edit
+    searches one partition. Only ids that the warehouse may have held before the stream began are looked up in it. A
+    record that was loaded from the database gives way to a message with a later ``updated_at``.
     """
+    position, partition = schemas.MESSAGE_POSITION.names, F.concat_ws("/", *PARTITIONS)
+    offered = decode_messages(messages).rows.select(
+        F.coalesce(F.col("id").cast("string"), F.to_json(F.struct(*position))).alias("key"),
+        F.when(~F.col("refused"), version_text()).alias("version"),
+        partition.alias("memo"),
+        F.unix_micros("received_at").alias("received_at"),
+        *position,
+        "payload",
+    )
 
     def changes_of(batch: DataFrame) -> list[Change]:
-        decoded = decode_messages(batch).staged()
-        applied = warehouse.read(MESSAGE_VERSIONS).where(in_range_of(decoded.records(), "id"))
-        newer = materialize(newer_than(latest_versions(decoded.records()), applied))
-        return [
-            *warehouse.replace_records(newer),
-            Change(MESSAGE_VERSIONS, newer),
-            Change(DEAD_LETTERS, decoded.dead_letters()),
-        ]
+        typed = {field.name: F.col(field.name).cast(field.dataType) for field in schemas.MESSAGE_POSITION}
+        typed["received_at"] = F.timestamp_micros(F.col("received_at").cast("bigint"))
+        decoded = decode_messages(batch.withColumns(typed), "replaced").staged()
+        newer, inherited = decoded.records(), _highest_inherited_id(warehouse)
+        if inherited is None or newer.where(F.col("id") <= inherited).isEmpty():
+            edits = newer.where(F.col("replaced").isNotNull())
+            searched = [row.replaced for row in edits.select("replaced").distinct().collect()]
+            changes = warehouse.replace_ids(edits.select("id"), newer, partition.isin(searched))
+        else:
+            newer = materialize(_newer_than_stored(newer, warehouse))
+            changes = warehouse.replace_records(newer)
+        return [*changes, Change(MESSAGE_VERSIONS, newer), Change(DEAD_LETTERS, decoded.dead_letters())]
 
-    return run.commit_batches(messages, warehouse, changes_of)
+    return run.commit_batches(newer_versions(offered), warehouse, changes_of)
+
+
+def backfill_and_follow(
+    messages: DataFrame, run: StreamRun, warehouse: Warehouse, source: RecordSource
+) -> StreamingQuery:
+    """Fill an empty warehouse from the database, then keep it current. A restart does not load the database again."""
+    if not warehouse.version:
+        load_warehouse(source, warehouse)
+    return upsert_into_warehouse(messages, run, warehouse)
+
+
+def _highest_inherited_id(warehouse: Warehouse) -> int | None:
+    """The highest id in the warehouse before this stream's first batch, which measures and saves it."""
+    mark = query_mark(warehouse, "highest_inherited_id")
+    if warehouse.version and warehouse.mark(query_mark(warehouse, LAST_BATCH)) is None:
+        ids = reduce(DataFrame.union, (rows.select("id") for rows in warehouse.tables()))
+        warehouse.commit(marks={mark: ids.agg(F.max("id")).first()[0]})
+    return warehouse.mark(mark)
+
+
+def _newer_than_stored(records: DataFrame, warehouse: Warehouse) -> DataFrame:
+    nearby = in_range_of(records, "id")
+    applied = warehouse.read(MESSAGE_VERSIONS).where(nearby)
+    loaded = warehouse.read(CLASSIFICATIONS).where(nearby).join(applied, "id", "left_anti")
+    loaded = loaded.selectExpr("id AS loaded_id", "updated_at AS loaded_at")
+    return newer_than(records, applied).join(loaded, F.expr("id = loaded_id AND updated_at <= loaded_at"), "left_anti")

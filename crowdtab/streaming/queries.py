@@ -19,7 +19,7 @@ from crowdtab.scratch import scratch_folder
 from crowdtab.sources.csv_files import read_export
 from crowdtab.sources.folder import TableFolder
 from crowdtab.sources.store import TableStore
-from crowdtab.sources.warehouse import Warehouse
+from crowdtab.sources.warehouse import MESSAGE_VERSIONS, Warehouse
 from crowdtab.streaming import activity, feeds, lateness, loading, subjects
 from crowdtab.streaming.replay import replay
 
@@ -63,6 +63,16 @@ def stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.select(*schemas.CLASSIFICATIONS.names, "finished_at", "annotation_rows", "value_sum")
 
 
+def warehouse_backfill_and_follow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the database and then follow the log; a row per record, with the ``origin`` of the version that won."""
+    job = partial(loading.backfill_and_follow, source=TableFolder(spark, data_dir))
+    warehouse = _into_warehouse(spark, data_dir, job)
+    streamed = warehouse.read(MESSAGE_VERSIONS).select("id", F.lit("stream").alias("origin")).distinct()
+    records = summaries.record_overview(warehouse.tables()).join(streamed, "id", "left").fillna("database", ["origin"])
+    facts = ["finished_at", "annotation_rows", "value_sum"]
+    return records.select("id", "origin", *schemas.CLASSIFICATIONS.names[1:], *facts)
+
+
 def stream_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The malformed messages with their position and fault."""
     return spark.read.schema(schemas.DEAD_LETTERS).parquet(_into_folder(spark, data_dir, feeds.divert_dead_letters))

@@ -1,23 +1,66 @@
-"""Telling first occurrences from repeats in a stream, even if one key makes up much of it."""
+"""Telling first occurrences from repeats, and new versions from old ones, even if one key makes up much of a stream.
+
+The state has one small entry per key, and a batch touches only the entries of its own keys.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from crowdtab import schemas
 
-_SALTS = 1024
+_REMEMBERED = "version string, memo string"
 
 
 def drop_repeats(messages: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The first row of each key, however far apart its repeats come. Rows need their message's ``msg_offset``.
+    """One row of each key, from the first batch that has any, however far apart its repeats come."""
+    return _combined(messages, keys).dropDuplicates(list(keys))
+
 
-    On a stream, Spark drops duplicates without combining them before the shuffle. So the copies of a key are first
-    thinned out in many tasks, and only what is left of them meets in one.
+def newer_versions(rows: DataFrame) -> DataFrame:
+    """Per batch and ``key``, the row with the greatest ``version``, if no earlier batch had one as great.
+
+    Only the version and the row's ``memo`` are kept. ``replaced`` is the memo of the row that it supersedes.
+    A row without a version, under a key of its own, passes through and leaves no state. All columns come back as
+    text, which pandas neither rounds nor moves between time zones.
     """
-    salted = messages.withColumn("_salt", F.pmod(F.xxhash64("msg_offset"), F.lit(_SALTS)))
-    return salted.dropDuplicates([*keys, "_salt"]).drop("_salt").dropDuplicates(list(keys))
+
+    def advance(_: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        known, replaced = state.get if state.exists else ("", None)
+        newest = None
+        for chunk in chunks:
+            versions = chunk["version"].to_numpy()
+            if versions[0] is None:
+                yield chunk.assign(replaced=None)
+            elif versions.max() > known:
+                known, newest = versions.max(), chunk.to_numpy()[versions.argmax()]
+        if newest is not None:
+            state.update((known, newest[memo_at]))
+            yield pd.DataFrame(np.array([[*newest, replaced]], object), columns=result.names)
+
+    rows = rows.select(*(F.col(name).cast("string") for name in rows.columns))
+    memo_at, result = rows.columns.index("memo"), schemas.schema_of(rows.schema, replaced=schemas.STRING)
+    keyed = _combined(rows, ["key"], greatest="version").groupBy("key")
+    return keyed.applyInPandasWithState(advance, result, _REMEMBERED, "append", GroupStateTimeout.NoTimeout)
+
+
+def _combined(rows: DataFrame, keys: Sequence[str], greatest: str | None = None) -> DataFrame:
+    """One row per key from each Arrow batch. Stateful operators do not combine rows before their shuffle."""
+
+    def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            batch = batch.sort_by([(greatest, "descending")]) if greatest else batch
+            numbered = pa.table(batch.select(list(keys))).append_column("_row", [np.arange(len(batch))])
+            yield batch.take(numbered.group_by(list(keys)).aggregate([("_row", "min")])["_row_min"].to_numpy())
+
+    return rows.mapInArrow(combine, schemas.schema_of(rows.schema))
 
 
 def batch_time() -> Column:

@@ -9,21 +9,26 @@ from pyspark.sql.types import ArrayType
 
 from crowdtab.functions.records import subject, volunteer
 from crowdtab.operators.groups import top_per_group
-from crowdtab.operators.messages import decode_messages, latest_versions, newer_than
-from crowdtab.schemas import INT, LONG, MESSAGE_VERSIONS, STRING, TIMESTAMP, schema_of
-from crowdtab.scratch import materialize, materialize_measured
+from crowdtab.operators.messages import decode_messages, version_text
+from crowdtab.schemas import INT, LONG, STRING, TIMESTAMP, schema_of
+from crowdtab.scratch import materialize
 from crowdtab.sources.store import Change, Table, TableStore
-from crowdtab.streaming.repeats import drop_repeats
+from crowdtab.streaming.repeats import drop_repeats, newer_versions
 from crowdtab.streaming.runs import StreamRun
 
 RETIREMENT_LIMIT = 5
 
 _SUBJECT = schema_of(workflow_id=LONG, subject=STRING)
 _VOTE = schema_of(task=STRING, value=INT)
+_BALLOT = schema_of(_SUBJECT, cast=ArrayType(_VOTE))
 
-# Every version of a record that was once its latest, and the votes that each batch added or took back.
-BALLOTS = Table("ballots", schema_of(MESSAGE_VERSIONS, _SUBJECT, cast=ArrayType(_VOTE)), sort_by=("id",))
-TALLY = Table("tally", schema_of(_SUBJECT, _VOTE, votes=LONG))
+
+def _net_votes(votes: DataFrame) -> DataFrame:
+    return votes.groupBy(*_SUBJECT.names, *_VOTE.names).agg(F.sum("votes").alias("votes")).where(F.col("votes") != 0)
+
+
+# The votes that each batch added or took back.
+TALLY = Table("tally", schema_of(_SUBJECT, _VOTE, votes=LONG), fold=_net_votes)
 
 SIGHTINGS = Table("sightings", schema_of(_SUBJECT, volunteer=STRING, seen_at=TIMESTAMP))
 NOTICES = Table("retirement_notices", schema_of(_SUBJECT, volunteers=LONG))
@@ -32,33 +37,23 @@ NOTICES = Table("retirement_notices", schema_of(_SUBJECT, volunteers=LONG))
 def tally_votes(messages: DataFrame, run: StreamRun, store: TableStore) -> StreamingQuery:
     """Count the votes of each record's latest version; see :func:`current_tally`.
 
-    A batch adds the votes of the versions that it brings and subtracts those of the versions that they replace.
-    Drafts and records without a subject cast none.
+    A batch adds the votes of the versions that it brings and subtracts those of the versions that they replace,
+    which the state remembers. It reads no table. Drafts and records without a subject cast none.
     """
     answers = F.filter("annotations", lambda annotation: annotation["value"].isNotNull())
     votes = F.transform(answers, lambda answer: F.struct(*(answer[name].alias(name) for name in _VOTE.names)))
     counts = F.col("completed") & subject().isNotNull()
     records = decode_messages(messages).records()
     ballots = records.withColumns({"subject": subject(), "cast": F.when(counts, F.array_distinct(votes))})
+    memo = F.to_json(F.struct(*_BALLOT.names))
+    offered = ballots.select(F.col("id").alias("key"), version_text().alias("version"), memo.alias("memo"))
 
     def changes_of(batch: DataFrame) -> list[Change]:
-        arrived, ids = materialize_measured(latest_versions(batch), lowest=F.min("id"), highest=F.max("id"))
-        history = store.read(BALLOTS).where(F.col("id").between(ids.lowest, ids.highest))
-        counted = materialize(latest_versions(history.join(arrived, "id", "left_semi")))
-        entering = newer_than(arrived, counted)
-        leaving = counted.join(entering.select("id"), "id", "left_semi")
-        difference = (
-            entering.withColumn("votes", F.lit(1))
-            .unionByName(leaving.withColumn("votes", F.lit(-1)))
-            .select(*_SUBJECT.names, "votes", F.inline("cast"))
-        )
-        return [Change(BALLOTS, entering), Change(TALLY, _net_votes(difference))]
+        signed = batch.selectExpr("stack(2, 1, memo, -1, replaced) AS (votes, ballot)")
+        cast = signed.select("votes", F.inline(F.array(F.from_json("ballot", _BALLOT))))
+        return [Change(TALLY, _net_votes(cast.select(*_SUBJECT.names, "votes", F.inline("cast"))))]
 
-    return run.commit_batches(ballots.select(*BALLOTS.schema.names), store, changes_of)
-
-
-def _net_votes(votes: DataFrame) -> DataFrame:
-    return votes.groupBy(*_SUBJECT.names, *_VOTE.names).agg(F.sum("votes").alias("votes")).where(F.col("votes") != 0)
+    return run.commit_batches(newer_versions(offered), store, changes_of)
 
 
 def current_tally(store: TableStore) -> DataFrame:
