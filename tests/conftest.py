@@ -45,15 +45,21 @@ def odd(tmp_path_factory: pytest.TempPathFactory) -> Dataset:
     return Dataset.write(tmp_path_factory.mktemp("odd"), **OddTables().rows)
 
 
+def _samples(size: str) -> Dataset:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return Dataset(Path(os.environ["TEST_DATA_DIR"], size))
+
+
 @pytest.fixture(scope="session")
 def sample() -> Dataset:
-    return Dataset(Path(os.environ["TEST_DATA_DIR"], os.environ.get("TEST_DATA_SIZE", "sf0.01")))
+    return _samples(os.environ.get("TEST_DATA_SIZE", "sf0.01"))
 
 
 @pytest.fixture(scope="session")
 def large_sample() -> Dataset:
     """Enough rows to measure how good a model is."""
-    return Dataset(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
+    return _samples("sf0.1")
 
 
 @pytest.fixture(scope="session", params=["odd", "sample"])

@@ -4,12 +4,27 @@ from __future__ import annotations
 
 import json
 import math
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from datetime import UTC, datetime
+from functools import cache
+from pathlib import Path
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
+
+
+@cache
+def promised_columns() -> dict[str, str]:
+    """The names and types of each query's columns, from ``result_columns.txt``."""
+    entries = (entry.split(":\n") for entry in Path(__file__).with_name("result_columns.txt").read_text().split("\n\n"))
+    return {name.strip(): " ".join(columns.split()) for names, columns in entries for name in names.split(",")}
+
+
+def result_of(query: Callable[..., DataFrame], *arguments, **options) -> DataFrame:
+    """Run a query, which has to return exactly the promised columns."""
+    result = query(*arguments, **options)
+    assert ", ".join(map(" ".join, result.dtypes)) == promised_columns()[query.__name__]
+    return result
 
 
 def rows_of(result: DataFrame | pa.Table | list[dict]) -> list[dict]:
@@ -65,21 +80,6 @@ def _close(found, wanted) -> bool:
     return found == wanted
 
 
-@contextmanager
-def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
-    before = {key: spark.conf.get(key, None) for key in values}
-    try:
-        for key, value in values.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in reversed(before.items()):
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 def executed_plan(rows: DataFrame) -> str:
     """The physical plan as adaptive execution finally ran it."""
     rows.collect()

@@ -41,6 +41,7 @@ class OddTables:
             "classification_messages": self._log(streamed),
             **self._wording(),
             **self._stored(stored),
+            "erasure_requests": [{"id": key, "user_id": user} for key, user in enumerate([1, 1, 7, 12, None, 10**9])],
         }
 
     def _any(self, *choices):

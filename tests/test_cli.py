@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from crowdtab.cli import main
+from crowdtab.plans.exporting_sql import CSV_FROM_WAREHOUSE
 from crowdtab.sources.csv_files import read_export
 from crowdtab.sources.folder import TableFolder
 from crowdtab.sources.formats import FILE_FORMATS
@@ -62,6 +63,13 @@ def test_import_of_avro_tables_with_other_types(spark, run, odd, tmp_path):
     assert_same_tables(Warehouse(spark, f"{tmp_path}/warehouse").tables(), [to_milliseconds, metadata, annotations])
 
 
+def test_export_from_published_avro_folders(spark, run, odd, tmp_path):
+    run(f"publish --warehouse {odd.path} --format avro --output {tmp_path}/plain")
+    folders = " ".join(f"{tmp_path}/plain/{name}" for name in ("classifications", "metadata", "annotations"))
+    run(f"export --source {odd.path} --tables {folders} --tables-format avro --project 3 --output {tmp_path}/csv")
+    assert_same_rows(export_rows_of(read_export(spark, f"{tmp_path}/csv")), export_rows_of(odd.sql(CSV_FROM_WAREHOUSE)))
+
+
 def test_an_export_needs_a_project(run, odd, tmp_path, capsys):
     with pytest.raises(SystemExit):
         run(f"export --source {odd.path} --output {tmp_path}/export")

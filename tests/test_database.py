@@ -1,12 +1,14 @@
 """Reading the source over JDBC, from an in-memory Derby database inside the test's own JVM."""
 
 import uuid
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
 
 from crowdtab import schemas
 from crowdtab.plans import exporting, loading
+from crowdtab.plans.exporting_sql import CSV_FROM_WAREHOUSE
 from crowdtab.sources.conform import conform
 from crowdtab.sources.csv_files import read_export
 from crowdtab.sources.database import Database
@@ -49,6 +51,40 @@ def test_export_straight_from_the_database(spark, database, odd, tmp_path):
     assert_same_rows(export_rows_of(read_export(spark, str(tmp_path / "export"))), expected)
 
 
+def test_the_rows_of_a_period_are_read_in_even_parts(database, odd):
+    times = sorted(raw["updated_at"] for raw in odd.rows("classifications") if raw["updated_at"])
+    since = times[-60].replace(microsecond=0)
+    recent = database.records(period=(since, None)).where(F.col("updated_at") >= since)
+    sizes = [row["count"] for row in recent.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) == 4 and max(sizes) - min(sizes) <= 4
+
+
+def test_an_export_needs_five_columns_and_fetches_only_primary_texts(spark, database, odd, tmp_path):
+    folder = TableFolder(spark, odd.path)
+    needed = {"workflows": ["id", "primary_language"], "workflow_contents": ["workflow_id", "language", "strings"]}
+    for name, columns in needed.items():
+        folder.read(name).select(columns).write.jdbc(database.url, f"bare_{name}", properties=database.properties)
+    bare = replace(database, workflows_table="bare_workflows", contents_table="bare_workflow_contents")
+
+    assert bare.primary_wording().contents.count() < len(odd.rows("workflow_contents"))
+    exporting.export_from_warehouse(folder, bare, f"{tmp_path}/export", 3)
+    exported = read_export(spark, f"{tmp_path}/export")
+    assert_same_rows(export_rows_of(exported), export_rows_of(odd.sql(CSV_FROM_WAREHOUSE)))
+
+
+def test_postgresql_is_asked_for_text_in_place_of_json_and_arrays(spark, monkeypatch):
+    asked = []
+
+    def read(_, relation, predicates=None):
+        asked.append(relation)
+        return spark.createDataFrame([], schemas.schema_of(schemas.SOURCE_RECORDS, subject_ids=schemas.STRINGS))
+
+    monkeypatch.setattr(Database, "_read", read)
+    monkeypatch.setattr(Database, "_id_cuts", lambda *_: [])
+    Database(spark, "jdbc:postgresql://db.example/labels").records()
+    assert """array_to_string(r."subject_ids", ',') AS "subject_ids", CAST(r."metadata" AS text) AS""" in asked[-1]
+
+
 def test_native_column_types_are_brought_into_the_declared_schema(spark):
     native = spark.sql("SELECT 1 AS ID, array(4, NULL, 5) AS subject_ids, 'x' AS other")
     declared = schemas.schema_of(id=schemas.LONG, subject_ids=schemas.STRING)

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from crowdtab import schemas
 from crowdtab.analytics import queries as reports
 from crowdtab.functions import decode
-from crowdtab.functions.json_values import accept_repeated_keys
+from crowdtab.functions.json_values import accept_repeated_keys, refusal_fault
 from crowdtab.plans import queries as jobs
 from tests.support import plain
-from tests.support.compare import assert_same_rows, rows_of
+from tests.support.compare import assert_same_rows, result_of, rows_of
 
 BLANK = dict.fromkeys(schemas.ANNOTATION_FIELDS.names) | {"task": "T"}
 DRAWN = BLANK | {"tool": 2, "frame": 1, "details": []}
@@ -63,6 +63,7 @@ def test_accepted_annotations(spark):
         ],
         with_drawing(""): [DRAWN | points()],
         with_drawing(',"x10":1,"y10":3,"y9":2,"x9":1'): [DRAWN | points((1, 2), (1, 3))],
+        with_drawing(f',"x{10**50}":1,"y{10**50}":3,"y9":2,"x9":1'): [DRAWN | points((1, 2), (1, 3))],
         with_drawing(',"x0":1,"y0":2,"x0":0.30000000000000004'): [DRAWN | points((0.1 + 0.2, 2))],
     }
     assert decoded(spark, decode.read_annotations, cases) == list(cases.values())
@@ -89,6 +90,46 @@ def test_long_texts_are_decoded_whole(spark):
     assert decoded(spark, decode.read_annotations, [*texts, many_entries[:-1]]) == [*expected, None]
 
 
+@pytest.mark.parametrize("bits", [32, 64])
+def test_whole_numbers_are_cut_on_their_digits(spark, bits):
+    cuts = {"0.99999999999999999": 0, "2147483647.9999999": 2147483647, "1717200000.999999999": 1717200000}
+    cuts |= {"-0.2147483648999999999e10": -2147483648, "0." + "9" * 1100: 0, "1" + "0" * 1100 + "e-1099": 10}
+    cuts |= {"9.99999999999999999e-1": 0, "0e99999999999": 0, "5E-99999999999": 0}
+    if bits == 64:
+        cuts |= dict.fromkeys(["9.007199254740993e15", "9.007199254740993E15"], 9007199254740993)
+        fields = '"id":N,"user_id":N,"subject_ids":[N]'
+    else:
+        entries = '{"task":"T","value":N},{"task":"T","value":[N,{"tool":N,"frame":N,"details":[N],"x0":N,"y0":N}]}'
+        sizes = '{"viewport":{"w":N},"subject_dimensions":[{"h":N}]}'
+        fields = f'"updated_at":N,"expert_classifier":N,"annotations":[{entries}],"metadata":{sizes}'
+    texts = [f"{json.dumps(MESSAGE)[:-1]},{fields.replace('N', number)}}}" for number in cuts]
+
+    for (number, cut), found in zip(cuts.items(), decoded(spark, decode.read_message, texts), strict=True):
+        if bits == 64:
+            assert (found["id"], found["user_id"], found["subject_ids"]) == (cut, cut, [str(cut)])
+            continue
+        drawn = BLANK | {"tool": cut, "frame": cut, "details": [cut]} | points((float(number), float(number)))
+        assert found["annotations"] == [BLANK | {"value": cut}, BLANK | {"value": cut}, drawn]
+        assert (found["updated_at"].timestamp(), found["expert_classifier"]) == (cut, cut)
+        assert (found["metadata"]["viewport"], found["metadata"]["subject_dimensions"]) == ({"w": cut}, [{"h": cut}])
+
+
+def test_json_has_no_size_limits(spark):
+    agent, deep = "a" * 21_000_000, '[1,{"]":' * 1100 + "0" + "},2]" * 1100
+    unknown = [f'"{"k" * 60_000}":1', f'"deep":{deep}', f'"long":{"9" * 1100}', f'"wide":[{"[]," * 2000}[]]']
+    accepted = [f'{{"user_agent":"{agent}"{more}}}' for more in ("", ',"nested":{}')]
+    accepted += [f'{{{member},"user_agent":"a"}}' for member in unknown]
+    broken = [deep.replace("0", "0,"), deep.replace("0}", "0]"), deep[:-1], deep + "]", f"{deep} 1", "0" + "9" * 1100]
+    refused = [f'{{"deep":{value}}}' for value in broken] + [f'{{"{"k" * 60_000}\\x":1}}']
+
+    def outcome(text):
+        length = F.length(decode.read_metadata(text)["user_agent"]).cast("string")
+        return F.coalesce(length, refusal_fault(text))
+
+    expected = ["21000000"] * 2 + ["1"] * 4 + ["not_json"] * len(refused) + ["wrong_shape"]
+    assert decoded(spark, outcome, [*accepted, *refused, deep]) == expected
+
+
 def test_metadata_edges(spark):
     texts = ["{}", "[]", "null", "{} {}", '{"viewport":{}}', '{"viewport":{"w":null}}', '{"viewport":{"w":3e9}}']
     texts += ['{"viewport":{"w":3e9,"w":1.9}}']
@@ -122,14 +163,14 @@ def test_every_field_of_a_message_is_checked(spark):
 def test_normalized_tables(spark, data, table):
     query = (jobs.normalize_classifications, jobs.normalize_metadata, jobs.normalize_annotations)[table]
     schema = (schemas.CLASSIFICATIONS, schemas.METADATA, schemas.ANNOTATIONS)[table]
-    result = query(spark, data.path)
+    result = result_of(query, spark, data.path)
     assert result.schema.simpleString() == schema.simpleString()
     assert_same_rows(result, plain.tables(data.records)[table])
 
 
 def test_normalizing_one_project(spark, odd):
     expected = [record for record in odd.records if record["project_id"] == 2]
-    assert_same_rows(jobs.normalize_classifications(spark, odd.path, project_id=2), expected)
+    assert_same_rows(result_of(jobs.normalize_classifications, spark, odd.path, project_id=2), expected)
 
 
 def test_quarantine(spark, data):
@@ -145,18 +186,53 @@ def test_quarantine(spark, data):
             "first_bad_entry": next((place for place, fault in enumerate(refused) if fault), None),
         }
 
-    result = rows_of(jobs.quarantine_records(spark, data.path))
+    result = rows_of(result_of(jobs.quarantine_records, spark, data.path))
     assert all(row.pop("reason") for row in result)
     assert_same_rows(result, [diagnosed(raw) for raw in data.malformed])
 
 
+def test_salvage(spark, data):
+    def salvaged(raw):
+        entries, fields = (plain.attempt(plain.parse, raw[name])[0] for name in ("annotations", "metadata"))
+        judged = [plain.attempt(plain.entry, entry)[0] for entry in entries] if isinstance(entries, list) else None
+        kept = [annotation for entry in judged or [] for annotation in entry or []]
+        names, dropped, finished_at = sorted(schemas.METADATA_FIELDS.names), None, None
+        if isinstance(fields, dict):
+            dropped = [name for name in names if plain.attempt(plain.metadata, {name: fields.get(name)})[1]]
+            finished_at = fields.get("finished_at") if kept and "finished_at" not in dropped else None
+        return (
+            raw
+            | plain.totals(kept)
+            | {"dropped_entries": judged and [place for place, entry in enumerate(judged) if entry is None]}
+            | {"salvaged": bool(kept), "dropped_fields": dropped, "finished_at": finished_at}
+            | {"answered_tasks": [annotation["task"] for annotation in kept] or None}
+        )
+
+    assert_same_rows(result_of(jobs.salvage_records, spark, data.path), [salvaged(raw) for raw in data.malformed])
+
+
+def test_record_history(spark, data):
+    expected = []
+    for messages in plain.grouped(data.messages, "id").values():
+        versions, before = sorted(plain.grouped(messages, "updated_at").items()), {}
+        for number, (_, sendings) in enumerate(versions, 1):
+            (last,) = plain.latest(sendings)
+            after = plain.grouped(last["annotations"], "task")
+            changed = sorted(key[0] for key in before.keys() | after.keys() if before.get(key) != after.get(key))
+            following = versions[number][1][0]["updated_at"] if number < len(versions) else None
+            period = {"valid_from": last["updated_at"], "valid_to": following}
+            expected.append(last | period | {"version_no": number, "messages": len(sendings), "changed_tasks": changed})
+            before = after
+    assert_same_rows(result_of(jobs.record_history, spark, data.path), expected)
+
+
 def test_decoded_messages(spark, data):
-    assert_same_rows(jobs.decode_messages(spark, data.path), data.messages)
+    assert_same_rows(result_of(jobs.decode_messages, spark, data.path), data.messages)
 
 
 def test_messages_as_source_rows(spark, data):
     latest = {message["id"]: message for message in plain.latest(data.messages)}
-    result = jobs.messages_to_source_rows(spark, data.path)
+    result = result_of(jobs.messages_to_source_rows, spark, data.path)
     assert result.schema.simpleString() == schemas.SOURCE_RECORDS.simpleString()
     rows = rows_of(result)
     assert_same_rows(
@@ -180,7 +256,7 @@ def test_encoded_messages_decode_to_the_stored_records(spark, data):
         return filled and all(subject.isdigit() and subject == str(int(subject)) for subject in record["subject_ids"])
 
     classifications, metadata, annotations = (plain.grouped(rows, "id") for rows in data.stored)
-    result = rows_of(jobs.encode_messages(spark, data.path))
+    result = rows_of(result_of(jobs.encode_messages, spark, data.path))
     assert sorted(row["id"] for row in result) == sorted(key for (key,), (one,) in classifications.items() if fits(one))
     for row in result:
         key, message = (row["id"],), plain.message(row["payload"])
@@ -213,7 +289,7 @@ def test_annotation_shape_census(spark, data):
         }
         for group in plain.grouped(entries, "workflow_id", "task", "kind").values()
     ]
-    assert_same_rows(reports.annotation_shape_census(spark, data.path), expected)
+    assert_same_rows(result_of(reports.annotation_shape_census, spark, data.path), expected)
 
 
 def test_metadata_key_drift(spark, data):
@@ -229,7 +305,7 @@ def test_metadata_key_drift(spark, data):
         | {"known": key in schemas.METADATA_FIELDS.names}
         for (month, key, kind), count in counts.items()
     ]
-    assert_same_rows(reports.metadata_key_drift(spark, data.path), expected)
+    assert_same_rows(result_of(reports.metadata_key_drift, spark, data.path), expected)
 
 
 def test_reconciliation(spark, data):
@@ -255,4 +331,4 @@ def test_reconciliation(spark, data):
         }
         for key in database.keys() | stream.keys()
     ]
-    assert_same_rows(reports.database_stream_reconciliation(spark, data.path), expected)
+    assert_same_rows(result_of(reports.database_stream_reconciliation, spark, data.path), expected)

@@ -22,7 +22,7 @@ from crowdtab.sources.folder import TableFolder
 from crowdtab.sources.store import TableStore
 from crowdtab.sources.warehouse import QUARANTINED_RECORDS, QUARANTINED_TEXTS, Warehouse
 from tests.support import plain
-from tests.support.compare import assert_same_rows, executed_plan, export_rows_of, rows_of
+from tests.support.compare import assert_same_rows, executed_plan, export_rows_of, result_of, rows_of
 from tests.support.failures import stopped_at
 
 
@@ -51,7 +51,7 @@ def test_imported_tables_that_disagree_export_as_they_did_before(spark, odd, tmp
 
 def test_csv_from_database(spark, data):
     expected = data.export([record for record in data.records if record["project_id"] == 3])
-    assert_same_rows(export_rows_of(jobs.csv_from_database(spark, data.path)), expected)
+    assert_same_rows(export_rows_of(result_of(jobs.csv_from_database, spark, data.path)), expected)
 
 
 @pytest.mark.parametrize("job", [jobs.export_all_projects, jobs.export_rows_from_source])
@@ -118,7 +118,7 @@ def test_wrong_header_is_refused(spark, tmp_path, header):
         read_export(spark, str(tmp_path / "export.csv")).collect()
 
 
-@pytest.mark.parametrize("row", ["1,2,", "one" + "," * 36, "1" + "," * 14 + '"cut\noff', ",".join(schemas.EXPORT.names)])
+@pytest.mark.parametrize("row", ["1,2,", "one" + "," * 36, f'1{"," * 14}"cut\noff', ",".join(schemas.EXPORT.names)])
 def test_damaged_row_is_refused(spark, tmp_path, row):
     # The rows are made up, and broken on purpose.
     (tmp_path / "export.csv").write_text(f"{','.join(schemas.EXPORT.names)}\n1{',' * 36}\n{row}")
@@ -203,7 +203,7 @@ def test_survey_answers(spark, data):
         for question, answers in pick["answers"].items() or [(None, [])]
         for place, answer in list(enumerate(answers)) or [(None, None)]
     ]
-    assert_same_rows(jobs.export_survey_answers(spark, data.path), expected)
+    assert_same_rows(result_of(jobs.export_survey_answers, spark, data.path), expected)
 
 
 def test_marking_points(spark, data):
@@ -219,7 +219,7 @@ def test_marking_points(spark, data):
         for mark in numbered_annotations(data.records)
         for place, point in enumerate(mark["marking"] or [])
     ]
-    assert_same_rows(jobs.export_marking_points(spark, data.path), expected)
+    assert_same_rows(result_of(jobs.export_marking_points, spark, data.path), expected)
 
 
 def test_public_release_files_name_nobody(spark, odd, tmp_path):

@@ -1,7 +1,9 @@
 """Models: exact ones against SQL, fitted ones by planted truths, held-out accuracy and the absence of leaks."""
 
+import itertools
 import math
 import random
+from collections import Counter
 
 import numpy as np
 import pandas as pd
@@ -17,7 +19,7 @@ from crowdtab.models.voting_sql import CONFUSION_WEIGHTED_CONSENSUS, WEIGHTED_CO
 from crowdtab.operators.shared_sql import VOTES
 from crowdtab.sources.folder import TableFolder
 from tests.support import plain
-from tests.support.compare import assert_same_rows, rows_of
+from tests.support.compare import assert_same_rows, result_of, rows_of
 from tests.support.dataset import Dataset
 
 EXACT_MODELS = {
@@ -47,14 +49,14 @@ def crowd(folder, submissions):
 
 @pytest.mark.parametrize("model", EXACT_MODELS)
 def test_model_matches_sql(spark, data, model):
-    expected, result = data.sql(EXACT_MODELS[model]), model(spark, data.path)
+    expected, result = data.sql(EXACT_MODELS[model]), result_of(model, spark, data.path)
     assert result.columns == list(expected[0])
     assert_same_rows(result, expected)
 
 
 def test_thousands_of_votes_on_one_subject_do_not_underflow(spark, tmp_path):
     tables = crowd(tmp_path, [(user, "popular", {"value": int(user % 5 > 1)}) for user in range(5000)])
-    (verdict,) = rows_of(models.confusion_weighted_consensus(spark, tables.path))
+    (verdict,) = rows_of(result_of(models.confusion_weighted_consensus, spark, tables.path))
     assert (verdict["voters"], verdict["value"], verdict["probability"]) == (5000, 1, pytest.approx(1))
 
 
@@ -68,20 +70,20 @@ def test_planted_skills_and_difficulties_are_found(spark, tmp_path):
         return {"value": (int(subject) + generator.choices(range(3), [odds, 1, 1])[0]) % 3}
 
     tables = crowd(tmp_path, [(user, subject, answer(user, subject)) for user in skills for subject in difficulties])
-    fitted = frame_of(models.skill_and_difficulty(spark, tables.path)).set_index(["kind", "name"]).estimate
+    fitted = frame_of(result_of(models.skill_and_difficulty, spark, tables.path)).set_index(["kind", "name"]).estimate
     assert fitted["volunteer"].corr(pd.Series({f"u:{user}": skill for user, skill in skills.items()})) > 0.9
     assert fitted["subject"].corr(pd.Series(difficulties)) > 0.9
 
 
 def test_skill_fitted_without_gold_labels_follows_accuracy_on_them(spark, large_sample):
-    skills = frame_of(models.skill_and_difficulty(spark, large_sample.path)).query("kind == 'volunteer'")
+    skills = frame_of(result_of(models.skill_and_difficulty, spark, large_sample.path)).query("kind == 'volunteer'")
     scores = frame_of(large_sample.sql(GOLD_ACCURACY)).groupby("volunteer").sum().query("attempts >= 20")
     assert len(scores) >= 100
     assert skills.set_index("name").estimate.corr(scores.correct / scores.attempts) > 0.7
 
 
 def test_every_volunteer_and_subject_gets_a_finite_estimate(spark, odd):
-    fitted = rows_of(models.skill_and_difficulty(spark, odd.path))
+    fitted = rows_of(result_of(models.skill_and_difficulty, spark, odd.path))
     parties = "SELECT '{0}' AS kind, {0} AS name, count(*) AS answers FROM votes GROUP BY ALL"
     expected = odd.sql(f"WITH {VOTES} {parties.format('volunteer')} UNION ALL {parties.format('subject')}")
     assert_same_rows(expected, fitted)
@@ -109,7 +111,7 @@ def test_outlines_fuse_however_they_were_drawn(spark, tmp_path):
         drawn(8, (9, 9), (9, 9)),
         drawn(9, (9, 9), (9, 9)),
     ]
-    fused = rows_of(models.outline_consensus(spark, crowd(tmp_path, drawings).path))
+    fused = rows_of(result_of(models.outline_consensus, spark, crowd(tmp_path, drawings).path))
     line, polygon = sorted(fused, key=lambda row: row["kind"])
     assert (line["volunteers"], polygon["volunteers"], polygon["support"]) == (3, 5, 5 / 7)
     assert sorted((end["x"], end["y"]) for end in line["outline"]) == [(500, 0), (500, 300)]
@@ -117,6 +119,31 @@ def test_outlines_fuse_however_they_were_drawn(spark, tmp_path):
     assert from_centre == pytest.approx([50] * 24)
 
 
+def test_neighbouring_objects_stay_apart(spark, tmp_path):
+    def box(x, y, width, height):
+        return [(x + dx * width / 2, y + dy * height / 2) for dx, dy in ((-1, -1), (1, -1), (1, 1), (-1, 1))]
+
+    scenes = {
+        "squares": [box(105, 105, 10, 10), box(123, 105, 10, 10)],
+        "bars": [box(300, 300, 200, 20), box(300, 300, 20, 200)],
+        "nested": [box(300, 300, 20, 20), box(300, 300, 45, 45)],
+        "lines": [[(0, 100), (300, 100)], [(0, 110), (300, 110)]],
+        "field": [box(16 * x, 16 * y, 9 + x % 3, 9 + y % 3) for x in range(10) for y in range(10)],
+    }
+    generator, records, annotations = random.Random(5), [], []
+    for subject, user_id in itertools.product(scenes, range(4)):
+        record = {"id": len(records), "workflow_id": 1, "user_id": user_id, "subject_ids": [subject]}
+        records.append(record | {"completed": True})
+        for shape in generator.sample(scenes[subject], len(scenes[subject])):
+            marking = [{"x": x + generator.uniform(-1, 1), "y": y + generator.uniform(-1, 1)} for x, y in shape]
+            annotations += [{"id": records[-1]["id"], "task": "T", "marking": marking}] * (1 + user_id % 2)
+    tables = Dataset.write(tmp_path, stored_classifications=records, stored_annotations=annotations)
+
+    fused = rows_of(result_of(models.outline_consensus, spark, tables.path))
+    assert Counter(row["subject"] for row in fused) == {subject: len(shapes) for subject, shapes in scenes.items()}
+    assert all(row["volunteers"] == 4 and row["spread"] < 3 for row in fused)
+
+
 def test_outlines_of_odd_shapes_are_complete_and_finite(spark, odd):
     fused = rows_of(outline_consensus(TableFolder(spark, odd.path).tables(), min_volunteers=1))
     assert {(row["kind"], len(row["outline"])) for row in fused} == {("line", 2), ("polygon", 24)}
@@ -124,7 +151,7 @@ def test_outlines_of_odd_shapes_are_complete_and_finite(spark, odd):
 
 
 def test_answer_correctness_is_predicted_well(spark, large_sample):
-    scored = frame_of(models.predict_answer_correct(spark, large_sample.path))
+    scored = frame_of(result_of(models.predict_answer_correct, spark, large_sample.path))
     assert area_under_roc(scored.correct, scored.probability) >= 0.8
 
 
@@ -136,7 +163,7 @@ def test_held_out_gold_answers_do_not_leak(spark, odd, tmp_path):
     changed = odd.edited(
         tmp_path, "stored_annotations", lambda row: row["id"] in secret and row["value"] is not None, value=77
     )
-    before, after = (rows_of(models.predict_answer_correct(spark, tables.path)) for tables in (odd, changed))
+    before, after = (rows_of(result_of(models.predict_answer_correct, spark, tables.path)) for tables in (odd, changed))
     assert_same_rows(odd.sql(HELD_OUT_ATTEMPTS), before)
     assert any(row["correct"] for row in before) and len({row["probability"] for row in before}) > 1
     assert_same_rows(after, [row | {"correct": False} for row in before])
@@ -144,11 +171,12 @@ def test_held_out_gold_answers_do_not_leak(spark, odd, tmp_path):
 
 def test_without_both_outcomes_to_learn_from_every_probability_is_a_half(spark, odd, tmp_path):
     unanimous = odd.edited(tmp_path, "stored_annotations", lambda row: True, value=1)
-    assert {row["probability"] for row in rows_of(models.predict_answer_correct(spark, unanimous.path))} == {0.5}
+    scored = rows_of(result_of(models.predict_answer_correct, spark, unanimous.path))
+    assert {row["probability"] for row in scored} == {0.5}
 
 
 def test_returns_are_predicted_better_than_chance(spark, large_sample):
-    scored = rows_of(models.predict_volunteer_return(spark, large_sample.path))
+    scored = rows_of(result_of(models.predict_volunteer_return, spark, large_sample.path))
     assert_same_rows(large_sample.sql(HELD_OUT_USERS), scored)
     assert area_under_roc(frame_of(scored).returned, frame_of(scored).probability) >= 0.56
 
@@ -157,14 +185,14 @@ def test_what_users_do_after_their_first_day_does_not_leak(spark, sample, tmp_pa
     later = {row["id"] for row in sample.sql(AGED_RECORDS) if row["days"] >= 1 and row["user_id"] % 5 == 0}
     (last,) = sample.sql("SELECT max(created_at) AS created_at FROM stored_classifications WHERE user_id IS NOT NULL")
     changed = sample.edited(tmp_path, "stored_classifications", lambda row: row["id"] in later, **last, project_id=-1)
-    before, after = (rows_of(models.predict_volunteer_return(spark, tables.path)) for tables in (sample, changed))
+    before, after = (rows_of(result_of(models.predict_volunteer_return, spark, one.path)) for one in (sample, changed))
     assert any(row["returned"] for row in before)
     assert_same_rows(after, [row | {"returned": False} for row in before])
 
 
 def test_durations_are_predicted_better_than_by_their_mean(spark, large_sample):
     timed = frame_of(large_sample.sql(TIMED_RECORDS))
-    scored = frame_of(models.predict_duration(spark, large_sample.path))
+    scored = frame_of(result_of(models.predict_duration, spark, large_sample.path))
     error = np.log(scored.seconds / scored.predicted_seconds)
     naive_error = np.log(scored.seconds) - np.log(timed.seconds[timed.id % 5 != 0]).mean()
     assert np.linalg.norm(error) <= 0.75 * np.linalg.norm(naive_error)
@@ -175,14 +203,14 @@ def test_held_out_durations_do_not_leak(spark, odd, tmp_path):
     clocks = {"started_at": "2023-01-01T00:00:00Z", "finished_at": "2023-01-01T00:00:07Z"}
     secret = {row["id"] for row in held_out}
     changed = odd.edited(tmp_path, "stored_metadata", lambda row: row["id"] in secret, **clocks)
-    before, after = (rows_of(models.predict_duration(spark, tables.path)) for tables in (odd, changed))
+    before, after = (rows_of(result_of(models.predict_duration, spark, tables.path)) for tables in (odd, changed))
     assert_same_rows(held_out, before)
     assert all(0 < row["predicted_seconds"] < math.inf for row in before)
     assert_same_rows(after, [row | {"seconds": 7.0} for row in before])
 
 
 def test_segments_hold_similar_users(spark, sample):
-    users = frame_of(models.volunteer_segments(spark, sample.path))
+    users = frame_of(result_of(models.volunteer_segments, spark, sample.path))
     logarithms = np.log(users.drop(columns=["user_id", "segment"]))
     profiles = (logarithms - logarithms.mean()) / logarithms.std()
     within = profiles - profiles.groupby(users.segment).transform("mean")
@@ -192,7 +220,7 @@ def test_segments_hold_similar_users(spark, sample):
 
 
 def test_equal_profiles_share_a_segment(spark, odd):
-    users = rows_of(models.volunteer_segments(spark, odd.path))
+    users = rows_of(result_of(models.volunteer_segments, spark, odd.path))
     assert_same_rows(odd.sql(USER_PROFILES), users)
     alike = plain.grouped(users, "records", "active_days", "projects", "span_days")
     assert all(len(plain.grouped(group, "segment")) == 1 for group in alike.values())
@@ -200,12 +228,13 @@ def test_equal_profiles_share_a_segment(spark, odd):
 
 def test_recommendations_find_the_hidden_project(spark, large_sample):
     hidden = frame_of(large_sample.sql(MEMBERSHIPS)).query("hidden")
-    assert len(hidden.merge(frame_of(models.recommend_projects(spark, large_sample.path)))) >= 0.4 * len(hidden)
+    recommended = frame_of(result_of(models.recommend_projects, spark, large_sample.path))
+    assert len(hidden.merge(recommended)) >= 0.4 * len(hidden)
 
 
 def test_every_user_is_offered_their_best_untried_projects(spark, data):
     visible = [row for row in data.sql(MEMBERSHIPS) if not row["hidden"]]
-    suggestions = sorted(rows_of(models.recommend_projects(spark, data.path)), key=lambda row: row["rank"])
+    suggestions = sorted(rows_of(result_of(models.recommend_projects, spark, data.path)), key=lambda row: row["rank"])
     offers = plain.grouped(suggestions, "user_id")
     for user, own in plain.grouped(visible, "user_id").items():
         untried = {row["project_id"] for row in visible} - {row["project_id"] for row in own}

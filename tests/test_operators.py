@@ -16,8 +16,9 @@ from crowdtab.operators.itemsets import frequent_itemsets
 from crowdtab.operators.ordered import max_before, sum_before
 from crowdtab.operators.overlap import EDGES, best_overlaps
 from crowdtab.operators.proximity import cluster_points
+from crowdtab.session import overridden
 from tests.support import plain
-from tests.support.compare import assert_same_rows, rows_of, settings
+from tests.support.compare import assert_same_rows, rows_of
 
 
 def table(spark, **columns):
@@ -44,7 +45,7 @@ def test_components_of_a_chain_a_star_and_scraps(spark, batch_rows):
     links = [*pairwise(nodes[:1500]), *((nodes[1500], node) for node in nodes[1501:2300])]
     links += [tuple(generator.sample(nodes[2300:], 2)) for _ in range(300)]
     a, b = zip(*links, *links[:50], (7, 7), (8, None), strict=True)
-    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows}):
+    with overridden(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows}):
         assert sets_by("component", "node", connected_components(table(spark, a=a, b=b))) == joined_sets(links)
 
 
@@ -74,6 +75,16 @@ def test_point_clusters(spark):
     assert sets_by("cluster", "point", clustered) == joined_sets(linked)
 
 
+def test_two_crowded_cells_just_within_and_just_beyond_reach(spark):
+    # Two slanted rows of 50,000 points each. Where they are linked, it is by one point in the middle.
+    along, side = (F.col("id") % 50_000) / 10_000, F.floor(F.col("id") / 50_000)
+    across = side * F.when(F.col("linked") & (F.col("id") == 71_234), 19.99).otherwise(20.01)
+    rows = spark.range(100_000).withColumn("linked", F.explode(F.lit([True, False])))
+    points = rows.withColumns({"x": 0.96 * across - 0.28 * along - 3, "y": 0.28 * across + 0.96 * along - 5})
+    found = cluster_points(points, ["linked"], 20.0).groupBy("linked").agg(F.count_distinct("cluster"))
+    assert dict(found.collect()) == {True: 1, False: 2}
+
+
 @pytest.mark.parametrize("crowded_above", [10, 10_000])
 def test_best_overlaps_of_piled_and_scattered_boxes(spark, crowded_above):
     generator = np.random.default_rng(3)

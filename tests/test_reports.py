@@ -4,7 +4,7 @@ import pytest
 
 from crowdtab.analytics import answers_sql, behaviour_sql, consensus_sql, marks_sql, participation_sql, quality_sql
 from crowdtab.analytics import queries as reports
-from tests.support.compare import assert_same_rows
+from tests.support.compare import assert_same_rows, result_of
 
 STATEMENTS = {
     name.lower(): statement
@@ -17,6 +17,6 @@ STATEMENTS = {
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_report_matches_sql(spark, data, name):
     expected = data.sql(STATEMENTS[name])
-    result = getattr(reports, name)(spark, data.path)
+    result = result_of(getattr(reports, name), spark, data.path)
     assert result.columns == list(expected[0])
     assert_same_rows(result, expected)

@@ -10,10 +10,11 @@ from crowdtab.operators.groups import attach, top_per_group
 from crowdtab.operators.normalize import decode_records
 from crowdtab.plans import loading
 from crowdtab.scratch import materialize, scratch_folder, scratch_scope
+from crowdtab.session import overridden
 from crowdtab.sources.folder import TableFolder
 from crowdtab.sources.store import Change
 from crowdtab.sources.warehouse import ANNOTATIONS, Warehouse
-from tests.support.compare import executed_plan, settings
+from tests.support.compare import executed_plan
 
 # Under these limits a few thousand rows are as awkward as billions are under the usual ones.
 SMALL_LIMITS = {
@@ -47,7 +48,7 @@ def test_an_export_of_one_project_reads_only_its_folders(spark, odd, tmp_path):
 
 def test_a_hot_partition_is_written_by_several_tasks(spark, odd, tmp_path):
     annotations = materialize(TableFolder(spark, odd.path).tables().annotations.repartition(8))
-    with settings(spark, SMALL_LIMITS):
+    with overridden(spark, SMALL_LIMITS):
         Warehouse(spark, str(tmp_path)).commit(Change(ANNOTATIONS, annotations))
     assert len(list(tmp_path.glob("annotations/*/project_id=3/workflow_id=7/part-*"))) > 2
 
@@ -55,7 +56,7 @@ def test_a_hot_partition_is_written_by_several_tasks(spark, odd, tmp_path):
 def test_a_hot_key_is_split_when_its_group_total_is_joined_back(spark):
     key = F.when(F.col("id") % 3 > 0, F.col("id") % 1000)
     rows = spark.range(60_000, numPartitions=8).select(key.alias("key"), F.xxhash64("id").alias("value"))
-    with settings(spark, SMALL_LIMITS | {"spark.sql.adaptive.forceOptimizeSkewedJoin": "false"}):
+    with overridden(spark, SMALL_LIMITS | {"spark.sql.adaptive.forceOptimizeSkewedJoin": "false"}):
         joined = attach(rows, rows.groupBy("key").count(), ["key"])
         assert "skew=true" in executed_plan(joined.groupBy("key").agg(F.max(F.col("value") % F.col("count"))))
     assert joined.count() == 60_000
@@ -69,7 +70,7 @@ def test_the_top_of_each_group_is_cut_before_the_shuffle(spark):
 def test_intermediate_tables_lie_in_the_shared_folder_and_only_they_are_removed(spark, tmp_path):
     (tmp_path / "foreign").write_text("belongs to someone else")
     shared = {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false", "spark.checkpoint.dir": str(tmp_path)}
-    with settings(spark, shared), scratch_scope(spark):
+    with overridden(spark, shared), scratch_scope(spark):
         assert all(str(tmp_path) in file for file in materialize(spark.range(10)).inputFiles())
     assert [path.name for path in tmp_path.iterdir()] == ["foreign"]
 
@@ -78,5 +79,5 @@ def test_a_cluster_without_a_shared_folder_is_refused(spark, monkeypatch):
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
     unset = {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false", "spark.checkpoint.dir": ""}
-    with settings(spark, unset), pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+    with overridden(spark, unset), pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_folder(spark)

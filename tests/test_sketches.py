@@ -12,7 +12,7 @@ from crowdtab.analytics import queries as reports
 from crowdtab.analytics import sketches
 from crowdtab.analytics.sketches_sql import DISTINCT_COUNTS, DURATIONS
 from tests.support import plain
-from tests.support.compare import rows_of
+from tests.support.compare import result_of, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -30,7 +30,8 @@ def multitude(spark):
 
 
 def test_distinct_counts(spark, data):
-    estimates = plain.grouped(rows_of(reports.approx_volunteer_counts(spark, data.path)), "project_id", "month")
+    counted = rows_of(result_of(reports.approx_volunteer_counts, spark, data.path))
+    estimates = plain.grouped(counted, "project_id", "month")
     exact = plain.grouped(data.sql(DISTINCT_COUNTS), "project_id", "month")
     assert estimates.keys() == exact.keys()
     for key, (estimate,) in estimates.items():
@@ -46,7 +47,7 @@ def test_distinct_counts_of_a_multitude(multitude):
 
 def test_duration_quantiles(spark, data):
     exact = plain.grouped(data.sql(DURATIONS), "workflow_id")
-    for row in rows_of(reports.approx_duration_quantiles(spark, data.path)):
+    for row in rows_of(result_of(reports.approx_duration_quantiles, spark, data.path)):
         seconds = sorted(record["seconds"] for record in exact.pop((row["workflow_id"],)))
         count = len(seconds)
         assert (row["records"], row["min_seconds"], row["max_seconds"]) == (count, seconds[0], seconds[-1])
@@ -58,7 +59,7 @@ def test_duration_quantiles(spark, data):
 
 def test_heavy_addresses(spark, data):
     counts = Counter(raw["user_ip"] for raw in data.rows("classifications") if raw["user_ip"] is not None)
-    total, heavy = counts.total(), rows_of(reports.approx_heavy_addresses(spark, data.path))
+    total, heavy = counts.total(), rows_of(result_of(reports.approx_heavy_addresses, spark, data.path))
     assert {row["user_ip"] for row in heavy} >= {address for address in counts if counts[address] >= 0.004 * total}
     for row in heavy:
         assert row["total_records"] == total and counts[row["user_ip"]] >= 0.002 * total
@@ -77,7 +78,7 @@ def test_no_addresses_make_no_heavy_ones(multitude):
 def test_project_overlap(spark, data):
     known = [row for row in data.stored[0] if row["project_id"] is not None and plain.volunteer(row)]
     members = {key: set(map(plain.volunteer, rows)) for (key,), rows in plain.grouped(known, "project_id").items()}
-    pairs = rows_of(reports.approx_project_overlap(spark, data.path))
+    pairs = rows_of(result_of(reports.approx_project_overlap, spark, data.path))
     assert sorted((row["project_a"], row["project_b"]) for row in pairs) == list(combinations(sorted(members), 2))
     for row in pairs:
         a, b = members[row["project_a"]], members[row["project_b"]]

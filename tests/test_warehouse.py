@@ -1,5 +1,6 @@
 """Loading and maintaining a warehouse, including stops at awkward moments."""
 
+import json
 from datetime import UTC, datetime
 from pathlib import Path
 from urllib.parse import urlparse
@@ -8,14 +9,18 @@ import pytest
 from pyspark.sql import functions as F
 
 from crowdtab import schemas
-from crowdtab.plans import loading, maintenance, summaries
+from crowdtab.files import Location
+from crowdtab.plans import deliveries, erasure, loading, maintenance, summaries
 from crowdtab.plans import queries as jobs
+from crowdtab.plans.exporting_sql import EXPORT_ROWS
+from crowdtab.plans.publishing import PlainCopy
 from crowdtab.sources.compaction import compact
+from crowdtab.sources.csv_files import read_export
 from crowdtab.sources.folder import TableFolder
 from crowdtab.sources.store import Change, ConflictError, Table, TableStore
 from crowdtab.sources.warehouse import ANNOTATIONS, CLASSIFICATIONS, QUARANTINED_RECORDS, Warehouse
 from tests.support import plain
-from tests.support.compare import assert_same_rows, assert_same_tables, rows_of
+from tests.support.compare import assert_same_rows, assert_same_tables, export_rows_of, result_of, rows_of
 from tests.support.dataset import Dataset
 from tests.support.failures import stopped_at
 
@@ -32,11 +37,11 @@ def overview(records):
 
 def test_load_of_one_project(spark, data):
     expected = overview(record for record in data.records if record["project_id"] == 3)
-    assert_same_rows(jobs.warehouse_from_database(spark, data.path), expected)
+    assert_same_rows(result_of(jobs.warehouse_from_database, spark, data.path), expected)
 
 
 def test_load_of_all_projects_as_avro(spark, sample):
-    assert_same_rows(jobs.warehouse_in_avro(spark, sample.path), overview(sample.records))
+    assert_same_rows(result_of(jobs.warehouse_in_avro, spark, sample.path), overview(sample.records))
 
 
 @pytest.mark.parametrize("file_format", ["parquet", "orc", "avro"])
@@ -50,6 +55,7 @@ def test_storage_changes_no_value(spark, odd, tmp_path, file_format):
     (file,) = root.glob(f"annotations/*/project_id=3/workflow_id=7/part-*.{file_format}")
     if file_format == "avro":
         assert b"deflate" in file.read_bytes() and b'"ClassificationAnnotation"' in file.read_bytes()
+    assert "spark.sql.avro.deflate.level" not in spark.conf.getAll
 
 
 def test_load_refuses_a_folder_with_tables_but_not_its_own_remains(spark, odd, tmp_path):
@@ -84,7 +90,7 @@ def test_projects_are_loaded_all_or_nothing(spark, data):
             | dict(zip(["record_rows", "metadata_rows", "annotation_rows"], counts, strict=True))
         )
     assert {row["published"] for row in expected} == {True, False}
-    assert_same_rows(jobs.strict_load(spark, data.path), expected)
+    assert_same_rows(result_of(jobs.strict_load, spark, data.path), expected)
 
 
 def test_scheduled_runs_load_each_record_once(spark, odd, tmp_path):
@@ -131,7 +137,7 @@ def test_merge(spark, data):
         | {"action": actions.get(row["id"], "kept"), "finished_at": finished.get(row["id"])}
         for row in classifications
     ]
-    assert_same_rows(jobs.warehouse_upsert(spark, data.path), expected)
+    assert_same_rows(result_of(jobs.warehouse_upsert, spark, data.path), expected)
 
 
 def test_merge_can_be_stopped_and_repeated(spark, odd, tmp_path):
@@ -149,6 +155,98 @@ def test_merge_can_be_stopped_and_repeated(spark, odd, tmp_path):
     assert_same_rows(warehouse.read(QUARANTINED_RECORDS).select("id"), odd.malformed)
 
 
+def test_plain_folders_hold_just_the_current_rows_after_a_merge_and_a_stop(spark, odd, tmp_path):
+    folder, warehouse = TableFolder(spark, odd.path), Warehouse(spark, f"{tmp_path}/warehouse")
+    copy = PlainCopy(spark, f"{tmp_path}/plain")
+    maintenance.import_tables(folder.tables(), warehouse)
+    copy.publish(warehouse)
+    maintenance.merge_source(folder, warehouse)
+    with stopped_at(Location, "move_to", lambda _, target: str(target).endswith("plain/metadata")):
+        copy.publish(warehouse)
+    copy.publish(warehouse)
+
+    names = ["classifications", "metadata", "annotations"]
+    assert sorted(path.name for path in (tmp_path / "plain").iterdir()) == sorted(names)
+    assert_same_tables([spark.read.parquet(f"{tmp_path}/plain/{name}") for name in names], merged(odd)[0])
+    with pytest.raises(FileExistsError):
+        PlainCopy(spark, f"{tmp_path}/plain").publish(warehouse)
+
+
+def test_summary_of_plain_folders(spark, odd):
+    records, metadata, annotations = (plain.grouped(rows, *schemas.RECORD_KEYS.names) for rows in merged(odd)[0])
+    expected = [
+        dict(zip(schemas.RECORD_KEYS.names, key, strict=True))
+        | {"record_rows": len(records[key]), "metadata_rows": len(metadata[key])}
+        | plain.totals(annotations[key])
+        | {"updated_at": next((row["updated_at"] for row in records[key]), None)}
+        | {"finished_at": next((row["finished_at"] for row in metadata[key]), None)}
+        for key in records.keys() | metadata.keys() | annotations.keys()
+    ]
+    assert_same_rows(result_of(jobs.warehouse_publish_plain, spark, odd.path), expected)
+
+
+def erased(data):
+    """The three tables after the erasure, and the ids of the erased records."""
+    users = {request["user_id"] for request in data.rows("erasure_requests")} - {None}
+    ids = {row["id"] for row in data.stored[0] if row["user_id"] in users}
+    cleared = (["user_id", "user_group_id", "user_ip"], ["user_agent", "utc_offset", "user_language"], [])
+    pairs = zip(data.stored, map(dict.fromkeys, cleared), strict=True)
+    return [[row | nulls if row["id"] in ids else row for row in rows] for rows, nulls in pairs], ids
+
+
+def test_erasure(spark, data):
+    (classifications, metadata, annotations), ids = erased(data)
+    metadata, annotations = {row["id"]: row for row in metadata}, plain.grouped(annotations, "id")
+    blank = dict.fromkeys(schemas.METADATA.names)
+    expected = [
+        metadata.get(row["id"], blank) | row | plain.totals(annotations[row["id"],]) | {"erased": row["id"] in ids}
+        for row in classifications
+    ]
+    assert ids
+    assert_same_rows(result_of(jobs.warehouse_erase_users, spark, data.path), expected)
+
+
+def test_no_file_of_a_stopped_and_repeated_erasure_holds_an_identity(spark, odd, tmp_path):
+    folder, warehouse = TableFolder(spark, odd.path), Warehouse(spark, f"{tmp_path}/old")
+    maintenance.import_tables(folder.tables(), warehouse)
+    requests, root = folder.read("erasure_requests"), f"{tmp_path}/new"
+    with stopped_at(TableStore, "publish"):
+        erasure.erase_users(warehouse, requests, Warehouse(spark, root))
+    for _ in range(2):
+        erasure.erase_users(warehouse, requests, Warehouse(spark, root))
+    assert_same_tables(Warehouse(spark, root).tables(), erased(odd)[0])
+    assert spark.read.parquet(f"{root}/classifications").join(requests, "user_id").isEmpty()
+
+
+def test_changes_are_the_difference_of_two_exports(spark, odd, tmp_path):
+    def exported(data):
+        rows = export_rows_of(data.sql(EXPORT_ROWS))
+        return plain.grouped(rows, lambda row: json.dumps(row, sort_keys=True, default=str))
+
+    tables = dict(zip(["stored_classifications", "stored_metadata", "stored_annotations"], merged(odd)[0], strict=True))
+    texts = {name: odd.rows(name) for name in ("workflows", "workflow_contents")}
+    old, new = exported(odd), exported(Dataset.write(tmp_path, **tables, **texts))
+    expected = [row | {"change": "added"} for key in list(new) for row in new[key][len(old[key]) :]]
+    expected += [row | {"change": "removed"} for key in list(old) for row in old[key][len(new[key]) :]]
+    assert {row["change"] for row in expected} == {"added", "removed"}
+    assert_same_rows(export_rows_of(result_of(jobs.export_changes, spark, odd.path)), expected)
+
+
+def test_a_stopped_delivery_is_completed_once_and_the_next_is_empty(spark, odd, tmp_path):
+    folder, output = TableFolder(spark, odd.path), f"{tmp_path}/output"
+
+    def deliver():
+        return deliveries.deliver_changes(folder, folder, TableStore(spark, f"{tmp_path}/state"), output)
+
+    for after in (False, True):
+        with stopped_at(Location, "move_to", lambda _, target: str(target).endswith("delivery=1"), after=after):
+            deliver()
+    assert deliver().endswith("delivery=1")
+    assert read_export(spark, deliver(), schemas.EXPORT_CHANGES).isEmpty()
+    delivered = read_export(spark, output, schemas.EXPORT_CHANGES).where("change = 'added'").drop("change")
+    assert_same_rows(export_rows_of(delivered), export_rows_of(odd.sql(EXPORT_ROWS)))
+
+
 def reloaded(data):
     fresh = plain.tables([record for record in data.records if record["project_id"] == 3])
     return [[row for row in old if row["project_id"] != 3] + new for old, new in zip(data.stored, fresh, strict=True)]
@@ -161,7 +259,7 @@ def test_reload(spark, data):
             ids = [row["id"] for row in group]
             figures = {"row_count": len(ids), "records": len(set(ids)), "min_id": min(ids), "max_id": max(ids)}
             expected.append(group[0] | {"table_name": name} | figures)
-    assert_same_rows(jobs.warehouse_reload_project(spark, data.path), expected)
+    assert_same_rows(result_of(jobs.warehouse_reload_project, spark, data.path), expected)
 
 
 def test_reloading_twice_leaves_other_projects_files_alone(spark, odd, tmp_path):
