@@ -1,8 +1,9 @@
 """Link documents whose word shingles are similar, and group them into classes.
 
 Exact copies collapse into one set first. Chosen paths then give candidates, and every link is verified on the whole
-sets. Dense buckets that overlap form a *crowd*, which is compared in tiles of bounded size spread over the cluster. A
-tile reports a count and one partner per set, so a group of near copies never becomes a table of all its pairs.
+sets. Dense buckets that overlap form a *crowd*. Jaccard distance is a metric, so the sets within half the linking
+distance of a crowd's centre, its *core*, are all linked without being compared. The others are compared with the crowd
+in tiles of bounded size. A tile reports a count and one partner per set, so no group becomes a table of its pairs.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crowdtab.llm.chosen_path import find_candidates, least_agreement, sketch_matrix
-from crowdtab.llm.shingles import shingle_sets, similarities, sketch_of
+from crowdtab.llm.shingles import shingle_sets, similarities, similarity, sketch_of
 from crowdtab.llm.tables import broadcast_if_small, store
 from crowdtab.llm.words import bounded_batches, text_or_empty
 from crowdtab.operators.components import connected_components
@@ -76,7 +77,7 @@ def _classified(docs: DataFrame, settings: JoinSettings) -> DataFrame:
     examples = rows.where(F.col("size") > 0).select("node", "size", "sketch").dropDuplicates(["node"])
     sets = store(copies.join(examples, "node"))
 
-    links = store(_verified(texts, store(_tiles(sets, settings)), settings))
+    links = store(_links(texts, sets, settings))
     classes = connected_components(links.selectExpr("node AS a", "root AS b"))
     linked = links.groupBy("node").agg(F.sum("links").alias("links")).join(classes, "node")
     shared = sets.join(linked, "node", "left").where("copies > 1 OR links > 0")
@@ -109,29 +110,29 @@ def _sketched(texts: DataFrame, width: int) -> DataFrame:
     return texts.mapInArrow(sketch, "doc_id bigint, node bigint, high bigint, low bigint, size bigint, sketch binary")
 
 
-def _tiles(sets: DataFrame, settings: JoinSettings) -> DataFrame:
-    """Which sets stand on which side of which tile. Every candidate pair meets in exactly one tile."""
+def _links(texts: DataFrame, sets: DataFrame, settings: JoinSettings) -> DataFrame:
+    """Rows of a ``node``, some of its ``links`` (in documents) and a ``root`` that it is connected to.
+
+    Every candidate pair counts in exactly one place: in a core, in a tile of a crowd, or in the tile of its first set.
+    """
     candidates = find_candidates(sets, settings.threshold, settings.recall, settings.small_bucket)
     placed = store(sets.drop("high", "low").join(connected_components(candidates.dense), "node", "left"))
+    crowded, of_pairs = placed.dropna(), store(_pair_tiles(candidates.pairs, placed, settings.threshold))
+    shingled = store(_shingled(texts, crowded.select("node").union(of_pairs.select("node")), settings.width))
 
-    crowded = placed.where(F.col("component").isNotNull())
-    blocks = F.ceil(F.sum(F.col("size") + _SET_OVERHEAD) / settings.block_shingles).alias("blocks")
-    sized = attach(crowded, crowded.groupBy("component").agg(blocks), ["component"])
-    dealt = sized.withColumn("own", F.pmod("node", "blocks"))
-    of_crowds = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
-        F.array("component", F.least("own", "other"), F.greatest("own", "other")).alias("tile"),
-        (F.col("own") <= F.col("other")).alias("on_left"),
-        "node",
-        "copies",
-    )
+    visits = candidates.dense.groupBy(F.col("a").alias("node")).agg(F.count("*").alias("visits"))
+    members = store(_with_cores(crowded.join(visits, "node"), shingled, settings.threshold))
+    in_cores, of_crowds = _crowd_plan(members, settings.block_shingles)
+    return in_cores.union(_verified(of_crowds.unionByName(of_pairs).join(shingled, "node"), settings.threshold))
 
-    pairs = candidates.pairs
+
+def _pair_tiles(pairs: DataFrame, placed: DataFrame, threshold: float) -> DataFrame:
+    """A tile for each set with its greater partners, unless they are in one crowd."""
     for end in "ab":
         pairs = pairs.join(placed.toDF(*(end if name == "node" else f"{end}_{name}" for name in placed.columns)), end)
     apart = pairs.where(~F.coalesce(F.col("a_component") == F.col("b_component"), F.lit(False)))
     ends = "stack(2, true, a, a_copies, false, b, b_copies) AS (on_left, node, copies)"
-    of_pairs = _plausible(apart, settings.threshold).selectExpr("array(a) AS tile", ends)
-    return of_crowds.unionByName(of_pairs.distinct())
+    return _plausible(apart, threshold).selectExpr("array(a) AS tile", ends).distinct()
 
 
 def _plausible(pairs: DataFrame, threshold: float) -> DataFrame:
@@ -147,19 +148,66 @@ def _plausible(pairs: DataFrame, threshold: float) -> DataFrame:
     return alike.mapInArrow(compare, "a bigint, b bigint, a_copies bigint, b_copies bigint")
 
 
-def _verified(texts: DataFrame, tiles: DataFrame, settings: JoinSettings) -> DataFrame:
-    """Per tile and linked ``node``: its ``links`` there, in documents, and the ``root`` of what the tile connects."""
-    width, threshold = settings.width, settings.threshold
+def _shingled(texts: DataFrame, nodes: DataFrame, width: int) -> DataFrame:
+    """The whole sets of these nodes. All other texts stay where they are."""
 
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded_batches(batches):
             sets = [shingles.tobytes() for shingles in shingle_sets(batch["text"], width)]
             yield pa.record_batch({"node": batch["node"], "shingles": sets})
 
+    wanted = texts.join(broadcast_if_small(nodes), "node", "left_semi")
+    return wanted.select("node", "text").mapInArrow(shingle, "node bigint, shingles binary").dropDuplicates(["node"])
+
+
+def _with_cores(crowded: DataFrame, shingled: DataFrame, threshold: float) -> DataFrame:
+    """Each member of a crowd with ``in_core``. The ``centre`` is the member that was in most dense buckets."""
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in bounded_batches(batches, "shingles"):
+            pairs = zip(_sets_in(batch["shingles"]), _sets_in(batch["central"]))
+            in_core = pa.array([similarity(*pair) >= (1 + threshold) / 2 for pair in pairs])
+            yield batch.drop_columns(["shingles", "central"]).append_column("in_core", in_core)
+
+    centres = crowded.groupBy("component").agg(F.max(F.struct("visits", "node"))["node"].alias("centre"))
+    members = crowded.select("node", "component", "copies", "size").join(shingled, "node")
+    both = attach(members, centres.join(shingled.toDF("centre", "central"), "centre"), ["component"])
+    return both.mapInArrow(measure, f"{both.drop('shingles', 'central').schema.toDDL()}, in_core boolean")
+
+
+def _crowd_plan(members: DataFrame, block_shingles: int) -> tuple[DataFrame, DataFrame]:
+    """The links within cores, and tiles in which each block of a crowd's rim meets every block of that crowd."""
+    in_core = F.col("in_core")
+
+    def blocks(chosen: Column) -> Column:
+        return F.ceil(F.sum(F.when(chosen, F.col("size") + _SET_OVERHEAD).otherwise(0)) / block_shingles)
+
+    totals = members.groupBy("component").agg(
+        blocks(~in_core).alias("rim"),
+        blocks(in_core).alias("core"),
+        F.sum(F.when(in_core, F.col("copies"))).alias("core_copies"),
+    )
+    sized = attach(members, totals, ["component"])
+    own = F.when(in_core, F.col("rim") + F.pmod("node", "core")).otherwise(F.pmod("node", "rim"))
+    others = F.sequence(F.lit(0), F.col("rim") + F.when(in_core, 0).otherwise(F.col("core")) - 1)
+    dealt = sized.where(F.col("rim") > 0).select("*", own.alias("own"), F.explode(others).alias("other"))
+    tile = F.array("component", F.least("own", "other"), F.greatest("own", "other"))
+    return (
+        sized.where(in_core).selectExpr("node", "centre AS root", "core_copies - copies AS links"),
+        dealt.select(tile.alias("tile"), (F.col("own") <= F.col("other")).alias("on_left"), "node", "copies"),
+    )
+
+
+def _sets_in(column: pa.Array | pa.ChunkedArray) -> list[np.ndarray]:
+    return [np.frombuffer(content, np.uint64) for content in column.to_pylist()]
+
+
+def _verified(tiles: DataFrame, threshold: float) -> DataFrame:
+    """Compare the left sets of each tile with the right ones, or with each other if there are no right ones."""
+
     def verify(tile: pa.Table) -> pa.Table:
         nodes, copies, on_left = (tile[name].to_numpy() for name in ("node", "copies", "on_left"))
-        sets = [np.frombuffer(content, np.uint64) for content in tile["shingles"].to_pylist()]
-        left = np.flatnonzero(on_left)
+        sets, left = _sets_in(tile["shingles"]), np.flatnonzero(on_left)
         right = left if on_left.all() else np.flatnonzero(~on_left)
         linked = similarities([sets[i] for i in left], [sets[i] for i in right]) >= threshold
         rows, columns = np.nonzero(np.triu(linked, 1) if right is left else linked)
@@ -167,9 +215,7 @@ def _verified(texts: DataFrame, tiles: DataFrame, settings: JoinSettings) -> Dat
         links = np.bincount(ends.ravel(), copies[ends[::-1]].ravel(), len(nodes)).astype(np.int64)
         return pa.table({"node": nodes, "root": nodes[_roots(ends, len(nodes))], "links": links}).filter(links > 0)
 
-    wanted = texts.join(broadcast_if_small(tiles.select("node").distinct()), "node", "left_semi")
-    sets = wanted.select("node", "text").mapInArrow(shingle, "node bigint, shingles binary").dropDuplicates(["node"])
-    return tiles.join(sets, "node").groupBy("tile").applyInArrow(verify, "node bigint, root bigint, links bigint")
+    return tiles.groupBy("tile").applyInArrow(verify, "node bigint, root bigint, links bigint")
 
 
 def _roots(ends: np.ndarray, count: int) -> np.ndarray:

@@ -41,6 +41,11 @@ def sketch_of(shingles: np.ndarray) -> np.ndarray:
     return (least >> 1).astype(np.uint16)
 
 
+def similarity(left: np.ndarray, right: np.ndarray) -> float:
+    shared = len(np.intersect1d(left, right, assume_unique=True))
+    return shared / (len(left) + len(right) - shared)
+
+
 def similarities(left: Sequence[np.ndarray], right: Sequence[np.ndarray]) -> np.ndarray:
     """The exact Jaccard similarity of each left set with each right one, as a product of incidence matrices."""
     sizes = np.array([len(shingles) for shingles in (*left, *right)])
