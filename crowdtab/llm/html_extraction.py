@@ -55,8 +55,8 @@ def extract_main_text(pages: DataFrame, min_votes: int = 2, min_share: float = 0
             batch = batch.drop_columns("html").append_column("text", pa.array(texts, pa.string()))
             yield batch.append_column("path", pa.array(paths, pa.string()))
 
-    winners = store(host_paths(pages, min_votes, min_share)).withColumnRenamed("host", "of_host")
-    guided = look_up(_with_host(pages), F.col("host"), winners, F.col("page_id")).drop("host")
+    winners = store(host_paths(pages, min_votes, min_share))
+    guided = look_up(_with_host(pages), winners, "host").drop("host")
     schema = guided.drop("html").schema.toDDL() + ", text string, path string"
     return guided.mapInArrow(extract, schema).select(
         "page_id",

@@ -39,23 +39,26 @@ class Mix:
     docs: DataFrame
     sizes: DataFrame
     thresholds: DataFrame
+    shares: tuple[float, ...]
     seed: int
 
     def report(self, share: float) -> DataFrame:
         """Per input row: ``doc_id``, ``size``, ``source_size``, ``target``, ``taken``, ``copies`` and ``source``."""
-        rows = look_up(self.sizes, F.col("source"), self._thresholds_of(share), F.col("hash"))
+        rows = look_up(self.sizes, self._thresholds_of(share), "source")
         taken = (F.col("size") * _copies()).alias("taken")
         return rows.select("doc_id", "size", "source_size", "target", taken, _copies().alias("copies"), "source")
 
     def documents(self, share: float) -> DataFrame:
         """The mix itself: each input row, with all its columns, as often as it is taken."""
         packed = self.docs.select(F.struct("*").alias("row"), "source", _hash(self.seed))
-        rows = look_up(packed, F.col("source"), self._thresholds_of(share), F.col("hash"))
+        rows = look_up(packed, self._thresholds_of(share), "source")
         return rows.select("row", F.explode(F.array_repeat(F.lit(0), _copies().cast("int")))).select("row.*")
 
     def _thresholds_of(self, share: float) -> DataFrame:
+        if share not in self.shares:
+            raise ValueError(f"the mix was planned for the shares {self.shares} only")
         chosen = self.thresholds.where(F.col("share") == float(share))
-        return chosen.select(F.col("source").alias("of_source"), "source_size", "target", "repeats", "threshold")
+        return chosen.select("source", "source_size", "target", "repeats", "threshold")
 
 
 def plan_mix(docs: DataFrame, weight: Column, shares: Sequence[float], max_repeats: int = 1, seed: int = 0) -> Mix:
@@ -85,7 +88,7 @@ def plan_mix(docs: DataFrame, weight: Column, shares: Sequence[float], max_repea
             break
     nearer_with_it = (2 * F.col("missing") > F.col("bucket_size")).cast("bigint")
     thresholds = boundaries.withColumn("threshold", F.shiftleft(F.col("bucket") + nearer_with_it, shift))
-    return Mix(docs, sizes, thresholds, seed)
+    return Mix(docs, sizes, thresholds, tuple(shares), seed)
 
 
 def _hash(seed: int) -> Column:

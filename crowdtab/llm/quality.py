@@ -78,7 +78,7 @@ def judge_quality(docs: DataFrame, vocabularies: Mapping[str, Path], rules: Qual
 
     judged = measured
     for name, group in _groups().items():
-        judged = look_up(judged, group, bands.toDF(f"{name}_group", f"{name}_bands"), F.col("doc_id"))
+        judged = look_up(judged.withColumn("group", group), bands.toDF("group", f"{name}_bands"), "group")
     own = F.coalesce("language_bands", "script_bands")
     beyond = (F.when(~F.col(name).between(own[name]["low"], own[name]["high"]), name) for name in measures)
     judged = judged.withColumn("outside", F.array_compact(F.array(*beyond)))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from crowdtab.operators.groups import attach
 from crowdtab.scratch import materialize
 from crowdtab.session import overridden
 
@@ -24,28 +25,15 @@ def store(rows: DataFrame) -> DataFrame:
         return materialize(rows)
 
 
-def is_small(table: DataFrame) -> bool:
-    """Whether a stored table, measured now, may be broadcast."""
-    row_bytes = F.octet_length(F.to_json(F.struct("*"))) + _ROW_OVERHEAD_BYTES
-    return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= _BROADCAST_BYTES
-
-
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """A stored table, marked for broadcast if it is measured to be small. Otherwise joins shuffle it."""
-    return F.broadcast(table) if is_small(table) else table
-
+    row_bytes = F.octet_length(F.to_json(F.struct("*"))) + _ROW_OVERHEAD_BYTES
+    return F.broadcast(table) if (table.agg(F.sum(row_bytes)).first()[0] or 0) <= _BROADCAST_BYTES else table
 
-def look_up(rows: DataFrame, key: Column, table: DataFrame, spread_by: Column, salts: int = 256) -> DataFrame:
-    """Left join to a stored table with one row per ``key``, which is its first column. Null matches null.
 
-    A table too large to broadcast is replicated ``salts`` times, and the rows of a hot key are spread over the copies.
-    """
-    matches = key.eqNullSafe(table[0])
-    if is_small(table):
-        return rows.join(F.broadcast(table), matches, "left").drop(table[0])
-    copies = table.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    salted = F.pmod(F.hash(spread_by), F.lit(salts)) == copies["salt"]
-    return rows.join(copies, matches & salted, "left").drop(table[0], copies["salt"])
+def look_up(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """Left join to a stored table with one row per ``key``. Null matches null, and a hot key is split."""
+    return attach(rows, broadcast_if_small(table), [key], "left")
 
 
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
