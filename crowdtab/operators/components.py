@@ -10,28 +10,32 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crowdtab.scratch import materialize
+from crowdtab.scratch import materialize, materialize_measured
 
 # How many Arrow batches of edges a task contracts at once: a million edges with Spark's default batch size.
 _BATCHES_AT_ONCE = 100
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, last_pass_edges: int = 200_000) -> DataFrame:
     """``node`` and ``component`` for every node that ``edges`` (bigint columns ``a`` and ``b``) links to another.
 
     A component is named after one of its nodes. In each pass, every task finds out what its own edges connect, and
     every node merges into the node with the lowest hash that some task connected it to. That shrinks the graph by at
-    least a constant factor whatever its shape, so even a long chain takes few passes, each cheaper than the last.
+    least a constant factor whatever its shape, so even a long chain takes few passes, each cheaper than the last. Once
+    ``last_pass_edges`` or fewer are left, one task finishes them, which spares the many tiny passes at the end.
     """
     merges = []
-    edges = materialize(_simple(edges))
-    while not edges.isEmpty():
-        merges.append(materialize(_merge_targets(edges, seed=len(merges))))
+    edges, left = materialize_measured(_simple(edges), edges=F.count("*"))
+    while left.edges > last_pass_edges:
+        seed = len(merges)
+        lowest = F.min_by("target", F.xxhash64("target", F.lit(seed))).alias("component")
+        merges.append(materialize(_offers(edges, seed, _BATCHES_AT_ONCE).groupBy("node").agg(lowest)))
         for end in ("a", "b"):
             edges = edges.join(merges[-1].toDF(end, "target"), end).drop(end).withColumnRenamed("target", end)
-        edges = materialize(_simple(edges))
+        edges, left = materialize_measured(_simple(edges), edges=F.count("*"))
 
-    components = merges.pop() if merges else edges.toDF("node", "component")
+    components = materialize(_offers(edges.coalesce(1), len(merges), None)) if left.edges else edges
+    components = components.toDF("node", "component")
     for merge in reversed(merges):
         followed = merge.join(components.toDF("component", "final"), "component", "left")
         components = followed.select("node", F.coalesce("final", "component").alias("component"))
@@ -43,10 +47,12 @@ def _simple(edges: DataFrame) -> DataFrame:
     return proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
-def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
+def _offers(edges: DataFrame, seed: int, batches_at_once: int | None) -> DataFrame:
+    """For each chunk of edges and ``node`` in it, the ``target`` of lowest hash that the chunk connects it to."""
+
     # Nested, so that it travels with the tasks and executors need not have this package installed.
     def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        while chunk := list(islice(batches, _BATCHES_AT_ONCE)):
+        while chunk := list(islice(batches, batches_at_once)):
             a, b, hash_a, hash_b = (column.to_numpy() for column in pa.Table.from_batches(chunk).columns)
             nodes, first, ends = np.unique(np.concatenate([a, b]), return_index=True, return_inverse=True)
             by_hash = np.argsort(np.concatenate([hash_a, hash_b])[first])
@@ -61,5 +67,4 @@ def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
             yield pa.record_batch({"node": nodes, "target": nodes[roots]})
 
     hashed = edges.select("a", "b", *(F.xxhash64(end, F.lit(seed)).alias(f"hash_{end}") for end in "ab"))
-    offers = hashed.mapInArrow(contract, "node bigint, target bigint")
-    return offers.groupBy("node").agg(F.min_by("target", F.xxhash64("target", F.lit(seed))).alias("component"))
+    return hashed.mapInArrow(contract, "node bigint, target bigint")

@@ -39,14 +39,16 @@ def joined_sets(links):
 
 
 @pytest.mark.parametrize("batch_rows", ["10000", "2"], ids=["edges seen together", "edges seen in small pieces"])
-def test_components_of_a_chain_a_star_and_scraps(spark, batch_rows):
+@pytest.mark.parametrize("last_pass_edges", [0, 1000])
+def test_components_of_a_chain_a_star_and_scraps(spark, batch_rows, last_pass_edges):
     generator = random.Random(1)
     nodes = generator.sample(range(-(2**61), 2**61), 3000)
     links = [*pairwise(nodes[:1500]), *((nodes[1500], node) for node in nodes[1501:2300])]
     links += [tuple(generator.sample(nodes[2300:], 2)) for _ in range(300)]
     a, b = zip(*links, *links[:50], (7, 7), (8, None), strict=True)
     with overridden(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows}):
-        assert sets_by("component", "node", connected_components(table(spark, a=a, b=b))) == joined_sets(links)
+        components = connected_components(table(spark, a=a, b=b), last_pass_edges)
+        assert sets_by("component", "node", components) == joined_sets(links)
 
 
 def test_point_clusters(spark):
