@@ -22,7 +22,9 @@ from crowdtab.llm.words import Words, bounded_batches, text_or_empty
 
 _BINS_PER_UNIT = 200
 _OPEN = float("inf")
-# How far a band reaches at least, below the lower and above the upper quartile.
+# How far a band reaches at least, below the lower and above the upper quartile. Measures of long texts scatter less,
+# so beyond so many words these margins shrink with the root of the length, down to a share of themselves.
+_SHORT_WORDS, _NARROWEST = 100, 0.35
 _LEAST_MARGINS = {"chars_per_token": (0.4, 0.8), "fallback_share": (_OPEN, 0.05), "token_entropy": (2.0, _OPEN)}
 
 
@@ -80,7 +82,7 @@ def judge_quality(docs: DataFrame, vocabularies: Mapping[str, Path], rules: Qual
     for name, group in _groups().items():
         judged = look_up(judged.withColumn("group", group), bands.toDF("group", f"{name}_bands"), "group")
     own = F.coalesce("language_bands", "script_bands")
-    beyond = (F.when(~F.col(name).between(own[name]["low"], own[name]["high"]), name) for name in measures)
+    beyond = (F.when(~_in_band(F.col(name), own[name], kind, rules.fence), name) for name, kind in measures.items())
     judged = judged.withColumn("outside", F.array_compact(F.array(*beyond)))
     kept = ~F.col("base_failed") & (F.size("outside") == 0)
     return judged.select("doc_id", *COUNTS, "base_failed", kept.alias("kept"), "outside", "script", *measures)
@@ -95,8 +97,15 @@ def _groups() -> dict[str, Column]:
     return {"language": F.concat("script", F.lit(":"), "lang"), "script": F.col("script")}
 
 
+def _in_band(value: Column, quartiles: Column, kind: str, fence: float) -> Column:
+    lower, upper = quartiles["lower"], quartiles["upper"]
+    width = F.greatest(F.sqrt(_SHORT_WORDS / F.greatest("n_words", F.lit(_SHORT_WORDS))), F.lit(_NARROWEST))
+    below, above = (F.greatest(fence * (upper - lower), least * width) for least in _LEAST_MARGINS[kind])
+    return value.between(lower - below, upper + above)
+
+
 def _bands(measured: DataFrame, measures: Mapping[str, str], rules: QualityRules) -> DataFrame:
-    """Per ``group``, a map from measure to band. Quartiles come from fine histograms over all documents."""
+    """Per ``group``, a map from measure to quartiles. They come from fine histograms over all documents."""
     bins = F.create_map(*(x for name in measures for x in (F.lit(name), F.round(F.col(name) * _BINS_PER_UNIT))))
     values = measured.select(F.explode(F.array_compact(F.array(*_groups().values()))).alias("group"), *measures)
     binned = values.select("group", F.explode(bins).alias("measure", "bin"))
@@ -106,8 +115,6 @@ def _bands(measured: DataFrame, measures: Mapping[str, str], rules: QualityRules
     everything, so_far = (F.sum("count").over(window) for window in (whole, whole.orderBy("bin")))
     placed = histogram.withColumns({"all": everything, "reached": so_far / everything})
     lower, upper = (F.min(F.when(F.col("reached") >= share, F.col("bin"))) / _BINS_PER_UNIT for share in (0.25, 0.75))
-    least = F.create_map(*(F.lit(x) for name, kind in measures.items() for x in (name, list(_LEAST_MARGINS[kind]))))
-    below, above = (F.greatest(rules.fence * (upper - lower), least[F.col("measure")][side]) for side in (0, 1))
-    band = F.struct((lower - below).alias("low"), (upper + above).alias("high"))
+    band = F.struct(lower.alias("lower"), upper.alias("upper"))
     bands = placed.where(F.col("all") >= rules.min_documents).groupBy("group", "measure").agg(band.alias("band"))
     return bands.groupBy("group").agg(F.map_from_entries(F.collect_list(F.struct("measure", "band"))).alias("bands"))
