@@ -73,9 +73,8 @@ def _node() -> Column:
 def _classified(docs: DataFrame, settings: JoinSettings) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("bigint"), _node(), text_or_empty())
     rows = store(_sketched(texts, settings.width))
-    copies = rows.groupBy("high", "low").agg(F.min("node").alias("node"), F.count("*").alias("copies"))
-    examples = rows.where(F.col("size") > 0).select("node", "size", "sketch").dropDuplicates(["node"])
-    sets = store(copies.join(examples, "node"))
+    shared_by_copies = (F.min(name).alias(name) for name in ("node", "size", "sketch"))
+    sets = store(rows.where("size > 0").groupBy("high", "low").agg(*shared_by_copies, F.count("*").alias("copies")))
 
     links = store(_links(texts, sets, settings))
     classes = connected_components(links.selectExpr("node AS a", "root AS b"))
