@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Collection, Iterable, Iterator
-from itertools import groupby
+from itertools import groupby, starmap
 from operator import itemgetter
 
 import pyarrow as pa
@@ -21,6 +21,7 @@ _SPAN = pa.struct({"start": pa.int64(), "stop": pa.int64()})
 _PARTS = pa.schema(
     {
         "conv_id": pa.int64(),
+        "section": pa.int64(),
         "part": pa.int64(),
         "text": pa.string(),
         "loss_spans": pa.list_(_SPAN),
@@ -38,6 +39,7 @@ _DIGESTS = pa.schema(
         "escaped_turns": pa.int64(),
     }
 )
+_SECTION_BITS = 12
 _BATCH_CHARS, _BATCH_ROWS = 4 * 2**20, 10_000
 
 
@@ -49,48 +51,46 @@ def format_conversations(
 ) -> DataFrame:
     """Render ``turns`` (``conv_id``, ``turn``, ``role``, ``text``) as ``text`` with the ``loss_spans`` to train on.
 
-    A span is the code points ``start`` to ``stop`` of one text of a trained role. Turns are rendered, reparsed and
-    escaped where they lie, so that work is even however long a conversation is. They are then streamed in order into
-    rows numbered by ``part``, which end after the turn that reaches ``part_chars``: no conversation is held whole.
+    A span is the code points ``start`` to ``stop`` of one text of a trained role. An ordinary conversation is one row.
+    A very long one is spread over tasks by ``section``, a range of 4,096 turn numbers, and a ``part`` of a section ends
+    with the turn that reaches ``part_chars``. Its text is that of its rows in the order of these two.
 
     A null role or text is empty, and a null ``conv_id`` is one conversation. Null turn numbers come last, ties are
-    ordered by their rendered text, and repeated rows are repeated turns. A long text is never cut. Other columns play
+    ordered by role and text, and repeated rows are repeated turns. A long text is never cut. Other columns play
     no part, and an empty table gives no rows.
     """
 
-    def render(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in bounded_batches(batches):
-            texts, levels = zip(*map(template.render, batch["role"].to_pylist(), batch["text"].to_pylist()))
-            yield pa.record_batch({"conv_id": batch["conv_id"], "turn": batch["turn"], "text": texts, "level": levels})
-
     def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        for conv_id, rows in groupby(_rows(batches), itemgetter("conv_id")):
+        for (conv_id, section), rows in groupby(_rows(batches), itemgetter("conv_id", "section")):
             for number, run in enumerate(_runs(rows, part_chars)):
-                text = "".join(row["text"] for row in run)
+                source = [(row["role"], row["text"]) for row in run]
+                rendered, levels = zip(*starmap(template.render, source))
+                text = "".join(rendered)
                 parsed = template.parse(text)
-                if len(parsed) != len(run):
+                if [turn[:2] for turn in parsed] != source:
                     raise GrammarError(f"the turns of conversation {conv_id} run into each other")
                 yield {
                     "conv_id": conv_id,
+                    "section": section,
                     "part": number,
                     "text": text,
                     "loss_spans": [(turn.start, turn.stop) for turn in parsed if turn.role in trained_roles],
-                    "escaped_turns": sum(row["level"] > 0 for row in run),
+                    "escaped_turns": sum(level > 0 for level in levels),
                 }
 
     keys = [F.col(name).cast("bigint") for name in ("conv_id", "turn")]
     given = turns.select(*keys, text_or_empty("role"), text_or_empty())
-    rendered = given.mapInArrow(render, "conv_id bigint, turn bigint, text string, level bigint")
-    ordered = rendered.repartition("conv_id").sortWithinPartitions("conv_id", F.asc_nulls_last("turn"), "text")
+    dealt = given.withColumn("section", F.shiftright("turn", _SECTION_BITS)).repartition("conv_id", "section")
+    ordered = dealt.sortWithinPartitions("conv_id", F.asc_nulls_last("turn"), "role", "text")
     return ordered.mapInArrow(lambda batches: _batches(parts(batches), _PARTS), from_arrow_schema(_PARTS))
 
 
-def read_back(formatted: DataFrame, template: ChatTemplate = CHATML, in_order: bool = False) -> DataFrame:
+def read_back(formatted: DataFrame, template: ChatTemplate = CHATML) -> DataFrame:
     """Parse formatted conversations and digest them, to audit them against their source.
 
     ``turns_sha256`` covers role, line feed, text and line feed of each of the ``n_turns``. ``loss_sha256`` and
-    ``loss_chars`` cover the unescaped text under the loss spans. ``in_order`` spares a shuffle where the rows come
-    straight from :func:`format_conversations`.
+    ``loss_chars`` cover the unescaped text under the loss spans. SHA-256 cannot be split, so the parts of a
+    conversation stream through one task, one at a time.
     """
 
     def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
@@ -109,10 +109,9 @@ def read_back(formatted: DataFrame, template: ChatTemplate = CHATML, in_order: b
             hashes = {"turns_sha256": of_turns.hexdigest(), "loss_sha256": of_loss.hexdigest()}
             yield {"conv_id": conv_id} | hashes | counts
 
-    formatted = formatted.select(*_PARTS.names)
-    if not in_order:
-        formatted = formatted.repartition("conv_id").sortWithinPartitions("conv_id", "part")
-    return formatted.mapInArrow(lambda batches: _batches(digests(batches), _DIGESTS), from_arrow_schema(_DIGESTS))
+    dealt = formatted.select(*_PARTS.names).repartition("conv_id")
+    ordered = dealt.sortWithinPartitions("conv_id", F.asc_nulls_last("section"), "part")
+    return ordered.mapInArrow(lambda batches: _batches(digests(batches), _DIGESTS), from_arrow_schema(_DIGESTS))
 
 
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:

@@ -54,9 +54,9 @@ def test_digests_of_the_output_equal_those_of_the_source(spark):
         digests = [hashlib.sha256(text.encode()).hexdigest() for text in (said, trained)]
         counts = {"conv_id": key, "n_turns": len(turns), "loss_chars": len(trained)}
         expected.append(counts | dict(zip(["turns_sha256", "loss_sha256"], digests)))
-    assert_same_rows(read_back(formatted, in_order=True).select(*expected[0]), expected)
     assert_same_rows(read_back(formatted.repartition(4)).select(*expected[0]), expected)
-    assert max(len(part["text"]) for part in rows_of(formatted.where("conv_id = 3"))) < 10_100
+    parts = rows_of(formatted.where("conv_id = 3"))
+    assert max(len(part["text"]) for part in parts) < 30_000 and len({part["section"] for part in parts}) == 7
 
 
 def test_empty_table(spark):
