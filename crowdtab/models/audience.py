@@ -71,8 +71,8 @@ def recommend_projects(memberships: DataFrame, count: int = 3, popularity_weight
 
     A project scores by how often a walk from one of the user's projects to a random member of it, and on to a
     random project of that member, ends there. A little plain popularity breaks ties and serves users whose projects
-    lead nowhere. Users with the same set of projects are scored once, and the model has a row per two projects, so
-    only the final join grows with the number of users.
+    lead nowhere. Users with the same set of projects are scored once, against every project; the model has a row per
+    two projects.
     """
     users = materialize(
         memberships.dropna(subset=["user_id", "project_id"])

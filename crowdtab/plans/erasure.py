@@ -18,7 +18,7 @@ _ORIGIN_MARK = "erased_from"
 
 def erased_ids(classifications: DataFrame, requests: DataFrame) -> DataFrame:
     """``id`` and ``erased`` (true) of the records whose user is in any request."""
-    users = requests.select("user_id").dropna().distinct()
+    users = requests.select(F.col("user_id").cast("bigint")).dropna().distinct()
     return attach(classifications, users, ["user_id"], "left_semi").select("id", F.lit(True).alias("erased")).distinct()
 
 
