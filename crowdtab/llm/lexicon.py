@@ -20,6 +20,9 @@ from crowdtab.llm.words import Words, bounded_batches
 
 HEAD_BYTES = 24 * 2**20
 
+# Joining fewer occurrences than this is cheaper than sending their word to every executor.
+_LEAST_HEAD_COUNT = 3
+
 
 def word_counts(texts: DataFrame, split: Callable[[pa.Array], Words], *subsets: str) -> DataFrame:
     """``word`` and ``count`` over the column ``text``, summed within each batch before the shuffle.
@@ -42,11 +45,11 @@ def word_counts(texts: DataFrame, split: Callable[[pa.Array], Words], *subsets:
 
 def broadcast_head(lexicon: DataFrame, value_bytes: Column, max_bytes: int) -> Broadcast[pa.Table]:
     """The most frequent words of a stored lexicon that, with their values, are measured to fit ``max_bytes``."""
-    level = F.floor(4 * F.log2("count"))
-    volumes = lexicon.groupBy(level).agg(F.sum(F.octet_length("word") + value_bytes + 4))
+    frequent, level = lexicon.where(F.col("count") >= _LEAST_HEAD_COUNT), F.floor(4 * F.log2("count"))
+    volumes = frequent.groupBy(level).agg(F.sum(F.octet_length("word") + value_bytes + 4))
     levels = sorted(volumes.collect(), reverse=True)
     fitting = [row[0] for row, total in zip(levels, accumulate(row[1] for row in levels)) if total <= max_bytes]
-    head = lexicon.where(level.isin(fitting)).drop("count").toArrow().combine_chunks()
+    head = frequent.where(level.isin(fitting)).drop("count").toArrow().combine_chunks()
     return lexicon.sparkSession.sparkContext.broadcast(head)
 
 
