@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from crowdtab import schemas
-from crowdtab.functions.expressions import all_of, bind, last_of_each_key
+from crowdtab.functions.expressions import all_of, bind, bind_text, last_of_each_key
 from crowdtab.functions.json_values import (
     BOOLEAN,
     ID,
@@ -108,7 +108,7 @@ def read_metadata(text: Column) -> Column:
 
 def read_annotations(text: Column) -> Column:
     """All annotations of a list of entries in the order written, as structs of ``schemas.ANNOTATION_FIELDS``."""
-    return _annotations(from_json(_ANNOTATIONS.check(text), _PARSED_ANNOTATIONS))
+    return bind_text(_ANNOTATIONS.check(text), lambda checked: _annotations(from_json(checked, _PARSED_ANNOTATIONS)))
 
 
 def is_refused_entry(entry: Column) -> Column:
@@ -144,8 +144,12 @@ def message_fault(payload: Column) -> Column:
 
 def _from_object(text: Column, fields: str, convert: Callable[[Column], Column]) -> Column:
     """Parse and convert an object. Text that the parser gives up on is refused rather than read in part."""
-    parsed = from_json(text, f"{fields}, unparsed string", columnNameOfCorruptRecord="unparsed")
-    return bind(parsed, lambda found: F.when(found["unparsed"].isNull(), convert(found)))
+
+    def converted(checked: Column) -> Column:
+        parsed = from_json(checked, f"{fields}, unparsed string", columnNameOfCorruptRecord="unparsed")
+        return bind(parsed, lambda found: F.when(found["unparsed"].isNull(), convert(found)))
+
+    return bind_text(text, converted)
 
 
 def _metadata(parsed: Column) -> Column:

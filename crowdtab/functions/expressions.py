@@ -18,6 +18,14 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.aggregate(F.array(), value, lambda kept, _: kept, lambda bound: body(bound))
 
 
+def bind_text(text: Column, body: Callable[[Column], Column]) -> Column:
+    """Like :func:`bind`, but quicker to plan where both sides are deep.
+
+    Spark resolves one level of lambdas in each pass over a plan. Knowing the type, it resolves both sides at once.
+    """
+    return F.aggregate(F.array(F.lit(0)), F.lit(""), lambda _, __: text, lambda bound: body(bound))
+
+
 def all_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.and_, conditions)
 

@@ -11,7 +11,7 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from crowdtab.functions.expressions import bind
+from crowdtab.functions.expressions import bind, bind_text
 
 UNESCAPED = r'[^"\\\x00-\x1f]'
 # Choices are atomic and repeated groups possessive, so long texts cost neither backtracking nor stack.
@@ -41,7 +41,7 @@ def within_limits(text: Column, is_json: Callable[[Column], Column]) -> Column:
         return F.when(F.regexp_count(flat, F.lit(r"[\[{]")) >= _DEEPEST, _shallow(flat, is_json)).otherwise(flat)
 
     rare = (F.octet_length(text) > 2 * _DEEPEST) | text.rlike(r"\d[eE]|\d{19}")
-    return F.when(rare, bind(F.array_join(F.transform(_tokens(text), eased), ""), rewritten)).otherwise(text)
+    return F.when(rare, bind_text(F.array_join(F.transform(_tokens(text), eased), ""), rewritten)).otherwise(text)
 
 
 def with_long_strings(derived: Column, text: Column) -> Column:
@@ -84,7 +84,7 @@ def _as_decimal(number: Column) -> Column:
             ),
         )
 
-    return F.concat(sign, bind(F.ltrim(F.concat(whole, fraction), F.lit("0")), written))
+    return F.concat(sign, bind_text(F.ltrim(F.concat(whole, fraction), F.lit("0")), written))
 
 
 def _shallow(text: Column, is_json: Callable[[Column], Column]) -> Column:

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from crowdtab.functions.expressions import bind
+from crowdtab.functions.expressions import bind, bind_text
 from crowdtab.functions.json_limits import (
     NO_LIMITS,
     NUMBER_PATTERN,
@@ -48,8 +48,8 @@ class Shape:
         The few texts that do not match as they are get a second try in normal form, which has no escaped, repeated
         or ignored keys, and whole numbers written as such.
         """
-        normal_form = text_of(bind(parse_json(text), self.trimmed), text)
-        second_try = bind(normal_form, lambda form: F.when(self.matches(form), form))
+        normal_form = bind_text(_eased(text), lambda eased: F.to_json(bind(_parse_whole(eased), self.trimmed)))
+        second_try = bind_text(normal_form, lambda form: F.when(self.matches(form), _restored(form, text)))
         return F.when(self.matches(text), text).otherwise(second_try)
 
     def trimmed(self, value: Column) -> Column:
@@ -146,12 +146,12 @@ def parse_json(text: Column) -> Column:
 
     Very long strings have stand-ins in the VARIANT, which :func:`text_of` resolves.
     """
-    return bind(within_limits(text, lambda part: F.try_parse_json(part).isNotNull()), _parse_whole)
+    return bind_text(_eased(text), _parse_whole)
 
 
 def text_of(value: Column, source: Column) -> Column:
     """The JSON text of a VARIANT that was derived from :func:`parse_json` of ``source``."""
-    return texts_of(F.array(value), source)[0]
+    return _restored(F.to_json(value), source)
 
 
 def texts_of(values: Column, source: Column) -> Column:
@@ -164,6 +164,14 @@ def from_json(text: Column, schema: str, **options: str) -> Column:
     return F.from_json(text, schema, NO_LIMITS | options)
 
 
+def _eased(text: Column) -> Column:
+    return within_limits(text, lambda part: F.try_parse_json(part).isNotNull())
+
+
+def _restored(derived: Column, source: Column) -> Column:
+    return with_long_strings(F.array(derived), source)[0]
+
+
 def _parse_whole(text: Column) -> Column:
     """A text that is within the parser's limits as a VARIANT, or null.
 
