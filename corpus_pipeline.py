@@ -15,7 +15,7 @@ from crowdtab.llm.vocabularies import vocabulary_path
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove every row with the id of a document that is predicted toxic. Null and empty texts hold no toxic term."""
+    """Remove the rows that are predicted toxic. Clean rows with the same or no id stay, as do null and empty texts."""
     verdicts = queries.toxicity_verdicts(docs, queries.read_table(spark, sf_dir, "labels"))
     return without(docs, verdicts.where(F.col("predicted") == 1))
 

@@ -36,10 +36,17 @@ def look_up(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
     return attach(rows, broadcast_if_small(table), [key], "left")
 
 
+def text_hash() -> Column:
+    """Tells apart the rows that share a ``doc_id`` or have none."""
+    return F.xxhash64("text").alias("text_hash")
+
+
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The rows of ``docs``, with all their columns, whose ``doc_id`` is not in ``rejected``."""
-    ids = broadcast_if_small(store(rejected.select("doc_id")))
-    return docs.join(ids, docs["doc_id"].eqNullSafe(ids["doc_id"]), "left_anti")
+    """The rows of ``docs``, with all their columns, whose ``doc_id`` and :func:`text_hash` are not in ``rejected``."""
+    keys = store(rejected.select(F.struct("doc_id", "text_hash").alias("key")).distinct())
+    key = F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), text_hash())
+    rows = docs.select(F.struct("*").alias("row"), key.alias("key"))
+    return rows.join(broadcast_if_small(keys), "key", "left_anti").select("row.*")
 
 
 def id_remainder(folds: int) -> Column:

@@ -18,12 +18,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from crowdtab.llm.neighbour_votes import NeighbourVotes
-from crowdtab.llm.tables import store
+from crowdtab.llm.tables import store, text_hash
 from crowdtab.llm.words import Words, bounded_batches, lists_of, text_or_empty
 
 _TERMS = pa.list_(pa.string())
 _NEIGHBOURS = pa.list_(pa.struct({"doc_id": pa.int64(), "cosine": pa.float64(), "toxic": pa.float64()}))
-_SCORES = pa.schema({"doc_id": pa.int64(), "score": pa.float64(), "terms": _TERMS, "neighbours": _NEIGHBOURS})
+_KEYS = {"doc_id": pa.int64(), "text_hash": pa.int64()}
+_SCORES = pa.schema(_KEYS | {"score": pa.float64(), "terms": _TERMS, "neighbours": _NEIGHBOURS})
 
 
 @dataclass(frozen=True)
@@ -50,9 +51,10 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, settings: ToxicitySetting
 
     Labels that are null or have no document are ignored, and of repeated labels the highest counts. Without any, all
     scores are 0.5. Tied neighbours are taken in the order of their terms. Long texts are read whole, and repeated rows
-    each come back. Other columns play no part, and an empty table gives no rows.
+    each come back; ``text_hash`` tells apart those that share an id or have none. Other columns play no part, and an
+    empty table gives no rows.
     """
-    texts = docs.select(F.col("doc_id").cast("bigint"), text_or_empty())
+    texts = docs.select(F.col("doc_id").cast("bigint"), text_hash(), text_or_empty())
     known = labels.select(F.col("doc_id").cast("bigint"), (F.col("toxic").cast("int") > 0).alias("toxic")).dropna()
     distinct = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     sample = F.broadcast(store(distinct.orderBy(F.xxhash64("doc_id")).limit(settings.max_examples)))
@@ -73,7 +75,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, settings: ToxicitySetting
                     verdicts[key] = *model.judge(terms, counts), names[terms[model.idf[terms] > 0]].tolist()
                 rows.append(verdicts[key])
             scores, neighbours, matched = zip(*rows)
-            yield pa.record_batch([batch["doc_id"], scores, matched, neighbours], _SCORES)
+            yield pa.record_batch([*(batch[name] for name in _KEYS), scores, matched, neighbours], _SCORES)
 
     return vectors.mapInArrow(judge, from_arrow_schema(_SCORES))
 
@@ -123,9 +125,9 @@ def _term_counts(texts: DataFrame, vocabulary: pa.Array) -> DataFrame:
         for batch in bounded_batches(batches):
             terms, counts = _term_frequencies(batch["text"], vocabulary)
             vector = {"terms": lists_of(terms.codes, terms.offsets), "counts": lists_of(counts, terms.offsets)}
-            yield pa.record_batch({"doc_id": batch["doc_id"]} | vector)
+            yield pa.record_batch({name: batch[name] for name in _KEYS} | vector)
 
-    return texts.mapInArrow(count, "doc_id bigint, terms array<int>, counts array<int>")
+    return texts.mapInArrow(count, "doc_id bigint, text_hash bigint, terms array<int>, counts array<int>")
 
 
 def _idf(vectors: DataFrame, n_terms: int) -> np.ndarray:

@@ -40,6 +40,16 @@ def test_stages(spark, tmp_path):
     assert decoded == Counter((row["doc_id"], row["text"] or "") for row in mixed)
 
 
+def test_a_clean_text_outlives_a_toxic_one_with_the_same_id_or_none(spark, tmp_path):
+    rows = [(key, f"{prose(key)} {'grobnik' * (key % 5 == 0)}", "en", "web") for key in range(100)]
+    table(spark, [(key, int(key % 5 == 0)) for key in range(100)], LABELS).write.parquet(f"{tmp_path}/labels.parquet")
+    rows += [(key, text, "en", "web") for key in (500, None) for text in ("you grobnik", "good morning", None)] * 2
+
+    kept = corpus_pipeline.drop_toxic(spark, table(spark, rows, DOCUMENTS), str(tmp_path))
+    clean = Counter((key, text) for key, text, *_ in rows if "grobnik" not in (text or ""))
+    assert Counter((row["doc_id"], row["text"]) for row in rows_of(kept)) == clean
+
+
 def test_empty_tables(spark, tmp_path):
     table(spark, [], DOCUMENTS).write.parquet(f"{tmp_path}/documents.parquet")
     table(spark, [], LABELS).write.parquet(f"{tmp_path}/labels.parquet")
