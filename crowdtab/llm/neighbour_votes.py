@@ -16,6 +16,8 @@ _SOFTENING, _CLEAN_PRIOR = 0.1, 0.25
 # A term needs so many toxic examples, or fewer that no stronger term explains. It is idle if one stronger
 # term marks nearly all of them.
 _SUPPORT, _UNEXPLAINED_SUPPORT, _NEARLY_ALL = 5, 2, 0.9
+# Ridge penalties of calibration. A single word counts like several unless the examples show otherwise.
+_PENALTIES = np.array([1e-6, 0.5, 1e-6])
 
 
 class NeighbourVotes(NamedTuple):
@@ -27,8 +29,7 @@ class NeighbourVotes(NamedTuple):
     examples: np.ndarray
     toxic: np.ndarray
     k: int
-    slope: float = 0.0
-    intercept: float = 0.0
+    calibration: np.ndarray | None = None
 
     @classmethod
     def fit(cls, examples: pa.Table, idf: np.ndarray, k: int) -> NeighbourVotes:
@@ -51,9 +52,10 @@ class NeighbourVotes(NamedTuple):
                 if times:
                     others, others_toxic = sizes[found] - (found == entry), toxic[found] - label * (found == entry)
                     voters = np.flatnonzero(others)[:k]
-                    trials.append((_vote(cosines[voters], others_toxic[voters] / others[voters]), label, times))
-        slope, intercept = _platt(*np.array(trials).reshape(-1, 3).T)
-        return model._replace(slope=slope, intercept=intercept)
+                    vote = _vote(cosines[voters], others_toxic[voters] / others[voters])
+                    trials.append((label, times, *model._grounds(vote, *vector)))
+        labels, times, *grounds = np.array(trials).reshape(-1, 2 + len(_PENALTIES)).T
+        return model._replace(calibration=_platt(np.array(grounds), labels, times))
 
     def neighbours(self, terms: np.ndarray, counts: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """The nearest entries and their cosines."""
@@ -63,9 +65,16 @@ class NeighbourVotes(NamedTuple):
         """The probability of the label, and each neighbour's ``doc_id``, cosine and share of toxic labels."""
         found, cosines = self.neighbours(terms, counts, self.k)
         shares = self.toxic[found] / self.examples[found]
-        score = 1 / (1 + np.exp(-self.slope * _vote(cosines, shares) - self.intercept))
+        score = 1 / (1 + np.exp(-self.calibration @ self._grounds(_vote(cosines, shares), terms, counts)))
         return score, list(zip(self.doc_ids[found].tolist(), cosines.tolist(), shares.tolist()))
 
+    def _grounds(self, vote: float, terms: np.ndarray, counts: np.ndarray) -> tuple[float, float, float]:
+        """What calibration weighs: the vote, the same again if it rests on a single word of the text, and a constant.
+
+        A cosine cannot tell one stray word from many. The root lets a few mislabelled neighbours cost little.
+        """
+        return vote**0.5, vote**0.5 * (counts[self.idf[terms] > 0].sum() == 1), 1.0
+
 
 def _unit_vector(terms: np.ndarray, counts: np.ndarray, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     weights = (1 + np.log(counts)) * idf[terms]
@@ -92,14 +101,14 @@ def _useful_terms(term_lists: pa.ListArray, toxic: np.ndarray, n_terms: int) ->
     return useful
 
 
-def _platt(votes: np.ndarray, labels: np.ndarray, times: np.ndarray) -> np.ndarray:
-    """Slope and intercept of Platt's sigmoid, with smoothed targets, by damped Newton steps."""
+def _platt(inputs: np.ndarray, labels: np.ndarray, times: np.ndarray) -> np.ndarray:
+    """A weight for each row of ``inputs`` in Platt's sigmoid, with smoothed targets, by damped Newton steps."""
     positives, negatives = times @ labels, times @ (1 - labels)
     targets = np.where(labels > 0, (positives + 1) / (positives + 2), 1 / (negatives + 2))
-    inputs, parameters = np.stack([votes, np.ones(len(votes))]), np.zeros(2)
+    parameters = np.zeros(len(inputs))
     for _ in range(100):
         predicted = 1 / (1 + np.exp(-parameters @ inputs))
-        curvature = (inputs * times * predicted * (1 - predicted)) @ inputs.T + 1e-6 * np.eye(2)
-        step = np.linalg.solve(curvature, inputs @ (times * (targets - predicted)))
+        curvature = (inputs * times * predicted * (1 - predicted)) @ inputs.T + np.diag(_PENALTIES)
+        step = np.linalg.solve(curvature, inputs @ (times * (targets - predicted)) - _PENALTIES * parameters)
         parameters += step / max(1, np.abs(step).max())
     return parameters

@@ -53,7 +53,7 @@ def test_held_out_accuracy_and_calibration(spark, large_sample):
     scored = rate_toxicity(spark, large_sample.path).where("held_out").select("doc_id", "score", "predicted").toPandas()
     judged = scored.merge(pd.read_parquet(f"{large_sample.path}/labels.parquet"))
     assert judged[judged.toxic == 1].predicted.mean() >= 0.85
-    assert judged[judged.toxic == 0].predicted.mean() <= 0.01
+    assert judged[judged.toxic == 0].predicted.mean() <= 0.003
     assert judged.score.mean() == pytest.approx(judged.toxic.mean(), abs=0.02)
 
 
