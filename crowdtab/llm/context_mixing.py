@@ -1,8 +1,11 @@
 """The arithmetic of logistic context mixing (Mahoney, 2005), on all bytes of a batch of texts at once.
 
 A text is its words, each followed by a blank, and then a line feed. Each byte is eight binary decisions. A word's first
-byte, its *opening*, is predicted from the word before; the others, its *spelling*, from the word so far. So equal
+byte, its *opening*, is predicted from the words before; the others, its *spelling*, from the word so far. So equal
 histories recur all over a batch, and each distinct pair of history and byte, an *event*, is worked out once.
+
+A text's code starts with its *register*: the hash bucket that most of its words fall into. That is mostly the bucket of
+its commonest word, so it tells languages and kinds of text apart without any labels, and contexts include it.
 """
 
 from __future__ import annotations
@@ -16,12 +19,15 @@ import pyarrow.compute as pc
 
 from crowdtab.llm.words import Words, hashes_of, scrambled, segment_sums, utf8_bytes
 
-# Each predictor sees so many last bytes of the history; one more sees all of it.
-_ORDERS = (1, 2, 3, 5)
-_PREDICTORS = len(_ORDERS) + 1
+REGISTER_BITS = 6
+
+_REGISTERS = 2**REGISTER_BITS
+_MARKS = pa.array(map(chr, range(_REGISTERS, 2 * _REGISTERS)))
+# Predictors of spellings see the register and so many last bytes. Two more see all bytes, without it and with it.
+_ORDERS = (1, 3)
 _PLACES, _CONFIDENCES = 4, 8
-_GATES = _PLACES * _CONFIDENCES
-_LOGIT_STEP, _LOGIT_LIMIT, _PRIOR_COUNT = 0.1, 12, 0.1
+_GATES = _PLACES * _CONFIDENCES**2
+_LOGIT_STEP, _LOGIT_LIMIT, _PRIOR_COUNT = 0.1, 12, 0.4
 _REFINER_BUCKETS = 2 * _LOGIT_LIMIT + 1
 _LEARNING_RATE, _STEPS_PER_BATCH = 0.08, 200
 _EVENTS_AT_ONCE = 4096
@@ -44,11 +50,15 @@ class Evidence(NamedTuple):
 
     @classmethod
     def of(cls, counts: np.ndarray, left_out: int) -> Evidence:
-        """With ``left_out`` 1, a bit is judged without its own count, as if its text had not been seen."""
+        """With ``left_out`` 1, a bit is judged without its own count, as if its text had not been seen.
+
+        Once rare contexts fill the table, confidence says how far a slot stands out from the typical one.
+        """
         pairs = counts.reshape(-1, 2)
         logits = np.log((np.maximum(pairs - left_out, 0) + _PRIOR_COUNT) / (pairs[:, ::-1] + _PRIOR_COUNT))
         steps = np.rint(np.clip(logits, -_LOGIT_LIMIT, _LOGIT_LIMIT) / _LOGIT_STEP)
-        levels = np.ceil(np.log2(np.maximum(pairs.sum(axis=1) - left_out, 0) + 1) / 2)
+        totals = pairs.sum(axis=1)
+        levels = np.ceil(np.log2(np.maximum(totals - left_out, 0) / max(np.median(totals) / 4, 1) + 1) / 2)
         return cls(steps.astype(np.int8).ravel(), np.minimum(levels, _CONFIDENCES - 1).astype(np.int8))
 
 
@@ -58,22 +68,23 @@ class Events:
     Item ``i`` of the batch, a word or a text, consists of the events ``numbers[offsets[i]:offsets[i + 1]]``.
     """
 
+    predictors: int
     numbers: np.ndarray
     offsets: np.ndarray
     counts: np.ndarray
     targets: np.ndarray
     places: np.ndarray
-    # Per event, a hash of its whole history, and the last eight bytes of that.
-    _histories: np.ndarray
-    _tails: np.ndarray
+
+    def contexts(self, chosen: slice | np.ndarray) -> list[np.ndarray]:
+        """What each predictor sees of the chosen events' histories. The two most specific ones come last."""
+        raise NotImplementedError
 
     def slices(self) -> Iterator[slice]:
         return (slice(at, at + _EVENTS_AT_ONCE) for at in range(0, len(self.targets), _EVENTS_AT_ONCE))
 
     def cells(self, chosen: slice | np.ndarray, table_cells: int) -> np.ndarray:
         """The table cell of each predictor, chosen event and bit."""
-        tails = self._tails[chosen]
-        contexts = np.stack([*((tails << 64 - 8 * order) + order for order in _ORDERS), self._histories[chosen]])
+        contexts = np.stack(self.contexts(chosen))
         slots = (scrambled(contexts) >> 32) * np.uint64((table_cells - _CELLS.max()) // 2) >> 32
         return 2 * slots.view(np.int64)[:, :, None] + _CELLS.take(self.targets[chosen], axis=0)
 
@@ -83,54 +94,75 @@ class Events:
 
 
 class Spellings(Events):
-    """The bytes after the first of words that occur ``counts`` times, and the blank that ends each."""
+    """The bytes after the first of :func:`marked` words that occur ``counts`` times, and the blank that ends each."""
+
+    predictors = len(_ORDERS) + 2
 
     def __init__(self, words: pa.Array, counts: np.ndarray):
         data, starts = utf8_bytes(pc.binary_join_element_wise(words, "", " "))
         lengths = np.diff(starts)
-        depths = (np.arange(len(data)) - np.repeat(starts[:-1], lengths)).view(np.uint64)
-        prefixes = np.cumsum(scrambled((depths + 1) << 8 | data))
-        prefixes -= np.repeat(np.append(np.uint64(0), prefixes[starts[1:-1] - 1]), lengths)
-
-        inner = np.flatnonzero(depths)
-        self.numbers, examples = _distinct(prefixes[inner])
-        self.offsets = starts - np.arange(len(starts))
-        self.counts = np.bincount(self.numbers, np.repeat(counts, lengths - 1)).astype(np.uint64)
+        marks = np.repeat(starts[:-1], lengths)
+        depths = np.arange(len(data)) - marks
+        prefixes = np.cumsum(scrambled(depths.view(np.uint64) << 8 | data))
+        prefixes -= prefixes[marks]
+
+        inner = np.flatnonzero(depths > 1)
+        self.numbers, examples = _distinct(prefixes[inner] + data[marks[inner]])
+        self.offsets = starts - 2 * np.arange(len(starts))
+        self.counts = np.bincount(self.numbers, np.repeat(counts, lengths - 2)).astype(np.uint64)
         at = inner[examples]
-        self.targets, self.places = data[at], np.minimum(depths[at] // 2, _PLACES - 1).astype(np.int8)
-        self._histories, self._tails = prefixes[at - 1], _tails(data, at, depths[at])
+        self.targets, self.places = data[at], np.minimum((depths[at] - 1) // 2, _PLACES - 1).astype(np.int8)
+        self._histories, self._tails = prefixes[at - 1], _tails(data, at, depths[at] - 1)
+        self._registers = data[marks[at]]
+
+    def contexts(self, chosen: slice | np.ndarray) -> list[np.ndarray]:
+        tails, histories = self._tails[chosen], self._histories[chosen]
+        registers = self._registers[chosen].astype(np.uint64) << 8
+        return [*((tails << 64 - 8 * order) + registers + order for order in _ORDERS), histories, histories + registers]
 
 
 class Openings(Events):
-    """The first byte of each word of some texts, and the line feed that ends each text."""
+    """The first byte of each word of some texts, and the line feed that ends each text.
+
+    The predictors see the register, the word before, and the *match*: what followed the last two words when they last
+    stood in the same text. ``places`` says for how long the text has been repeating itself.
+    """
+
+    predictors = 3
 
     def __init__(self, words: Words):
         data, starts = utf8_bytes(words.vocabulary)
-        # An empty word at the end of the vocabulary stands before each text.
-        before = np.insert(words.codes, words.offsets[:-1], len(words.vocabulary))
-        initials = np.insert(data[starts[:-1]][words.codes], words.offsets[1:], _END)
-        self.numbers, examples = _distinct(before.astype(np.int64) << 8 | initials)
         self.offsets = words.offsets + np.arange(len(words.offsets))
+        # An empty word at the end of the vocabulary ends each text, and so stands before the next.
+        tokens = np.insert(words.codes, words.offsets[1:], len(words.vocabulary))
+        before, initials = np.roll(tokens, 1), np.append(data[starts[:-1]], np.uint8(_END))[tokens]
+        registers = np.repeat(_registers(words), words.lengths + 1)
+        earlier, runs = _matches(tokens, self.offsets)
+        matches = np.where(runs > 0, runs.astype(np.int16) << 8 | initials[earlier], 0)
+
+        self.numbers, at = _distinct(((before.astype(np.int64) << 8 | registers) << 16 | matches) << 8 | initials)
         self.counts = np.bincount(self.numbers).astype(np.uint64)
+        self.targets, self.places = initials[at], runs[at]
+        self._registers, self._matches = registers[at], matches[at]
+        self._before = np.append(hashes_of(words.vocabulary), np.uint64(0))[before[at]]
 
-        before, lengths = before[examples], np.append(np.diff(starts), 0).view(np.uint64)
-        self.targets, self.places = initials[examples], np.minimum(lengths[before] // 3, _PLACES - 1).astype(np.int8)
-        self._histories = np.append(hashes_of(words.vocabulary), np.uint64(0))[before]
-        self._tails = _tails(data, np.append(starts[1:], 0), lengths)[before]
+    def contexts(self, chosen: slice | np.ndarray) -> list[np.ndarray]:
+        registers, matches = (values[chosen].astype(np.uint64) << 8 for values in (self._registers, self._matches))
+        return [registers + 1, matches + 2, self._before[chosen]]
 
 
 class Mixer:
     """Gated weights over the predictors' log odds, followed by an adaptive map that refines the mixed prediction.
 
-    The gate is the length of the history, how well all of it is known, and the bit. ``parameters`` holds the
+    The gate is the event's place and how well its two most specific contexts know the bit. ``parameters`` holds the
     weights and the map in one vector.
     """
 
-    def __init__(self, evidence: Evidence, parameters: np.ndarray | None = None):
-        self._evidence, size = evidence, _PREDICTORS * _GATES * 8
-        start = np.append(np.full(size, 1 / _PREDICTORS), np.zeros(256 * _REFINER_BUCKETS))
+    def __init__(self, evidence: Evidence, predictors: int, parameters: np.ndarray | None = None):
+        self._evidence, size = evidence, predictors * _GATES
+        start = np.append(np.full(size, 1 / predictors), np.zeros(256 * _REFINER_BUCKETS))
         self.parameters = np.array(start if parameters is None else parameters, np.float32)
-        self._weights, self._refiner = self.parameters[:size].reshape(_PREDICTORS, _GATES, 8), self.parameters[size:]
+        self._weights, self._refiner = self.parameters[:size].reshape(predictors, _GATES), self.parameters[size:]
         self._squared_gradients = np.ones(len(self.parameters))
 
     def log_probabilities(self, events: Events) -> np.ndarray:
@@ -144,10 +176,10 @@ class Mixer:
         for chosen in np.array_split(order, max(min(_STEPS_PER_BATCH, len(order)), len(order) // _EVENTS_AT_ONCE)):
             logits, inputs, gates, buckets = self._predict(events, chosen)
             errors = events.counts[chosen, None].astype(np.float32) / (1 + np.exp(logits))
-            by_gate = (np.arange(_GATES, dtype=np.int8)[:, None] == gates).astype(np.float32)
+            of_weights = [np.bincount(gates.ravel(), (said * errors).ravel(), _GATES) for said in inputs]
             towards_one = errors * _SIGNS.take(events.targets[chosen], axis=0)
             of_refiner = np.bincount(buckets.ravel(), towards_one.ravel(), len(self._refiner))
-            gradient = np.append(by_gate @ (inputs * errors), of_refiner)
+            gradient = np.concatenate([*of_weights, of_refiner])
             self._squared_gradients += gradient**2
             self.parameters += _LEARNING_RATE * gradient / np.sqrt(self._squared_gradients)
 
@@ -155,7 +187,8 @@ class Mixer:
         """The log odds of the bits that did occur, and the inputs, gates and map buckets behind them."""
         cells, targets = events.cells(chosen, len(self._evidence.logits)), events.targets[chosen]
         inputs = self._evidence.logits.take(cells) * np.float32(_LOGIT_STEP)
-        gates = events.places[chosen] * _CONFIDENCES + self._evidence.confidence[cells[-1, :, 0] >> 1]
+        broad, narrow = self._evidence.confidence.take(cells[-2:] >> 1)
+        gates = events.places[chosen, None].astype(np.intp) * _CONFIDENCES**2 + (broad * _CONFIDENCES + narrow)
         mixed = np.clip((self._weights.take(gates, axis=1) * inputs).sum(axis=0), -_LOGIT_LIMIT, _LOGIT_LIMIT)
         signs = _SIGNS.take(targets, axis=0)
         levels = (mixed * signs + (_LOGIT_LIMIT + 0.5)).astype(np.int32)
@@ -166,10 +199,43 @@ class Mixer:
 def add_counts(counts: np.ndarray, events: Events) -> None:
     """Count every bit of the batch under each predictor's context."""
     for chosen in events.slices():
-        amounts = np.tile(np.repeat(events.counts[chosen], 8), _PREDICTORS)
+        amounts = np.tile(np.repeat(events.counts[chosen], 8), events.predictors)
         np.add.at(counts, events.cells(chosen, len(counts)).ravel(), amounts)
 
 
+def marked(words: Words) -> Words:
+    """The same texts with one character in front of each word, which names the register of its text."""
+    keys = words.codes.astype(np.int64) << REGISTER_BITS | np.repeat(_registers(words), words.lengths)
+    encoded = pa.array(keys).dictionary_encode()
+    entries, registers = np.divmod(encoded.dictionary.to_numpy(), _REGISTERS)
+    vocabulary = pc.binary_join_element_wise(_MARKS.take(registers), words.vocabulary.take(entries), "")
+    return Words(vocabulary, encoded.indices.to_numpy(), words.offsets)
+
+
+def _registers(words: Words) -> np.ndarray:
+    """Each text's fullest hash bucket of words; of tied ones the first."""
+    buckets = (hashes_of(words.vocabulary) % _REGISTERS).astype(np.uint8)[words.codes]
+    sizes = np.bincount(words.owners * _REGISTERS + buckets, minlength=len(words.lengths) * _REGISTERS)
+    return sizes.reshape(-1, _REGISTERS).argmax(axis=1).astype(np.uint8)
+
+
+def _matches(tokens: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each token, the last earlier place in its text that follows the same two words, and the run of that match.
+
+    A run is 0 without such a place. Otherwise it is 1, and up to 2 more if the last matches foretold their words.
+    """
+    pairs = np.roll(tokens, 2).astype(np.int64) << 32 | np.roll(tokens, 1)
+    numbers = _distinct(pairs)[0]
+    in_order = np.sort(numbers.astype(np.int64) << 32 | np.arange(len(tokens))).astype(np.int32)
+    repeated = np.flatnonzero(np.diff(numbers[in_order]) == 0)
+    earlier = np.full(len(tokens), -1, np.int32)
+    earlier[in_order[repeated + 1]] = in_order[repeated]
+
+    found = earlier >= np.repeat(offsets[:-1], np.diff(offsets))
+    foretold = np.roll(found & (tokens[earlier] == tokens), 1)
+    return earlier, found * (np.int8(1) + foretold + (foretold & np.roll(foretold, 1)))
+
+
 def _tails(data: np.ndarray, stops: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The bytes before each stop as one number: so many as ``lengths`` says, and eight at most."""
     last_eight = np.ndarray(len(data) + 1, ">u8", np.append(np.zeros(8, np.uint8), data), strides=(1,))

@@ -1,10 +1,11 @@
 """Score texts with a context-mixing model, beside a unigram baseline.
 
 One model predicts how words open, and learns from all training texts. Another predicts how they are spelled, and
-learns from all their distinct words, weighted by count; so each word of the corpus is spelled out once. Each model
-takes two passes. First every task counts bits by hashed context, and the tables are summed in a tree. Then every task
-trains the mixer online against those counts, and the mixers are averaged. Nothing is learned while scoring, so equal
-texts score alike and held-out texts teach nothing.
+learns from all their distinct words, weighted by count; so each word of the corpus is spelled out once per register
+that it occurs in. Each model takes two passes. First every task counts bits by hashed context, and the tables are
+summed in a tree. Then every task trains the mixer online against those counts, and the mixers are averaged. While
+scoring, a text draws on nothing new but its own earlier words, so equal texts score alike and held-out texts teach
+nothing.
 """
 
 from __future__ import annotations
@@ -17,16 +18,18 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from crowdtab.llm.context_mixing import Events, Evidence, Mixer, Openings, Spellings, add_counts
+from crowdtab.llm.context_mixing import REGISTER_BITS, Events, Evidence, Mixer, Openings, Spellings, add_counts, marked
 from crowdtab.llm.lexicon import HEAD_BYTES, broadcast_head, rows_in_head, word_counts
 from crowdtab.llm.tables import store
-from crowdtab.llm.words import SMALL_BATCH_BYTES, Words, bounded_batches, text_or_empty
+from crowdtab.llm.words import Words, bounded_batches, text_or_empty
 
 _SMOOTHING = 0.1
 _TABLE_SLICES, _FAN_IN = 32, 256
+# Events take dozens of bytes per byte of text, and more per byte of distinct words.
+_TEXT_BYTES, _WORD_BYTES = 3 * 2**20, 3 * 2**18
 _COUNTS = "slice bigint, counts binary"
 
 
@@ -35,6 +38,7 @@ class _Reading(NamedTuple):
 
     column: str
     batch_bytes: int
+    predictors: int
     events_of: Callable[[pa.RecordBatch], Events]
 
     def __call__(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Events]]:
@@ -45,14 +49,17 @@ class _Model(NamedTuple):
     """The fields of :class:`Evidence`, and the mixer's parameters; None if there was nothing to learn from."""
 
     evidence: Broadcast[tuple[np.ndarray, np.ndarray]]
+    predictors: int
     parameters: np.ndarray | None
 
     def mixer(self) -> Mixer:
-        return Mixer(Evidence(*self.evidence.value), self.parameters)
+        return Mixer(Evidence(*self.evidence.value), self.predictors, self.parameters)
 
 
-_OPENINGS = _Reading("text", SMALL_BATCH_BYTES, lambda batch: Openings(_words(batch["text"])))
-_SPELLINGS = _Reading("word", 2**20, lambda batch: Spellings(batch["word"], batch["trained"].to_numpy()))
+_OPENINGS = _Reading("text", _TEXT_BYTES, Openings.predictors, lambda batch: Openings(_words(batch["text"])))
+_SPELLINGS = _Reading(
+    "word", _WORD_BYTES, Spellings.predictors, lambda batch: Spellings(batch["word"], batch["weight"].to_numpy())
+)
 
 
 def score_documents(docs: DataFrame, held_out: Column, table_bits: int = 22, head_bytes: int = HEAD_BYTES) -> DataFrame:
@@ -74,17 +81,19 @@ def score_documents(docs: DataFrame, held_out: Column, table_bits: int = 22, hea
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         mixer = openings.mixer()
-        for batch in bounded_batches(batches, max_bytes=SMALL_BATCH_BYTES):
-            words = _words(batch["text"])
-            events, rows = Openings(words), rows_in_head(head.value, words.vocabulary)
+        for batch in bounded_batches(batches, max_bytes=_TEXT_BYTES):
+            plain = _words(batch["text"])
+            events, words = Openings(plain), marked(plain)
+            opened = events.totals(mixer.log_probabilities(events)) - REGISTER_BITS * np.log(2)
+            rows = rows_in_head(head.value, words.vocabulary)
             counts, spellings = (np.append(head.value[name].to_numpy(), 0)[rows] for name in ("trained", "spelling"))
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"],
                     "held_out": batch["held_out"],
                     "n_tokens": words.lengths + 1,
-                    "n_bytes": words.totals(pc.binary_length(words.vocabulary).to_numpy() + 1) + 1,
-                    "log_probability": events.totals(mixer.log_probabilities(events)) + words.totals(spellings),
+                    "n_bytes": plain.totals(pc.binary_length(plain.vocabulary).to_numpy() + 1) + 1,
+                    "log_probability": opened + words.totals(spellings),
                     "known": words.totals(counts > 0),
                     "gain": words.totals(np.log10(counts / _SMOOTHING + 1)),
                     "rare": words.keeping(rows < 0).as_lists(),
@@ -101,9 +110,16 @@ def _words(texts: pa.Array) -> Words:
 
 
 def _lexicon(given: DataFrame, table_bits: int) -> DataFrame:
-    """Each distinct ``word`` with its ``count``, how often it was ``trained`` on, and its ``spelling`` (a log)."""
-    counted = store(word_counts(given.withColumn("trained", ~F.col("held_out")), _words, "trained"))
-    model = _train(counted.where(F.col("trained") > 0), _SPELLINGS, table_bits)
+    """Each distinct marked ``word`` with its ``count``, its ``weight`` in training and its ``spelling`` (a log).
+
+    ``trained`` is the word's weight in all registers together. The row of one of them is the ``first``.
+    """
+    weighted = given.withColumn("weight", ~F.col("held_out"))
+    counts = word_counts(weighted, lambda texts: marked(_words(texts)), "weight")
+    registers = Window.partitionBy(F.substr("word", F.lit(2)))
+    together = {"trained": F.sum("weight").over(registers), "first": F.col("word") == F.min("word").over(registers)}
+    counted = store(counts.withColumns(together))
+    model = _train(counted.where(F.col("weight") > 0), _SPELLINGS, table_bits)
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, events in _SPELLINGS(batches):
@@ -115,7 +131,7 @@ def _lexicon(given: DataFrame, table_bits: int) -> DataFrame:
 def _completed(scored: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Add the rare words to both scores. A token's gain is what the baseline gives it above an unknown one."""
     ends, tokens = scored.where(~F.col("held_out")).agg(F.count("*"), F.zeroifnull(F.sum("n_tokens"))).first()
-    kinds = lexicon.where(F.col("trained") > 0).count() + (ends > 0)
+    kinds = lexicon.where("first AND trained > 0").count() + (ends > 0)
     unknown = float(np.log10(_SMOOTHING / (tokens + _SMOOTHING * (kinds + 1))))
 
     def in_any_order(terms: Column) -> Column:
@@ -144,7 +160,7 @@ def _completed(scored: DataFrame, lexicon: DataFrame) -> DataFrame:
 def _train(rows: DataFrame, reading: _Reading, table_bits: int) -> _Model:
     context = rows.sparkSession.sparkContext
     seen, unseen = _evidence(rows, reading, 2 ** (table_bits + 1))
-    untrained = _Model(context.broadcast(unseen), None)
+    untrained = _Model(context.broadcast(unseen), reading.predictors, None)
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         mixer, volume = untrained.mixer(), 0
@@ -158,7 +174,8 @@ def _train(rows: DataFrame, reading: _Reading, table_bits: int) -> _Model:
     spread = learned.select("volume", F.posexplode("parameters").alias("place", "value"))
     means = sorted(spread.groupBy("place").agg(F.sum(F.col("value") * F.col("volume")) / F.sum("volume")).collect())
     untrained.evidence.unpersist()
-    return _Model(context.broadcast(seen), np.array([value for _, value in means]) if means else None)
+    parameters = np.array([value for _, value in means]) if means else None
+    return _Model(context.broadcast(seen), reading.predictors, parameters)
 
 
 def _evidence(rows: DataFrame, reading: _Reading, cells: int) -> list[tuple[np.ndarray, np.ndarray]]:

@@ -9,8 +9,9 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from crowdtab.llm.context_mixing import Evidence, Mixer, Openings, Spellings, add_counts
+from crowdtab.llm.context_mixing import REGISTER_BITS, Evidence, Mixer, Openings, Spellings, add_counts
 from crowdtab.llm.language_model import score_documents
+from crowdtab.llm.queries import score_language
 from crowdtab.llm.words import Words
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, numbered, prose, table, words_of
 from tests.support.compare import assert_same_rows, rows_of
@@ -29,7 +30,7 @@ def events_of(request):
     """The events of some texts; for spellings, each text is run together into one word."""
     if request.param == "openings":
         return lambda texts: Openings(Words.of(pa.array(texts)))
-    return lambda texts: Spellings(pa.array(["_" + "_".join(text.split()) for text in texts]), np.ones(len(texts)))
+    return lambda texts: Spellings(pa.array(["@_" + "_".join(text.split()) for text in texts]), np.ones(len(texts)))
 
 
 @pytest.fixture
@@ -40,14 +41,16 @@ def evidence(events_of):
 
 
 def test_online_learning_shortens_the_code_of_unseen_text(evidence, events_of):
-    mixer, unseen = Mixer(evidence), events_of([story(99)])
+    unseen = events_of([story(99)])
+    mixer = Mixer(evidence, unseen.predictors)
     before = unseen.totals(mixer.log_probabilities(unseen))
     mixer.learn(events_of([story(seed) for seed in range(50, 60)]))
     assert before < unseen.totals(mixer.log_probabilities(unseen)) < 0
 
 
 def test_the_probabilities_of_all_next_bytes_add_up_to_one(evidence, events_of):
-    mixer, events = Mixer(evidence), events_of([story(99, 2), "zzz"])
+    events = events_of([story(99, 2), "zzz"])
+    mixer = Mixer(evidence, events.predictors)
     mixer.learn(events)
     total = 0
     for byte in range(256):
@@ -59,7 +62,7 @@ def test_the_probabilities_of_all_next_bytes_add_up_to_one(evidence, events_of):
 def test_a_score_does_not_depend_on_the_batch(evidence, events_of):
     def scores(texts):
         events = events_of(texts)
-        return events.totals(Mixer(evidence).log_probabilities(events)).tolist()
+        return events.totals(Mixer(evidence, events.predictors).log_probabilities(events)).tolist()
 
     texts = [story(1), *ODD_TEXTS[1:], "x" * 1000]
     assert scores(texts) == [scores([text])[0] for text in texts]
@@ -91,10 +94,22 @@ def test_scores_of_a_corpus(spark):
     assert all(-math.inf < row["score"] < 0 for row in result)
 
 
+def test_held_out_texts_are_likelier_than_under_the_unigram_baseline(spark, large_sample):
+    held_out = score_language(spark, large_sample.path).where("held_out")
+    gain, tokens = held_out.agg(F.sum(F.col("score") - F.col("base_score")), F.sum("n_tokens")).first()
+    assert gain / tokens > 0.05
+
+
+def test_a_match_grows_while_a_text_repeats_itself_and_never_crosses_texts():
+    events = Openings(Words.of(pa.array(["a b c d e a b c d e x", "a b c"])))
+    assert events.places[events.numbers].tolist() == [0] * 7 + [1, 2, 3, 3, 0] + [0] * 4
+
+
 def test_without_training_rows_every_byte_costs_eight_bits(spark):
     result = rows_of(score_documents(table(spark, numbered(["two words"]), DOCUMENTS), F.lit(True), table_bits=12))
     assert [(row["n_known"], row["base_score"]) for row in result] == [(0, 0)] * 3
-    assert [row["bits_per_byte"] for row in result] == pytest.approx([8] * 3)
+    coded = ["\n" if row["doc_id"] is None else "two words \n" for row in result]
+    assert [row["bits_per_byte"] for row in result] == pytest.approx([8 + REGISTER_BITS / len(text) for text in coded])
 
 
 def test_empty_table(spark):
