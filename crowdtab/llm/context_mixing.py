@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from crowdtab.llm.words import Words, hashes_of, scrambled, segment_sums, utf8_bytes
+from crowdtab.llm.words import Words, scrambled, segment_sums, utf8_bytes
 
 REGISTER_BITS = 6
 
@@ -32,6 +32,7 @@ _REFINER_BUCKETS = 2 * _LOGIT_LIMIT + 1
 _LEARNING_RATE, _STEPS_PER_BATCH = 0.08, 200
 _EVENTS_AT_ONCE = 4096
 _END = ord("\n")
+_GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 
 # Per byte and bit: the bit, and its node in the binary tree of bytes.
 _BYTES = np.arange(256)[:, None]
@@ -124,31 +125,30 @@ class Spellings(Events):
 class Openings(Events):
     """The first byte of each word of some texts, and the line feed that ends each text.
 
-    The predictors see the register, the word before, and the *match*: what followed the last two words when they last
-    stood in the same text. ``places`` says for how long the text has been repeating itself.
+    One predictor sees the word before. The other sees the *match*, which is what followed the last two words when they
+    last stood in the same text, or else the register. ``places`` says for how long the text has been repeating itself.
     """
 
-    predictors = 3
+    predictors = 2
 
     def __init__(self, words: Words):
-        data, starts = utf8_bytes(words.vocabulary)
+        initials, hashes = _initials_and_hashes(words.vocabulary)
         self.offsets = words.offsets + np.arange(len(words.offsets))
         # An empty word at the end of the vocabulary ends each text, and so stands before the next.
         tokens = np.insert(words.codes, words.offsets[1:], len(words.vocabulary))
-        before, initials = np.roll(tokens, 1), np.append(data[starts[:-1]], np.uint8(_END))[tokens]
-        registers = np.repeat(_registers(words), words.lengths + 1)
-        earlier, runs = _matches(tokens, self.offsets)
-        matches = np.where(runs > 0, runs.astype(np.int16) << 8 | initials[earlier], 0)
+        before, targets = np.roll(tokens, 1), np.append(initials, np.uint8(_END)).take(tokens)
+        hints = np.repeat(_registers(words, hashes).astype(np.int32), words.lengths + 1)
+        matched, earlier, runs = _matches(tokens, self.offsets)
+        hints[matched] = runs << 8 | targets[earlier]
 
-        self.numbers, at = _distinct(((before.astype(np.int64) << 8 | registers) << 16 | matches) << 8 | initials)
+        self.numbers, at = _distinct(before.astype(np.int64) << 24 | (hints << 8 | targets))
         self.counts = np.bincount(self.numbers).astype(np.uint64)
-        self.targets, self.places = initials[at], runs[at]
-        self._registers, self._matches = registers[at], matches[at]
-        self._before = np.append(hashes_of(words.vocabulary), np.uint64(0))[before[at]]
+        self.targets, self._hints = targets[at], hints[at]
+        self.places = (self._hints >> 8).astype(np.int8)
+        self._before = np.append(hashes, np.uint64(0)).take(before[at])
 
     def contexts(self, chosen: slice | np.ndarray) -> list[np.ndarray]:
-        registers, matches = (values[chosen].astype(np.uint64) << 8 for values in (self._registers, self._matches))
-        return [registers + 1, matches + 2, self._before[chosen]]
+        return [self._hints[chosen].astype(np.uint64) + 1, self._before[chosen]]
 
 
 class Mixer:
@@ -168,7 +168,7 @@ class Mixer:
     def log_probabilities(self, events: Events) -> np.ndarray:
         """The natural logarithm of each event's probability."""
         logits = (self._predict(events, chosen)[0] for chosen in events.slices())
-        return np.concatenate([-np.log1p(np.exp(-logit)).sum(axis=1) for logit in logits])
+        return np.concatenate([-np.einsum("eb->e", np.log1p(np.exp(-logit))) for logit in logits])
 
     def learn(self, events: Events) -> None:
         """Online gradient ascent (AdaGrad): predict a few events, correct the parameters, go on to the next few."""
@@ -205,35 +205,42 @@ def add_counts(counts: np.ndarray, events: Events) -> None:
 
 def marked(words: Words) -> Words:
     """The same texts with one character in front of each word, which names the register of its text."""
-    keys = words.codes.astype(np.int64) << REGISTER_BITS | np.repeat(_registers(words), words.lengths)
+    of_texts = _registers(words, _initials_and_hashes(words.vocabulary)[1])
+    keys = words.codes.astype(np.int64) << REGISTER_BITS | np.repeat(of_texts, words.lengths)
     encoded = pa.array(keys).dictionary_encode()
     entries, registers = np.divmod(encoded.dictionary.to_numpy(), _REGISTERS)
     vocabulary = pc.binary_join_element_wise(_MARKS.take(registers), words.vocabulary.take(entries), "")
     return Words(vocabulary, encoded.indices.to_numpy(), words.offsets)
 
 
-def _registers(words: Words) -> np.ndarray:
+def _initials_and_hashes(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Each word's first byte, and a hash of that, its length and its last eight bytes."""
+    data, starts = utf8_bytes(words)
+    initials, lengths = data[starts[:-1]], np.diff(starts).view(np.uint64)
+    return initials, scrambled(_tails(data, starts[1:], lengths) + (lengths << 8 | initials) * _GOLDEN_RATIO)
+
+
+def _registers(words: Words, hashes: np.ndarray) -> np.ndarray:
     """Each text's fullest hash bucket of words; of tied ones the first."""
-    buckets = (hashes_of(words.vocabulary) % _REGISTERS).astype(np.uint8)[words.codes]
-    sizes = np.bincount(words.owners * _REGISTERS + buckets, minlength=len(words.lengths) * _REGISTERS)
+    cells = len(words.lengths) * _REGISTERS
+    buckets = (hashes % _REGISTERS).astype(np.uint8).take(words.codes)
+    sizes = np.bincount(np.repeat(np.arange(0, cells, _REGISTERS), words.lengths) + buckets, minlength=cells)
     return sizes.reshape(-1, _REGISTERS).argmax(axis=1).astype(np.uint8)
 
 
-def _matches(tokens: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each token, the last earlier place in its text that follows the same two words, and the run of that match.
+def _matches(tokens: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The places that follow the same two words as an earlier place of their text, the last such place, and the run.
 
-    A run is 0 without such a place. Otherwise it is 1, and up to 2 more if the last matches foretold their words.
+    A run is 1, and up to 2 more if the matches just before foretold their words.
     """
-    pairs = np.roll(tokens, 2).astype(np.int64) << 32 | np.roll(tokens, 1)
-    numbers = _distinct(pairs)[0]
-    in_order = np.sort(numbers.astype(np.int64) << 32 | np.arange(len(tokens))).astype(np.int32)
-    repeated = np.flatnonzero(np.diff(numbers[in_order]) == 0)
-    earlier = np.full(len(tokens), -1, np.int32)
-    earlier[in_order[repeated + 1]] = in_order[repeated]
-
-    found = earlier >= np.repeat(offsets[:-1], np.diff(offsets))
-    foretold = np.roll(found & (tokens[earlier] == tokens), 1)
-    return earlier, found * (np.int8(1) + foretold + (foretold & np.roll(foretold, 1)))
+    order, is_first = _side_by_side(np.roll(tokens, 2).astype(np.int64) << 32 | np.roll(tokens, 1))
+    texts = np.repeat(np.arange(len(offsets) - 1, dtype=np.int32), np.diff(offsets))
+    repeated = np.flatnonzero(~is_first)
+    repeated = repeated[texts[order[repeated]] == texts[order[repeated - 1]]]
+    matched, earlier = order[repeated], order[repeated - 1]
+    foretold = np.zeros(len(tokens), bool)
+    foretold[matched] = tokens[matched] == tokens[earlier]
+    return matched, earlier, 1 + foretold[matched - 1] * (1 + foretold[matched - 2])
 
 
 def _tails(data: np.ndarray, stops: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -244,8 +251,22 @@ def _tails(data: np.ndarray, stops: np.ndarray, lengths: np.ndarray) -> np.ndarr
 
 def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The number of each key among the distinct ones, and a position at which each of those occurs."""
-    order = np.argsort(keys)
-    in_order, numbers = keys[order], np.empty(len(keys), np.int32)
-    is_first = np.append(True, in_order[1:] != in_order[:-1])
+    (order, is_first), numbers = _side_by_side(keys), np.empty(len(keys), np.int32)
     numbers[order] = np.cumsum(is_first, dtype=np.int32) - 1
-    return numbers, order[is_first]
+    return numbers, order[np.flatnonzero(is_first)]
+
+
+def _side_by_side(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """An order of 64-bit keys in which equal ones follow each other by position, and where in it the key changes.
+
+    Sorting hashes with the position in their low bits is several times faster than an indirect sort. The rare clash
+    of two hashes can split a run of equal keys, but never joins different ones.
+    """
+    low = np.uint64(2 ** len(keys).bit_length() - 1)
+    packed = keys.view(np.uint64) * _GOLDEN_RATIO
+    packed &= ~low
+    packed |= np.arange(len(keys), dtype=np.uint64)
+    packed.sort()
+    packed &= low
+    in_order = keys.take(packed.view(np.int64))
+    return packed.view(np.int64), np.append(True, in_order[1:] != in_order[:-1])

@@ -29,7 +29,7 @@ from crowdtab.llm.words import Words, bounded_batches, text_or_empty
 _SMOOTHING = 0.1
 _TABLE_SLICES, _FAN_IN = 32, 256
 # Events take dozens of bytes per byte of text, and more per byte of distinct words.
-_TEXT_BYTES, _WORD_BYTES = 3 * 2**20, 3 * 2**18
+_TEXT_BYTES, _WORD_BYTES = 4 * 2**20, 2**20
 _COUNTS = "slice bigint, counts binary"
 
 
@@ -118,6 +118,7 @@ def _lexicon(given: DataFrame, table_bits: int) -> DataFrame:
     counts = word_counts(weighted, lambda texts: marked(_words(texts)), "weight")
     registers = Window.partitionBy(F.substr("word", F.lit(2)))
     together = {"trained": F.sum("weight").over(registers), "first": F.col("word") == F.min("word").over(registers)}
+    # The window leaves the words in order, so those of a batch share the events of their prefixes.
     counted = store(counts.withColumns(together))
     model = _train(counted.where(F.col("weight") > 0), _SPELLINGS, table_bits)
 
