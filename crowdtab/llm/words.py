@@ -40,6 +40,8 @@ def bounded_batches(
                 yield batch.slice(start, stop - start)
                 # Arrow's allocator would keep what the slice needed, beside what NumPy's keeps.
                 pa.default_memory_pool().release_unused()
+    # Workers outlive their tasks, and the C allocator under NumPy would keep the most that any task ever needed.
+    pa.system_memory_pool().release_unused()
 
 
 class Words(NamedTuple):
