@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crowdtab.llm.html_page import Page
-from crowdtab.llm.tables import look_up, store
+from crowdtab.llm.tables import keep_batches_small, look_up, store
 from crowdtab.llm.words import bounded_batches, text_or_empty
 
 _HOST = r"^\s*(?:(?:[a-z][a-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?(?:www\.)?([^/?#:\s]*)"
@@ -55,6 +55,7 @@ def extract_main_text(pages: DataFrame, min_votes: int = 2, min_share: float = 0
             batch = batch.drop_columns("html").append_column("text", pa.array(texts, pa.string()))
             yield batch.append_column("path", pa.array(paths, pa.string()))
 
+    keep_batches_small(pages.sparkSession)
     winners = store(host_paths(pages, min_votes, min_share))
     guided = look_up(_with_host(pages), winners, "host").drop("host")
     schema = guided.drop("html").schema.toDDL() + ", text string, path string"

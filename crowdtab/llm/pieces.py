@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from crowdtab.llm.lexicon import HEAD_BYTES, broadcast_head, rows_in_head, word_counts
 from crowdtab.llm.piece_lattice import encode_words
 from crowdtab.llm.piece_model import PieceModel
-from crowdtab.llm.tables import store
+from crowdtab.llm.tables import keep_batches_small, store
 from crowdtab.llm.words import SMALL_BATCH_BYTES, Words, bounded_batches, text_or_empty
 
 _IDS = pa.list_(pa.int32())
@@ -36,6 +36,7 @@ def encode(docs: DataFrame, model_path: str | Path, longest_word: int = 128, hea
     A null or empty text has no ids. Long texts are encoded whole. Repeated rows and null ids each come back. Of tied
     paths, the one with the longer last piece wins. Other columns play no part, and an empty table gives no rows.
     """
+    keep_batches_small(docs.sparkSession)
     model, context = PieceModel(Path(model_path).read_bytes()), docs.sparkSession.sparkContext
     spelling, bare_model = model.spelling, context.broadcast(model.content_without_prefix)
     keys = F.xxhash64("doc_id").alias("of_id"), F.xxhash64("text").alias("of_text")

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crowdtab.operators.groups import attach
 from crowdtab.scratch import materialize
-from crowdtab.session import overridden
+from crowdtab.session import overridden, unless_chosen
 
 _BROADCAST_BYTES = 16 * 2**20
 _ROW_OVERHEAD_BYTES = 64
+# Just under what a task works on at once, so that neither the JVM nor Python holds more text than that.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "7800k"}
 
 
 def store(rows: DataFrame) -> DataFrame:
@@ -18,13 +20,17 @@ def store(rows: DataFrame) -> DataFrame:
     settings = {
         "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
         "spark.sql.parquet.compression.codec": "zstd",
-        # Just under what a task works on at once, so that neither the JVM nor Python holds more text than that.
-        "spark.sql.execution.arrow.maxBytesPerBatch": "7800k",
     }
-    with overridden(rows.sparkSession, settings):
+    with overridden(rows.sparkSession, settings | _SMALL_BATCHES):
         return materialize(rows)
 
 
+def keep_batches_small(spark: SparkSession) -> None:
+    """Bound the Arrow batches of results that are computed later. The setting stays, and a chosen one is respected."""
+    for key, value in unless_chosen(spark, _SMALL_BATCHES).items():
+        spark.conf.set(key, value)
+
+
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """A stored table, marked for broadcast if it is measured to be small. Otherwise joins shuffle it."""
     row_bytes = F.octet_length(F.to_json(F.struct("*"))) + _ROW_OVERHEAD_BYTES
