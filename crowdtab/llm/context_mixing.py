@@ -39,32 +39,47 @@ _BYTES = np.arange(256)[:, None]
 _BITS = (_BYTES >> np.arange(7, -1, -1)) & 1
 _NODES = (_BYTES + 256) >> np.arange(8, 0, -1)
 _SIGNS = (2 * _BITS - 1).astype(np.float32)
-# A context's counters lie together half-byte by half-byte, so that a byte touches few cache lines.
-_CELLS = 2 * np.hstack([_NODES[:, :4], 16 * (1 + (_BYTES >> 4)) + ((_BYTES % 16 + 16) >> np.arange(4, 0, -1))]) + _BITS
 
 
-class Evidence(NamedTuple):
-    """What the counts say. Cell ``2 * slot + bit`` has the log odds of that bit; a slot has a level of confidence."""
+class Counts(NamedTuple):
+    """How often each byte followed each context: distinct pairs, in the order of the 64-bit hash and then the byte."""
 
-    logits: np.ndarray
-    confidence: np.ndarray
+    contexts: np.ndarray
+    targets: np.ndarray
+    amounts: np.ndarray
 
     @classmethod
-    def of(cls, counts: np.ndarray, left_out: int) -> Evidence:
-        """With ``left_out`` 1, a bit is judged without its own count, as if its text had not been seen.
+    def summed(cls, contexts: np.ndarray, targets: np.ndarray, amounts: np.ndarray) -> tuple[Counts, np.ndarray]:
+        """The sums over equal pairs, and the entry that each given pair went into."""
+        hashes, numbers = _ranked(contexts)
+        pairs, entries = _ranked(numbers << 8 | targets)
+        return cls(hashes[pairs >> 8], pairs.astype(np.uint8), np.bincount(entries, amounts).astype(np.uint64)), entries
+
+    def evidence(self) -> np.ndarray:
+        """Per entry, the log odds of its byte's eight bits and then their eight levels of confidence.
 
-        Once rare contexts fill the table, confidence says how far a slot stands out from the typical one.
+        All of it comes twice: as counted, and without the bit's own count, as if its text had not been seen.
         """
-        pairs = counts.reshape(-1, 2)
-        logits = np.log((np.maximum(pairs - left_out, 0) + _PRIOR_COUNT) / (pairs[:, ::-1] + _PRIOR_COUNT))
-        steps = np.rint(np.clip(logits, -_LOGIT_LIMIT, _LOGIT_LIMIT) / _LOGIT_STEP)
-        totals = pairs.sum(axis=1)
-        levels = np.ceil(np.log2(np.maximum(totals - left_out, 0) / max(np.median(totals) / 4, 1) + 1) / 2)
-        return cls(steps.astype(np.int8).ravel(), np.minimum(levels, _CONFIDENCES - 1).astype(np.int8))
+        differences = np.where(self.contexts[1:] != self.contexts[:-1], 256, 0) | self.targets[1:] ^ self.targets[:-1]
+
+        def sharing(bits: int) -> np.ndarray:
+            groups = np.cumsum(np.append(False, differences >= 256 >> bits))
+            return np.bincount(groups, self.amounts).take(groups)
+
+        evidence, reached = np.empty((2, 2, 8, len(self.targets)), np.int8), sharing(0)
+        for bit in range(8):
+            same = sharing(bit + 1)
+            for left_out, (steps, confidence) in enumerate(evidence):
+                odds = (np.maximum(same - left_out, 0) + _PRIOR_COUNT) / (reached - same + _PRIOR_COUNT)
+                steps[bit] = np.rint(np.clip(np.log(odds, dtype=np.float32), -_LOGIT_LIMIT, _LOGIT_LIMIT) / _LOGIT_STEP)
+                levels = np.ceil(np.log2(np.maximum(reached - left_out, 0) + 1, dtype=np.float32) / 2)
+                confidence[bit] = np.minimum(levels, _CONFIDENCES - 1)
+            reached = same
+        return np.ascontiguousarray(evidence.transpose(0, 3, 1, 2))
 
 
 class Events:
-    """The distinct events of a batch and how often each occurs.
+    """The distinct events of a batch and how often each occurs in training.
 
     Item ``i`` of the batch, a word or a text, consists of the events ``numbers[offsets[i]:offsets[i + 1]]``.
     """
@@ -83,11 +98,11 @@ class Events:
     def slices(self) -> Iterator[slice]:
         return (slice(at, at + _EVENTS_AT_ONCE) for at in range(0, len(self.targets), _EVENTS_AT_ONCE))
 
-    def cells(self, chosen: slice | np.ndarray, table_cells: int) -> np.ndarray:
-        """The table cell of each predictor, chosen event and bit."""
-        contexts = np.stack(self.contexts(chosen))
-        slots = (scrambled(contexts) >> 32) * np.uint64((table_cells - _CELLS.max()) // 2) >> 32
-        return 2 * slots.view(np.int64)[:, :, None] + _CELLS.take(self.targets[chosen], axis=0)
+    def tally(self) -> tuple[Counts, np.ndarray]:
+        """The batch's counts under all predictors' contexts, and the entry among them of each predictor and event."""
+        contexts = scrambled(np.concatenate(self.contexts(slice(None))))
+        counts, entries = Counts.summed(contexts, *(np.tile(of, self.predictors) for of in (self.targets, self.counts)))
+        return counts, entries.reshape(self.predictors, -1)
 
     def totals(self, per_event: np.ndarray) -> np.ndarray:
         """For each item, the sum over its bytes of a value given per event."""
@@ -127,13 +142,14 @@ class Openings(Events):
 
     One predictor sees the word before. The other sees the *match*, which is what followed the last two words when they
     last stood in the same text, or else the register. ``places`` says for how long the text has been repeating itself.
+    Only the texts that are ``trained`` on count.
     """
 
     predictors = 2
 
-    def __init__(self, words: Words):
+    def __init__(self, words: Words, trained: np.ndarray | bool = True):
         initials, hashes = _initials_and_hashes(words.vocabulary)
-        self.offsets = words.offsets + np.arange(len(words.offsets))
+        self.words, self.offsets = words, words.offsets + np.arange(len(words.offsets))
         # An empty word at the end of the vocabulary ends each text, and so stands before the next.
         tokens = np.insert(words.codes, words.offsets[1:], len(words.vocabulary))
         before, targets = np.roll(tokens, 1), np.append(initials, np.uint8(_END)).take(tokens)
@@ -142,7 +158,8 @@ class Openings(Events):
         hints[matched] = runs << 8 | targets[earlier]
 
         self.numbers, at = _distinct(before.astype(np.int64) << 24 | (hints << 8 | targets))
-        self.counts = np.bincount(self.numbers).astype(np.uint64)
+        weights = np.repeat(np.broadcast_to(trained, len(words.lengths)), words.lengths + 1)
+        self.counts = np.bincount(self.numbers, weights).astype(np.uint64)
         self.targets, self._hints = targets[at], hints[at]
         self.places = (self._hints >> 8).astype(np.int8)
         self._before = np.append(hashes, np.uint64(0)).take(before[at])
@@ -155,26 +172,28 @@ class Mixer:
     """Gated weights over the predictors' log odds, followed by an adaptive map that refines the mixed prediction.
 
     The gate is the event's place and how well its two most specific contexts know the bit. ``parameters`` holds the
-    weights and the map in one vector.
+    weights and the map in one vector. ``evidence`` has a row for each entry of the events' :meth:`Events.tally`.
     """
 
-    def __init__(self, evidence: Evidence, predictors: int, parameters: np.ndarray | None = None):
-        self._evidence, size = evidence, predictors * _GATES
+    def __init__(self, predictors: int, parameters: np.ndarray | None = None):
+        size = predictors * _GATES
         start = np.append(np.full(size, 1 / predictors), np.zeros(256 * _REFINER_BUCKETS))
         self.parameters = np.array(start if parameters is None else parameters, np.float32)
         self._weights, self._refiner = self.parameters[:size].reshape(predictors, _GATES), self.parameters[size:]
         self._squared_gradients = np.ones(len(self.parameters))
 
-    def log_probabilities(self, events: Events) -> np.ndarray:
+    def log_probabilities(self, events: Events, evidence: np.ndarray) -> np.ndarray:
         """The natural logarithm of each event's probability."""
-        logits = (self._predict(events, chosen)[0] for chosen in events.slices())
+        _, entries = events.tally()
+        logits = (self._predict(events, chosen, evidence.take(entries[:, chosen], 0))[0] for chosen in events.slices())
         return np.concatenate([-np.einsum("eb->e", np.log1p(np.exp(-logit))) for logit in logits])
 
-    def learn(self, events: Events) -> None:
+    def learn(self, events: Events, evidence: np.ndarray) -> None:
         """Online gradient ascent (AdaGrad): predict a few events, correct the parameters, go on to the next few."""
-        order = np.random.default_rng(0).permutation(len(events.targets))
+        _, entries = events.tally()
+        order = np.random.default_rng(0).permutation(np.flatnonzero(events.counts))
         for chosen in np.array_split(order, max(min(_STEPS_PER_BATCH, len(order)), len(order) // _EVENTS_AT_ONCE)):
-            logits, inputs, gates, buckets = self._predict(events, chosen)
+            logits, inputs, gates, buckets = self._predict(events, chosen, evidence.take(entries[:, chosen], 0))
             errors = events.counts[chosen, None].astype(np.float32) / (1 + np.exp(logits))
             of_weights = [np.bincount(gates.ravel(), (said * errors).ravel(), _GATES) for said in inputs]
             towards_one = errors * _SIGNS.take(events.targets[chosen], axis=0)
@@ -183,11 +202,10 @@ class Mixer:
             self._squared_gradients += gradient**2
             self.parameters += _LEARNING_RATE * gradient / np.sqrt(self._squared_gradients)
 
-    def _predict(self, events: Events, chosen: slice | np.ndarray) -> tuple[np.ndarray, ...]:
+    def _predict(self, events: Events, chosen: slice | np.ndarray, evidence: np.ndarray) -> tuple[np.ndarray, ...]:
         """The log odds of the bits that did occur, and the inputs, gates and map buckets behind them."""
-        cells, targets = events.cells(chosen, len(self._evidence.logits)), events.targets[chosen]
-        inputs = self._evidence.logits.take(cells) * np.float32(_LOGIT_STEP)
-        broad, narrow = self._evidence.confidence.take(cells[-2:] >> 1)
+        inputs, targets = evidence[:, :, 0] * np.float32(_LOGIT_STEP), events.targets[chosen]
+        broad, narrow = evidence[-2:, :, 1]
         gates = events.places[chosen, None].astype(np.intp) * _CONFIDENCES**2 + (broad * _CONFIDENCES + narrow)
         mixed = np.clip((self._weights.take(gates, axis=1) * inputs).sum(axis=0), -_LOGIT_LIMIT, _LOGIT_LIMIT)
         signs = _SIGNS.take(targets, axis=0)
@@ -196,11 +214,11 @@ class Mixer:
         return mixed + signs * self._refiner.take(buckets), inputs, gates, buckets
 
 
-def add_counts(counts: np.ndarray, events: Events) -> None:
-    """Count every bit of the batch under each predictor's context."""
-    for chosen in events.slices():
-        amounts = np.tile(np.repeat(events.counts[chosen], 8), events.predictors)
-        np.add.at(counts, events.cells(chosen, len(counts)).ravel(), amounts)
+def pooled_evidence(parts: list[Counts]) -> Iterator[np.ndarray]:
+    """For the entries of each part, the :meth:`Counts.evidence` of all parts together."""
+    pooled, entries = Counts.summed(*map(np.concatenate, zip(*parts)))
+    evidence, ends = pooled.evidence(), np.cumsum([len(part.targets) for part in parts])
+    return (evidence.take(of_part, axis=1) for of_part in np.split(entries, ends[:-1]))
 
 
 def marked(words: Words) -> Words:
@@ -249,6 +267,13 @@ def _tails(data: np.ndarray, stops: np.ndarray, lengths: np.ndarray) -> np.ndarr
     return last_eight[stops] & np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64)[np.minimum(lengths, 8)]
 
 
+def _ranked(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys in ascending order, and the place of each key among them. Repeats are not sorted."""
+    encoded = pa.array(keys).dictionary_encode()
+    in_order, ranks = np.unique(encoded.dictionary.to_numpy(), return_inverse=True)
+    return in_order, ranks.take(encoded.indices.to_numpy())
+
+
 def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The number of each key among the distinct ones, and a position at which each of those occurs."""
     (order, is_first), numbers = _side_by_side(keys), np.empty(len(keys), np.int32)

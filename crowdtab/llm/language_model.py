@@ -2,89 +2,67 @@
 
 One model predicts how words open, and learns from all training texts. Another predicts how they are spelled, and
 learns from all their distinct words, weighted by count; so each word of the corpus is spelled out once per register
-that it occurs in. Each model takes two passes. First every task counts bits by hashed context, and the tables are
-summed in a tree. Then every task trains the mixer online against those counts, and the mixers are averaged. While
+that it occurs in. Each model takes two passes. First the bytes after every context are counted, in a table that grows
+with the corpus. Then every task trains the mixer online against those counts, and the mixers are averaged. While
 scoring, a text draws on nothing new but its own earlier words, so equal texts score alike and held-out texts teach
 nothing.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from typing import NamedTuple
+from collections.abc import Iterator
+from contextvars import copy_context
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import zstandard
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from crowdtab.llm.context_mixing import REGISTER_BITS, Events, Evidence, Mixer, Openings, Spellings, add_counts, marked
+from crowdtab.llm.context_counts import Blocks, CountedRows, Reading
+from crowdtab.llm.context_mixing import REGISTER_BITS, Mixer, Openings, Spellings, marked
 from crowdtab.llm.lexicon import HEAD_BYTES, broadcast_head, rows_in_head, word_counts
 from crowdtab.llm.tables import store
-from crowdtab.llm.words import Words, bounded_batches, text_or_empty
+from crowdtab.llm.words import Words, text_or_empty
+from crowdtab.scratch import scratch_scope
 
 _SMOOTHING = 0.1
-_TABLE_SLICES, _FAN_IN = 32, 256
 # Events take dozens of bytes per byte of text, and more per byte of distinct words.
 _TEXT_BYTES, _WORD_BYTES = 4 * 2**20, 2**20
-_COUNTS = "slice bigint, counts binary"
 
-
-class _Reading(NamedTuple):
-    """How rows become events: about ``batch_bytes`` of ``column`` at a time."""
-
-    column: str
-    batch_bytes: int
-    predictors: int
-    events_of: Callable[[pa.RecordBatch], Events]
-
-    def __call__(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Events]]:
-        return ((batch, self.events_of(batch)) for batch in bounded_batches(batches, self.column, self.batch_bytes))
-
-
-class _Model(NamedTuple):
-    """The fields of :class:`Evidence`, and the mixer's parameters; None if there was nothing to learn from."""
-
-    evidence: Broadcast[tuple[np.ndarray, np.ndarray]]
-    predictors: int
-    parameters: np.ndarray | None
-
-    def mixer(self) -> Mixer:
-        return Mixer(Evidence(*self.evidence.value), self.predictors, self.parameters)
-
-
-_OPENINGS = _Reading("text", _TEXT_BYTES, Openings.predictors, lambda batch: Openings(_words(batch["text"])))
-_SPELLINGS = _Reading(
+_OPENINGS = Reading(
+    "text",
+    _TEXT_BYTES,
+    Openings.predictors,
+    lambda batch: Openings(_words(batch["text"]), ~batch["held_out"].to_numpy(False)),
+)
+_SPELLINGS = Reading(
     "word", _WORD_BYTES, Spellings.predictors, lambda batch: Spellings(batch["word"], batch["weight"].to_numpy())
 )
 
 
-def score_documents(docs: DataFrame, held_out: Column, table_bits: int = 22, head_bytes: int = HEAD_BYTES) -> DataFrame:
+def score_documents(docs: DataFrame, held_out: Column, head_bytes: int = HEAD_BYTES) -> DataFrame:
     """Train on the rows of ``docs`` (``doc_id``, ``text``) that are not ``held_out``, and score every row.
 
     Tokens are the words, with A to Z in lower case, and one end. ``score`` is the model's log10 probability of them;
     ``bits_per_byte`` is the same as a code length. ``base_score`` is the log10 probability under unigram counts plus
-    0.1. ``n_known`` of the ``n_tokens`` occur among the ``train_tokens``. A model's contexts share
-    ``2 ** table_bits`` slots, which take 3 bytes each when broadcast and 16 in a task that counts.
+    0.1. ``n_known`` of the ``n_tokens`` occur among the ``train_tokens``. Every context has counts of its own.
 
     A null or blank text is one end token, and a null ``held_out`` is false. Long texts are scored whole. Repeated rows
     each train and each come back. Without training rows every bit has even odds. Other columns play no part, and an
     empty table gives no rows.
     """
     given = docs.select("doc_id", held_out.eqNullSafe(True).alias("held_out"), text_or_empty())
-    openings = _train(given.where(~F.col("held_out")).select("text"), _OPENINGS, table_bits)
-    lexicon = _lexicon(given, table_bits)
+    lexicon = _lexicon(given)
+    openings = CountedRows.of(given, _OPENINGS)
+    parameters = _train(openings)
     head = broadcast_head(lexicon, F.lit(16), head_bytes)
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        mixer = openings.mixer()
-        for batch in bounded_batches(batches, max_bytes=_TEXT_BYTES):
-            plain = _words(batch["text"])
-            events, words = Openings(plain), marked(plain)
-            opened = events.totals(mixer.log_probabilities(events)) - REGISTER_BITS * np.log(2)
+    def score(blocks: Blocks) -> Iterator[pa.RecordBatch]:
+        mixer = Mixer(Openings.predictors, parameters)
+        for batch, events, evidence in blocks:
+            plain, words = events.words, marked(events.words)
+            opened = events.totals(mixer.log_probabilities(events, evidence)) - REGISTER_BITS * np.log(2)
             rows = rows_in_head(head.value, words.vocabulary)
             counts, spellings = (np.append(head.value[name].to_numpy(), 0)[rows] for name in ("trained", "spelling"))
             yield pa.record_batch(
@@ -101,7 +79,7 @@ def score_documents(docs: DataFrame, held_out: Column, table_bits: int = 22, hea
             )
 
     measures = "n_tokens bigint, n_bytes bigint, log_probability double, known bigint, gain double, rare array<string>"
-    scored = given.mapInArrow(score, f"{given.drop('text').schema.toDDL()}, {measures}")
+    scored = openings.map_blocks(score, f"{given.drop('text').schema.toDDL()}, {measures}")
     return _completed(store(scored.withColumn("row", F.monotonically_increasing_id())), lexicon)
 
 
@@ -109,7 +87,7 @@ def _words(texts: pa.Array) -> Words:
     return Words.of(pc.ascii_lower(texts))
 
 
-def _lexicon(given: DataFrame, table_bits: int) -> DataFrame:
+def _lexicon(given: DataFrame) -> DataFrame:
     """Each distinct marked ``word`` with its ``count``, its ``weight`` in training and its ``spelling`` (a log).
 
     ``trained`` is the word's weight in all registers together. The row of one of them is the ``first``.
@@ -119,14 +97,22 @@ def _lexicon(given: DataFrame, table_bits: int) -> DataFrame:
     registers = Window.partitionBy(F.substr("word", F.lit(2)))
     together = {"trained": F.sum("weight").over(registers), "first": F.col("word") == F.min("word").over(registers)}
     # The window leaves the words in order, so those of a batch share the events of their prefixes.
-    counted = store(counts.withColumns(together))
-    model = _train(counted.where(F.col("weight") > 0), _SPELLINGS, table_bits)
+    counted, outside = counts.withColumns(together), copy_context()
+    # The counts are several times the size of the lexicon, so only the lexicon outlives this scope.
+    with scratch_scope(given.sparkSession):
+        return outside.run(store, _spelled(counted))
+
+
+def _spelled(counted: DataFrame) -> DataFrame:
+    spellings = CountedRows.of(counted, _SPELLINGS)
+    parameters = _train(spellings)
 
-    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, events in _SPELLINGS(batches):
-            yield batch.append_column("spelling", pa.array(events.totals(model.mixer().log_probabilities(events))))
+    def spell(blocks: Blocks) -> Iterator[pa.RecordBatch]:
+        mixer = Mixer(Spellings.predictors, parameters)
+        for batch, events, evidence in blocks:
+            yield batch.append_column("spelling", pa.array(events.totals(mixer.log_probabilities(events, evidence))))
 
-    return store(counted.mapInArrow(spell, f"{counted.schema.toDDL()}, spelling double"))
+    return spellings.map_blocks(spell, f"{counted.schema.toDDL()}, spelling double")
 
 
 def _completed(scored: DataFrame, lexicon: DataFrame) -> DataFrame:
@@ -158,61 +144,20 @@ def _completed(scored: DataFrame, lexicon: DataFrame) -> DataFrame:
     )
 
 
-def _train(rows: DataFrame, reading: _Reading, table_bits: int) -> _Model:
-    context = rows.sparkSession.sparkContext
-    seen, unseen = _evidence(rows, reading, 2 ** (table_bits + 1))
-    untrained = _Model(context.broadcast(unseen), reading.predictors, None)
+def _train(counted: CountedRows) -> np.ndarray | None:
+    """The mixer's parameters; None if there was nothing to learn from."""
+    predictors = counted.reading.predictors
 
-    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        mixer, volume = untrained.mixer(), 0
-        for _, events in reading(batches):
-            mixer.learn(events)
-            volume += int(events.counts.sum())
+    def learn(blocks: Blocks) -> Iterator[pa.RecordBatch]:
+        mixer, volume = Mixer(predictors), 0
+        for _, events, evidence in blocks:
+            if events.counts.any():
+                mixer.learn(events, evidence)
+                volume += int(events.counts.sum())
         if volume:
             yield pa.record_batch({"volume": [volume], "parameters": [mixer.parameters.astype(np.float64)]})
 
-    learned = rows.mapInArrow(learn, "volume bigint, parameters array<double>")
+    learned = store(counted.map_blocks(learn, "volume bigint, parameters array<double>", unseen=True))
     spread = learned.select("volume", F.posexplode("parameters").alias("place", "value"))
     means = sorted(spread.groupBy("place").agg(F.sum(F.col("value") * F.col("volume")) / F.sum("volume")).collect())
-    untrained.evidence.unpersist()
-    parameters = np.array([value for _, value in means]) if means else None
-    return _Model(context.broadcast(seen), reading.predictors, parameters)
-
-
-def _evidence(rows: DataFrame, reading: _Reading, cells: int) -> list[tuple[np.ndarray, np.ndarray]]:
-    """The evidence of all bits of ``rows``: as counted, and with each bit's own count left out."""
-    width = cells // _TABLE_SLICES
-
-    def packed(number: int, counts: np.ndarray) -> pa.RecordBatch:
-        narrow = counts.astype(np.min_scalar_type(counts.max()))
-        return pa.record_batch({"slice": [number], "counts": [zstandard.compress(narrow.tobytes(), 1)]})
-
-    def unpacked(content: bytes) -> np.ndarray:
-        content = zstandard.decompress(content)
-        return np.frombuffer(content, f"u{len(content) // width}")
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = None
-        for _, events in reading(batches):
-            counts = np.zeros(cells, np.uint64) if counts is None else counts
-            add_counts(counts, events)
-        if counts is not None:
-            yield from map(packed, range(_TABLE_SLICES), counts.reshape(-1, width))
-
-    def add(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(width, np.uint64)
-        for batch in batches:
-            for content in batch["counts"]:
-                total += unpacked(content.as_py())
-        yield packed(key[0].as_py(), total)
-
-    partial = rows.mapInArrow(count, _COUNTS).withColumn("branch", F.floor(F.spark_partition_id() / _FAN_IN))
-    summed = partial.groupBy("slice", "branch").applyInArrow(add, _COUNTS).groupBy("slice").applyInArrow(add, _COUNTS)
-    slices = dict(summed.collect())
-    in_order = [slices.get(number) or zstandard.compress(bytes(width)) for number in range(_TABLE_SLICES)]
-
-    def evidence(left_out: int) -> tuple[np.ndarray, np.ndarray]:
-        parts = [Evidence.of(unpacked(content).astype(np.float32), left_out) for content in in_order]
-        return tuple(map(np.concatenate, zip(*parts)))
-
-    return [evidence(left_out=0), evidence(left_out=1)]
+    return np.array([value for _, value in means]) if means else None

@@ -9,7 +9,8 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from crowdtab.llm.context_mixing import REGISTER_BITS, Evidence, Mixer, Openings, Spellings, add_counts
+from crowdtab.llm.context_counts import CountedRows, Reading
+from crowdtab.llm.context_mixing import REGISTER_BITS, Mixer, Openings, Spellings, pooled_evidence
 from crowdtab.llm.language_model import score_documents
 from crowdtab.llm.queries import score_language
 from crowdtab.llm.words import Words
@@ -35,39 +36,69 @@ def events_of(request):
 
 @pytest.fixture
 def evidence(events_of):
-    counts = np.zeros(2**18, np.uint64)
-    add_counts(counts, events_of([story(seed) for seed in range(50)]))
-    return Evidence.of(counts.astype(np.float32), left_out=0)
+    """What fifty stories say about the given events."""
+    trained, _ = events_of([story(seed) for seed in range(50)]).tally()
+
+    def about(events):
+        asked, _ = events.tally()
+        return next(pooled_evidence([asked._replace(amounts=0 * asked.amounts), trained]))[0]
+
+    return about
 
 
 def test_online_learning_shortens_the_code_of_unseen_text(evidence, events_of):
     unseen = events_of([story(99)])
-    mixer = Mixer(evidence, unseen.predictors)
-    before = unseen.totals(mixer.log_probabilities(unseen))
-    mixer.learn(events_of([story(seed) for seed in range(50, 60)]))
-    assert before < unseen.totals(mixer.log_probabilities(unseen)) < 0
+    mixer = Mixer(unseen.predictors)
+    before = unseen.totals(mixer.log_probabilities(unseen, evidence(unseen)))
+    lessons = events_of([story(seed) for seed in range(50, 60)])
+    mixer.learn(lessons, evidence(lessons))
+    assert before < unseen.totals(mixer.log_probabilities(unseen, evidence(unseen))) < 0
 
 
 def test_the_probabilities_of_all_next_bytes_add_up_to_one(evidence, events_of):
     events = events_of([story(99, 2), "zzz"])
-    mixer = Mixer(evidence, events.predictors)
-    mixer.learn(events)
+    mixer = Mixer(events.predictors)
+    mixer.learn(events, evidence(events))
     total = 0
     for byte in range(256):
         events.targets[:] = byte
-        total += np.exp(mixer.log_probabilities(events))
+        total += np.exp(mixer.log_probabilities(events, evidence(events)))
     assert total == pytest.approx(1, abs=1e-4)
 
 
 def test_a_score_does_not_depend_on_the_batch(evidence, events_of):
     def scores(texts):
         events = events_of(texts)
-        return events.totals(Mixer(evidence, events.predictors).log_probabilities(events)).tolist()
+        return events.totals(Mixer(events.predictors).log_probabilities(events, evidence(events))).tolist()
 
     texts = [story(1), *ODD_TEXTS[1:], "x" * 1000]
     assert scores(texts) == [scores([text])[0] for text in texts]
 
 
+def test_every_context_has_its_own_counts_across_blocks(spark):
+    chance = random.Random(0)
+    weights = {"@" + "".join(chance.choices("abcxyz19", k=7)): chance.randrange(4) for _ in range(3000)}
+
+    def decisions(word):
+        bits = "".join(f"{byte:08b}" for byte in f"{word} ".encode())
+        return [(bits[:at], int(bits[at])) for at in range(16, len(bits))]
+
+    def whole_prefix_steps(blocks):
+        for batch, events, evidence in blocks:
+            steps = evidence[events.tally()[1][-1][events.numbers], 0]
+            yield pa.record_batch({"word": batch["word"], "steps": steps.reshape(len(batch), -1).tolist()})
+
+    counts = Counter(decision for word, weight in weights.items() for decision in decisions(word) * weight)
+    reading = Reading("word", 2000, Spellings.predictors, lambda of: Spellings(of["word"], of["weight"].to_numpy()))
+    counted = CountedRows.of(spark.createDataFrame(list(weights.items()), "word string, weight bigint"), reading)
+    for own in (0, 1):
+        found = dict(counted.map_blocks(whole_prefix_steps, "word string, steps array<bigint>", bool(own)).collect())
+        assert found.keys() == weights.keys()
+        for word, steps in found.items():
+            odds = [(max(counts[at, bit] - own, 0) + 0.4) / (counts[at, 1 - bit] + 0.4) for at, bit in decisions(word)]
+            assert np.abs(np.array(steps) / 10 - np.log(odds)).max() < 0.0501
+
+
 def test_scores_of_a_corpus(spark):
     fluent = story(999)
     shuffled = " ".join(random.Random(0).sample(fluent.split(), len(fluent.split())))
@@ -76,7 +107,7 @@ def test_scores_of_a_corpus(spark):
     rows = numbered([story(0), fluent, shuffled, junk, fluent.upper(), *training])
     held_out = range(1, 5)
     docs = table(spark, rows, DOCUMENTS)
-    scored = score_documents(docs, F.col("doc_id").isin(*held_out), table_bits=18, head_bytes=400)
+    scored = score_documents(docs, F.col("doc_id").isin(*held_out), head_bytes=400)
     result = rows_of(scored)
 
     counts = Counter(token for key, text, *_ in rows if key not in held_out for token in tokens_of(text))
@@ -106,11 +137,11 @@ def test_a_match_grows_while_a_text_repeats_itself_and_never_crosses_texts():
 
 
 def test_without_training_rows_every_byte_costs_eight_bits(spark):
-    result = rows_of(score_documents(table(spark, numbered(["two words"]), DOCUMENTS), F.lit(True), table_bits=12))
+    result = rows_of(score_documents(table(spark, numbered(["two words"]), DOCUMENTS), F.lit(True)))
     assert [(row["n_known"], row["base_score"]) for row in result] == [(0, 0)] * 3
     coded = ["\n" if row["doc_id"] is None else "two words \n" for row in result]
     assert [row["bits_per_byte"] for row in result] == pytest.approx([8 + REGISTER_BITS / len(text) for text in coded])
 
 
 def test_empty_table(spark):
-    assert score_documents(table(spark, [], DOCUMENTS), F.lit(False), table_bits=12).isEmpty()
+    assert score_documents(table(spark, [], DOCUMENTS), F.lit(False)).isEmpty()
