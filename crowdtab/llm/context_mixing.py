@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from crowdtab.llm.words import Words, scrambled, segment_sums, utf8_bytes
+from crowdtab.llm.words import Words, hashes_of, offsets_of, scrambled, segment_sums, utf8_bytes
 
 REGISTER_BITS = 6
 
@@ -51,9 +51,18 @@ class Counts(NamedTuple):
     @classmethod
     def summed(cls, contexts: np.ndarray, targets: np.ndarray, amounts: np.ndarray) -> tuple[Counts, np.ndarray]:
         """The sums over equal pairs, and the entry that each given pair went into."""
-        hashes, numbers = _ranked(contexts)
-        pairs, entries = _ranked(numbers << 8 | targets)
-        return cls(hashes[pairs >> 8], pairs.astype(np.uint8), np.bincount(entries, amounts).astype(np.uint64)), entries
+        bits = len(contexts).bit_length()
+        # A direct sort by the hashes' high bits leaves next to nothing to do for the stable one by whole hashes.
+        packed = (contexts >> bits + 8 << 8 | targets) << bits | np.arange(len(contexts), dtype=np.uint64)
+        packed.sort()
+        order = packed.view(np.int64) & 2**bits - 1
+        contexts = contexts.take(order)
+        whole = np.argsort(contexts, kind="stable")
+        order, contexts = order.take(whole), contexts.take(whole)
+        targets, entries = targets.take(order), np.empty(len(order), np.int32)
+        is_first = np.append(True, (contexts[1:] != contexts[:-1]) | (targets[1:] != targets[:-1]))
+        entries[order], firsts = np.cumsum(is_first, dtype=np.int32) - 1, np.flatnonzero(is_first)
+        return cls(contexts[firsts], targets[firsts], np.bincount(entries, amounts).astype(np.uint64)), entries
 
     def evidence(self) -> np.ndarray:
         """Per entry, the log odds of its byte's eight bits and then their eight levels of confidence.
@@ -61,10 +70,11 @@ class Counts(NamedTuple):
         All of it comes twice: as counted, and without the bit's own count, as if its text had not been seen.
         """
         differences = np.where(self.contexts[1:] != self.contexts[:-1], 256, 0) | self.targets[1:] ^ self.targets[:-1]
+        running = offsets_of(self.amounts.view(np.int64))
 
         def sharing(bits: int) -> np.ndarray:
-            groups = np.cumsum(np.append(False, differences >= 256 >> bits))
-            return np.bincount(groups, self.amounts).take(groups)
+            bounds = np.flatnonzero(np.concatenate([[True], differences >= 256 >> bits, [True]]))
+            return np.repeat(np.diff(running.take(bounds)).astype(np.float32), np.diff(bounds))
 
         evidence, reached = np.empty((2, 2, 8, len(self.targets)), np.int8), sharing(0)
         for bit in range(8):
@@ -140,32 +150,33 @@ class Spellings(Events):
 class Openings(Events):
     """The first byte of each word of some texts, and the line feed that ends each text.
 
-    One predictor sees the word before. The other sees the *match*, which is what followed the last two words when they
-    last stood in the same text, or else the register. ``places`` says for how long the text has been repeating itself.
-    Only the texts that are ``trained`` on count.
+    The predictors see the register, the word before, and the *match*: what followed the last two words when they last
+    stood in the same text. ``places`` says for how long the text has been repeating itself. Only the texts that are
+    ``trained`` on count.
     """
 
-    predictors = 2
+    predictors = 3
 
     def __init__(self, words: Words, trained: np.ndarray | bool = True):
-        initials, hashes = _initials_and_hashes(words.vocabulary)
+        (data, starts), hashes = utf8_bytes(words.vocabulary), hashes_of(words.vocabulary)
         self.words, self.offsets = words, words.offsets + np.arange(len(words.offsets))
         # An empty word at the end of the vocabulary ends each text, and so stands before the next.
         tokens = np.insert(words.codes, words.offsets[1:], len(words.vocabulary))
-        before, targets = np.roll(tokens, 1), np.append(initials, np.uint8(_END)).take(tokens)
-        hints = np.repeat(_registers(words, hashes).astype(np.int32), words.lengths + 1)
+        before, targets = np.roll(tokens, 1), np.append(data[starts[:-1]], np.uint8(_END)).take(tokens)
+        registers, matches = np.repeat(_registers(words, hashes), words.lengths + 1), np.zeros(len(tokens), np.int32)
         matched, earlier, runs = _matches(tokens, self.offsets)
-        hints[matched] = runs << 8 | targets[earlier]
+        matches[matched] = runs << 8 | targets[earlier]
 
-        self.numbers, at = _distinct(before.astype(np.int64) << 24 | (hints << 8 | targets))
+        self.numbers, at = _distinct(before.astype(np.int64) << 32 | ((matches << 8 | registers) << 8 | targets))
         weights = np.repeat(np.broadcast_to(trained, len(words.lengths)), words.lengths + 1)
         self.counts = np.bincount(self.numbers, weights).astype(np.uint64)
-        self.targets, self._hints = targets[at], hints[at]
-        self.places = (self._hints >> 8).astype(np.int8)
+        self.targets, self._registers, self._matches = targets[at], registers[at], matches[at]
+        self.places = (self._matches >> 8).astype(np.int8)
         self._before = np.append(hashes, np.uint64(0)).take(before[at])
 
     def contexts(self, chosen: slice | np.ndarray) -> list[np.ndarray]:
-        return [self._hints[chosen].astype(np.uint64) + 1, self._before[chosen]]
+        registers, matches = (values[chosen].astype(np.uint64) << 8 for values in (self._registers, self._matches))
+        return [registers + 1, matches + 2, self._before[chosen]]
 
 
 class Mixer:
@@ -223,7 +234,7 @@ def pooled_evidence(parts: list[Counts]) -> Iterator[np.ndarray]:
 
 def marked(words: Words) -> Words:
     """The same texts with one character in front of each word, which names the register of its text."""
-    of_texts = _registers(words, _initials_and_hashes(words.vocabulary)[1])
+    of_texts = _registers(words, hashes_of(words.vocabulary))
     keys = words.codes.astype(np.int64) << REGISTER_BITS | np.repeat(of_texts, words.lengths)
     encoded = pa.array(keys).dictionary_encode()
     entries, registers = np.divmod(encoded.dictionary.to_numpy(), _REGISTERS)
@@ -231,13 +242,6 @@ def marked(words: Words) -> Words:
     return Words(vocabulary, encoded.indices.to_numpy(), words.offsets)
 
 
-def _initials_and_hashes(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Each word's first byte, and a hash of that, its length and its last eight bytes."""
-    data, starts = utf8_bytes(words)
-    initials, lengths = data[starts[:-1]], np.diff(starts).view(np.uint64)
-    return initials, scrambled(_tails(data, starts[1:], lengths) + (lengths << 8 | initials) * _GOLDEN_RATIO)
-
-
 def _registers(words: Words, hashes: np.ndarray) -> np.ndarray:
     """Each text's fullest hash bucket of words; of tied ones the first."""
     cells = len(words.lengths) * _REGISTERS
@@ -267,13 +271,6 @@ def _tails(data: np.ndarray, stops: np.ndarray, lengths: np.ndarray) -> np.ndarr
     return last_eight[stops] & np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64)[np.minimum(lengths, 8)]
 
 
-def _ranked(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct keys in ascending order, and the place of each key among them. Repeats are not sorted."""
-    encoded = pa.array(keys).dictionary_encode()
-    in_order, ranks = np.unique(encoded.dictionary.to_numpy(), return_inverse=True)
-    return in_order, ranks.take(encoded.indices.to_numpy())
-
-
 def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The number of each key among the distinct ones, and a position at which each of those occurs."""
     (order, is_first), numbers = _side_by_side(keys), np.empty(len(keys), np.int32)

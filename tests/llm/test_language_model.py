@@ -136,6 +136,18 @@ def test_a_match_grows_while_a_text_repeats_itself_and_never_crosses_texts():
     assert events.places[events.numbers].tolist() == [0] * 7 + [1, 2, 3, 3, 0] + [0] * 4
 
 
+def test_words_that_differ_only_in_the_middle_are_different_contexts():
+    events = Openings(Words.of(pa.array(["interchangeable x", "intrachangeable x"])))
+    word_before = events.contexts(events.numbers)[-1]
+    assert word_before[1] != word_before[4]
+
+
+def test_the_register_is_still_seen_where_there_is_a_match():
+    events = Openings(Words.of(pa.array(["a b c a b c a b c"])))
+    registers, matches, _ = events.contexts(events.numbers)
+    assert len(set(registers)) == 1 < len(set(matches))
+
+
 def test_without_training_rows_every_byte_costs_eight_bits(spark):
     result = rows_of(score_documents(table(spark, numbered(["two words"]), DOCUMENTS), F.lit(True)))
     assert [(row["n_known"], row["base_score"]) for row in result] == [(0, 0)] * 3
