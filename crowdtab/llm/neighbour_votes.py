@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -9,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 
 from crowdtab.llm.block_max import BlockMaxIndex
+from crowdtab.llm.words import offsets_of
 
 # A neighbour at cosine distance d weighs 1 / (d + softening), less what that is at distance 1. One imaginary clean
 # neighbour always votes too, so that remote neighbours alone decide nothing.
@@ -76,6 +78,46 @@ class NeighbourVotes(NamedTuple):
         return vote**0.5, vote**0.5 * (counts[self.idf[terms] > 0].sum() == 1), 1.0
 
 
+class WholeTextVotes(NamedTuple):
+    """Scores from neighbours over all terms. Most of those are remote, so their votes are calibrated on their own."""
+
+    k: int
+    calibration: np.ndarray
+
+    @classmethod
+    def fit(cls, examples: pa.Table, rows: int, k: int) -> WholeTextVotes:
+        """Calibrate on ``examples`` (``examples``, ``toxic``, and ``k + 1`` neighbours ``found``).
+
+        Of the ``rows`` to be scored, the labelled ones meet themselves among their neighbours and the others do not.
+        So each example is tried both ways, in that proportion.
+        """
+        sizes, toxic = (examples[name].to_numpy() for name in ("examples", "toxic"))
+        labelled, trials = min(sizes.sum() / max(rows, 1), 1), []
+        for size, marked, found in zip(sizes, toxic, _as_columns(examples["found"].combine_chunks())):
+            for label, times in ((1, marked), (0, size - marked)):
+                for left_out, share in ((0, labelled), (found["own"], 1 - labelled)) if times else ():
+                    others, others_toxic = found["examples"] - left_out, found["toxic"] - label * left_out
+                    voters = np.flatnonzero(others)[:k]
+                    vote = _vote(found["cosine"][voters], others_toxic[voters] / others[voters])
+                    trials.append((label, times * share, vote, 0.0, 1.0))
+        labels, times, *grounds = np.array(trials).reshape(-1, 2 + len(_PENALTIES)).T
+        return cls(k, _platt(np.array(grounds), labels, times))
+
+    def judge(self, neighbours: pa.ListArray) -> Iterator[tuple[float, list[tuple[int, float, float]]]]:
+        """For each text's neighbours, the same as :meth:`NeighbourVotes.judge`."""
+        for found in _as_columns(neighbours):
+            cosines, shares = found["cosine"][: self.k], (found["toxic"] / found["examples"])[: self.k]
+            score = 1 / (1 + np.exp(-self.calibration @ (_vote(cosines, shares), 0.0, 1.0)))
+            yield score, list(zip(found["doc_id"].tolist(), cosines.tolist(), shares.tolist()))
+
+
+def _as_columns(lists: pa.ListArray) -> Iterator[dict[str, np.ndarray]]:
+    flat = lists.flatten()
+    columns = {field.name: flat.field(field.name).to_numpy(False) for field in flat.type}
+    for start, stop in pairwise(offsets_of(lists.value_lengths().to_numpy())):
+        yield {name: column[start:stop] for name, column in columns.items()}
+
+
 def _unit_vector(terms: np.ndarray, counts: np.ndarray, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     weights = (1 + np.log(counts)) * idf[terms]
     return terms[weights > 0], weights[weights > 0] / np.linalg.norm(weights)

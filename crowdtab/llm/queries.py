@@ -45,7 +45,8 @@ def toxicity_verdicts(docs: DataFrame, labels: DataFrame) -> DataFrame:
     predicted = (F.col("score") >= TOXIC_FROM).cast("int")
     scores = toxicity.score_toxicity(docs, labels.where(~held_out))
     verdicts = scores.withColumns({"held_out": held_out, "predicted": predicted})
-    return verdicts.select("doc_id", "held_out", "score", "predicted", "terms", "neighbours", "text_hash")
+    evidence = ["terms", "neighbours", "whole_text_neighbours"]
+    return verdicts.select("doc_id", "held_out", "score", "predicted", *evidence, "text_hash")
 
 
 def mix_sources(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -1,8 +1,9 @@
 """Score toxicity by the votes of the nearest labelled examples, under exact TF-IDF cosine.
 
 A text is toxic because of a few of its words, so over all words its nearest examples merely share its language and
-topic. The vectors therefore span the terms that the labels show to go with toxicity. Texts are never shuffled: the
-examples, a bounded sample, are indexed and broadcast.
+topic. The vectors therefore span the terms that the labels show to go with toxicity. The examples, a bounded sample,
+are indexed and broadcast. A text that holds none of those terms is compared over all its terms with the examples that
+hold none either; the labels of the others are explained by terms that it lacks.
 """
 
 from __future__ import annotations
@@ -17,22 +18,27 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from crowdtab.llm.neighbour_votes import NeighbourVotes
-from crowdtab.llm.tables import store, text_hash
+from crowdtab.llm.neighbour_votes import NeighbourVotes, WholeTextVotes
+from crowdtab.llm.tables import look_up, store, text_hash
+from crowdtab.llm.whole_vectors import nearest_examples
 from crowdtab.llm.words import Words, bounded_batches, lists_of, text_or_empty
 
 _TERMS = pa.list_(pa.string())
 _NEIGHBOURS = pa.list_(pa.struct({"doc_id": pa.int64(), "cosine": pa.float64(), "toxic": pa.float64()}))
 _KEYS = {"doc_id": pa.int64(), "text_hash": pa.int64()}
 _SCORES = pa.schema(_KEYS | {"score": pa.float64(), "terms": _TERMS, "neighbours": _NEIGHBOURS})
+_WHOLE_TEXT = pa.schema(
+    {"text_hash": pa.int64(), "whole_text_score": pa.float64(), "whole_text_neighbours": _NEIGHBOURS}
+)
 
 
 @dataclass(frozen=True)
 class ToxicitySettings:
-    """The model learns from at most ``max_examples`` labelled rows, chosen by hash, with ``max_postings`` in all.
+    """The model learns from at most ``max_examples`` labelled rows, chosen by hash.
 
     A term needs ``min_precision`` as its share of toxic examples and ``min_evidence`` as its G statistic (10.83 is
-    significance at 0.1%). The strongest ``max_terms`` are used.
+    significance at 0.1%); copies of a text count once. The strongest ``max_terms`` are used, and the distinct vectors
+    over them may have ``max_postings`` in all. Vectors over all terms are searched in parts of about that size.
     """
 
     neighbours: int = 10
@@ -47,7 +53,8 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, settings: ToxicitySetting
     """Per row of ``docs`` (``doc_id``, ``text``): ``doc_id``, ``score``, and ``terms`` and ``neighbours`` as evidence.
 
     ``labels`` (``doc_id``, ``toxic``) are the rows to learn from. The score is a calibrated probability and depends on
-    the text alone. A text without any telling term, as a null or empty one, gets the rate of such examples.
+    the text alone. A text without any telling term has ``whole_text_neighbours`` as evidence instead; if it shares no
+    term with an example, as a null or empty one, it scores like a text among clean neighbours.
 
     Labels that are null or have no document are ignored, and of repeated labels the highest counts. Without any, all
     scores are 0.5. Tied neighbours are taken in the order of their terms. Long texts are read whole, and repeated rows
@@ -59,7 +66,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, settings: ToxicitySetting
     distinct = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     sample = F.broadcast(store(distinct.orderBy(F.xxhash64("doc_id")).limit(settings.max_examples)))
 
-    vocabulary = _telling_terms(texts.join(sample, "doc_id"), settings)
+    vocabulary = _telling_terms(store(texts.join(sample, "doc_id").select("text", "toxic").distinct()), settings)
     vectors = store(_term_counts(texts, vocabulary))
     examples = _examples(vectors.join(sample, "doc_id"), settings.max_postings)
     fitted = NeighbourVotes.fit(examples, _idf(vectors, len(vocabulary)), settings.neighbours)
@@ -77,7 +84,28 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, settings: ToxicitySetting
             scores, neighbours, matched = zip(*rows)
             yield pa.record_batch([*(batch[name] for name in _KEYS), scores, matched, neighbours], _SCORES)
 
-    return vectors.mapInArrow(judge, from_arrow_schema(_SCORES))
+    judged = store(vectors.mapInArrow(judge, from_arrow_schema(_SCORES)))
+    both = look_up(judged, store(_whole_text_verdicts(texts, judged, sample, settings)), "text_hash")
+    similar = F.coalesce("whole_text_neighbours", F.array()).alias("whole_text_neighbours")
+    return both.select(*_KEYS, F.coalesce("whole_text_score", "score").alias("score"), "terms", "neighbours", similar)
+
+
+def _whole_text_verdicts(
+    texts: DataFrame, judged: DataFrame, sample: DataFrame, settings: ToxicitySettings
+) -> DataFrame:
+    """The score and neighbours over all terms of each distinct text in which no telling term was found."""
+    k = settings.neighbours
+    untold, told = judged.where(F.size("terms") == 0), judged.where(F.size("terms") > 0).select("text_hash").distinct()
+    asked = store(texts.drop("doc_id").dropDuplicates(["text_hash"]).join(told, "text_hash", "left_anti"))
+    examples = store(_merged(untold.join(sample, "doc_id"), "text_hash"))
+    found = store(nearest_examples(texts, asked, examples, _term_frequencies, k + 1, settings.max_postings))
+    model = WholeTextVotes.fit(examples.join(found, "text_hash").toArrow(), untold.count(), k)
+
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            yield pa.record_batch([batch["text_hash"], *zip(*model.judge(batch["found"]))], _WHOLE_TEXT)
+
+    return found.mapInArrow(judge, from_arrow_schema(_WHOLE_TEXT))
 
 
 def _term_frequencies(texts: pa.Array, vocabulary: pa.Array | None = None) -> tuple[Words, np.ndarray]:
@@ -141,11 +169,15 @@ def _idf(vectors: DataFrame, n_terms: int) -> np.ndarray:
 
 def _examples(labelled: DataFrame, max_postings: int) -> pa.Table:
     """One row per distinct vector, with similar ones side by side, so that the bounds of blocks are tight."""
-    postings = labelled.agg(F.sum(F.size("terms"))).first()[0] or 1
-    fitting = labelled.where(F.pmod(F.hash("doc_id"), F.lit(2**30)) < 2**30 * max_postings / postings)
-    merged = fitting.groupBy("terms", "counts").agg(
-        F.min("doc_id").alias("doc_id"), F.count("*").alias("examples"), F.count_if("toxic").alias("toxic")
-    )
-    table = merged.toArrow()
+    merged = _merged(labelled, "terms", "counts")
+    postings = merged.agg(F.sum(F.size("terms"))).first()[0] or 1
+    fits = F.pmod(F.hash("doc_id"), F.lit(2**30)) < 2**30 * max_postings / postings
+    table = merged.where(fits | (F.size("terms") == 0)).toArrow()
     keys = list(zip(table["terms"].to_pylist(), table["counts"].to_pylist()))
     return table.take(pa.array(sorted(range(len(keys)), key=keys.__getitem__), pa.int64()))
+
+
+def _merged(labelled: DataFrame, *keys: str) -> DataFrame:
+    return labelled.groupBy(*keys).agg(
+        F.min("doc_id").alias("doc_id"), F.count("*").alias("examples"), F.count_if("toxic").alias("toxic")
+    )

@@ -1,6 +1,7 @@
 """The index against brute force, and the classifier on held-out texts. The insults here are made up."""
 
 import random
+from collections import Counter
 
 import numpy as np
 import pandas as pd
@@ -8,7 +9,7 @@ import pytest
 
 from crowdtab.llm.block_max import BlockMaxIndex
 from crowdtab.llm.queries import rate_toxicity
-from crowdtab.llm.toxicity import score_toxicity
+from crowdtab.llm.toxicity import ToxicitySettings, score_toxicity
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, numbered, prose, table
 from tests.support.compare import rows_of
 
@@ -49,6 +50,32 @@ def test_planted_insults_are_found_and_the_words_beside_them_are_not_blamed(spar
         assert all(neighbour["doc_id"] in toxic for neighbour in row["neighbours"])
 
 
+def test_copies_count_once_in_the_choice_of_terms_and_in_the_postings(spark):
+    texts = [f"{prose(number)} {'grobnik ' * (number % 5 == 0) * (1 + number // 5)}" for number in range(100)]
+    rows = numbered([*texts, *["the grobnik is a bird"] * 200])
+    labels = table(spark, [(key, int(key < 100 and key % 5 == 0)) for key in range(300)], LABELS)
+    result = rows_of(score_toxicity(table(spark, rows, DOCUMENTS), labels, ToxicitySettings(max_postings=20)))
+    insulting = [row for row in result if row["doc_id"] in range(0, 100, 5)]
+    assert [(row["terms"], len(row["neighbours"])) for row in insulting] == [(["grobnik"], 10)] * 21
+
+
+def test_texts_without_a_telling_term_get_their_exact_neighbours_over_all_terms(spark):
+    texts = [f"{prose(number, 12)} only{number} pair{number // 2}" for number in range(80)]
+    texts += [f"{texts[7]} too"]
+    docs = table(spark, list(enumerate(texts)), "doc_id bigint, text string")
+    labels = table(spark, [(key, int(key in (7, 20, 33, 46))) for key in range(60)], LABELS)
+    result = rows_of(score_toxicity(docs, labels, ToxicitySettings(max_postings=500)))
+
+    counts = pd.DataFrame([Counter(text.split()) for text in texts])
+    vectors = ((1 + np.log(counts)) * (1 + np.log((1 + len(texts)) / (1 + counts.count())))).fillna(0).to_numpy()
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    for row in result:
+        cosines, found = units[:60] @ units[row["doc_id"]], row["whole_text_neighbours"]
+        assert [one["cosine"] for one in found] == pytest.approx(sorted(cosines)[::-1][:10], abs=1e-5)
+        assert all(one["cosine"] == pytest.approx(cosines[one["doc_id"]], abs=1e-5) for one in found)
+    assert {row["doc_id"] for row in result if row["score"] > 0.7} == {7, 20, 33, 46, 80}
+
+
 def test_held_out_accuracy_and_calibration(spark, large_sample):
     scored = rate_toxicity(spark, large_sample.path).where("held_out").select("doc_id", "score", "predicted").toPandas()
     judged = scored.merge(pd.read_parquet(f"{large_sample.path}/labels.parquet"))
