@@ -41,8 +41,8 @@ def pseudonymized(text: Column, key: str, kinds: Collection[str] = tuple(FORMATS
         rewritten = F.when(F.size(found) > 0, interleave(F.split(text, anything), found["value"])).otherwise(text)
         return F.struct(rewritten.alias("text"), F.filter(found, lambda x: x["kind"].isNotNull()).alias("pseudonyms"))
 
-    # Every kind holds a digit or an at sign, and looking for those is far cheaper than the full pattern.
-    values = F.when(text.rlike("[0-9@]"), F.regexp_extract_all(text, F.lit(anything), 0)).otherwise(F.array())
+    # Every value holds a digit, an at sign or an access key's prefix, which are far cheaper to find than the pattern.
+    values = F.when(text.rlike("[0-9@]|AKIA"), F.regexp_extract_all(text, F.lit(anything), 0)).otherwise(F.array())
     replacements = F.transform(values, lambda value: bind(kind_of(value), lambda kind: replacement(value, kind)))
     return bind(replacements, assembled)
 
