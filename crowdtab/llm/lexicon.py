@@ -24,7 +24,9 @@ HEAD_BYTES = 24 * 2**20
 _LEAST_HEAD_COUNT = 3
 
 
-def word_counts(texts: DataFrame, split: Callable[[pa.Array], Words], *subsets: str) -> DataFrame:
+def word_counts(
+    texts: DataFrame, split: Callable[[pa.Array], Words], *subsets: str, word_type: str = "string"
+) -> DataFrame:
     """``word`` and ``count`` over the column ``text``, summed within each batch before the shuffle.
 
     Each of ``subsets`` is a boolean column, and gives a further count of that name over the rows where it holds.
@@ -38,7 +40,7 @@ def word_counts(texts: DataFrame, split: Callable[[pa.Array], Words], *subsets:
             yield pa.record_batch([words.vocabulary, *counts], ["word", *names])
 
     names = ["count", *subsets]
-    schema = ", ".join(["word string", *(f"{name} bigint" for name in names)])
+    schema = ", ".join([f"word {word_type}", *(f"{name} bigint" for name in names)])
     partial = texts.select("text", *subsets).mapInArrow(count, schema)
     return partial.groupBy("word").agg(*(F.sum(name).alias(name) for name in names))
 

@@ -19,9 +19,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from crowdtab.llm.neighbour_votes import NeighbourVotes, WholeTextVotes
-from crowdtab.llm.tables import look_up, store, text_hash
+from crowdtab.llm.tables import look_up, store, text_hash, without
 from crowdtab.llm.whole_vectors import nearest_examples
 from crowdtab.llm.words import Words, bounded_batches, lists_of, text_or_empty
+from crowdtab.operators.groups import attach
+from crowdtab.scratch import scratch_scope
 
 _TERMS = pa.list_(pa.string())
 _NEIGHBOURS = pa.list_(pa.struct({"doc_id": pa.int64(), "cosine": pa.float64(), "toxic": pa.float64()}))
@@ -38,7 +40,7 @@ class ToxicitySettings:
 
     A term needs ``min_precision`` as its share of toxic examples and ``min_evidence`` as its G statistic (10.83 is
     significance at 0.1%); copies of a text count once. The strongest ``max_terms`` are used, and the distinct vectors
-    over them may have ``max_postings`` in all. Vectors over all terms are searched in parts of about that size.
+    over them may have ``max_postings`` in all. Vectors over all terms are indexed in shards of up to that size.
     """
 
     neighbours: int = 10
@@ -61,12 +63,13 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, settings: ToxicitySetting
     each come back; ``text_hash`` tells apart those that share an id or have none. Other columns play no part, and an
     empty table gives no rows.
     """
-    texts = docs.select(F.col("doc_id").cast("bigint"), text_hash(), text_or_empty())
+    texts = _texts(docs)
     known = labels.select(F.col("doc_id").cast("bigint"), (F.col("toxic").cast("int") > 0).alias("toxic")).dropna()
     distinct = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     sample = F.broadcast(store(distinct.orderBy(F.xxhash64("doc_id")).limit(settings.max_examples)))
 
-    vocabulary = _telling_terms(store(texts.join(sample, "doc_id").select("text", "toxic").distinct()), settings)
+    with scratch_scope(docs.sparkSession):
+        vocabulary = _telling_terms(store(texts.join(sample, "doc_id").select("text", "toxic").distinct()), settings)
     vectors = store(_term_counts(texts, vocabulary))
     examples = _examples(vectors.join(sample, "doc_id"), settings.max_postings)
     fitted = NeighbourVotes.fit(examples, _idf(vectors, len(vocabulary)), settings.neighbours)
@@ -85,20 +88,25 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, settings: ToxicitySetting
             yield pa.record_batch([*(batch[name] for name in _KEYS), scores, matched, neighbours], _SCORES)
 
     judged = store(vectors.mapInArrow(judge, from_arrow_schema(_SCORES)))
-    both = look_up(judged, store(_whole_text_verdicts(texts, judged, sample, settings)), "text_hash")
+    both = look_up(judged, store(_whole_text_verdicts(docs, judged, sample, settings)), "text_hash")
     similar = F.coalesce("whole_text_neighbours", F.array()).alias("whole_text_neighbours")
     return both.select(*_KEYS, F.coalesce("whole_text_score", "score").alias("score"), "terms", "neighbours", similar)
 
 
+def _texts(docs: DataFrame) -> DataFrame:
+    return docs.select(F.col("doc_id").cast("bigint"), text_hash(), text_or_empty())
+
+
 def _whole_text_verdicts(
-    texts: DataFrame, judged: DataFrame, sample: DataFrame, settings: ToxicitySettings
+    docs: DataFrame, judged: DataFrame, sample: DataFrame, settings: ToxicitySettings
 ) -> DataFrame:
     """The score and neighbours over all terms of each distinct text in which no telling term was found."""
-    k = settings.neighbours
-    untold, told = judged.where(F.size("terms") == 0), judged.where(F.size("terms") > 0).select("text_hash").distinct()
-    asked = store(texts.drop("doc_id").dropDuplicates(["text_hash"]).join(told, "text_hash", "left_anti"))
+    k, is_told = settings.neighbours, F.size("terms") > 0
+    untold, firsts = judged.where(~is_told), judged.groupBy("text_hash").agg(F.min("doc_id").alias("first"))
+    spared = attach(judged, firsts, ["text_hash"]).where(is_told | ~F.col("doc_id").eqNullSafe(F.col("first")))
+    asked = _texts(without(docs.select("doc_id", "text"), spared))
     examples = store(_merged(untold.join(sample, "doc_id"), "text_hash"))
-    found = store(nearest_examples(texts, asked, examples, _term_frequencies, k + 1, settings.max_postings))
+    found = store(nearest_examples(_texts(docs), asked, examples, _term_frequencies, k + 1, settings.max_postings))
     model = WholeTextVotes.fit(examples.join(found, "text_hash").toArrow(), untold.count(), k)
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

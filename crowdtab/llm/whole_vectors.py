@@ -1,139 +1,147 @@
 """The nearest labelled examples of each text under exact TF-IDF cosine over all terms.
 
-Every text shares common terms with most examples, so there is little to skip and all products are worked out. The
-examples are broadcast one part at a time, and the best of all parts are merged.
+Every text shares common terms with most examples, so there is little to skip and all products are worked out. Tasks
+pack the examples into the shards of a compressed index, which is broadcast, and each text is split and searched where
+it lies. Examples that are too many for one index take several passes, and the best of all passes are merged.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from functools import reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crowdtab.llm.block_max import concatenated_ranges
+from crowdtab.llm.example_index import ExampleIndex, packed, packed_shard, unpacked
 from crowdtab.llm.lexicon import HEAD_BYTES, broadcast_head, rows_in_head, word_counts
 from crowdtab.llm.tables import store
-from crowdtab.llm.words import SMALL_BATCH_BYTES, Words, bounded_batches, lists_of, offsets_of, segment_sums
+from crowdtab.llm.words import SMALL_BATCH_BYTES, Words, bounded_batches, hashes_of, lists_of, offsets_of, segment_sums
 
 Split = Callable[[pa.Array], tuple[Words, np.ndarray]]
 
-# A term that so many of the examples hold is cheaper in a matrix product than by its postings.
-_DENSE_SHARE = 1 / 24
-_PRODUCTS_AT_ONCE = 2**19
+_SHARD_BITS = 4
 _ABOUT = ["doc_id", "examples", "toxic"]
-_FOUND = "text_hash bigint, product double, own boolean, doc_id bigint, examples bigint, toxic bigint"
+_FOUND = "array<struct<product float, own boolean, doc_id bigint, examples bigint, toxic bigint>>"
 
 
 def nearest_examples(
-    corpus: DataFrame, texts: DataFrame, examples: DataFrame, split: Split, k: int, part_postings: int
+    corpus: DataFrame, texts: DataFrame, examples: DataFrame, split: Split, k: int, shard_postings: int
 ) -> DataFrame:
-    """Per row of the stored, distinct ``texts`` (``text_hash``, ``text``): the ``k`` examples ``found``, nearest first.
+    """Per distinct text of ``texts`` (``text_hash``, ``text``): the ``k`` examples ``found``, nearest first.
 
-    ``examples`` (``text_hash``, ``doc_id``, ``examples``, ``toxic``) are some of those texts. Each comes with its
-    ``cosine`` and whether it is the text's ``own``. Document frequencies are those of all texts of ``corpus``.
+    ``examples`` (``text_hash``, ``doc_id``, ``examples``, ``toxic``) are a bounded number of those texts. Each comes
+    with its ``cosine`` and whether it is the text's ``own``. Document frequencies are those of all texts of ``corpus``.
     """
-    idf = 1 + F.log((1 + corpus.count()) / (1 + F.col("count")))
-    lexicon = store(word_counts(corpus, lambda batch: split(batch)[0]).withColumn("idf", idf))
-    norms = store(_norms(texts, lexicon, split))
-    measured = examples.join(norms, "text_hash")
-    parts = 1 + (measured.agg(F.sum("postings")).first()[0] or 0) // part_postings
-    measured = store(measured.withColumn("part", F.pmod("text_hash", F.lit(parts))))
-    postings = store(_postings(texts.join(F.broadcast(measured), "text_hash"), split).join(lexicon, "word"))
-
-    searches = (
-        _search(texts, *(table.where(F.col("part") == part).toArrow() for table in (measured, postings)), split, k)
-        for part in range(parts)
-    )
-    found = norms.join(reduce(lambda a, b: a.union(b), searches), "text_hash", "left")
-    cosine = F.least(F.col("product") / F.col("norm"), F.lit(1.0))
-    neighbour = F.when(F.col("product") > 0, F.struct((-cosine).alias("order"), *_ABOUT, cosine.alias("cosine"), "own"))
-    return found.groupBy("text_hash").agg(F.slice(F.sort_array(F.collect_list(neighbour)), 1, k).alias("found"))
 
+    def hashed(batch: pa.Array) -> tuple[Words, np.ndarray]:
+        terms, counts = split(batch)
+        return terms._replace(vocabulary=pa.array(hashes_of(terms.vocabulary).view(np.int64))), counts
 
-def _weighted(batches: Iterator[pa.RecordBatch], split: Split) -> Iterator[tuple[pa.RecordBatch, Words, np.ndarray]]:
-    for batch in bounded_batches(batches, max_bytes=SMALL_BATCH_BYTES):
-        terms, counts = split(batch["text"])
-        yield batch, terms, 1 + np.log(counts)
+    idf = 1 + F.log((1 + corpus.count()) / (1 + F.col("count")))
+    lexicon = store(word_counts(corpus, lambda batch: hashed(batch)[0], word_type="bigint").withColumn("idf", idf))
+    known = examples.toArrow().sort_by([("doc_id", "ascending"), ("text_hash", "ascending")])
+    labelled = texts.join(F.broadcast(examples.select("text_hash")), "text_hash", "left_semi")
+    postings = store(_postings(labelled, known["text_hash"].to_numpy(), hashed))
+    passes = 1 + (postings.agg(F.sum("size")).first()[0] or 0) // (shard_postings << _SHARD_BITS)
+
+    head, searches = broadcast_head(lexicon, F.lit(8), HEAD_BYTES), []
+    for turn in range(passes):
+        chosen = known.take(np.arange(turn, len(known), passes))
+        shared = texts.sparkSession.sparkContext.broadcast((chosen, _shards(postings, lexicon, turn, passes, chosen)))
+        searches.append(_with_cosines(store(_search(texts, shared, head, hashed, k)), lexicon))
+        shared.destroy()
+    head.destroy()
+    nearest = F.slice(F.sort_array(F.flatten(F.collect_list("found"))), 1, k)
+    return reduce(lambda a, b: a.union(b), searches).groupBy("text_hash").agg(nearest.alias("found"))
+
+
+def _postings(labelled: DataFrame, text_hashes: np.ndarray, split: Split) -> DataFrame:
+    """Per batch and ``shard``, a range of hashes: its ``words``, and their packed ``postings``, ``size`` many."""
+
+    def invert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        by_hash = np.argsort(text_hashes).astype(np.int32)
+        for batch in bounded_batches(batches):
+            terms, counts = split(batch["text"])
+            words, ranks = np.unique(terms.vocabulary.to_numpy(), return_inverse=True)
+            order, holders = np.argsort(ranks[terms.codes]), np.bincount(ranks[terms.codes], minlength=len(words))
+            entries = by_hash[np.searchsorted(text_hashes, batch["text_hash"].to_numpy(), sorter=by_hash)]
+            entries, counts, offsets = entries[terms.owners[order]], counts[order], offsets_of(holders)
+            shards, firsts = np.unique(words >> 64 - _SHARD_BITS, return_index=True)
+            for shard, (first, stop) in zip(shards, pairwise([*firsts, len(words)])):
+                at = slice(offsets[first], offsets[stop])
+                content = packed(holders[first:stop].astype(np.int32), entries[at], counts[at])
+                row = {"shard": shard, "words": words[first:stop], "postings": content, "size": len(entries[at])}
+                yield pa.record_batch({name: [value] for name, value in row.items()})
+
+    return labelled.mapInArrow(invert, "shard bigint, words array<bigint>, postings binary, size bigint")
+
+
+def _shards(postings: DataFrame, lexicon: DataFrame, turn: int, passes: int, chosen: pa.Table) -> list[bytes]:
+    """The index of the ``chosen`` examples: every ``passes``-th one, from number ``turn`` on."""
+    n_entries = len(chosen)
+
+    def build(batches: pa.Table, weighed: pa.Table) -> pa.Table:
+        weighed, parts = weighed.sort_by("word"), []
+        words = weighed["word"].to_numpy()
+        for of_batch, content in zip(batches["words"], batches["postings"]):
+            holders, entries, counts = unpacked(content.as_py())
+            codes, wanted = np.searchsorted(words, of_batch.values.to_numpy()).repeat(holders), entries % passes == turn
+            parts.append((codes[wanted], entries[wanted] // passes, counts[wanted]))
+        codes, entries, counts = map(np.concatenate, zip(*parts))
+        index = packed_shard(words, weighed["idf"].to_numpy(), codes, entries, counts, n_entries)
+        return pa.table({"shard": batches["shard"][:1], "index": [index]})[: min(len(codes), 1)]
+
+    held = postings.select(F.explode("words").alias("word"))
+    weighed = lexicon.join(held, "word", "left_semi").select(
+        F.shiftright("word", 64 - _SHARD_BITS).alias("shard"), "word", "idf"
+    )
+    # The rows are few and small for the work that they take, so their partitions must not be merged.
+    batches, weighed = (rows.repartition(4 << _SHARD_BITS, "shard").groupBy("shard") for rows in (postings, weighed))
+    built = store(batches.cogroup(weighed).applyInArrow(build, "shard bigint, index binary"))
+    return [bytes(row["index"]) for row in sorted(built.toLocalIterator())]
 
 
-def _norms(texts: DataFrame, lexicon: DataFrame, split: Split) -> DataFrame:
-    """Each text's ``norm`` and number of ``postings``. Frequent terms are broadcast and the others joined."""
-    head = broadcast_head(lexicon, F.lit(8), HEAD_BYTES)
+def _search(texts: DataFrame, shared: Broadcast, head: Broadcast, split: Split, k: int) -> DataFrame:
+    """Per ``row``: the examples ``found``, the ``square`` of its norm over frequent terms, and its other terms."""
 
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, terms, weights in _weighted(batches, split):
-            rows = rows_in_head(head.value, terms.vocabulary)
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        (known, shards), index = shared.value, None
+        for batch in bounded_batches(batches, max_bytes=SMALL_BATCH_BYTES):
+            terms, counts = split(batch["text"])
+            weights, rows = 1 + np.log(counts), rows_in_head(head.value, terms.vocabulary)
             idf, rare = np.append(head.value["idf"].to_numpy(), 0)[rows][terms.codes], terms.keeping(rows < 0)
-            sizes = {"postings": terms.lengths, "square": segment_sums((weights * idf) ** 2, terms.offsets)}
+            measured = {"text_hash": batch["text_hash"], "square": segment_sums((weights * idf) ** 2, terms.offsets)}
             rest = {"word": rare.as_lists(), "weight": lists_of(weights[idf == 0], rare.offsets)}
-            yield pa.record_batch({"text_hash": batch["text_hash"]} | sizes | rest)
 
-    schema = "text_hash bigint, postings bigint, square double, word array<string>, weight array<double>"
-    known = store(texts.mapInArrow(measure, schema))
-    joined = known.select("text_hash", F.inline(F.arrays_zip("word", "weight"))).join(lexicon, "word")
-    others = joined.groupBy("text_hash").agg(F.sum((F.col("weight") * F.col("idf")) ** 2).alias("rest"))
-    norm = F.sqrt(F.col("square") + F.zeroifnull("rest"))
-    return known.join(others, "text_hash", "left").select("text_hash", "postings", norm.alias("norm"))
-
-
-def _postings(examples: DataFrame, split: Split) -> DataFrame:
-    """Per ``part`` and ``word``, the examples that are its ``holders``."""
-
-    def invert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, terms, weights in _weighted(batches, split):
-            keys = {name: batch[name].take(terms.owners) for name in ("part", "text_hash")}
-            yield pa.record_batch(keys | {"word": terms.vocabulary.take(terms.codes), "weight": weights})
-
-    single = examples.mapInArrow(invert, "part bigint, text_hash bigint, word string, weight double")
-    return single.groupBy("part", "word").agg(F.collect_list(F.struct("text_hash", "weight")).alias("holders"))
-
-
-def _search(texts: DataFrame, examples: pa.Table, postings: pa.Table, split: Split, k: int) -> DataFrame:
-    """Each text's ``k`` largest products with the unit vectors of one part's examples."""
-    if not len(postings):
-        return texts.sparkSession.createDataFrame([], _FOUND)
-    examples, holders = examples.sort_by("text_hash"), postings["holders"].combine_chunks()
-    of_term, sizes = holders.value_parent_indices().to_numpy(), holders.value_lengths().to_numpy()
-    of_entry = np.searchsorted(examples["text_hash"].to_numpy(), holders.flatten().field("text_hash").to_numpy())
-    # The square takes in the IDF of the searching text as well.
-    scaled = postings["idf"].to_numpy()[of_term] ** 2 / examples["norm"].to_numpy()[of_entry]
-    scaled *= holders.flatten().field("weight").to_numpy()
-    shared = texts.sparkSession.sparkContext.broadcast(
-        (examples, postings.select(["word"]), offsets_of(sizes), of_entry.astype(np.int32), scaled.astype(np.float32))
-    )
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, words, offsets, entries, values = shared.value
-        n, is_dense = len(known), np.diff(offsets) > max(_DENSE_SHARE * len(known), 1)
-        common, places = np.flatnonzero(is_dense), np.cumsum(is_dense) - 1
-        dense, step = np.zeros((len(common), n), np.float32), 1 + _PRODUCTS_AT_ONCE // max(n, len(common))
-        held, by_term = concatenated_ranges(offsets[common], offsets[common + 1])
-        dense[by_term, entries[held]] = values[held]
-
-        def products_of(count: int, owners: np.ndarray, rows: np.ndarray, weights: np.ndarray) -> np.ndarray:
-            chosen, queries = is_dense[rows], np.zeros((count, len(common)), np.float32)
-            queries[owners[chosen], places[rows[chosen]]] = weights[chosen]
-            at, asked = concatenated_ranges(offsets[rows[~chosen]], offsets[rows[~chosen] + 1])
-            cells = (n * owners[~chosen]).take(asked) + entries.take(at)
-            sparse = np.bincount(cells, weights[~chosen].take(asked) * values.take(at), count * n)
-            return sparse.reshape(count, n) + queries @ dense
-
-        for batch, terms, weights in _weighted(batches, split):
-            rows, owners = rows_in_head(words, terms.vocabulary)[terms.codes], terms.owners
-            for start in range(0, len(batch), step):
-                stop = min(start + step, len(batch))
-                at = terms.offsets[start] + np.flatnonzero(rows[terms.offsets[start] : terms.offsets[stop]] >= 0)
-                products = products_of(stop - start, owners[at] - start, rows[at], weights[at])
-                best = np.argpartition(-products, min(k, n) - 1)[:, :k]
-                keys, found = batch["text_hash"][start:stop].to_numpy().repeat(best.shape[1]), known.take(best.ravel())
-                pairs = {"text_hash": keys, "product": np.take_along_axis(products, best, 1).ravel()}
-                about = {"own": found["text_hash"].to_numpy() == keys} | {of: found[of].to_numpy() for of in _ABOUT}
-                yield pa.record_batch(pairs | about)
-
-    result = store(texts.mapInArrow(search, _FOUND))
-    shared.unpersist()
-    return result
+            nearest = [(np.zeros(0, np.int64), np.zeros(0, np.float32))] * len(batch)
+            if shards:
+                index = index or ExampleIndex(shards)
+                nearest = index.nearest(terms, weights, k)
+            sizes, (entries, products) = [len(of) for of, _ in nearest], map(np.concatenate, zip(*nearest))
+            hashes, *about = (known[name].to_numpy()[entries] for name in ("text_hash", *_ABOUT))
+            own = hashes == batch["text_hash"].to_numpy().repeat(sizes)
+            found = pa.StructArray.from_arrays([products, own, *about], ["product", "own", *_ABOUT])
+            yield pa.record_batch(measured | rest | {"found": lists_of(found, offsets_of(sizes))})
+
+    schema = f"text_hash bigint, square double, word array<bigint>, weight array<double>, found {_FOUND}"
+    searched = texts.select("text_hash", "text").mapInArrow(search, schema)
+    return searched.withColumn("row", F.monotonically_increasing_id())
+
+
+def _with_cosines(searched: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """One row per text. Its rare terms are joined to complete its norm, which turns products into cosines."""
+    joined = searched.select("row", F.inline(F.arrays_zip("word", "weight"))).join(lexicon, "word")
+    others = joined.groupBy("row").agg(F.sum((F.col("weight") * F.col("idf")) ** 2).alias("rest"))
+
+    def neighbour(found: Column) -> Column:
+        cosine = F.least(found["product"] / F.sqrt(F.col("square") + F.zeroifnull("rest")), F.lit(1.0))
+        about = (found[name].alias(name) for name in _ABOUT)
+        return F.struct((-cosine).alias("order"), *about, cosine.alias("cosine"), found["own"].alias("own"))
+
+    rows = searched.join(others, "row", "left").select("text_hash", F.transform("found", neighbour).alias("found"))
+    return rows.dropDuplicates(["text_hash"])

@@ -40,17 +40,20 @@ def outline_consensus(
     of the volunteers' points, so a few sloppy drawings do not move it. ``spread`` is the volunteers' root mean square
     distance from it; ``support`` is their share of all who drew on the canvas.
     """
-    shapes = _described(subject_marks(tables).where(F.size("marking") > 1))
-    nearby = cluster_points(shapes.select("*", "centre.*"), [*CANVAS, "kind"], tolerance)
-    at_one_place = _split_by(nearby, "centre", _CENTRE_SHARE)
-    drawings = materialize(_one_per_drawer(_split_by(_split_by_size(at_one_place), "stretch", _STRETCH_SHARE)))
+    described = _described(subject_marks(tables).where(F.size("marking") > 1))
+    shapes = materialize(described.withColumn("shape", F.monotonically_increasing_id()))
+    # Clustering shuffles its rows many times, so paths stay behind until it is done.
+    nearby = cluster_points(shapes.drop("path").select("*", "centre.*"), [*CANVAS, "kind"], tolerance)
+    at_one_place = _split_by(nearby.drop(*CANVAS, "kind"), "centre", _CENTRE_SHARE)
+    alike = _split_by(_split_by_size(at_one_place), "stretch", _STRETCH_SHARE).drop("stretch", "x", "y", "size", "run")
+    drawings = materialize(_one_per_drawer(alike, shapes.select("shape", *CANVAS, "kind", "path", "stretch")))
 
     objects = drawings.groupBy(*CANVAS, "kind", "cluster").agg(
         F.count("*").alias("volunteers"), (F.atan2(F.avg("stretch.y"), F.avg("stretch.x")) / 2).alias("heading")
     )
     objects = objects.where(F.col("volunteers") >= min_volunteers)
     aligned = _aligned(attach(drawings, objects.select("cluster", "heading"), ["cluster"]), vertices)
-    drawers = count_per_canvas(nearby, "drawer", "drawers")
+    drawers = count_per_canvas(shapes, "drawer", "drawers")
     return (
         attach(objects.join(_fused(aligned), "cluster"), drawers, CANVAS)
         .withColumn("object_no", F.row_number().over(Window.partitionBy(*CANVAS).orderBy("outline")))
@@ -74,7 +77,7 @@ def _split_by_size(shapes: DataFrame) -> DataFrame:
     return attach(sized, runs, ["cluster", "size"]).withColumn("cluster", F.struct("cluster", "run"))
 
 
-def _one_per_drawer(shapes: DataFrame) -> DataFrame:
+def _one_per_drawer(shapes: DataFrame, paths: DataFrame) -> DataFrame:
     """Keep each drawer's first record of a cluster, and deal its distinct shapes out to as many objects.
 
     They are dealt in the order of whichever varies most in the cluster: left to right, top to bottom, or by size.
@@ -83,10 +86,12 @@ def _one_per_drawer(shapes: DataFrame) -> DataFrame:
     variances = F.array(*map(F.var_pop, measures))
     axes = shapes.groupBy("cluster").agg(F.array_position(variances, F.array_max(variances)).cast("int").alias("axis"))
     firsts = shapes.groupBy("cluster", "drawer").agg(F.min("id").alias("id")).drop("drawer")
-    counted = attach(shapes, firsts, ["cluster", "id"], "left_semi").dropDuplicates(["cluster", "id", "path"])
-    in_order = Window.partitionBy("cluster", "id").orderBy(F.element_at(F.array(*measures), F.col("axis")), "path")
-    dealt = attach(counted, axes, ["cluster"]).withColumn("turn", F.row_number().over(in_order))
-    return dealt.withColumn("cluster", F.struct("cluster", "turn"))
+    counted = attach(attach(shapes, firsts, ["cluster", "id"], "left_semi"), axes, ["cluster"])
+    placed = counted.select("shape", "cluster", "id", F.element_at(F.array(*measures), F.col("axis")).alias("place"))
+    in_order = Window.partitionBy("cluster", "id").orderBy("place", "path")
+    turns = {"turn": F.dense_rank().over(in_order), "repeated": F.rank().over(in_order) < F.row_number().over(in_order)}
+    dealt = placed.join(paths, "shape").withColumns(turns).where(~F.col("repeated"))
+    return dealt.select(*paths.drop("shape").columns, F.struct("cluster", "turn").alias("cluster"))
 
 
 def _described(marks: DataFrame) -> DataFrame:

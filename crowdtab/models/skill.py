@@ -7,40 +7,71 @@ Volunteers and subjects are treated alike, as *parties* whose *effect* adds to t
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crowdtab.operators.ballots import ITEM, QUESTION, votes
+from crowdtab.operators.blocks import Blocks, Codes
 from crowdtab.operators.groups import attach, number_groups
 from crowdtab.operators.normalize import Tables
 from crowdtab.scratch import iterate, materialize
 
 _KINDS = ["volunteer", "subject"]
+_SUMS = ["weight", "right", "surplus", "variance"]
 
 # Newton steps are shortened by this factor, because the two parties of each answer move at the same time.
 _DAMPING = 1.5
 
 
-def skill_and_difficulty(tables: Tables, iterations: int = 12, usual_skill: float = 2.0) -> DataFrame:
+def skill_and_difficulty(
+    tables: Tables, iterations: int = 12, usual_skill: float = 2.0, block_answers: int = 2**20
+) -> DataFrame:
     """A row per volunteer and per subject, with the fitted skill or difficulty as ``estimate``.
 
     Skills are drawn toward ``usual_skill`` and difficulties toward 0 by normal priors of variance 1, which keeps
     estimates from few answers moderate. ``accuracy`` is the expected share of right ones among the row's ``answers``.
     ``standard_error`` treats all other estimates and the true answers as known, so it is a lower bound.
+
+    Subjects are dealt into blocks of about ``block_answers`` answers, which exchange one row per party in each step.
+    Subjects that would overfill a block on their own are weighed by joins instead.
     """
     cast = materialize(votes(tables))
     roles = cast.unpivot([], _KINDS, "kind", "name")
     parties = number_groups(roles, ["kind", "name"], "party", F.count("*").alias("answers"))
     answers = materialize(_numbered_answers(cast, parties))
+    overfull = parties.where((F.col("kind") == "subject") & (F.col("answers") > block_answers))
+    crowded = materialize(overfull.select(F.col("party").alias("subject_no")))
+    block = F.pmod(F.xxhash64("subject_no"), F.lit(1 + answers.count() // block_answers))
+    dealt, any_crowded = answers.join(crowded, "subject_no", "anti").withColumn("block", block), not crowded.isEmpty()
+    codes = {"option": ["item", "value"], "item": ["item"]} | {kind: [f"{kind}_no"] for kind in _KINDS}
+    blocks = Blocks.of(dealt, ["block"], "classes", **codes)
+    both = F.posexplode(F.array(*(f"{kind}_no" for kind in _KINDS))).alias("kind", "party")
+    members = materialize(dealt.select("block", both).distinct())
+
+    def fit(effects: DataFrame) -> DataFrame:
+        """Per party, its ``accuracy`` and the ``slope`` and ``curvature`` of the log posterior in its ``effect``."""
+        sums = _sums_in_blocks(blocks, members.join(effects, "party"), usual_skill)
+        if any_crowded:
+            sums = sums.unionByName(_sums_by_joins(answers.join(crowded, "subject_no"), effects, usual_skill))
+        totals = sums.groupBy("party").agg(*(F.sum(name).alias(name) for name in _SUMS))
+        return totals.join(effects, "party").select(
+            "party",
+            "effect",
+            (F.col("right") / F.col("weight")).alias("accuracy"),
+            (F.col("surplus") - F.col("effect")).alias("slope"),
+            (F.col("variance") + 1).alias("curvature"),
+        )
 
     def improved(effects: DataFrame) -> DataFrame:
         step = F.tanh(F.col("slope") / (_DAMPING * F.col("curvature")))
-        return _fit(answers, effects, usual_skill).select("party", (F.col("effect") + step).alias("effect"))
+        return fit(effects).select("party", (F.col("effect") + step).alias("effect"))
 
     effects = iterate(parties.select("party", F.lit(0.0).alias("effect")), improved, iterations)
     estimate = F.when(F.col("kind") == "volunteer", usual_skill + F.col("effect")).otherwise(-F.col("effect"))
     return (
-        parties.join(_fit(answers, effects, usual_skill), "party")
+        parties.join(fit(effects), "party")
         .withColumns({"estimate": estimate, "standard_error": 1 / F.sqrt("curvature")})
         .select("kind", "name", "answers", "estimate", "standard_error", "accuracy")
     )
@@ -56,22 +87,38 @@ def _numbered_answers(cast: DataFrame, parties: DataFrame) -> DataFrame:
     return answers.join(items, list(ITEM)).select("item", "value", "classes", "volunteer_no", "subject_no")
 
 
-def _fit(answers: DataFrame, effects: DataFrame, usual_skill: float) -> DataFrame:
-    """Per party, its ``accuracy`` and the ``slope`` and ``curvature`` of the log posterior in its ``effect``."""
+def _sums_in_blocks(blocks: Blocks, members: DataFrame, usual_skill: float) -> DataFrame:
+    """Per block and party: how many of its answers are ``right``, the ``surplus`` over the expected, its variance."""
+
+    def weigh(answers: Codes, parties: pa.Table) -> pa.Table:
+        parties = parties.sort_by([("kind", "ascending"), ("party", "ascending")])
+        effects, option, classes = parties["effect"].to_numpy(), answers["option"], answers["classes"]
+        places = answers["volunteer"], answers["subject"] + answers["volunteer"].max() + 1
+        log_odds = usual_skill + effects[places[0]] + effects[places[1]]
+
+        scores, (item, possible) = np.bincount(option, log_odds), np.empty((2, option.max() + 1), np.intp)
+        item[option], possible[option] = answers["item"], classes
+        firsts = np.flatnonzero(np.diff(item, prepend=-1))
+        with np.errstate(divide="ignore"):
+            totals = np.logaddexp(np.logaddexp.reduceat(scores, firsts), np.log(possible[firsts] - np.bincount(item)))
+        right, expected = np.exp(scores - totals[item])[option], 1 / (1 + (classes - 1) * np.exp(-log_odds))
+        terms = np.ones(len(right)), right, right - expected, expected * (1 - expected)
+        sums = (sum(np.bincount(of_kind, term, len(parties)) for of_kind in places) for term in terms)
+        return pa.table([parties["party"], *sums], ["party", *_SUMS])
+
+    return blocks.meet(members, weigh, ", ".join(["party bigint", *(f"{name} double" for name in _SUMS)]))
+
+
+def _sums_by_joins(answers: DataFrame, effects: DataFrame, usual_skill: float) -> DataFrame:
+    """The same per answer and party, for subjects with any number of answers."""
     for kind in _KINDS:
         answers = answers.join(effects.toDF(f"{kind}_no", f"{kind}_effect"), f"{kind}_no")
     scored = answers.withColumn("log_odds", usual_skill + F.col("volunteer_effect") + F.col("subject_effect"))
     expected = 1 / (1 + (F.col("classes") - 1) * F.exp(-F.col("log_odds")))
-    both = (F.struct(F.col(f"{kind}_no").alias("party"), F.col(f"{kind}_effect").alias("effect")) for kind in _KINDS)
-    return (
-        attach(scored, _truth_probabilities(scored), ["item", "value"])
-        .select("right", expected.alias("expected"), F.inline(F.array(*both)))
-        .groupBy("party", "effect")
-        .agg(
-            F.avg("right").alias("accuracy"),
-            (F.sum(F.col("right") - F.col("expected")) - F.col("effect")).alias("slope"),
-            (F.sum(F.col("expected") * (1 - F.col("expected"))) + 1).alias("curvature"),
-        )
+    terms = F.lit(1.0), F.col("right"), F.col("right") - expected, expected * (1 - expected)
+    return attach(scored, _truth_probabilities(scored), ["item", "value"]).select(
+        F.explode(F.array(*(f"{kind}_no" for kind in _KINDS))).alias("party"),
+        *(term.alias(name) for term, name in zip(terms, _SUMS)),
     )
 
 

@@ -1,8 +1,8 @@
 """Consensus that takes into account who voted, estimated from the votes alone.
 
 An *item* is a task on a subject. Each method alternates between what it believes about the items and what it
-believes about the volunteers. Both steps are a join and an aggregation over the votes, so neither a popular subject
-nor a busy volunteer ends up in one task.
+believes about the volunteers. Both steps are sums over the votes, by joins or within bounded blocks, so neither a
+popular subject nor a busy volunteer ends up in one task.
 """
 
 from __future__ import annotations
@@ -10,15 +10,21 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crowdtab.operators.ballots import ITEM, QUESTION, votes
+from crowdtab.operators.blocks import Blocks, Codes
 from crowdtab.operators.groups import attach, number_groups, share_within
+from crowdtab.operators.hints import compute_once
 from crowdtab.operators.normalize import Tables
 from crowdtab.scratch import iterate, materialize
 
 _TIE = 1e-9
+_EVIDENCE = "question bigint, item bigint, block bigint, logs array<double>"
 
 
 class _Election(NamedTuple):
@@ -62,46 +68,101 @@ def weighted_consensus(tables: Tables, iterations: int = 5) -> DataFrame:
     return election.items.join(shares(weights), "item").select(*ITEM, "value", "votes", "share")
 
 
-def confusion_weighted_consensus(tables: Tables, iterations: int = 10) -> DataFrame:
+def confusion_weighted_consensus(tables: Tables, iterations: int = 10, block_cells: int = 2**22) -> DataFrame:
     """Each item's likeliest ``value`` and its ``probability`` under the model of Dawid and Skene (1979).
 
     Per question, every volunteer has a rate of giving each answer when each answer is true. Rates and the priors of
     the answers are smoothed by adding one. Likelihoods are summed as logarithms, so any number of votes is fine.
+
+    A question's volunteers are dealt into blocks of about ``block_cells`` votes times classes. Their rates never leave
+    the block; it gets one row per item, ``p`` by class, and gives one back. Volunteers who would overfill a block on
+    their own are weighed by joins instead.
     """
     election = _election(tables, [*QUESTION, "volunteer"])
-    item = Window.partitionBy("item")
-    options = election.items.join(election.questions, list(QUESTION)).select(
-        "question", "item", "voters", F.size("classes").alias("classes"), F.explode("classes").alias("truth")
-    )
-    counts = election.votes.groupBy("item", F.col("value").alias("truth")).count()
-    fractions = options.join(counts, ["item", "truth"], "left").withColumn("p", F.zeroifnull("count") / F.col("voters"))
-    belief = ["question", "classes", "item", "truth"]
-
-    def smoothed_log(*within: str) -> Column:
-        return F.ln((1 + F.col("p")) / (F.col("classes") + F.sum("p").over(Window.partitionBy(*within))))
+    classes = election.questions.select("question", F.sort_array("classes").alias("classes"))
+    voters, cells = election.voters.join(election.questions, list(QUESTION)), F.col("answers") * F.size("classes")
+    busy = materialize(voters.where(cells > block_cells).select("voter", F.lit(True).alias("busy")))
+    sizes = materialize(voters.groupBy("question").agg(F.ceil(F.sum(cells) / block_cells).alias("blocks")))
+    block = F.when(F.col("busy").isNull(), F.pmod(F.xxhash64("voter"), F.col("blocks")))
+    dealt = election.votes.join(sizes, "question").join(busy, "voter", "left").withColumn("block", block)
+    codes = {"habit": ["voter", "value"], "voter": ["voter"], "item": ["item"]}
+    blocks, any_busy = Blocks.of(dealt.where("busy IS NULL"), ["question", "block"], **codes), not busy.isEmpty()
 
     def updated(beliefs: DataFrame) -> DataFrame:
-        priors = beliefs.groupBy("question", "classes", "truth").agg(F.sum("p").alias("p"))
-        priors = priors.select("question", "classes", "truth", smoothed_log("question").alias("log_prior"))
-        rates = (
-            election.votes.join(beliefs, "item")
-            .groupBy("voter", "classes", "truth", "value")
-            .agg(F.sum("p").alias("p"))
-            .select("voter", "value", "truth", smoothed_log("voter", "truth").alias("log_rate"))
+        sent = beliefs.select("question", "item", F.explode("blocks").alias("block"), "p")
+        evidence = _evidence_in_blocks(blocks, sent)
+        if any_busy:
+            evidence = evidence.unionByName(_evidence_by_joins(dealt.where("busy"), beliefs), allowMissingColumns=True)
+        items = evidence.groupBy("question", "item").agg(
+            F.collect_list("block").alias("blocks"), F.collect_list("logs").alias("logs")
         )
-        evidence = election.votes.join(rates, ["voter", "value"]).groupBy("question", "item", "truth")
+        scores = F.aggregate("logs", "log_priors", lambda sums, logs: F.zip_with(sums, logs, lambda a, b: a + b))
         return (
-            attach(evidence.agg(F.sum("log_rate").alias("log_likelihood")), priors, ["question", "truth"])
-            .withColumn("score", F.col("log_prior") + F.col("log_likelihood"))
-            .withColumn("odds", F.exp(F.col("score") - F.max("score").over(item)))
-            .select(*belief, share_within("odds", "item").alias("p"))
+            compute_once(items.join(materialize(_log_priors(beliefs)), "question"), scores=scores)
+            .transform(compute_once, top=F.array_max("scores"))
+            .transform(_normalised, F.transform("scores", lambda score: F.exp(score - F.col("top"))))
         )
 
-    beliefs = iterate(materialize(fractions.select(*belief, "p")), updated, iterations)
-    verdicts = (
-        beliefs.withColumn("probability", F.max("p").over(item))
-        .where(F.col("p") >= F.col("probability") - _TIE)
-        .groupBy("item", "probability")
-        .agg(F.min("truth").alias("value"))
+    counts = dealt.groupBy("question", "item", "value").agg(F.count("*").alias("n"), F.collect_set("block").alias("of"))
+    tallies = counts.groupBy("question", "item").agg(
+        F.array_distinct(F.flatten(F.collect_list("of"))).alias("blocks"),
+        F.map_from_entries(F.collect_list(F.struct("value", "n"))).alias("tally"),
     )
+    by_class = F.transform("classes", lambda value: F.zeroifnull(F.try_element_at("tally", value)))
+    beliefs = iterate(materialize(_normalised(tallies.join(classes, "question"), by_class)), updated, iterations)
+    likeliest = F.filter("classes", lambda _, truth: F.col("p")[truth] >= F.col("probability") - _TIE)
+    verdicts = beliefs.join(classes, "question").withColumn("probability", F.array_max("p"))
+    verdicts = verdicts.select("item", likeliest[0].alias("value"), "probability")
     return election.items.join(verdicts, "item").select(*ITEM, "voters", "value", "probability")
+
+
+def _normalised(items: DataFrame, odds: Column) -> DataFrame:
+    """Each item's ``blocks``, and its probabilities ``p`` in proportion to the array ``odds``."""
+    total = F.aggregate("odds", F.lit(0.0), lambda a, b: a + b)
+    summed = compute_once(items, odds=odds).transform(compute_once, total=total)
+    return summed.select("question", "item", "blocks", F.transform("odds", lambda one: one / F.col("total")).alias("p"))
+
+
+def _by_truth(beliefs: DataFrame, *kept: str) -> DataFrame:
+    """The sum of ``p`` per value of ``kept`` and ``truth``, which is a place among so many ``classes``."""
+    spread = beliefs.select(*kept, F.size("p").alias("classes"), F.posexplode("p").alias("truth", "share"))
+    return spread.groupBy(*kept, "classes", "truth").agg(F.sum("share").alias("p"))
+
+
+def _in_order_of_truth(column: str) -> Column:
+    return F.sort_array(F.collect_list(F.struct("truth", column)))[column]
+
+
+def _smoothed_log(*within: str) -> Column:
+    return F.ln((1 + F.col("p")) / (F.col("classes") + F.sum("p").over(Window.partitionBy(*within))))
+
+
+def _log_priors(beliefs: DataFrame) -> DataFrame:
+    priors = _by_truth(beliefs, "question").withColumn("log", _smoothed_log("question"))
+    return priors.groupBy("question").agg(_in_order_of_truth("log").alias("log_priors"))
+
+
+def _evidence_in_blocks(blocks: Blocks, beliefs: DataFrame) -> DataFrame:
+    """Per block and item, the ``logs`` of the likelihood of the block's votes under each class."""
+
+    def weigh(cast: Codes, items: pa.Table) -> pa.Table:
+        items, habit, item = items.sort_by("item"), cast["habit"], cast["item"]
+        p = pc.list_flatten(items["p"]).to_numpy().reshape(len(items), -1)
+        logs, classes, voter = np.empty_like(p), p.shape[1], np.empty(habit.max() + 1, np.intp)
+        voter[habit] = cast["voter"]
+        for truth in range(classes):
+            given = np.bincount(habit, p[item, truth])
+            log_rates = np.log((1 + given) / (classes + np.bincount(voter, given)[voter]))
+            logs[:, truth] = np.bincount(item, log_rates[habit])
+        offsets = np.arange(0, logs.size + 1, classes, dtype=np.int32)
+        return items.drop_columns("p").append_column("logs", pa.ListArray.from_arrays(offsets, logs.ravel()))
+
+    return blocks.meet(beliefs, weigh, _EVIDENCE)
+
+
+def _evidence_by_joins(cast: DataFrame, beliefs: DataFrame) -> DataFrame:
+    """The same per item, for volunteers with any number of votes."""
+    given = _by_truth(cast.join(beliefs.select("item", "p"), "item"), "voter", "value")
+    rates = given.select("voter", "value", "truth", _smoothed_log("voter", "truth").alias("log"))
+    logs = cast.join(rates, ["voter", "value"]).groupBy("question", "item", "truth").agg(F.sum("log").alias("log"))
+    return logs.groupBy("question", "item").agg(_in_order_of_truth("log").alias("logs"))

@@ -14,7 +14,9 @@ from crowdtab.scratch import materialize, materialize_measured
 
 # Just under 1/sqrt(2): a cell's diagonal is shorter than the linking distance, and links span at most two cells.
 _CELL_SIDE = 0.7
-_FORWARD_NEIGHBOURS = [[across, down] for across in range(3) for down in range(-2, 3) if (across, down) > (0, 0)]
+_REACH = 2
+# Cells meet within square tiles of so many cells a side. Only those near an edge are sent to further tiles.
+_TILE_CELLS = 16
 # Two boxes whose points make more pairs than this are cut into smaller ones, so many along each side.
 _MOST_COMPARISONS, _CUTS = 4096, 8
 
@@ -55,15 +57,7 @@ def _links(cells: DataFrame, points: DataFrame, keys: Sequence[str], distance: f
     Bounding boxes rule most pairs out and outermost points rule most others in. Only the rest are looked into, and
     only at their fringes: the points close enough to the other cell's box.
     """
-    seekers = cells.withColumn("step", F.explode(F.lit(_FORWARD_NEIGHBOURS))).select(
-        *keys,
-        *((F.col(f"cell_{axis}") + F.col("step")[place]).alias(f"cell_{axis}") for place, axis in enumerate("xy")),
-        F.col("node").alias("a"),
-        F.col("outline").alias("here"),
-    )
-    sought = cells.withColumnsRenamed({"node": "b", "outline": "there"})
-    neighbours = attach(seekers, sought, [*keys, "cell_x", "cell_y"])
-    judged = _judged(neighbours.select("a", "b", "here", "there"), distance)
+    judged = _judged(_neighbours(cells, keys), distance)
     pairs, measured = materialize_measured(judged, undecided=F.count_if("undecided"))
     links = pairs.where("witnessed").select("a", "b")
     if not measured.undecided:
@@ -77,6 +71,23 @@ def _links(cells: DataFrame, points: DataFrame, keys: Sequence[str], distance: f
     return links.union(_fringe_links(materialize(fringe("a", "there").union(fringe("b", "here")).distinct()), distance))
 
 
+def _neighbours(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each pair of cells within reach of each other once: nodes ``a`` and ``b``, outlines ``here`` and ``there``."""
+
+    def tile(across: int, down: int) -> Column:
+        # Adding zero turns a negative zero into the other one.
+        x, y = (F.rint((F.col(f"cell_{axis}") + step) / _TILE_CELLS) + 0.0 for axis, step in zip("xy", (across, down)))
+        return F.struct(x.alias("x"), y.alias("y"))
+
+    reached = F.array_distinct(F.array(*(tile(across, down) for across in (0, _REACH) for down in (-_REACH, _REACH))))
+    seekers = cells.withColumn("tile", F.explode(reached))
+    seekers = seekers.withColumnsRenamed({"node": "a", "outline": "here", "cell_x": "from_x", "cell_y": "from_y"})
+    sought = cells.withColumn("tile", tile(0, 0)).withColumnsRenamed({"node": "b", "outline": "there"})
+    across, down = (F.col(f"cell_{axis}") - F.col(f"from_{axis}") for axis in "xy")
+    ahead = across.between(0, _REACH) & down.between(-_REACH, _REACH) & ((across > 0) | (down > 0))
+    return attach(seekers, sought, [*keys, "tile"]).where(ahead).select("a", "b", "here", "there")
+
+
 def _fringe_links(fringes: DataFrame, distance: float) -> DataFrame:
     """Cut both fringes into ever smaller boxes, until a pair of boxes is decided or small enough to compare."""
     whole = F.struct(F.lit(0.0).alias("x"), F.lit(0.0).alias("y"))

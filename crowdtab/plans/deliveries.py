@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from crowdtab import schemas
 from crowdtab.files import Location
 from crowdtab.operators.export import export_tables
-from crowdtab.scratch import scratch_scope
+from crowdtab.operators.positions import at_positions, position
+from crowdtab.scratch import materialize, scratch_scope
+from crowdtab.session import SHUFFLE_CLEANUP, UNSORTED_WRITES, overridden
 from crowdtab.sources import csv_files
 from crowdtab.sources.locations import RecordSource, TableSource
 from crowdtab.sources.store import Change, Table, TableStore
@@ -17,6 +19,7 @@ from crowdtab.sources.store import Change, Table, TableStore
 LEDGER = Table("ledger", schemas.schema_of(schemas.EXPORT, times=schemas.LONG, delivery=schemas.LONG), ("delivery",))
 
 _RECORDED, _WRITTEN = "recorded_deliveries", "written_deliveries"
+_ROWS_PER_FILE = 250_000
 
 
 def deliver_changes(warehouse: TableSource, texts: RecordSource, state: TableStore, output: str) -> str:
@@ -27,30 +30,50 @@ def deliver_changes(warehouse: TableSource, texts: RecordSource, state: TableSto
     """
     number = (state.mark(_WRITTEN) or 0) + 1
     if state.mark(_RECORDED) != number:
-        with scratch_scope(state.spark):
-            changes = _changes(warehouse, texts, state.read(LEDGER)).withColumn("delivery", F.lit(number))
-            state.commit(Change(LEDGER, changes), marks={_RECORDED: number}, label="delivery")
+        with scratch_scope(state.spark), overridden(state.spark, SHUFFLE_CLEANUP):
+            current = _export(warehouse, texts).withColumn("times", F.lit(1).cast("bigint"))
+            changes = current if number == 1 else _changes(materialize(current), state)
+            change = Change(LEDGER, changes.withColumn("delivery", F.lit(number)), arranged=True)
+            state.commit(change, marks={_RECORDED: number}, label="delivery")
 
     folder = Location(state.spark, output) / f"delivery={number}"
     if not folder.exists():
         recorded = state.read(LEDGER).where(F.col("delivery") == number)
         repeated = recorded.withColumn("copy", F.explode(F.sequence(F.lit(1), F.abs("times"))))
         rows = repeated.withColumn("change", F.when(F.col("times") > 0, "added").otherwise("removed"))
-        writer = csv_files.in_project_folders(rows.select(*schemas.EXPORT_CHANGES.names)).write
-        with folder.drafted() as draft:
+        by_project = rows.select(*schemas.EXPORT_CHANGES.names, F.col("project_id").alias(csv_files.PROJECT_FOLDER))
+        writer = by_project.write.option("maxRecordsPerFile", _ROWS_PER_FILE)
+        with folder.drafted() as draft, overridden(state.spark, UNSORTED_WRITES):
             writer.options(**csv_files.WRITE_OPTIONS).partitionBy(csv_files.PROJECT_FOLDER).csv(str(draft))
     state.commit(marks={_WRITTEN: number})
     return str(folder)
 
 
-def _changes(warehouse: TableSource, texts: RecordSource, ledger: DataFrame) -> DataFrame:
-    """The difference of two multisets in one aggregation. Maps are sorted first, so that equal ones are equal text."""
+def _export(warehouse: TableSource, texts: RecordSource) -> DataFrame:
+    """The current export rows. Maps are sorted first, so that equal ones are equal text."""
 
     def in_key_order(name: str) -> Column:
         return F.map_from_entries(F.sort_array(F.map_entries(name)))
 
     tables = warehouse.tables()
     annotations = tables.annotations.withColumns({name: in_key_order(name) for name in ("answers", "filters")})
-    current = export_tables(tables._replace(annotations=annotations), texts.primary_wording())
-    signed = current.withColumn("times", F.lit(1)).union(ledger.select(*schemas.EXPORT.names, -F.col("times")))
+    return export_tables(tables._replace(annotations=annotations), texts.primary_wording())
+
+
+def _changes(current: DataFrame, state: TableStore) -> DataFrame:
+    """The difference of the stored ``current`` export and the ledger, as multisets.
+
+    Sums of 64-bit row hashes tell which records differ at all. Only their rows are shuffled and compared.
+    """
+    # A hash skips nulls, so it is also told where they stand.
+    digest = F.xxhash64(*schemas.EXPORT.names, *map(F.isnull, schemas.EXPORT.names))
+    halves = F.shiftright(digest, 32), digest.bitwiseAND(2**32 - 1)
+    differs = F.greatest(*(F.abs(F.sum(half * F.col("times"))) for half in halves)) > 0
+
+    def less(exported: DataFrame, ledger: DataFrame) -> DataFrame:
+        return exported.unionByName(ledger.drop("delivery").withColumn("times", -F.col("times")))
+
+    records = less(current, state.read(LEDGER)).groupBy("id").agg(differs.alias("differs"))
+    ids, placed = materialize(records.where("differs").select("id")), current.select("*", position())
+    signed = less(at_positions(placed, placed.join(ids, "id", "left_semi")), state.read_matching(LEDGER, ids))
     return signed.groupBy(*schemas.EXPORT.names).agg(F.sum("times").alias("times")).where(F.col("times") != 0)

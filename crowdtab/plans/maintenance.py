@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crowdtab.operators.normalize import Tables, decode_records
+from crowdtab.operators.normalize import DecodedRecords, Tables, decode_records
+from crowdtab.operators.positions import at_positions, position
 from crowdtab.scratch import materialize, scratch_scope
 from crowdtab.sources.locations import RecordSource
 from crowdtab.sources.warehouse import CLASSIFICATIONS, IMPORTED_MARK, QUARANTINED_RECORDS, Warehouse, additions
@@ -25,9 +26,9 @@ def merge_source(source: RecordSource, warehouse: Warehouse) -> None:
     """
     with scratch_scope(source.spark):
         decoded = decode_records(source.records()).staged()
-        stored = warehouse.read(CLASSIFICATIONS)
-        newer = with_merge_action(decoded.records(), stored).where(F.col("action") != "kept")
-        changes = warehouse.replace_records(materialize(newer))
+        offered, stored = decoded.rows.select("*", position()), warehouse.read(CLASSIFICATIONS)
+        newer = at_positions(offered, with_merge_action(offered, stored).where(F.col("action") != "kept"))
+        changes = warehouse.replace_records(materialize(DecodedRecords(newer).records()))
         warehouse.commit(*changes, warehouse.quarantine(decoded.quarantined()), label="merge")
 
 

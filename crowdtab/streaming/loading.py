@@ -42,6 +42,7 @@ def upsert_into_warehouse(messages: DataFrame, run: StreamRun, warehouse: Wareho
     position, partition = schemas.MESSAGE_POSITION.names, F.concat_ws("/", *PARTITIONS)
     offered = decode_messages(messages).rows.select(
         F.coalesce(F.col("id").cast("string"), F.to_json(F.struct(*position))).alias("key"),
+        F.coalesce("id", "msg_offset").alias("serial"),
         F.when(~F.col("refused"), version_text()).alias("version"),
         partition.alias("memo"),
         F.unix_micros("received_at").alias("received_at"),

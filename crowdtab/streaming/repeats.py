@@ -1,10 +1,11 @@
 """Telling first occurrences from repeats, and new versions from old ones, even if one key makes up much of a stream.
 
-The state has one small entry per key, and a batch touches only the entries of its own keys.
+An entry of the state holds one key or a bounded number of them, and a batch touches only the entries of its own keys.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -16,7 +17,8 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from crowdtab import schemas
 
-_REMEMBERED = "version string, memo string"
+# A call into Python costs as much as hundreds of rows, so this many consecutive serial numbers share one.
+_SERIALS_PER_ENTRY = 128
 
 
 def drop_repeats(messages: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -27,28 +29,37 @@ def drop_repeats(messages: DataFrame, keys: Sequence[str]) -> DataFrame:
 def newer_versions(rows: DataFrame) -> DataFrame:
     """Per batch and ``key``, the row with the greatest ``version``, if no earlier batch had one as great.
 
-    Only the version and the row's ``memo`` are kept. ``replaced`` is the memo of the row that it supersedes.
-    A row without a version, under a key of its own, passes through and leaves no state. All columns come back as
-    text, which pandas neither rounds nor moves between time zones.
+    Only the version and the row's ``memo`` are kept. ``replaced`` is the memo of the row that it supersedes. Each key
+    has a ``serial`` number, and keys with neighbouring numbers share an entry of the state. A row without a version,
+    under a key of its own, passes through and leaves no state. All columns come back as text, which pandas neither
+    rounds nor moves between time zones.
     """
 
     def advance(_: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        known, replaced = state.get if state.exists else ("", None)
-        newest = None
+        known, newest = json.loads(state.get[0]) if state.exists else {}, {}
         for chunk in chunks:
-            versions = chunk["version"].to_numpy()
-            if versions[0] is None:
-                yield chunk.assign(replaced=None)
-            elif versions.max() > known:
-                known, newest = versions.max(), chunk.to_numpy()[versions.argmax()]
-        if newest is not None:
-            state.update((known, newest[memo_at]))
-            yield pd.DataFrame(np.array([[*newest, replaced]], object), columns=result.names)
-
+            passing = []
+            for row in chunk.to_numpy().tolist():
+                key, version = row[key_at], row[version_at]
+                greatest, memo = known.get(key, ("", None))
+                if version is None:
+                    passing.append([*row, None])
+                elif version > greatest:
+                    newest[key] = [*row, newest[key][-1] if key in newest else memo]
+                    known[key] = version, row[memo_at]
+            if passing:
+                yield pd.DataFrame(np.array(passing, object), columns=result.names)
+        if newest:
+            state.update((json.dumps(known),))
+            yield pd.DataFrame(np.array(list(newest.values()), object), columns=result.names)
+
+    rows = rows.withColumn("entry", F.expr(f"serial div {_SERIALS_PER_ENTRY}")).drop("serial")
     rows = rows.select(*(F.col(name).cast("string") for name in rows.columns))
-    memo_at, result = rows.columns.index("memo"), schemas.schema_of(rows.schema, replaced=schemas.STRING)
-    keyed = _combined(rows, ["key"], greatest="version").groupBy("key")
-    return keyed.applyInPandasWithState(advance, result, _REMEMBERED, "append", GroupStateTimeout.NoTimeout)
+    key_at, version_at, memo_at = map(rows.columns.index, ("key", "version", "memo"))
+    result = schemas.schema_of(rows.schema, replaced=schemas.STRING)
+    entries = _combined(rows, ["key"], greatest="version").groupBy("entry")
+    newer = entries.applyInPandasWithState(advance, result, "known string", "append", GroupStateTimeout.NoTimeout)
+    return newer.drop("entry")
 
 
 def _combined(rows: DataFrame, keys: Sequence[str], greatest: str | None = None) -> DataFrame:

@@ -46,7 +46,8 @@ def tally_votes(messages: DataFrame, run: StreamRun, store: TableStore) -> Strea
     records = decode_messages(messages).records()
     ballots = records.withColumns({"subject": subject(), "cast": F.when(counts, F.array_distinct(votes))})
     memo = F.to_json(F.struct(*_BALLOT.names))
-    offered = ballots.select(F.col("id").alias("key"), version_text().alias("version"), memo.alias("memo"))
+    keys = (F.col("id").alias(name) for name in ("key", "serial"))
+    offered = ballots.select(*keys, version_text().alias("version"), memo.alias("memo"))
 
     def changes_of(batch: DataFrame) -> list[Change]:
         signed = batch.selectExpr("stack(2, 1, memo, -1, replaced) AS (votes, ballot)")

@@ -5,11 +5,15 @@ from collections import Counter
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
+from crowdtab.llm import whole_vectors
 from crowdtab.llm.block_max import BlockMaxIndex
+from crowdtab.llm.example_index import ExampleIndex, packed_shard
 from crowdtab.llm.queries import rate_toxicity
 from crowdtab.llm.toxicity import ToxicitySettings, score_toxicity
+from crowdtab.llm.words import Words, offsets_of
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, numbered, prose, table
 from tests.support.compare import rows_of
 
@@ -88,3 +92,34 @@ def test_held_out_accuracy_and_calibration(spark, large_sample):
 def test_without_labels_nothing_is_known(spark, rows):
     result = rows_of(score_toxicity(table(spark, rows, DOCUMENTS), table(spark, [], LABELS)))
     assert [row["score"] for row in result] == [0.5] * len(rows)
+
+
+def test_texts_are_searched_once_per_index_and_passes_change_nothing(spark, monkeypatch):
+    texts = [f"{prose(number, 12)} only{number} pair{number // 2}" for number in range(80)]
+    docs, labels = table(spark, numbered(texts), DOCUMENTS), table(spark, [(key, 0) for key in range(60)], LABELS)
+    searches, search = [], whole_vectors._search
+    monkeypatch.setattr(whole_vectors, "_search", lambda *arguments: searches.append(1) or search(*arguments))
+
+    def cosines(max_postings):
+        scored = score_toxicity(docs, labels, ToxicitySettings(max_postings=max_postings)).orderBy("doc_id")
+        return [one["cosine"] for row in rows_of(scored) for one in row["whole_text_neighbours"]]
+
+    at_once = cosines(100)
+    assert len(searches) == 1
+    assert cosines(30) == pytest.approx(at_once, abs=1e-6)
+    assert len(searches) == 3
+
+
+def test_matrix_and_postings_together_give_every_product():
+    chance = np.random.default_rng(0)
+    shares = np.where(np.arange(1500)[:, None] % 3, 2 / np.arange(1, 301), 0.01)
+    counts = chance.integers(1, 4, shares.shape) * (chance.random(shares.shape) < shares)
+    (entries, codes), idf = np.nonzero(counts), 1 + chance.random(300)
+    index = ExampleIndex([packed_shard(np.arange(300), idf, codes, entries, counts[counts > 0], len(counts))])
+    texts = Words(pa.array(np.arange(300)), codes, offsets_of(np.count_nonzero(counts, axis=1)))
+
+    vectors = (1 + np.log(np.maximum(counts, 1))) * (counts > 0) * idf
+    exact = vectors @ vectors.T / np.maximum(np.linalg.norm(vectors, axis=1), 1)
+    for products, (found, largest) in zip(exact, index.nearest(texts, 1 + np.log(counts[counts > 0]), 10), strict=True):
+        np.testing.assert_allclose(largest, np.sort(products[products > 0])[::-1][:10], rtol=1e-5)
+        np.testing.assert_allclose(largest, products[found], rtol=1e-5)

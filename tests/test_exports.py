@@ -109,6 +109,24 @@ def test_any_text_survives_a_file(spark, tmp_path, monkeypatch, can_join_files):
         assert sorted(row["task"] for row in csv.DictReader(file)) == sorted(text or "" for text in texts)
 
 
+def test_a_single_file_is_read_by_many_tasks_wherever_its_lines_break(spark, tmp_path):
+    texts = ["plain", 'a "b"\n\n"c",\r\n', "\uffff", '\uffff\n"', "x\n" * 50] * 400 + ["y\n" * 30_000]
+    rows = [dict.fromkeys(schemas.EXPORT.names) | {"id": place, "task": text} for place, text in enumerate(texts)]
+    write_export(spark.createDataFrame(rows, schemas.EXPORT), str(tmp_path / "export.csv"), single_file=True)
+    with overridden(spark, {"spark.sql.files.maxPartitionBytes": "20k"}):
+        exported = read_export(spark, str(tmp_path / "export.csv"))
+        assert exported.select(F.spark_partition_id()).distinct().count() > 5
+        assert_same_rows(exported, rows)
+
+
+def test_unpaired_quotes_swallow_no_rows(spark, tmp_path):
+    # The rows are made up, and broken on purpose.
+    rows = [f"{key}{',' * 14}{task}{',' * 22}" for key, task in enumerate(['a"b', "c", 'd"e'])]
+    (tmp_path / "export.csv").write_text("\n".join([",".join(schemas.EXPORT.names), *rows]))
+    with pytest.raises(Exception, match="MALFORMED"):
+        read_export(spark, str(tmp_path / "export.csv")).collect()
+
+
 @pytest.mark.parametrize("header", [["user_id", "id", *schemas.EXPORT.names[2:]], schemas.EXPORT.names[:-1]])
 def test_wrong_header_is_refused(spark, tmp_path, header):
     (tmp_path / "export.csv").write_text(",".join(header) + "\n" + "," * (len(header) - 1) + "\n")

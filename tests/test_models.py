@@ -15,12 +15,15 @@ from crowdtab.models.audience_sql import MEMBERSHIPS, USER_PROFILES
 from crowdtab.models.outlines import outline_consensus
 from crowdtab.models.predictions_sql import AGED_RECORDS, HELD_OUT_ATTEMPTS, HELD_OUT_USERS, TIMED_RECORDS
 from crowdtab.models.ranking_sql import PAIRWISE_SUBJECT_RANKING
+from crowdtab.models.skill import skill_and_difficulty
+from crowdtab.models.voting import confusion_weighted_consensus
 from crowdtab.models.voting_sql import CONFUSION_WEIGHTED_CONSENSUS, WEIGHTED_CONSENSUS
 from crowdtab.operators.shared_sql import VOTES
 from crowdtab.sources.folder import TableFolder
 from tests.support import plain
 from tests.support.compare import assert_same_rows, result_of, rows_of
 from tests.support.dataset import Dataset
+from tests.support.plans import shuffles_of_writes
 
 EXACT_MODELS = {
     models.weighted_consensus: WEIGHTED_CONSENSUS,
@@ -54,12 +57,32 @@ def test_model_matches_sql(spark, data, model):
     assert_same_rows(result, expected)
 
 
+def test_rates_stay_in_their_blocks_and_busy_volunteers_count_alike(spark, tmp_path):
+    pairs = [(user, subject) for user in range(12) for subject in range(30) if user == 0 or (user + subject) % 4 == 0]
+    data = crowd(tmp_path, [(user, str(subject), {"value": (subject + user // 9) % 3}) for user, subject in pairs])
+    tables = TableFolder(spark, data.path).tables()
+    assert_same_rows(confusion_weighted_consensus(tables, block_cells=60), data.sql(CONFUSION_WEIGHTED_CONSENSUS))
+    with shuffles_of_writes() as shuffles:
+        confusion_weighted_consensus(tables, iterations=1)
+    assert not any({"voter", "truth"} <= columns for columns in shuffles)
+
+
 def test_thousands_of_votes_on_one_subject_do_not_underflow(spark, tmp_path):
     tables = crowd(tmp_path, [(user, "popular", {"value": int(user % 5 > 1)}) for user in range(5000)])
     (verdict,) = rows_of(result_of(models.confusion_weighted_consensus, spark, tables.path))
     assert (verdict["voters"], verdict["value"], verdict["probability"]) == (5000, 1, pytest.approx(1))
 
 
+def test_answers_stay_in_their_blocks_and_crowded_subjects_count_alike(spark, tmp_path):
+    pairs = [(user, subject) for user in range(30) for subject in range(12) if not subject or (user + subject) % 4 == 0]
+    data = crowd(tmp_path, [(user, str(subject), {"value": (subject + user // 20) % 3}) for user, subject in pairs])
+    tables = TableFolder(spark, data.path).tables()
+    with shuffles_of_writes() as shuffles:
+        in_one_block = rows_of(skill_and_difficulty(tables, iterations=2))
+    assert not any("volunteer_effect" in columns for columns in shuffles)
+    assert_same_rows(skill_and_difficulty(tables, iterations=2, block_answers=20), in_one_block)
+
+
 def test_planted_skills_and_difficulties_are_found(spark, tmp_path):
     generator = random.Random(3)
     skills = {user: generator.gauss(2, 1) for user in range(60)}
@@ -242,3 +265,12 @@ def test_every_user_is_offered_their_best_untried_projects(spark, data):
         assert len(untried & {row["project_id"] for row in offers[user]}) == len(scores) == min(3, len(untried))
         assert [row["rank"] for row in offers[user]] == [1, 2, 3][: len(scores)]
         assert scores == sorted(scores, reverse=True)
+
+
+def test_paths_are_not_shuffled_while_shapes_are_clustered(spark, tmp_path):
+    square = [{"x": float(x), "y": float(y)} for x, y in ((0, 0), (50, 0), (50, 50), (0, 50))]
+    data = crowd(tmp_path, [(user, "image", {"frame": 0, "tool": 0, "marking": square}) for user in range(3)])
+    with shuffles_of_writes() as shuffles:
+        (found,) = rows_of(outline_consensus(TableFolder(spark, data.path).tables()))
+    assert found["volunteers"] == 3
+    assert sum("path" in columns for columns in shuffles) <= 2

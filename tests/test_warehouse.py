@@ -305,6 +305,17 @@ def test_compaction_splits_a_partition_above_the_target_size(spark, tmp_path):
     assert store.read(NUMBERS).distinct().count() == store.read(NUMBERS).count() == 30_000
 
 
+def test_compaction_gives_a_large_bin_a_task_of_its_own(spark, tmp_path):
+    store, partitions = TableStore(spark, str(tmp_path)), 12
+    for part in range(2):
+        columns = F.xxhash64("id", F.lit(part)).alias("id"), (F.col("id") % partitions).alias("parity")
+        store.commit(Change(NUMBERS, spark.range(12_000).select(*columns)))
+    largest = max(file.stat().st_size for file in tmp_path.rglob("part-*"))
+    compact(store, [NUMBERS], target_bytes=3 * largest)
+    tasks = [Path(file).name.split("-")[1] for file in files_of(store, NUMBERS)]
+    assert len(tasks) == len(set(tasks)) == partitions
+
+
 def test_compaction_may_run_beside_appends_but_not_beside_a_rewrite(spark, tmp_path):
     loader = TableStore(spark, str(tmp_path))
     loader.commit(numbers(spark, 0, 10))
