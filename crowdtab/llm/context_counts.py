@@ -8,6 +8,7 @@ context costs one entry per block and byte. Each shard adds up its contexts and
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from contextvars import copy_context
 from itertools import groupby, pairwise
 from typing import NamedTuple
 
@@ -21,12 +22,15 @@ from pyspark.sql import functions as F
 
 from crowdtab.llm.context_mixing import Counts, Events, pooled_evidence
 from crowdtab.llm.tables import store
+from crowdtab.scratch import scratch_scope
 
 Blocks = Iterator[tuple[pa.RecordBatch, Events, np.ndarray]]
 
 _COUNTS = "block bigint, shard bigint, contexts binary, targets binary, amounts binary"
 _EVIDENCE = "block bigint, shard bigint, seen binary, unseen binary"
 _COUNT_TYPES = {"contexts": np.uint64, "targets": np.uint8, "amounts": np.uint64}
+# Shuffled rows and evidence take twice the corpus on disk, so more blocks than this go in two halves.
+_BLOCKS_AT_ONCE = 16
 
 
 class Reading(NamedTuple):
@@ -44,11 +48,14 @@ class CountedRows(NamedTuple):
     rows: DataFrame
     evidence: DataFrame
     reading: Reading
+    blocks: int
 
     @classmethod
     def of(cls, rows: DataFrame, reading: Reading) -> CountedRows:
-        numbered = store(_in_blocks(rows, reading))
-        return cls(numbered, store(_evidence(numbered, reading)), reading)
+        numbered, outside = store(_in_blocks(rows, reading)), copy_context()
+        blocks = numbered.select("block").distinct().count()
+        with scratch_scope(rows.sparkSession):
+            return cls(numbered, outside.run(store, _evidence(numbered, reading, blocks)), reading, blocks)
 
     def map_blocks(
         self, work: Callable[[Blocks], Iterator[pa.RecordBatch]], schema: str, unseen: bool = False
@@ -61,10 +68,17 @@ class CountedRows(NamedTuple):
             parts = [_unpacked(content, np.int8) for content in block["evidence"].drop_null().to_pylist()]
             return rows, events_of(rows), np.concatenate(parts).reshape(-1, 2, 8)
 
+        def mapped(both: DataFrame) -> DataFrame:
+            in_order = both.repartition("block").sortWithinPartitions("block", "shard", "row")
+            return in_order.mapInArrow(lambda batches: work(map(opened, _whole_blocks(batches))), schema)
+
         evidence = self.evidence.select("block", "shard", F.col("unseen" if unseen else "seen").alias("evidence"))
         both = self.rows.unionByName(evidence, allowMissingColumns=True)
-        in_order = both.repartition("block").sortWithinPartitions("block", "shard", "row")
-        return in_order.mapInArrow(lambda batches: work(map(opened, _whole_blocks(batches))), schema)
+        if self.blocks <= _BLOCKS_AT_ONCE:
+            return mapped(both)
+        partitions = int(both.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        in_first = F.pmod(F.hash("block"), F.lit(partitions)) < partitions // 2
+        return store(mapped(both.where(in_first))).union(store(mapped(both.where(~in_first))))
 
 
 def _in_blocks(rows: DataFrame, reading: Reading) -> DataFrame:
@@ -79,9 +93,8 @@ def _in_blocks(rows: DataFrame, reading: Reading) -> DataFrame:
     return numbered.withColumn("row", F.monotonically_increasing_id())
 
 
-def _evidence(numbered: DataFrame, reading: Reading) -> DataFrame:
+def _evidence(numbered: DataFrame, reading: Reading, shards: int) -> DataFrame:
     """Per block and shard, the evidence for the block's counts. Shards are ranges of hashes, which keeps the order."""
-    shards = numbered.select("block").distinct().count()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in _whole_blocks(batches):
@@ -98,7 +111,8 @@ def _evidence(numbered: DataFrame, reading: Reading) -> DataFrame:
         return pa.table({"block": shard["block"], "shard": shard["shard"], "seen": seen, "unseen": unseen})
 
     partial = numbered.repartition("block").sortWithinPartitions("block", "row").mapInArrow(count, _COUNTS)
-    return partial.groupBy("shard").applyInArrow(answer, _EVIDENCE)
+    # Storing the counts frees the shuffle of the rows before the evidence is written.
+    return store(partial).groupBy("shard").applyInArrow(answer, _EVIDENCE)
 
 
 def _whole_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -20,13 +20,19 @@ LEDGER = Table("ledger", schemas.schema_of(schemas.EXPORT, times=schemas.LONG, d
 
 _RECORDED, _WRITTEN = "recorded_deliveries", "written_deliveries"
 _ROWS_PER_FILE = 250_000
+_GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
 
 
-def deliver_changes(warehouse: TableSource, texts: RecordSource, state: TableStore, output: str) -> str:
+def deliver_changes(
+    warehouse: TableSource, texts: RecordSource, state: TableStore, output: str, compressed: bool = False
+) -> str:
     """Write the next ``delivery=<number>`` under ``output``, with a CSV folder per project, and return its path.
 
     The first delivery adds every row. A delivery is recorded in ``state`` before its files are written, and those
     appear all at once, so a rerun after a stop completes that delivery and neither loses nor repeats a change.
+
+    Every row repeats its record's fields and labels, so plain files are many times the size of the warehouse.
+    ``compressed`` ones hold the same text as ``.csv.gz``.
     """
     number = (state.mark(_WRITTEN) or 0) + 1
     if state.mark(_RECORDED) != number:
@@ -42,7 +48,7 @@ def deliver_changes(warehouse: TableSource, texts: RecordSource, state: TableSto
         repeated = recorded.withColumn("copy", F.explode(F.sequence(F.lit(1), F.abs("times"))))
         rows = repeated.withColumn("change", F.when(F.col("times") > 0, "added").otherwise("removed"))
         by_project = rows.select(*schemas.EXPORT_CHANGES.names, F.col("project_id").alias(csv_files.PROJECT_FOLDER))
-        writer = by_project.write.option("maxRecordsPerFile", _ROWS_PER_FILE)
+        writer = by_project.write.option("maxRecordsPerFile", _ROWS_PER_FILE).options(**(_GZIP if compressed else {}))
         with folder.drafted() as draft, overridden(state.spark, UNSORTED_WRITES):
             writer.options(**csv_files.WRITE_OPTIONS).partitionBy(csv_files.PROJECT_FOLDER).csv(str(draft))
     state.commit(marks={_WRITTEN: number})
