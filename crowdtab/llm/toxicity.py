@@ -20,11 +20,13 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from crowdtab.llm.neighbour_votes import NeighbourVotes, WholeTextVotes
 from crowdtab.llm.tables import look_up, store, text_hash, without
-from crowdtab.llm.whole_vectors import nearest_examples
-from crowdtab.llm.words import Words, bounded_batches, lists_of, text_or_empty
+from crowdtab.llm.whole_vectors import FREQUENCIES, frequencies_in, nearest_examples
+from crowdtab.llm.words import Words, bounded_batches, lists_of, text_or_empty, utf8_bytes
 from crowdtab.operators.groups import attach
 from crowdtab.scratch import scratch_scope
 
+# Folding ASCII byte by byte first leaves far fewer distinct words, and few that the pattern has to split.
+_FOLDED = bytes(byte if byte > 127 or chr(byte).isalnum() else ord(" ") for byte in range(256)).lower()
 _TERMS = pa.list_(pa.string())
 _NEIGHBOURS = pa.list_(pa.struct({"doc_id": pa.int64(), "cosine": pa.float64(), "toxic": pa.float64()}))
 _KEYS = {"doc_id": pa.int64(), "text_hash": pa.int64()}
@@ -70,7 +72,8 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, settings: ToxicitySetting
 
     with scratch_scope(docs.sparkSession):
         vocabulary = _telling_terms(store(texts.join(sample, "doc_id").select("text", "toxic").distinct()), settings)
-    vectors = store(_term_counts(texts, vocabulary))
+    counted = store(_term_counts(texts, vocabulary))
+    vectors = counted.select(*_KEYS, "terms", "counts")
     examples = _examples(vectors.join(sample, "doc_id"), settings.max_postings)
     fitted = NeighbourVotes.fit(examples, _idf(vectors, len(vocabulary)), settings.neighbours)
     shared = docs.sparkSession.sparkContext.broadcast(tuple(fitted))
@@ -88,7 +91,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, settings: ToxicitySetting
             yield pa.record_batch([*(batch[name] for name in _KEYS), scores, matched, neighbours], _SCORES)
 
     judged = store(vectors.mapInArrow(judge, from_arrow_schema(_SCORES)))
-    both = look_up(judged, store(_whole_text_verdicts(docs, judged, sample, settings)), "text_hash")
+    both = look_up(judged, store(_whole_text_verdicts(docs, counted, judged, sample, settings)), "text_hash")
     similar = F.coalesce("whole_text_neighbours", F.array()).alias("whole_text_neighbours")
     return both.select(*_KEYS, F.coalesce("whole_text_score", "score").alias("score"), "terms", "neighbours", similar)
 
@@ -98,7 +101,7 @@ def _texts(docs: DataFrame) -> DataFrame:
 
 
 def _whole_text_verdicts(
-    docs: DataFrame, judged: DataFrame, sample: DataFrame, settings: ToxicitySettings
+    docs: DataFrame, counted: DataFrame, judged: DataFrame, sample: DataFrame, settings: ToxicitySettings
 ) -> DataFrame:
     """The score and neighbours over all terms of each distinct text in which no telling term was found."""
     k, is_told = settings.neighbours, F.size("terms") > 0
@@ -106,7 +109,7 @@ def _whole_text_verdicts(
     spared = attach(judged, firsts, ["text_hash"]).where(is_told | ~F.col("doc_id").eqNullSafe(F.col("first")))
     asked = _texts(without(docs.select("doc_id", "text"), spared))
     examples = store(_merged(untold.join(sample, "doc_id"), "text_hash"))
-    found = store(nearest_examples(_texts(docs), asked, examples, _term_frequencies, k + 1, settings.max_postings))
+    found = store(nearest_examples(counted, asked, examples, _term_frequencies, k + 1, settings.max_postings))
     model = WholeTextVotes.fit(examples.join(found, "text_hash").toArrow(), untold.count(), k)
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -116,14 +119,12 @@ def _whole_text_verdicts(
     return found.mapInArrow(judge, from_arrow_schema(_WHOLE_TEXT))
 
 
-def _term_frequencies(texts: pa.Array, vocabulary: pa.Array | None = None) -> tuple[Words, np.ndarray]:
+def _term_frequencies(texts: pa.Array) -> tuple[Words, np.ndarray]:
     """Each text's distinct terms, which are lower-case runs of letters and digits, and their counts."""
-    words = Words.of(texts)
+    data, starts = utf8_bytes(texts)
+    buffers = map(pa.py_buffer, (starts.astype(np.int32), data.tobytes().translate(_FOLDED)))
+    words = Words.of(pa.StringArray.from_buffers(len(texts), *buffers))
     of_word = Words.of_lists(pc.split_pattern_regex(pc.utf8_lower(words.vocabulary), r"[^\pL\pN\pM]+"))
-    if vocabulary is not None:
-        of_word = of_word.keeping(pc.is_in(of_word.vocabulary, vocabulary).to_numpy(False))
-        numbers = pc.index_in(of_word.vocabulary, vocabulary).to_numpy()
-        of_word = Words(vocabulary, numbers[of_word.codes], of_word.offsets)
 
     found, width = words.expanded(lists_of(of_word.codes, of_word.offsets)), max(len(of_word.vocabulary), 1)
     owners = found.value_parent_indices().to_numpy()
@@ -157,13 +158,20 @@ def _telling_terms(labelled: DataFrame, settings: ToxicitySettings) -> pa.Array:
 
 
 def _term_counts(texts: DataFrame, vocabulary: pa.Array) -> DataFrame:
+    """Each text's vector over ``vocabulary``. The same pass gathers the document frequencies of all terms."""
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded_batches(batches):
-            terms, counts = _term_frequencies(batch["text"], vocabulary)
-            vector = {"terms": lists_of(terms.codes, terms.offsets), "counts": lists_of(counts, terms.offsets)}
-            yield pa.record_batch({name: batch[name] for name in _KEYS} | vector)
-
-    return texts.mapInArrow(count, "doc_id bigint, text_hash bigint, terms array<int>, counts array<int>")
+            terms, counts = _term_frequencies(batch["text"])
+            numbers = pc.index_in(terms.vocabulary, vocabulary).fill_null(-1).to_numpy()[terms.codes]
+            at = np.flatnonzero(numbers >= 0)
+            offsets = np.searchsorted(at, terms.offsets)
+            at = at[np.lexsort((numbers[at], np.searchsorted(terms.offsets, at, "right")))]
+            vector = {"terms": lists_of(numbers[at], offsets), "counts": lists_of(counts[at], offsets)}
+            yield pa.record_batch({name: batch[name] for name in _KEYS} | vector | frequencies_in(terms))
+
+    schema = f"doc_id bigint, text_hash bigint, terms array<int>, counts array<int>, {FREQUENCIES}"
+    return texts.mapInArrow(count, schema)
 
 
 def _idf(vectors: DataFrame, n_terms: int) -> np.ndarray:

@@ -1,6 +1,6 @@
 """The nearest labelled examples of each text under exact TF-IDF cosine over all terms.
 
-Every text shares common terms with most examples, so there is little to skip and all products are worked out. Tasks
+A text shares common terms with most examples of its language, so all its products with those are worked out. Tasks
 pack the examples into the shards of a compressed index, which is broadcast, and each text is split and searched where
 it lies. Examples that are too many for one index take several passes, and the best of all passes are merged.
 """
@@ -8,7 +8,8 @@ it lies. Examples that are too many for one index take several passes, and the b
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from functools import reduce
+from dataclasses import dataclass
+from functools import cached_property, reduce
 from itertools import pairwise
 
 import numpy as np
@@ -18,41 +19,64 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crowdtab.llm.example_index import ExampleIndex, packed, packed_shard, unpacked
-from crowdtab.llm.lexicon import HEAD_BYTES, broadcast_head, rows_in_head, word_counts
+from crowdtab.llm.lexicon import HEAD_BYTES, broadcast_head, rows_in_head
 from crowdtab.llm.tables import store
 from crowdtab.llm.words import SMALL_BATCH_BYTES, Words, bounded_batches, hashes_of, lists_of, offsets_of, segment_sums
 
 Split = Callable[[pa.Array], tuple[Words, np.ndarray]]
 
+FREQUENCIES = "word array<bigint>, holders array<int>"
+
 _SHARD_BITS = 4
 _ABOUT = ["doc_id", "examples", "toxic"]
 _FOUND = "array<struct<product float, own boolean, doc_id bigint, examples bigint, toxic bigint>>"
 
 
+@dataclass
+class _Examples:
+    """What is broadcast for one pass. A worker unpacks the index once, for all its tasks."""
+
+    known: pa.Table
+    shards: list[bytes]
+
+    @cached_property
+    def index(self) -> ExampleIndex:
+        return ExampleIndex(self.shards)
+
+
+def frequencies_in(terms: Words) -> dict[str, pa.ListArray]:
+    """``FREQUENCIES`` for a batch, given each text's distinct terms. The first row holds those of the whole batch."""
+    offsets = np.minimum(np.arange(len(terms.offsets)), 1) * len(terms.vocabulary)
+    holders = np.bincount(terms.codes, minlength=len(terms.vocabulary)).astype(np.int32)
+    return {"word": lists_of(_hashed(terms).vocabulary, offsets), "holders": lists_of(holders, offsets)}
+
+
 def nearest_examples(
     corpus: DataFrame, texts: DataFrame, examples: DataFrame, split: Split, k: int, shard_postings: int
 ) -> DataFrame:
     """Per distinct text of ``texts`` (``text_hash``, ``text``): the ``k`` examples ``found``, nearest first.
 
     ``examples`` (``text_hash``, ``doc_id``, ``examples``, ``toxic``) are a bounded number of those texts. Each comes
-    with its ``cosine`` and whether it is the text's ``own``. Document frequencies are those of all texts of ``corpus``.
+    with its ``cosine`` and whether it is the text's ``own``. ``corpus`` has a row for each of all texts, with the
+    columns of :func:`frequencies_in`.
     """
 
     def hashed(batch: pa.Array) -> tuple[Words, np.ndarray]:
         terms, counts = split(batch)
-        return terms._replace(vocabulary=pa.array(hashes_of(terms.vocabulary).view(np.int64))), counts
+        return _hashed(terms), counts
 
     idf = 1 + F.log((1 + corpus.count()) / (1 + F.col("count")))
-    lexicon = store(word_counts(corpus, lambda batch: hashed(batch)[0], word_type="bigint").withColumn("idf", idf))
+    partial = corpus.select(F.inline(F.arrays_zip("word", "holders")))
+    lexicon = store(partial.groupBy("word").agg(F.sum("holders").alias("count")).withColumn("idf", idf))
     known = examples.toArrow().sort_by([("doc_id", "ascending"), ("text_hash", "ascending")])
     labelled = texts.join(F.broadcast(examples.select("text_hash")), "text_hash", "left_semi")
     postings = store(_postings(labelled, known["text_hash"].to_numpy(), hashed))
     passes = 1 + (postings.agg(F.sum("size")).first()[0] or 0) // (shard_postings << _SHARD_BITS)
 
-    head, searches = broadcast_head(lexicon, F.lit(8), HEAD_BYTES), []
+    context, head, searches = texts.sparkSession.sparkContext, broadcast_head(lexicon, F.lit(8), HEAD_BYTES), []
     for turn in range(passes):
         chosen = known.take(np.arange(turn, len(known), passes))
-        shared = texts.sparkSession.sparkContext.broadcast((chosen, _shards(postings, lexicon, turn, passes, chosen)))
+        shared = context.broadcast(_Examples(chosen, _shards(postings, lexicon, turn, passes, chosen)))
         searches.append(_with_cosines(store(_search(texts, shared, head, hashed, k)), lexicon))
         shared.destroy()
     head.destroy()
@@ -60,6 +84,10 @@ def nearest_examples(
     return reduce(lambda a, b: a.union(b), searches).groupBy("text_hash").agg(nearest.alias("found"))
 
 
+def _hashed(terms: Words) -> Words:
+    return terms._replace(vocabulary=pa.array(hashes_of(terms.vocabulary).view(np.int64)))
+
+
 def _postings(labelled: DataFrame, text_hashes: np.ndarray, split: Split) -> DataFrame:
     """Per batch and ``shard``, a range of hashes: its ``words``, and their packed ``postings``, ``size`` many."""
 
@@ -110,7 +138,7 @@ def _search(texts: DataFrame, shared: Broadcast, head: Broadcast, split: Split,
     """Per ``row``: the examples ``found``, the ``square`` of its norm over frequent terms, and its other terms."""
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        (known, shards), index = shared.value, None
+        examples = shared.value
         for batch in bounded_batches(batches, max_bytes=SMALL_BATCH_BYTES):
             terms, counts = split(batch["text"])
             weights, rows = 1 + np.log(counts), rows_in_head(head.value, terms.vocabulary)
@@ -119,11 +147,10 @@ def _search(texts: DataFrame, shared: Broadcast, head: Broadcast, split: Split,
             rest = {"word": rare.as_lists(), "weight": lists_of(weights[idf == 0], rare.offsets)}
 
             nearest = [(np.zeros(0, np.int64), np.zeros(0, np.float32))] * len(batch)
-            if shards:
-                index = index or ExampleIndex(shards)
-                nearest = index.nearest(terms, weights, k)
+            if examples.shards:
+                nearest = examples.index.nearest(terms, weights, k)
             sizes, (entries, products) = [len(of) for of, _ in nearest], map(np.concatenate, zip(*nearest))
-            hashes, *about = (known[name].to_numpy()[entries] for name in ("text_hash", *_ABOUT))
+            hashes, *about = (examples.known[name].to_numpy()[entries] for name in ("text_hash", *_ABOUT))
             own = hashes == batch["text_hash"].to_numpy().repeat(sizes)
             found = pa.StructArray.from_arrays([products, own, *about], ["product", "own", *_ABOUT])
             yield pa.record_batch(measured | rest | {"found": lists_of(found, offsets_of(sizes))})

@@ -8,12 +8,12 @@ import pandas as pd
 import pyarrow as pa
 import pytest
 
-from crowdtab.llm import whole_vectors
+from crowdtab.llm import toxicity, whole_vectors
 from crowdtab.llm.block_max import BlockMaxIndex
 from crowdtab.llm.example_index import ExampleIndex, packed_shard
 from crowdtab.llm.queries import rate_toxicity
 from crowdtab.llm.toxicity import ToxicitySettings, score_toxicity
-from crowdtab.llm.words import Words, offsets_of
+from crowdtab.llm.words import Words, hashes_of, offsets_of
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, numbered, prose, table
 from tests.support.compare import rows_of
 
@@ -123,3 +123,13 @@ def test_matrix_and_postings_together_give_every_product():
     for products, (found, largest) in zip(exact, index.nearest(texts, 1 + np.log(counts[counts > 0]), 10), strict=True):
         np.testing.assert_allclose(largest, np.sort(products[products > 0])[::-1][:10], rtol=1e-5)
         np.testing.assert_allclose(largest, products[found], rtol=1e-5)
+
+
+def test_one_pass_gives_the_vectors_and_all_document_frequencies(spark):
+    texts = ["Wumpus, GROBNIK!", "«Blätzer»—wumpus_wumpus", None]
+    docs = table(spark, list(enumerate(texts)), "doc_id bigint, text string")
+    counted = toxicity._term_counts(toxicity._texts(docs), pa.array(["grobnik", "wumpus"])).orderBy("doc_id").collect()
+    assert [(row.terms, row.counts) for row in counted] == [([0, 1], [1, 1]), ([1], [2]), ([], [])]
+    holders = sum((Counter(dict(zip(row.word, row.holders))) for row in counted), Counter())
+    hashes = hashes_of(pa.array(["wumpus", "grobnik", "blätzer"])).view(np.int64).tolist()
+    assert holders == dict(zip(hashes, [2, 1, 1]))
