@@ -1,22 +1,29 @@
-"""An inverted index of whole TF-IDF vectors that works out every product with a text, each in the cheapest way."""
+"""An inverted index of whole TF-IDF vectors that finds a text's largest products exactly, each in the cheapest way."""
 
 from __future__ import annotations
 
 import io
 from collections.abc import Iterable, Iterator
+from itertools import compress
+from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 import zstandard
 
-from crowdtab.llm.block_max import concatenated_ranges
 from crowdtab.llm.words import Words, offsets_of, segment_sums
 
-# What it costs to follow one posting, and to read one cell of a single row, in cells of a matrix product.
-_POSTING_COST, _ROW_COST = 80, 12
-# A term that so many of the examples hold is cheaper in a matrix product than by its postings.
-_DENSE_SHARE = 1 / 14
-_DENSE_CELLS, _PRODUCTS_AT_ONCE = 2**25, 2**23
+# What it costs to read one cell of a single row, in cells of a matrix product.
+_ROW_COST = 24
+# A term that so many of a group hold is cheaper in a matrix product than by its postings.
+_DENSE_SHARE = 1 / 13
+_DENSE_CELLS, _PRODUCTS_AT_ONCE, _TEXTS_AT_ONCE = 3 * 2**24, 3 * 2**22, 4
+# The members of a group hold a third of its commonest terms, its marks.
+_GROUPS, _MARKS = 16, 16
 _BLOCK = 64
+# Keeps a bound above the rounding errors of single precision.
+_MARGIN = 1.01
+_RUN = np.dtype([("weight", np.float32), ("length", np.int32)])
 
 
 def packed(*arrays: np.ndarray) -> bytes:
@@ -45,98 +52,217 @@ def packed_shard(
     return packed(terms[held], (weights * idf[of_run]).astype(np.float32), *sizes, squares)
 
 
+class _Vector(NamedTuple):
+    """The ``rows`` of a matrix whose terms a text holds, its ``weights``, and the ``most`` they add to any product."""
+
+    rows: np.ndarray
+    weights: np.ndarray
+    most: float
+
+
+class _Group:
+    """The entries at ``places``, with their weights in a ``matrix`` that has a row for each of the sorted ``terms``."""
+
+    def __init__(self, places: slice, terms: np.ndarray, matrix: np.ndarray, scales: np.ndarray):
+        self.places, self.terms, self.matrix, self._scales = places, terms, matrix, scales
+        # Cauchy-Schwarz holds whatever factor moves from a row to the texts, and is tightest with the term's IDF.
+        self._factors = np.sqrt([row[row > 0].min() for row in matrix])
+        self._reach = (np.sqrt(sum((row / factor) ** 2 for row, factor in zip(matrix, self._factors))) * scales).max()
+
+    def vectors(self, terms: np.ndarray, codes: np.ndarray, weights: np.ndarray, offsets: np.ndarray) -> list[_Vector]:
+        at = np.flatnonzero(np.isin(terms, self.terms)[codes])
+        rows, weights, bounds = np.searchsorted(self.terms, terms)[codes[at]], weights[at], np.searchsorted(at, offsets)
+        most = np.sqrt(segment_sums((weights * self._factors[rows]) ** 2, bounds)) * self._reach * _MARGIN
+        return [_Vector(rows[own], weights[own], bound) for own, bound in zip(_slices(bounds), most.tolist())]
+
+    def products(self, vectors: list[_Vector], at_once: int) -> Iterator[np.ndarray | _Vector]:
+        """Each vector's products, good until the next. One with few rows comes back as it is, for :meth:`complete`."""
+        has_many = [len(vector.rows) * _ROW_COST > len(self.terms) for vector in vectors]
+        together = self._multiplied(list(compress(vectors, has_many)), at_once)
+        return (next(together) if many else vector for vector, many in zip(vectors, has_many))
+
+    def complete(self, products: np.ndarray, vector: _Vector, least: float) -> None:
+        """Add the vector's part to those scaled products that it could lift to ``least``."""
+        own = products[self.places]
+        (near,) = (own >= least / _MARGIN - vector.most).nonzero()
+        if len(near) * _ROW_COST > len(own):
+            own += vector.weights.dot(self.matrix.take(vector.rows, 0)) * self._scales
+        elif len(near):
+            own[near] += vector.weights.dot(self.matrix[vector.rows[:, None], near]) * self._scales[near]
+
+    def _multiplied(self, vectors: list[_Vector], at_once: int) -> Iterator[np.ndarray]:
+        at_once = min(at_once, 1 + _PRODUCTS_AT_ONCE // len(self.terms))
+        turns = np.array_split(range(len(vectors)), 1 + len(vectors) // at_once)
+        products = np.empty((len(turns[0]), self.matrix.shape[1]), np.float32)
+        for numbers in turns:
+            queries = np.zeros((len(numbers), len(self.terms)), np.float32)
+            for query, number in zip(queries, numbers):
+                query.put(vectors[number].rows, vectors[number].weights)
+            yield from np.matmul(queries, self.matrix, out=products[: len(numbers)])
+
+
 class ExampleIndex:
     """The shards of :func:`packed_shard`, in the order of their terms.
 
-    The commonest terms of the *core*, the entries that hold many of them, form a matrix. Entries that hold few, such as
-    those in a rarer language, keep all their postings.
+    Entries that share their commonest terms, such as those of one language, form a *group*. The terms that are common
+    within a group form its matrix, so a text is multiplied only with its own kind. All other postings stay in lists.
     """
 
     def __init__(self, shards: Iterable[bytes]):
-        *columns, steps, squares = zip(*map(unpacked, shards))
-        self._terms, self._weights, runs_per_term, self._lengths = map(np.concatenate, columns)
-        self._entries = np.concatenate([np.cumsum(of_shard, out=of_shard) for of_shard in steps])
-        del columns, steps
-        self._runs = offsets_of(runs_per_term)
-        bounds, norms = offsets_of(self._lengths)[self._runs].astype(np.int32), np.sqrt(sum(squares))
-        self._starts, self._stops = bounds[:-1], bounds[1:].copy()
-
-        holders, n = np.diff(bounds), len(norms)
-        common = np.flatnonzero(holders > max(_DENSE_SHARE * n, 1))
-        common, met = common[np.argsort(-holders[common])[: _DENSE_CELLS // n]], np.zeros(n)
-        for term in common:
-            met[self._postings(term)] += holders[term] / n
-        in_core = met * _POSTING_COST > len(common)
-        self._order = np.argsort(~in_core, kind="stable")
-        places = np.argsort(self._order).astype(np.int32)
-        for some in np.array_split(self._entries, 1 + len(self._entries) // 2**18):
-            some[:] = places.take(some)
-        self._scales = np.zeros(-(-n // _BLOCK) * _BLOCK, np.float32)
+        postings = _Postings(shards)
+        groups, norms = list(postings.groups()), postings.norms
+        turns = np.full(len(norms), len(groups))
+        for turn, (members, _) in enumerate(groups):
+            turns[members] = turn
+        self._order = np.argsort(turns, kind="stable")
+        places = np.argsort(self._order)
+        postings.renumber(places)
+        self._scales = np.zeros(-(-len(norms) // _BLOCK) * _BLOCK, np.float32)
         self._scales[places[norms > 0]] = 1 / norms[norms > 0]
 
-        self._rows = np.full(len(self._terms), -1, np.int32)
-        self._dense = np.zeros((len(common), in_core.sum()), np.float32)
-        for row, term in enumerate(common):
-            self._move_to_matrix(term, row)
+        self._groups = [
+            _Group(own, terms, postings.moved_to_matrix(own, terms), self._scales[own])
+            for own, (_, terms) in zip(_slices(offsets_of(np.bincount(turns))), groups)
+        ]
+        self._entry_type, (self._entries, self._runs) = postings.entries.dtype, postings.per_term()
+        self._terms = postings.terms
 
     def nearest(self, texts: Words, weights: np.ndarray, k: int) -> list[tuple[np.ndarray, np.ndarray]]:
         """Per text, the ``k`` entries whose unit vectors have the largest positive product with it, and those products.
 
         Ties go to the smaller entry.
         """
-        hashes = texts.vocabulary.to_numpy()
-        numbers = np.minimum(np.searchsorted(self._terms, hashes), len(self._terms) - 1)
-        known = (self._terms[numbers] == hashes)[texts.codes]
-        terms, weights = numbers[texts.codes[known]], weights[known].astype(np.float32)
-        offsets, rows = offsets_of(known)[texts.offsets], self._rows[terms]
-
-        core, products, found = self._dense.shape[1], np.empty_like(self._scales), [None] * len(texts.lengths)
-        for text, of_core in self._core_products(rows, weights, offsets):
-            own = slice(offsets[text], offsets[text + 1])
-            products[:core], products[core:] = of_core, 0
-            self._add_postings(products, terms[own], weights[own])
+        hashes, ranks = np.unique(texts.vocabulary.to_numpy(), return_inverse=True)
+        terms, codes = np.minimum(np.searchsorted(self._terms, hashes), len(self._terms) - 1), ranks[texts.codes]
+        known = (self._terms[terms] == hashes)[codes]
+        codes, weights, offsets = codes[known], weights[known].astype(np.float32), offsets_of(known)[texts.offsets]
+
+        vectors = [group.vectors(terms, codes, weights, offsets) for group in self._groups]
+        # Texts of one kind read the same postings, so they go one after the other.
+        kinds = np.argmax([np.zeros(len(offsets) - 1), *([len(one.rows) for one in of] for of in vectors)], axis=0)
+        order, at_once = np.argsort(kinds, kind="stable"), 1 + _PRODUCTS_AT_ONCE // len(self._scales)
+        parts = [group.products([of[text] for text in order], at_once) for group, of in zip(self._groups, vectors)]
+
+        products, found = np.empty_like(self._scales), [None] * len(order)
+        for text, listed, *of_groups in zip(order, self._listed(terms[codes], weights, offsets, order), *parts):
+            products.fill(0)
+            waiting = []
+            for group, part in zip(self._groups, of_groups):
+                if isinstance(part, np.ndarray):
+                    products[group.places] = part
+                elif len(part.rows):
+                    waiting.append((group, part))
+            np.add.at(products, *listed)
             products *= self._scales
+            least = _least_of_largest(products, k) if waiting else 0
+            for group, vector in waiting:
+                group.complete(products, vector, least)
             found[text] = self._largest(products, k)
         return found
 
-    def _postings(self, term: int) -> np.ndarray:
-        return self._entries[self._starts[term] : self._stops[term]]
-
-    def _move_to_matrix(self, term: int, row: int) -> None:
-        runs, entries = slice(self._runs[term], self._runs[term + 1]), self._postings(term)
-        in_core = entries < self._dense.shape[1]
-        self._dense[row, entries[in_core]] = self._weights[runs].repeat(self._lengths[runs])[in_core]
-        self._lengths[runs] = segment_sums(~in_core, offsets_of(self._lengths[runs]))
-        self._rows[term], self._stops[term] = row, self._stops[term] - in_core.sum()
-        self._postings(term)[:] = entries[~in_core]
-
-    def _core_products(
-        self, rows: np.ndarray, weights: np.ndarray, offsets: np.ndarray
-    ) -> Iterator[tuple[int, np.ndarray]]:
-        """Each text's number and its products over the matrix. One with few of those terms reads just their rows."""
-        offsets, weights, rows = offsets_of(rows >= 0)[offsets], weights[rows >= 0], rows[rows >= 0]
-        own, has_many = list(map(slice, offsets[:-1], offsets[1:])), np.diff(offsets) * _ROW_COST > len(self._dense)
-        for text in np.flatnonzero(~has_many):
-            yield text, weights[own[text]] @ self._dense[rows[own[text]]]
-
-        many = np.flatnonzero(has_many)
-        for texts in np.array_split(many, 1 + len(many) * max(self._dense.shape) // _PRODUCTS_AT_ONCE):
-            queries = np.zeros((len(texts), len(self._dense)), np.float32)
-            for query, text in zip(queries, texts):
-                query[rows[own[text]]] = weights[own[text]]
-            yield from zip(texts, queries @ self._dense)
-
-    def _add_postings(self, products: np.ndarray, terms: np.ndarray, weights: np.ndarray) -> None:
-        runs, of_run = concatenated_ranges(self._runs[terms], self._runs[terms + 1])
-        # Copying whole lists is several times faster than gathering their postings one by one.
-        lists = map(slice, self._starts[terms].tolist(), self._stops[terms].tolist())
-        entries = np.frombuffer(b"".join(map(self._entries.data.__getitem__, lists)), np.int32)
-        np.add.at(products, entries, (self._weights[runs] * weights[of_run]).repeat(self._lengths[runs]))
+    def _listed(
+        self, terms: np.ndarray, weights: np.ndarray, offsets: np.ndarray, order: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For the texts in this order, the entries in the lists of their terms and what each adds to its product."""
+        owned = list(_slices(offsets))
+        for first in range(0, len(order), _TEXTS_AT_ONCE):
+            texts = [owned[text] for text in order[first : first + _TEXTS_AT_ONCE]]
+            some, their_weights = (np.concatenate([of[own] for own in texts]) for of in (terms, weights))
+            bounds = offsets_of([own.stop - own.start for own in texts])
+            entries, of_entries = _taken(self._entries, some, self._entry_type)
+            runs, of_runs = _taken(self._runs, some, _RUN)
+            amounts = runs["weight"] * their_weights.repeat(np.diff(of_runs))
+            for own, own_runs in zip(_slices(of_entries[bounds]), _slices(of_runs[bounds])):
+                yield entries[own], amounts[own_runs].repeat(runs["length"][own_runs])
 
     def _largest(self, products: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The k-th largest of the blocks' maxima leaves only a few products to be sorted."""
-        maxima = products.reshape(_BLOCK, -1).max(axis=0)
-        least = np.partition(maxima, -k)[-k] if len(maxima) >= k else 0
-        places = np.flatnonzero(products >= least if least else products)
-        places = places[np.lexsort((self._order[places], -products[places]))[:k]]
-        return self._order[places], products[places]
+        least = _least_of_largest(products, k)
+        (places,) = (products >= least if least else products > 0).nonzero()
+        entries, largest = self._order[places], products[places]
+        best = np.lexsort((entries, -largest))[:k]
+        return entries[best], largest[best]
+
+
+class _Postings:
+    """The unpacked shards, while an index is being built from them."""
+
+    def __init__(self, shards: Iterable[bytes]):
+        columns, squares = [], 0
+        for terms, weights, runs_per_term, lengths, steps, of_entries in map(unpacked, shards):
+            entries = np.cumsum(steps).astype(np.min_scalar_type(len(of_entries)))
+            columns.append((terms, runs_per_term, np.rec.fromarrays([weights, lengths], _RUN), entries))
+            squares += of_entries
+        self.terms, runs_per_term, self._runs, self.entries = map(np.concatenate, zip(*columns))
+        self._first_runs, self.norms = offsets_of(runs_per_term).astype(np.int32), np.sqrt(squares)
+        self._firsts = offsets_of(self._runs["length"])[self._first_runs].astype(np.int32)
+
+    def groups(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The members and common terms of each group. A group grows from the commonest term of the entries left."""
+        n = len(self.norms)
+        frequent, left = np.flatnonzero(np.diff(self._firsts) > max(_DENSE_SHARE * n / _GROUPS, 1)), np.ones(n, bool)
+
+        def holders(among: np.ndarray) -> np.ndarray:
+            return np.array([np.count_nonzero(among.take(self._of(term))) for term in frequent])
+
+        def marked_by(marks: np.ndarray) -> np.ndarray:
+            return left & (3 * np.bincount(np.concatenate(list(map(self._of, marks))), minlength=n) > len(marks))
+
+        while len(frequent):
+            members = left
+            for marks in (1, _MARKS, _MARKS):
+                members = marked_by(frequent[np.argsort(-holders(members))[:marks]])
+            if members.sum() * _GROUPS <= n:
+                return
+            shares = holders(members) / members.sum()
+            commonest = np.argsort(-shares)[: _DENSE_CELLS // n]
+            yield members, np.sort(frequent[commonest[shares[commonest] > _DENSE_SHARE]])
+            left &= ~members
+
+    def renumber(self, places: np.ndarray) -> None:
+        for some in np.array_split(self.entries, 1 + len(self.entries) // 2**18):
+            some[:] = places.take(some)
+
+    def moved_to_matrix(self, places: slice, terms: np.ndarray) -> np.ndarray:
+        """The postings of these entries and terms. Their lists are filled up with a number that no entry has."""
+        matrix = np.zeros((len(terms), places.stop - places.start), np.float32)
+        for row, term in zip(matrix, terms):
+            runs = self._runs[self._first_runs[term] : self._first_runs[term + 1]]
+            entries = self._of(term)[: runs["length"].sum()]
+            inside = (places.start <= entries) & (entries < places.stop)
+            row[entries[inside] - places.start] = runs["weight"].repeat(runs["length"])[inside]
+            runs["length"] = segment_sums(~inside, offsets_of(runs["length"]))
+            entries[:] = np.pad(entries[~inside], (0, inside.sum()), constant_values=len(self.norms))
+        return matrix
+
+    def per_term(self) -> tuple[pa.Array, pa.Array]:
+        """The bytes of each term's remaining entries, and those of its runs."""
+        self.entries = self.entries[self.entries != len(self.norms)]
+        firsts = offsets_of(segment_sums(self._runs["length"], self._first_runs))
+        return _as_binary(self.entries, firsts), _as_binary(self._runs, self._first_runs)
+
+    def _of(self, term: int) -> np.ndarray:
+        return self.entries[self._firsts[term] : self._firsts[term + 1]]
+
+
+def _as_binary(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """Each segment as one value. Copying whole lists is several times faster than gathering their items."""
+    buffers = map(pa.py_buffer, (offsets.astype(np.int64) * values.itemsize, values.view(np.uint8)))
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, [None, *buffers])
+
+
+def _taken(lists: pa.Array, numbers: np.ndarray, kind: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    """The values and offsets of these segments of :func:`_as_binary`."""
+    _, offsets, values = lists.take(numbers).buffers()
+    offsets = np.frombuffer(offsets, np.int64, len(numbers) + 1) // kind.itemsize
+    return np.frombuffer(values, kind, offsets[-1]), offsets
+
+
+def _least_of_largest(products: np.ndarray, k: int) -> float:
+    """A value that ``k`` products reach and few others do: the k-th largest of the blocks' maxima."""
+    maxima = np.maximum.reduce(products.reshape(_BLOCK, -1))
+    maxima.sort()
+    return maxima[-k] if len(maxima) >= k else 0
+
+
+def _slices(bounds: np.ndarray) -> Iterator[slice]:
+    return map(slice, bounds[:-1].tolist(), bounds[1:].tolist())

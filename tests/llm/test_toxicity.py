@@ -125,6 +125,24 @@ def test_matrix_and_postings_together_give_every_product():
         np.testing.assert_allclose(largest, products[found], rtol=1e-5)
 
 
+def test_each_language_has_its_own_matrix_and_mixed_texts_lose_no_neighbour():
+    chance, own = np.random.default_rng(0), np.arange(1800)[:, None] % 3 == np.arange(900) % 3
+    common = 3 / (1 + np.arange(900) // 3)
+    counts = chance.integers(1, 4, own.shape) * (chance.random(own.shape) < np.where(own, common, 0.002))
+    (entries, codes), idf = np.nonzero(counts), 1 + np.log(len(counts) / np.count_nonzero(counts, axis=0))
+    index = ExampleIndex([packed_shard(np.arange(900), idf, codes, entries, counts[counts > 0], len(counts))])
+    assert sorted(tuple(set(group.terms % 3)) for group in index._groups) == [(0,), (1,), (2,)]
+
+    scraps = counts[:300] * (chance.random((300, 900)) < 0.15)
+    asked = np.vstack([counts[:300], counts[:300] + counts[1:301], counts[1:301] + scraps, scraps, 0 * counts[:5]])
+    texts = Words(pa.array(np.arange(900)), np.nonzero(asked)[1], offsets_of(np.count_nonzero(asked, axis=1)))
+    queries, vectors = ((1 + np.log(np.maximum(of, 1))) * (of > 0) * idf for of in (asked, counts))
+    exact = queries @ vectors.T / np.linalg.norm(vectors, axis=1)
+    for products, (found, largest) in zip(exact, index.nearest(texts, 1 + np.log(asked[asked > 0]), 10), strict=True):
+        np.testing.assert_allclose(largest, np.sort(products[products > 0])[::-1][:10], rtol=1e-5)
+        np.testing.assert_allclose(largest, products[found], rtol=1e-5)
+
+
 def test_one_pass_gives_the_vectors_and_all_document_frequencies(spark):
     texts = ["Wumpus, GROBNIK!", "«Blätzer»—wumpus_wumpus", None]
     docs = table(spark, list(enumerate(texts)), "doc_id bigint, text string")
