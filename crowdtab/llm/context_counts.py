@@ -3,12 +3,13 @@
 Rows are numbered into blocks of bounded size. Each block sums its counts by whole context hash and deals them out to
 as many shards as there are blocks, so a shard stays the size of a block however large the corpus is, and a common
 context costs one entry per block and byte. Each shard adds up its contexts and answers every block that holds them.
+A block's events are worked out once and stored packed, so later passes neither split nor sort its rows again.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from contextvars import copy_context
+from functools import reduce
 from itertools import groupby, pairwise
 from typing import NamedTuple
 
@@ -20,65 +21,91 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crowdtab.llm.context_mixing import Counts, Events, pooled_evidence
+from crowdtab.llm.context_mixing import Counts, Events, KeptEvents, pooled_evidence
 from crowdtab.llm.tables import store
-from crowdtab.scratch import scratch_scope
+from crowdtab.session import overridden
 
 Blocks = Iterator[tuple[pa.RecordBatch, Events, np.ndarray]]
+Lessons = Iterator[tuple[Events, np.ndarray]]
 
+_BLOCKS = "block bigint, counts array<binary>, lesson array<binary>, items array<binary>, rows binary"
 _COUNTS = "block bigint, shard bigint, contexts binary, targets binary, amounts binary"
-_EVIDENCE = "block bigint, shard bigint, seen binary, unseen binary"
+_EVIDENCE = "block bigint, shard bigint, evidence binary"
 _COUNT_TYPES = {"contexts": np.uint64, "targets": np.uint8, "amounts": np.uint64}
-# Shuffled rows and evidence take twice the corpus on disk, so more blocks than this go in two halves.
+# Shuffled blocks and evidence take twice the corpus on disk, so more blocks than this go in a few turns.
 _BLOCKS_AT_ONCE = 16
+# A block is one row of several megabytes, and Parquet would gather a hundred rows before it looks at their size.
+_LARGE_ROWS = {
+    "parquet.block.size": str(8 * 2**20),
+    "parquet.page.size.row.check.min": "1",
+    "parquet.page.size.row.check.max": "1",
+    "parquet.enable.dictionary": "false",
+}
 
 
 class Reading(NamedTuple):
-    """How rows become events: about ``block_bytes`` of ``column`` at a time. A row is never cut."""
+    """How rows become events: about ``block_bytes`` of ``column`` at a time. A row is never cut.
+
+    The ``dropped`` columns are not kept beside the events.
+    """
 
     column: str
     block_bytes: int
     predictors: int
     events_of: Callable[[pa.RecordBatch], Events]
+    dropped: tuple[str, ...] = ()
 
 
 class CountedRows(NamedTuple):
-    """Stored ``rows`` with their ``block`` and ``row`` numbers, and each block's ``evidence`` from all of them."""
+    """A stored row for each block, with its ``packed`` rows and events, and its ``evidence`` from all blocks."""
 
-    rows: DataFrame
+    packed: DataFrame
     evidence: DataFrame
     reading: Reading
     blocks: int
 
     @classmethod
     def of(cls, rows: DataFrame, reading: Reading) -> CountedRows:
-        numbered, outside = store(_in_blocks(rows, reading)), copy_context()
-        blocks = numbered.select("block").distinct().count()
-        with scratch_scope(rows.sparkSession):
-            return cls(numbered, outside.run(store, _evidence(numbered, reading, blocks)), reading, blocks)
+        with overridden(rows.sparkSession, _LARGE_ROWS):
+            packed = store(_in_blocks(rows, reading))
+        blocks = packed.count()
+        return cls(packed, store(_evidence(packed, blocks)), reading, blocks)
 
     def map_blocks(
         self, work: Callable[[Blocks], Iterator[pa.RecordBatch]], schema: str, unseen: bool = False
     ) -> DataFrame:
         """Give ``work`` the rows, events and evidence of a task's blocks. ``unseen`` leaves a bit's own count out."""
-        events_of = self.reading.events_of
 
         def opened(block: pa.RecordBatch) -> tuple[pa.RecordBatch, Events, np.ndarray]:
-            rows = block.drop_columns(["block", "row", "shard", "evidence"]).filter(block["row"].is_valid())
-            parts = [_unpacked(content, np.int8) for content in block["evidence"].drop_null().to_pylist()]
-            return rows, events_of(rows), np.concatenate(parts).reshape(-1, 2, 8)
+            rows = pa.ipc.open_stream(block["rows"][0].as_py()).read_next_batch()
+            events = KeptEvents(_arrays(block["lesson"][0]), _arrays(block["items"][0]))
+            return rows, events, _evidence_of(block, unseen)
+
+        columns = ["lesson", "items", "rows"]
+        return self._in_turns(columns, lambda blocks: work(map(opened, blocks)), schema, most_turns=6)
+
+    def map_lessons(self, work: Callable[[Lessons], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
+        """Give ``work`` only what a mixer learns from: events without their items, and evidence as if unseen."""
+
+        def opened(block: pa.RecordBatch) -> tuple[Events, np.ndarray]:
+            return KeptEvents(_arrays(block["lesson"][0])), _evidence_of(block, unseen=True)
+
+        return self._in_turns(["lesson"], lambda blocks: work(map(opened, blocks)), schema, most_turns=3)
+
+    def _in_turns(self, columns: list[str], work: Callable, schema: str, most_turns: int) -> DataFrame:
+        """Give ``work`` a batch for each block: first its row with these ``columns``, then its evidence by shard."""
 
         def mapped(both: DataFrame) -> DataFrame:
-            in_order = both.repartition("block").sortWithinPartitions("block", "shard", "row")
-            return in_order.mapInArrow(lambda batches: work(map(opened, _whole_blocks(batches))), schema)
+            in_order = both.repartition("block").sortWithinPartitions("block", "shard")
+            return in_order.mapInArrow(lambda batches: work(_whole_blocks(batches)), schema)
 
-        evidence = self.evidence.select("block", "shard", F.col("unseen" if unseen else "seen").alias("evidence"))
-        both = self.rows.unionByName(evidence, allowMissingColumns=True)
+        both = self.packed.select("block", *columns).unionByName(self.evidence, allowMissingColumns=True)
         if self.blocks <= _BLOCKS_AT_ONCE:
             return mapped(both)
+        turns = min(-(-self.blocks // _BLOCKS_AT_ONCE), most_turns)
         partitions = int(both.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        in_first = F.pmod(F.hash("block"), F.lit(partitions)) < partitions // 2
-        return store(mapped(both.where(in_first))).union(store(mapped(both.where(~in_first))))
+        turn = F.floor(F.pmod(F.hash("block"), F.lit(partitions)) * turns / partitions)
+        return reduce(lambda a, b: a.union(b), [store(mapped(both.where(turn == number))) for number in range(turns)])
 
 
 def _in_blocks(rows: DataFrame, reading: Reading) -> DataFrame:
@@ -89,30 +116,49 @@ def _in_blocks(rows: DataFrame, reading: Reading) -> DataFrame:
             before = ends[-1]
             yield batch.append_column("block", pa.array(first + ends // reading.block_bytes))
 
-    numbered = rows.mapInArrow(number, f"{rows.schema.toDDL()}, block bigint")
-    return numbered.withColumn("row", F.monotonically_increasing_id())
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in _whole_blocks(number(batches)):
+            events = reading.events_of(block)
+            counts, entries = events.tally()
+            arrays = {"counts": counts, "lesson": events.lesson(entries), "items": events.items(entries)}
+            packed = {name: [list(map(_packed_planes, of))] for name, of in arrays.items()}
+            kept = _serialized(block.drop_columns(["block", *reading.dropped]))
+            yield pa.record_batch({"block": block["block"][:1]} | packed | {"rows": [kept]})
+
+    return rows.mapInArrow(pack, _BLOCKS)
 
 
-def _evidence(numbered: DataFrame, reading: Reading, shards: int) -> DataFrame:
+def _evidence(packed: DataFrame, shards: int) -> DataFrame:
     """Per block and shard, the evidence for the block's counts. Shards are ranges of hashes, which keeps the order."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in _whole_blocks(batches):
-            counts, _ = reading.events_of(block).tally()
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block, content in (row for batch in batches for row in zip(*batch.columns)):
+            counts = Counts(*_arrays(content))
             owners = ((counts.contexts >> 32) * np.uint64(shards) >> 32).view(np.int64)
             bounds = _run_bounds(owners)
-            keys = {"block": pa.repeat(block["block"][0], len(bounds) - 1), "shard": owners[bounds[:-1]]}
+            keys = {"block": pa.repeat(block, len(bounds) - 1), "shard": owners[bounds[:-1]]}
             parts = {name: list(map(_packed, np.split(of, bounds[1:-1]))) for name, of in counts._asdict().items()}
             yield pa.record_batch(keys | parts)
 
     def answer(shard: pa.Table) -> pa.Table:
         fields = ([_unpacked(part, kind) for part in shard[name].to_pylist()] for name, kind in _COUNT_TYPES.items())
-        seen, unseen = zip(*(map(_packed, both) for both in pooled_evidence(list(map(Counts, *fields)))))
-        return pa.table({"block": shard["block"], "shard": shard["shard"], "seen": seen, "unseen": unseen})
+        evidence = [_packed_evidence(*both) for both in pooled_evidence(list(map(Counts, *fields)))]
+        return pa.table({"block": shard["block"], "shard": shard["shard"], "evidence": evidence})
+
+    return packed.select("block", "counts").mapInArrow(deal, _COUNTS).groupBy("shard").applyInArrow(answer, _EVIDENCE)
+
 
-    partial = numbered.repartition("block").sortWithinPartitions("block", "row").mapInArrow(count, _COUNTS)
-    # Storing the counts frees the shuffle of the rows before the evidence is written.
-    return store(partial).groupBy("shard").applyInArrow(answer, _EVIDENCE)
+def _packed_evidence(seen: np.ndarray, unseen: np.ndarray) -> bytes:
+    """Both in the room of one: leaving a count out costs at most 13 steps of log odds and one level of confidence."""
+    rest = (seen[:, 0] - unseen[:, 0] + 1) << 4 | seen[:, 1] + unseen[:, 1]
+    return _packed(np.hstack([seen[:, 0], rest]), level=3)
+
+
+def _evidence_of(block: pa.RecordBatch, unseen: bool) -> np.ndarray:
+    parts = [_unpacked(content, np.uint64) for content in block["evidence"][1:].to_pylist()]
+    steps, rest = (column.copy().view(np.uint8) for column in np.concatenate(parts).reshape(-1, 2).T)
+    both = (steps - (rest >> 4) + 1, (rest & 15) >> 1) if unseen else (steps, ((rest & 15) + 1) >> 1)
+    return np.stack([of.view(np.uint64) for of in both], axis=1).view(np.int8).reshape(-1, 2, 8)
 
 
 def _whole_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -128,8 +174,27 @@ def _run_bounds(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.concatenate([[True], values[1:] != values[:-1], [True]]))
 
 
-def _packed(values: np.ndarray) -> bytes:
-    return zstandard.compress(values.tobytes(), 1)
+def _serialized(rows: pa.RecordBatch) -> bytes:
+    sink, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    with pa.ipc.new_stream(sink, rows.schema, options=options) as stream:
+        stream.write(rows)
+    return sink.getvalue().to_pybytes()
+
+
+def _packed_planes(values: np.ndarray) -> bytes:
+    """The type, and the first bytes of all values, their second bytes and so on, which compresses better."""
+    planes = np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize).T
+    return values.dtype.char.encode() + _packed(np.concatenate(list(planes)))
+
+
+def _arrays(contents: pa.ListScalar) -> list[np.ndarray]:
+    """The arrays of a list of :func:`_packed_planes`."""
+    typed = ((np.dtype(chr(content[0])), _unpacked(content[1:], np.uint8)) for content in contents.as_py())
+    return [np.stack(np.split(planes, kind.itemsize), axis=1).ravel().view(kind) for kind, planes in typed]
+
+
+def _packed(values: np.ndarray, level: int = 1) -> bytes:
+    return zstandard.compress(values.tobytes(), level)
 
 
 def _unpacked(content: bytes, kind: type) -> np.ndarray:

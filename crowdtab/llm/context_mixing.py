@@ -32,12 +32,14 @@ _REFINER_BUCKETS = 2 * _LOGIT_LIMIT + 1
 _LEARNING_RATE, _STEPS_PER_BATCH = 0.08, 200
 _EVENTS_AT_ONCE = 4096
 _END = ord("\n")
+_EVERY_BYTE = np.uint64(0x0101010101010101)
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 
 # Per byte and bit: the bit, and its node in the binary tree of bytes.
 _BYTES = np.arange(256)[:, None]
 _BITS = (_BYTES >> np.arange(7, -1, -1)) & 1
 _NODES = (_BYTES + 256) >> np.arange(8, 0, -1)
+_FIRST_BUCKETS = _NODES * _REFINER_BUCKETS
 _SIGNS = (2 * _BITS - 1).astype(np.float32)
 
 
@@ -118,6 +120,43 @@ class Events:
         """For each item, the sum over its bytes of a value given per event."""
         return segment_sums(per_event[self.numbers], self.offsets)
 
+    def lesson(self, entries: np.ndarray) -> list[np.ndarray]:
+        """What :class:`KeptEvents` needs for a mixer. Each predictor's ``entries`` go as ranks, which pack well."""
+        arrays = [self.targets, self.places, self.counts.astype(np.min_scalar_type(self.counts.max()))]
+        for of_predictor in entries:
+            used = np.zeros(of_predictor.max() + 1, bool)
+            used[of_predictor] = True
+            arrays += [used, (np.cumsum(used, dtype=np.min_scalar_type(used.sum())) - 1).take(of_predictor)]
+        return arrays
+
+    def items(self, entries: np.ndarray) -> list[np.ndarray]:
+        """What :class:`KeptEvents` needs beside the :meth:`lesson` to tell the items apart."""
+        return [self.numbers, self.offsets]
+
+
+class KeptEvents(Events):
+    """Events that were worked out earlier, from their :meth:`Events.lesson` and, if given, :meth:`Events.items`."""
+
+    def __init__(self, lesson: list[np.ndarray], items: list[np.ndarray] | None = None):
+        self.targets, self.places, self.counts, *ranked = lesson
+        self._entries = np.stack([np.flatnonzero(used).take(ranks) for used, ranks in zip(ranked[::2], ranked[1::2])])
+        self.predictors = len(self._entries)
+        if items:
+            self.numbers, self.offsets, *self._words = items
+
+    def tally(self) -> tuple[None, np.ndarray]:
+        """The entries alone, since the counts have been pooled."""
+        return None, self._entries
+
+    def marked_words(self) -> Words:
+        """The :func:`marked` words of the texts, if these are their openings."""
+        steps, data, lengths = self._words
+        buffers = map(pa.py_buffer, (offsets_of(lengths).astype(np.int32), data))
+        before = np.empty(len(steps), np.int32)
+        before[_stable_order(self._entries[-1])] = np.cumsum(steps)
+        codes, offsets = np.delete(before.take(self.numbers), self.offsets[:-1]), offsets_of(np.diff(self.offsets) - 1)
+        return Words(pa.StringArray.from_buffers(len(lengths), *buffers), codes, offsets)
+
 
 class Spellings(Events):
     """The bytes after the first of :func:`marked` words that occur ``counts`` times, and the blank that ends each."""
@@ -172,12 +211,21 @@ class Openings(Events):
         self.counts = np.bincount(self.numbers, weights).astype(np.uint64)
         self.targets, self._registers, self._matches = targets[at], registers[at], matches[at]
         self.places = (self._matches >> 8).astype(np.int8)
-        self._before = np.append(hashes, np.uint64(0)).take(before[at])
+        self._codes_before = before[at]
+        self._before = np.append(hashes, np.uint64(0)).take(self._codes_before)
 
     def contexts(self, chosen: slice | np.ndarray) -> list[np.ndarray]:
         registers, matches = (values[chosen].astype(np.uint64) << 8 for values in (self._registers, self._matches))
         return [registers + 1, matches + 2, self._before[chosen]]
 
+    def items(self, entries: np.ndarray) -> list[np.ndarray]:
+        """With the marked word before each event. In the order of the last predictor, equal words are neighbours."""
+        order, ended = _stable_order(entries[-1]), pa.concat_arrays([self.words.vocabulary, pa.array([""])])
+        vocabulary, codes = _with_marks(ended, self._codes_before.take(order), self._registers.take(order))
+        data, starts = utf8_bytes(vocabulary)
+        steps, lengths = (of.astype(np.int32) for of in (np.diff(codes, prepend=0), np.diff(starts)))
+        return [*super().items(entries), steps, data, lengths]
+
 
 class Mixer:
     """Gated weights over the predictors' log odds, followed by an adaptive map that refines the mixed prediction.
@@ -215,13 +263,15 @@ class Mixer:
 
     def _predict(self, events: Events, chosen: slice | np.ndarray, evidence: np.ndarray) -> tuple[np.ndarray, ...]:
         """The log odds of the bits that did occur, and the inputs, gates and map buckets behind them."""
-        inputs, targets = evidence[:, :, 0] * np.float32(_LOGIT_STEP), events.targets[chosen]
-        broad, narrow = evidence[-2:, :, 1]
-        gates = events.places[chosen, None].astype(np.intp) * _CONFIDENCES**2 + (broad * _CONFIDENCES + narrow)
+        # The eight bytes of an event move and add up as one number; a gate fits into a byte.
+        steps, confidences = np.moveaxis(evidence.view(np.uint64), 2, 0)
+        inputs, targets = steps.copy().view(np.int8) * np.float32(_LOGIT_STEP), events.targets[chosen]
+        (broad, narrow), places = confidences[-2:], events.places[chosen, None].astype(np.uint64) * _EVERY_BYTE
+        gates = ((places * _CONFIDENCES + broad) * _CONFIDENCES + narrow).view(np.uint8).astype(np.intp)
         mixed = np.clip((self._weights.take(gates, axis=1) * inputs).sum(axis=0), -_LOGIT_LIMIT, _LOGIT_LIMIT)
         signs = _SIGNS.take(targets, axis=0)
         levels = (mixed * signs + (_LOGIT_LIMIT + 0.5)).astype(np.int32)
-        buckets = (_NODES * _REFINER_BUCKETS).take(targets, axis=0) + levels
+        buckets = _FIRST_BUCKETS.take(targets, axis=0) + levels
         return mixed + signs * self._refiner.take(buckets), inputs, gates, buckets
 
 
@@ -234,12 +284,18 @@ def pooled_evidence(parts: list[Counts]) -> Iterator[np.ndarray]:
 
 def marked(words: Words) -> Words:
     """The same texts with one character in front of each word, which names the register of its text."""
-    of_texts = _registers(words, hashes_of(words.vocabulary))
-    keys = words.codes.astype(np.int64) << REGISTER_BITS | np.repeat(of_texts, words.lengths)
-    encoded = pa.array(keys).dictionary_encode()
+    registers = np.repeat(_registers(words, hashes_of(words.vocabulary)), words.lengths)
+    return Words(*_with_marks(words.vocabulary, words.codes, registers), words.offsets)
+
+
+def _with_marks(vocabulary: pa.Array, codes: np.ndarray, registers: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    encoded = pa.array(codes.astype(np.int64) << REGISTER_BITS | registers).dictionary_encode()
     entries, registers = np.divmod(encoded.dictionary.to_numpy(), _REGISTERS)
-    vocabulary = pc.binary_join_element_wise(_MARKS.take(registers), words.vocabulary.take(entries), "")
-    return Words(vocabulary, encoded.indices.to_numpy(), words.offsets)
+    return pc.binary_join_element_wise(_MARKS.take(registers), vocabulary.take(entries), ""), encoded.indices.to_numpy()
+
+
+def _stable_order(entries: np.ndarray) -> np.ndarray:
+    return np.sort(entries.astype(np.int64) << 32 | np.arange(len(entries))) & 2**32 - 1
 
 
 def _registers(words: Words, hashes: np.ndarray) -> np.ndarray:

@@ -16,10 +16,12 @@ from contextvars import copy_context
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from crowdtab.llm.context_counts import Blocks, CountedRows, Reading
+from crowdtab.llm.context_counts import Blocks, CountedRows, Lessons, Reading
 from crowdtab.llm.context_mixing import REGISTER_BITS, Mixer, Openings, Spellings, marked
 from crowdtab.llm.lexicon import HEAD_BYTES, broadcast_head, rows_in_head, word_counts
 from crowdtab.llm.tables import store
@@ -29,12 +31,14 @@ from crowdtab.scratch import scratch_scope
 _SMOOTHING = 0.1
 # Events take dozens of bytes per byte of text, and more per byte of distinct words.
 _TEXT_BYTES, _WORD_BYTES = 4 * 2**20, 2**20
+_PARTIAL_MEANS = 32
 
 _OPENINGS = Reading(
     "text",
     _TEXT_BYTES,
     Openings.predictors,
     lambda batch: Openings(_words(batch["text"]), ~batch["held_out"].to_numpy(False)),
+    dropped=("text",),
 )
 _SPELLINGS = Reading(
     "word", _WORD_BYTES, Spellings.predictors, lambda batch: Spellings(batch["word"], batch["weight"].to_numpy())
@@ -53,7 +57,15 @@ def score_documents(docs: DataFrame, held_out: Column, head_bytes: int = HEAD_BY
     empty table gives no rows.
     """
     given = docs.select("doc_id", held_out.eqNullSafe(True).alias("held_out"), text_or_empty())
-    lexicon = _lexicon(given)
+    lexicon, outside = _lexicon(given), copy_context()
+    # The events and their evidence are freed before the rare words are joined.
+    with scratch_scope(docs.sparkSession):
+        scored = outside.run(store, _scored(given, lexicon, head_bytes))
+    return _completed(scored, lexicon)
+
+
+def _scored(given: DataFrame, lexicon: DataFrame, head_bytes: int) -> DataFrame:
+    """Each ``row`` with the measures of its openings and frequent words, and its ``rare`` words."""
     openings = CountedRows.of(given, _OPENINGS)
     parameters = _train(openings)
     head = broadcast_head(lexicon, F.lit(16), head_bytes)
@@ -61,7 +73,7 @@ def score_documents(docs: DataFrame, held_out: Column, head_bytes: int = HEAD_BY
     def score(blocks: Blocks) -> Iterator[pa.RecordBatch]:
         mixer = Mixer(Openings.predictors, parameters)
         for batch, events, evidence in blocks:
-            plain, words = events.words, marked(events.words)
+            words = events.marked_words()
             opened = events.totals(mixer.log_probabilities(events, evidence)) - REGISTER_BITS * np.log(2)
             rows = rows_in_head(head.value, words.vocabulary)
             counts, spellings = (np.append(head.value[name].to_numpy(), 0)[rows] for name in ("trained", "spelling"))
@@ -70,7 +82,8 @@ def score_documents(docs: DataFrame, held_out: Column, head_bytes: int = HEAD_BY
                     "doc_id": batch["doc_id"],
                     "held_out": batch["held_out"],
                     "n_tokens": words.lengths + 1,
-                    "n_bytes": plain.totals(pc.binary_length(plain.vocabulary).to_numpy() + 1) + 1,
+                    # A word's mark is as long as the blank after it.
+                    "n_bytes": words.totals(pc.binary_length(words.vocabulary).to_numpy()) + 1,
                     "log_probability": opened + words.totals(spellings),
                     "known": words.totals(counts > 0),
                     "gain": words.totals(np.log10(counts / _SMOOTHING + 1)),
@@ -80,7 +93,7 @@ def score_documents(docs: DataFrame, held_out: Column, head_bytes: int = HEAD_BY
 
     measures = "n_tokens bigint, n_bytes bigint, log_probability double, known bigint, gain double, rare array<string>"
     scored = openings.map_blocks(score, f"{given.drop('text').schema.toDDL()}, {measures}")
-    return _completed(store(scored.withColumn("row", F.monotonically_increasing_id())), lexicon)
+    return scored.withColumn("row", F.monotonically_increasing_id())
 
 
 def _words(texts: pa.Array) -> Words:
@@ -148,16 +161,17 @@ def _train(counted: CountedRows) -> np.ndarray | None:
     """The mixer's parameters; None if there was nothing to learn from."""
     predictors = counted.reading.predictors
 
-    def learn(blocks: Blocks) -> Iterator[pa.RecordBatch]:
+    def learn(lessons: Lessons) -> Iterator[pa.RecordBatch]:
         mixer, volume = Mixer(predictors), 0
-        for _, events, evidence in blocks:
+        for events, evidence in lessons:
             if events.counts.any():
                 mixer.learn(events, evidence)
                 volume += int(events.counts.sum())
         if volume:
             yield pa.record_batch({"volume": [volume], "parameters": [mixer.parameters.astype(np.float64)]})
 
-    learned = store(counted.map_blocks(learn, "volume bigint, parameters array<double>", unseen=True))
-    spread = learned.select("volume", F.posexplode("parameters").alias("place", "value"))
-    means = sorted(spread.groupBy("place").agg(F.sum(F.col("value") * F.col("volume")) / F.sum("volume")).collect())
-    return np.array([value for _, value in means]) if means else None
+    learned = store(counted.map_lessons(learn, "volume bigint, parameters array<double>"))
+    if learned.isEmpty():
+        return None
+    mean = Summarizer.mean(array_to_vector("parameters"), F.col("volume").cast("double"))
+    return learned.coalesce(_PARTIAL_MEANS).agg(mean).first()[0].toArray()

@@ -1,13 +1,17 @@
-"""A large corpus meets its evidence half at a time."""
+"""A large corpus meets its evidence in turns, and its events are worked out once."""
 
 import zlib
+from types import SimpleNamespace
 
+import numpy as np
 import pyarrow as pa
 
-from crowdtab.llm import context_counts
+from crowdtab.llm import context_counts, language_model
 from crowdtab.llm.context_counts import CountedRows, Reading
-from crowdtab.llm.context_mixing import Spellings
-from tests.support.plans import shuffles_of_writes
+from crowdtab.llm.context_mixing import Openings, Spellings, marked
+from crowdtab.llm.words import Words
+from tests.llm.corpus import ODD_TEXTS, prose
+from tests.support.plans import shuffled_by, shuffles_of_writes
 
 
 def test_many_blocks_are_shuffled_in_halves_and_get_the_same_evidence(spark, monkeypatch):
@@ -28,3 +32,35 @@ def test_many_blocks_are_shuffled_in_halves_and_get_the_same_evidence(spark, mon
 
     monkeypatch.setattr(context_counts, "_BLOCKS_AT_ONCE", counted.blocks)
     assert in_halves == mapped()
+
+
+def test_texts_are_read_once_and_their_events_and_words_come_back_whole(spark):
+    texts, read = [*ODD_TEXTS[1:], *map(prose, range(40))], spark.sparkContext.accumulator(0)
+
+    def events_of(batch):
+        read.add(len(batch))
+        return Openings(Words.of(batch["text"]))
+
+    def compare(blocks):
+        for rows, kept, _ in blocks:
+            words = Words.of(pa.array(texts).take(rows["id"]))
+            fresh = Openings(words)
+            for name in ("numbers", "offsets", "counts", "targets", "places"):
+                np.testing.assert_array_equal(getattr(kept, name), getattr(fresh, name))
+            np.testing.assert_array_equal(kept.tally()[1], fresh.tally()[1])
+            np.testing.assert_equal(kept.marked_words().as_lists().to_pylist(), marked(words).as_lists().to_pylist())
+            yield rows.select(["id"])
+
+    docs = spark.createDataFrame(list(enumerate(texts)), "id bigint, text string")
+    counted = CountedRows.of(docs, Reading("text", 1000, Openings.predictors, events_of))
+    assert sorted(row.id for row in counted.map_blocks(compare, "id bigint").collect()) == list(range(len(texts)))
+    assert read.value == len(texts)
+
+
+def test_mixers_are_averaged_as_whole_vectors(spark, monkeypatch):
+    learned = spark.createDataFrame([(1, [4.0, 0.0]), (3, [0.0, -2.0])], "volume bigint, parameters array<double>")
+    counted = SimpleNamespace(reading=SimpleNamespace(predictors=1), map_lessons=lambda *_: learned)
+    shuffles, collect = [], type(learned).collect
+    monkeypatch.setattr(type(learned), "collect", lambda rows: shuffles.extend(shuffled_by(rows)) or collect(rows))
+    np.testing.assert_allclose(language_model._train(counted), [1.0, -1.5])
+    assert [len(columns) for columns in shuffles] == [1]
