@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
+import math
+from functools import partial, reduce
+from itertools import pairwise
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crowdtab import schemas
 from crowdtab.files import Location
 from crowdtab.operators.export import export_tables
+from crowdtab.operators.normalize import Tables
 from crowdtab.operators.positions import at_positions, position
-from crowdtab.scratch import materialize, scratch_scope
+from crowdtab.operators.wording import Wording
+from crowdtab.scratch import materialize, materialize_alone, scratch_scope
 from crowdtab.session import SHUFFLE_CLEANUP, UNSORTED_WRITES, overridden
 from crowdtab.sources import csv_files
 from crowdtab.sources.locations import RecordSource, TableSource
@@ -22,6 +28,9 @@ _RECORDED, _WRITTEN = "recorded_deliveries", "written_deliveries"
 _ROWS_PER_FILE = 250_000
 _GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
 
+# Every range of ids opens the tables again, so their number is bounded and a larger warehouse gets longer ones.
+_RECORDS_PER_RANGE, _MOST_RANGES = 250_000, 6
+
 
 def deliver_changes(
     warehouse: TableSource, texts: RecordSource, state: TableStore, output: str, compressed: bool = False
@@ -37,8 +46,8 @@ def deliver_changes(
     number = (state.mark(_WRITTEN) or 0) + 1
     if state.mark(_RECORDED) != number:
         with scratch_scope(state.spark), overridden(state.spark, SHUFFLE_CLEANUP):
-            current = _export(warehouse, texts).withColumn("times", F.lit(1).cast("bigint"))
-            changes = current if number == 1 else _changes(materialize(current), state)
+            tables, wording = warehouse.tables(), texts.primary_wording()
+            changes = _export(tables, wording) if number == 1 else _changes(tables, wording, state)
             change = Change(LEDGER, changes.withColumn("delivery", F.lit(number)), arranged=True)
             state.commit(change, marks={_RECORDED: number}, label="delivery")
 
@@ -55,21 +64,41 @@ def deliver_changes(
     return str(folder)
 
 
-def _export(warehouse: TableSource, texts: RecordSource) -> DataFrame:
-    """The current export rows. Maps are sorted first, so that equal ones are equal text."""
+def _export(tables: Tables, wording: Wording) -> DataFrame:
+    """The current export rows, each with ``times`` 1. Maps are sorted first, so that equal ones are equal text."""
 
     def in_key_order(name: str) -> Column:
         return F.map_from_entries(F.sort_array(F.map_entries(name)))
 
-    tables = warehouse.tables()
     annotations = tables.annotations.withColumns({name: in_key_order(name) for name in ("answers", "filters")})
-    return export_tables(tables._replace(annotations=annotations), texts.primary_wording())
+    rows = export_tables(tables._replace(annotations=annotations), wording)
+    return rows.withColumn("times", F.lit(1).cast("bigint"))
 
 
-def _changes(current: DataFrame, state: TableStore) -> DataFrame:
-    """The difference of the stored ``current`` export and the ledger, as multisets.
+def _changes(tables: Tables, wording: Wording, state: TableStore) -> DataFrame:
+    """The difference of the current export and the ledger, as multisets.
 
-    Sums of 64-bit row hashes tell which records differ at all. Only their rows are shuffled and compared.
+    An export and its shuffles take several times the space of the tables, so only one range of ids is on disk at once.
+    """
+    parts = (partial(_changes_within, ids, tables, wording, state) for ids in _id_ranges(tables.classifications))
+    return reduce(DataFrame.union, [materialize_alone(state.spark, part) for part in parts])
+
+
+def _id_ranges(records: DataFrame) -> list[Column]:
+    """Conditions that share ``records`` about evenly. Every id meets exactly one, even if its record is gone."""
+    count = min(math.ceil(records.count() / _RECORDS_PER_RANGE), _MOST_RANGES)
+    shares, key = [number / count for number in range(1, count)], F.col("id")
+    cuts = records.agg(F.percentile_approx(key, shares)).first()[0] if shares else None
+    if not cuts:
+        return [F.lit(True)]
+    return [key <= cuts[0], *((key > low) & (key <= high) for low, high in pairwise(cuts)), key > cuts[-1]]
+
+
+def _changes_within(within: Column, tables: Tables, wording: Wording, state: TableStore) -> DataFrame:
+    """The changes of the records whose ids meet ``within``.
+
+    Sums of 64-bit row hashes tell which records differ at all. Only their rows are shuffled and compared, and not
+    even those if the record was never delivered.
     """
     # A hash skips nulls, so it is also told where they stand.
     digest = F.xxhash64(*schemas.EXPORT.names, *map(F.isnull, schemas.EXPORT.names))
@@ -77,9 +106,17 @@ def _changes(current: DataFrame, state: TableStore) -> DataFrame:
     differs = F.greatest(*(F.abs(F.sum(half * F.col("times"))) for half in halves)) > 0
 
     def less(exported: DataFrame, ledger: DataFrame) -> DataFrame:
-        return exported.unionByName(ledger.drop("delivery").withColumn("times", -F.col("times")))
-
-    records = less(current, state.read(LEDGER)).groupBy("id").agg(differs.alias("differs"))
-    ids, placed = materialize(records.where("differs").select("id")), current.select("*", position())
-    signed = less(at_positions(placed, placed.join(ids, "id", "left_semi")), state.read_matching(LEDGER, ids))
-    return signed.groupBy(*schemas.EXPORT.names).agg(F.sum("times").alias("times")).where(F.col("times") != 0)
+        return exported.unionByName(ledger.withColumn("times", -F.col("times")), allowMissingColumns=True)
+
+    def exported_of(ids: DataFrame) -> DataFrame:
+        placed = current.select("*", position())
+        return at_positions(placed, placed.join(ids, "id", "left_semi"))
+
+    current = materialize(_export(Tables(*(rows.where(within) for rows in tables)), wording))
+    records = less(current, state.read(LEDGER).where(within)).groupBy("id")
+    verdicts = records.agg(differs.alias("differs"), (F.count("delivery") > 0).alias("delivered"))
+    changed = materialize(verdicts.where("differs"))
+    known, new = changed.where("delivered").select("id"), changed.where("NOT delivered")
+    signed = less(exported_of(known), state.read_matching(LEDGER, known).where(within))
+    net = signed.groupBy(*schemas.EXPORT.names).agg(F.sum("times").alias("times")).where(F.col("times") != 0)
+    return net.unionByName(exported_of(new))

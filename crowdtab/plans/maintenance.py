@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crowdtab.operators.normalize import DecodedRecords, Tables, decode_records
-from crowdtab.operators.positions import at_positions, position
-from crowdtab.scratch import materialize, scratch_scope
+from crowdtab.operators.positions import POSITION, at_positions, position
+from crowdtab.scratch import materialize_alone, scratch_scope
 from crowdtab.sources.locations import RecordSource
 from crowdtab.sources.warehouse import CLASSIFICATIONS, IMPORTED_MARK, QUARANTINED_RECORDS, Warehouse, additions
 
@@ -24,11 +24,16 @@ def merge_source(source: RecordSource, warehouse: Warehouse) -> None:
     A missing ``updated_at`` counts as earliest. A malformed edit is quarantined and leaves the stored record alone.
     Only files that hold a replaced record are rewritten.
     """
+
+    def newer_or_malformed() -> DataFrame:
+        offered = decode_records(source.records()).staged().rows.select("*", position())
+        keys = offered.select("id", "updated_at", POSITION, F.col("refused").isNotNull().alias("malformed"))
+        judged = with_merge_action(keys, warehouse.read(CLASSIFICATIONS))
+        return at_positions(offered, judged.where(F.col("malformed") | (F.col("action") != "kept")))
+
     with scratch_scope(source.spark):
-        decoded = decode_records(source.records()).staged()
-        offered, stored = decoded.rows.select("*", position()), warehouse.read(CLASSIFICATIONS)
-        newer = at_positions(offered, with_merge_action(offered, stored).where(F.col("action") != "kept"))
-        changes = warehouse.replace_records(materialize(DecodedRecords(newer).records()))
+        decoded = DecodedRecords(materialize_alone(source.spark, newer_or_malformed))
+        changes = warehouse.replace_records(decoded.records())
         warehouse.commit(*changes, warehouse.quarantine(decoded.quarantined()), label="merge")
 
 
