@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from crowdtab import schemas
 from crowdtab.operators.hints import in_range_of
-from crowdtab.operators.messages import decode_messages, newer_than, version_text
+from crowdtab.operators.messages import decode_messages, newer_than, packed_payload, unpack_messages, version_text
 from crowdtab.operators.normalize import split_records
 from crowdtab.plans.loading import load_warehouse
 from crowdtab.scratch import materialize
@@ -47,13 +47,14 @@ def upsert_into_warehouse(messages: DataFrame, run: StreamRun, warehouse: Wareho
         partition.alias("memo"),
         F.unix_micros("received_at").alias("received_at"),
         *position,
-        "payload",
+        packed_payload().alias("payload"),
     )
 
     def changes_of(batch: DataFrame) -> list[Change]:
         typed = {field.name: F.col(field.name).cast(field.dataType) for field in schemas.MESSAGE_POSITION}
         typed["received_at"] = F.timestamp_micros(F.col("received_at").cast("bigint"))
-        decoded = decode_messages(batch.withColumns(typed), "replaced").staged()
+        typed["refused"] = F.col("version").isNull()
+        decoded = unpack_messages(batch.withColumns(typed), "replaced").staged()
         newer, inherited = decoded.records(), _highest_inherited_id(warehouse)
         if inherited is None or newer.where(F.col("id") <= inherited).isEmpty():
             edits = newer.where(F.col("replaced").isNotNull())
