@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 import pytest
-from pyspark.sql import DataFrame, DataFrameWriter
+from py4j.java_gateway import JavaObject
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 
 def shuffled_by(rows: DataFrame) -> list[set[str]]:
@@ -37,3 +39,18 @@ def shuffles_of_writes() -> Iterator[list[set[str]]]:
         for method in ("save", "parquet", "csv"):
             patch.setattr(DataFrameWriter, method, noting(getattr(DataFrameWriter, method)))
         yield found
+
+
+@contextmanager
+def stages_run(spark: SparkSession) -> Iterator[list[JavaObject]]:
+    """A list that holds the metrics of this block's stages once the block has ended."""
+    context, group, found = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield found
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    found.extend(map(context._jsc.sc().statusStore().lastStageAttempt, filter(tracker.getStageInfo, stages)))

@@ -1,13 +1,17 @@
 """A merge finds its rows by their keys alone."""
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from crowdtab import schemas
 from crowdtab.operators import positions
 from crowdtab.plans import maintenance
 from crowdtab.scratch import materialize
 from crowdtab.sources.folder import TableFolder
+from crowdtab.sources.store import Change, Table, TableStore
 from crowdtab.sources.warehouse import Warehouse
-from tests.support.plans import shuffles_of_writes
+from tests.support.plans import shuffles_of_writes, stages_run
 
 
 @pytest.mark.parametrize("broadcast_rows", [0, 5000])
@@ -26,3 +30,22 @@ def test_a_merge_shuffles_whole_rows_only_to_lay_out_its_files(spark, odd, tmp_p
         maintenance.merge_source(folder, warehouse)
     decoded = ("answered_tasks", "user_agent", "marking")
     assert [sum(name in columns for columns in shuffles) for name in decoded] == [1, 1, 1]
+
+
+def test_what_stays_of_large_files_is_copied_in_order_without_a_shuffle(spark, tmp_path):
+    def numbers(ids, edition):
+        return ids.select("id", (F.col("id") % 2).alias("parity"), F.lit(edition).alias("edition"))
+
+    columns = schemas.schema_of(id=schemas.LONG, parity=schemas.LONG, edition=schemas.INT)
+    store, table = TableStore(spark, str(tmp_path)), Table("numbers", columns, ("parity",), ("id",))
+    store.commit(Change(table, numbers(spark.range(300_000), 1)))
+    edited = spark.range(300_500, 299_000, -3)
+    with stages_run(spark) as stages:
+        store.commit(store.replace_keys(table, edited, numbers(edited, 2), F.lit(True)), label="merge")
+
+    expected = dict.fromkeys(range(300_000), 1) | dict.fromkeys(range(300_500, 299_000, -3), 2)
+    found = store.read(table).toArrow().to_pydict()
+    assert sorted(zip(found["id"], found["edition"], strict=True)) == sorted(expected.items())
+    files = [pq.read_table(file)["id"].to_pylist() for file in tmp_path.glob("numbers/load=merge-*/*/part-*")]
+    assert files and all(ids == sorted(ids) for ids in files)
+    assert 0 < sum(stage.shuffleWriteRecords() for stage in stages) < 3000
