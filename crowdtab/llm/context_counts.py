@@ -35,8 +35,9 @@ _COUNT_TYPES = {"contexts": np.uint64, "targets": np.uint8, "amounts": np.uint64
 # Shuffled blocks and evidence take twice the corpus on disk, so more blocks than this go in a few turns.
 _BLOCKS_AT_ONCE = 16
 # A block is one row of several megabytes, and Parquet would gather a hundred rows before it looks at their size.
+# Row groups are small, so that a turn can skip those of the other turns.
 _LARGE_ROWS = {
-    "parquet.block.size": str(8 * 2**20),
+    "parquet.block.size": str(2**19),
     "parquet.page.size.row.check.min": "1",
     "parquet.page.size.row.check.max": "1",
     "parquet.enable.dictionary": "false",
@@ -57,7 +58,10 @@ class Reading(NamedTuple):
 
 
 class CountedRows(NamedTuple):
-    """A stored row for each block, with its ``packed`` rows and events, and its ``evidence`` from all blocks."""
+    """A stored row for each block, with its ``packed`` rows and events, and its ``evidence`` from all blocks.
+
+    ``place`` says where between 0 and 1 a block's shuffle partition lies. Each turn reads one range of places.
+    """
 
     packed: DataFrame
     evidence: DataFrame
@@ -66,15 +70,21 @@ class CountedRows(NamedTuple):
 
     @classmethod
     def of(cls, rows: DataFrame, reading: Reading) -> CountedRows:
+        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        place = F.pmod(F.hash("block"), F.lit(partitions)) / partitions
         with overridden(rows.sparkSession, _LARGE_ROWS):
-            packed = store(_in_blocks(rows, reading))
-        blocks = packed.count()
-        return cls(packed, store(_evidence(packed, blocks)), reading, blocks)
+            packed = store(_in_blocks(rows, reading).withColumn("place", place))
+            blocks = packed.count()
+            evidence = store(_evidence(packed, blocks).withColumn("place", place).sortWithinPartitions("place"))
+        return cls(packed, evidence, reading, blocks)
 
     def map_blocks(
         self, work: Callable[[Blocks], Iterator[pa.RecordBatch]], schema: str, unseen: bool = False
     ) -> DataFrame:
-        """Give ``work`` the rows, events and evidence of a task's blocks. ``unseen`` leaves a bit's own count out."""
+        """Give ``work`` the rows, events and evidence of a task's blocks, and store what it makes of them.
+
+        ``unseen`` leaves a bit's own count out.
+        """
 
         def opened(block: pa.RecordBatch) -> tuple[pa.RecordBatch, Events, np.ndarray]:
             rows = pa.ipc.open_stream(block["rows"][0].as_py()).read_next_batch()
@@ -96,16 +106,15 @@ class CountedRows(NamedTuple):
         """Give ``work`` a batch for each block: first its row with these ``columns``, then its evidence by shard."""
 
         def mapped(both: DataFrame) -> DataFrame:
-            in_order = both.repartition("block").sortWithinPartitions("block", "shard")
+            in_order = both.drop("place").repartition("block").sortWithinPartitions("block", "shard")
             return in_order.mapInArrow(lambda batches: work(_whole_blocks(batches)), schema)
 
-        both = self.packed.select("block", *columns).unionByName(self.evidence, allowMissingColumns=True)
+        both = self.packed.select("block", "place", *columns).unionByName(self.evidence, allowMissingColumns=True)
         if self.blocks <= _BLOCKS_AT_ONCE:
-            return mapped(both)
+            return store(mapped(both))
         turns = min(-(-self.blocks // _BLOCKS_AT_ONCE), most_turns)
-        partitions = int(both.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        turn = F.floor(F.pmod(F.hash("block"), F.lit(partitions)) * turns / partitions)
-        return reduce(lambda a, b: a.union(b), [store(mapped(both.where(turn == number))) for number in range(turns)])
+        ranges = ((F.col("place") >= turn / turns) & (F.col("place") < (turn + 1) / turns) for turn in range(turns))
+        return reduce(lambda a, b: a.union(b), [store(mapped(both.where(in_range))) for in_range in ranges])
 
 
 def _in_blocks(rows: DataFrame, reading: Reading) -> DataFrame:
@@ -120,7 +129,9 @@ def _in_blocks(rows: DataFrame, reading: Reading) -> DataFrame:
         for block in _whole_blocks(number(batches)):
             events = reading.events_of(block)
             counts, entries = events.tally()
-            arrays = {"counts": counts, "lesson": events.lesson(entries), "items": events.items(entries)}
+            runs = _run_bounds(counts.contexts)
+            by_context = [counts.contexts.take(runs[:-1]), np.diff(runs), counts.targets, counts.amounts]
+            arrays = {"counts": by_context, "lesson": events.lesson(entries), "items": events.items(entries)}
             packed = {name: [list(map(_packed_planes, of))] for name, of in arrays.items()}
             kept = _serialized(block.drop_columns(["block", *reading.dropped]))
             yield pa.record_batch({"block": block["block"][:1]} | packed | {"rows": [kept]})
@@ -132,16 +143,22 @@ def _evidence(packed: DataFrame, shards: int) -> DataFrame:
     """Per block and shard, the evidence for the block's counts. Shards are ranges of hashes, which keeps the order."""
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        compress = zstandard.ZstdCompressor(level=1).compress
         for block, content in (row for batch in batches for row in zip(*batch.columns)):
-            counts = Counts(*_arrays(content))
+            contexts, runs, targets, amounts = _arrays(content)
+            counts = Counts(np.repeat(contexts, runs), targets, amounts)
             owners = ((counts.contexts >> 32) * np.uint64(shards) >> 32).view(np.int64)
             bounds = _run_bounds(owners)
             keys = {"block": pa.repeat(block, len(bounds) - 1), "shard": owners[bounds[:-1]]}
-            parts = {name: list(map(_packed, np.split(of, bounds[1:-1]))) for name, of in counts._asdict().items()}
+            parts = {name: list(map(compress, np.split(of, bounds[1:-1]))) for name, of in counts._asdict().items()}
             yield pa.record_batch(keys | parts)
 
     def answer(shard: pa.Table) -> pa.Table:
-        fields = ([_unpacked(part, kind) for part in shard[name].to_pylist()] for name, kind in _COUNT_TYPES.items())
+        decompress = zstandard.ZstdDecompressor().decompress
+        fields = (
+            [np.frombuffer(decompress(part), kind) for part in shard[name].to_pylist()]
+            for name, kind in _COUNT_TYPES.items()
+        )
         evidence = [_packed_evidence(*both) for both in pooled_evidence(list(map(Counts, *fields)))]
         return pa.table({"block": shard["block"], "shard": shard["shard"], "evidence": evidence})
 
@@ -150,15 +167,23 @@ def _evidence(packed: DataFrame, shards: int) -> DataFrame:
 
 def _packed_evidence(seen: np.ndarray, unseen: np.ndarray) -> bytes:
     """Both in the room of one: leaving a count out costs at most 13 steps of log odds and one level of confidence."""
-    rest = (seen[:, 0] - unseen[:, 0] + 1) << 4 | seen[:, 1] + unseen[:, 1]
-    return _packed(np.hstack([seen[:, 0], rest]), level=3)
+    (steps, levels), (fewer_steps, fewer_levels) = _halves(seen), _halves(unseen)
+    return _packed(_paired(steps, (steps - fewer_steps + 1) * 16 + levels + fewer_levels), level=3)
 
 
 def _evidence_of(block: pa.RecordBatch, unseen: bool) -> np.ndarray:
     parts = [_unpacked(content, np.uint64) for content in block["evidence"][1:].to_pylist()]
-    steps, rest = (column.copy().view(np.uint8) for column in np.concatenate(parts).reshape(-1, 2).T)
-    both = (steps - (rest >> 4) + 1, (rest & 15) >> 1) if unseen else (steps, ((rest & 15) + 1) >> 1)
-    return np.stack([of.view(np.uint64) for of in both], axis=1).view(np.int8).reshape(-1, 2, 8)
+    steps, rest = _halves(np.concatenate(parts))
+    return _paired(steps - (rest >> 4) + 1, (rest & 15) >> 1) if unseen else _paired(steps, ((rest & 15) + 1) >> 1)
+
+
+def _halves(evidence: np.ndarray) -> list[np.ndarray]:
+    """The first eight bytes of all entries in a row, and their last eight."""
+    return [column.copy().view(np.uint8) for column in evidence.view(np.uint64).reshape(-1, 2).T]
+
+
+def _paired(*halves: np.ndarray) -> np.ndarray:
+    return np.stack([of.view(np.uint64) for of in halves], axis=1).view(np.int8).reshape(-1, 2, 8)
 
 
 def _whole_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -182,15 +207,26 @@ def _serialized(rows: pa.RecordBatch) -> bytes:
 
 
 def _packed_planes(values: np.ndarray) -> bytes:
-    """The type, and the first bytes of all values, their second bytes and so on, which compresses better."""
-    planes = np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize).T
-    return values.dtype.char.encode() + _packed(np.concatenate(list(planes)))
+    """The type, and the first bytes of all values, their second bytes and so on, which compresses better.
+
+    High bytes that are zero in all values are left out.
+    """
+    needed = max(int(values.view(f"u{values.itemsize}").max(initial=0)).bit_length() + 7 >> 3, 1)
+    planes = np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize).T[:needed]
+    return bytes([ord(values.dtype.char), needed]) + _packed(np.concatenate(list(planes)))
 
 
 def _arrays(contents: pa.ListScalar) -> list[np.ndarray]:
     """The arrays of a list of :func:`_packed_planes`."""
-    typed = ((np.dtype(chr(content[0])), _unpacked(content[1:], np.uint8)) for content in contents.as_py())
-    return [np.stack(np.split(planes, kind.itemsize), axis=1).ravel().view(kind) for kind, planes in typed]
+    return [_from_planes(content.as_buffer()) for content in contents.values]
+
+
+def _from_planes(content: pa.Buffer) -> np.ndarray:
+    planes = _unpacked(content[2:], np.uint8).reshape(content[1], -1)
+    values = np.zeros(planes.shape[1], chr(content[0]))
+    for place, plane in enumerate(planes):
+        values.view(np.uint8)[place :: values.itemsize] = plane
+    return values
 
 
 def _packed(values: np.ndarray, level: int = 1) -> bytes:

@@ -11,6 +11,7 @@ its commonest word, so it tells languages and kinds of text apart without any la
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -30,7 +31,7 @@ _GATES = _PLACES * _CONFIDENCES**2
 _LOGIT_STEP, _LOGIT_LIMIT, _PRIOR_COUNT = 0.1, 12, 0.4
 _REFINER_BUCKETS = 2 * _LOGIT_LIMIT + 1
 _LEARNING_RATE, _STEPS_PER_BATCH = 0.08, 200
-_EVENTS_AT_ONCE = 4096
+_EVENTS_AT_ONCE, _ENTRIES_AT_ONCE = 4096, 2**15
 _END = ord("\n")
 _EVERY_BYTE = np.uint64(0x0101010101010101)
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
@@ -55,12 +56,13 @@ class Counts(NamedTuple):
         """The sums over equal pairs, and the entry that each given pair went into."""
         bits = len(contexts).bit_length()
         # A direct sort by the hashes' high bits leaves next to nothing to do for the stable one by whole hashes.
-        packed = (contexts >> bits + 8 << 8 | targets) << bits | np.arange(len(contexts), dtype=np.uint64)
-        packed.sort()
-        order = packed.view(np.int64) & 2**bits - 1
-        contexts = contexts.take(order)
-        whole = np.argsort(contexts, kind="stable")
-        order, contexts = order.take(whole), contexts.take(whole)
+        order = (contexts >> bits + 8 << 8 | targets) << bits
+        order |= np.arange(len(contexts), dtype=np.uint32)
+        order.sort()
+        order &= 2**bits - 1
+        contexts = contexts.take(order.view(np.int64))
+        order = order.view(np.int64).take(np.argsort(contexts, kind="stable"))
+        contexts.sort(kind="stable")
         targets, entries = targets.take(order), np.empty(len(order), np.int32)
         is_first = np.append(True, (contexts[1:] != contexts[:-1]) | (targets[1:] != targets[:-1]))
         entries[order], firsts = np.cumsum(is_first, dtype=np.int32) - 1, np.flatnonzero(is_first)
@@ -71,23 +73,32 @@ class Counts(NamedTuple):
 
         All of it comes twice: as counted, and without the bit's own count, as if its text had not been seen.
         """
+        evidence = np.empty((2, len(self.targets), 2), np.uint64)
+        starts = np.unique(np.searchsorted(self.contexts, self.contexts[::_ENTRIES_AT_ONCE]))
+        for start, stop in pairwise([*starts, len(self.targets)]):
+            Counts(*(of[start:stop] for of in self))._judge(evidence[:, start:stop].transpose(0, 2, 1))
+        return evidence.view(np.int8).reshape(2, -1, 2, 8)
+
+    def _judge(self, evidence: np.ndarray) -> None:
+        """Fill in eight bits as one number. Most contexts were followed by one byte only, whose bits all fare alike."""
+        amounts, is_bound = self.amounts.astype(np.float32), _bounds(self.contexts[1:] != self.contexts[:-1])
+        forks = np.flatnonzero(~(is_bound[:-1] & is_bound[1:]))
+        alike = _judged(amounts, amounts).view(np.uint8) * _EVERY_BYTE
+        if len(forks):
+            alike[..., forks] = Counts(*(of.take(forks) for of in self))._bit_by_bit()
+        for place in np.ndindex(2, 2):
+            evidence[place] = alike[place]
+
+    def _bit_by_bit(self) -> np.ndarray:
         differences = np.where(self.contexts[1:] != self.contexts[:-1], 256, 0) | self.targets[1:] ^ self.targets[:-1]
         running = offsets_of(self.amounts.view(np.int64))
 
         def sharing(bits: int) -> np.ndarray:
-            bounds = np.flatnonzero(np.concatenate([[True], differences >= 256 >> bits, [True]]))
+            bounds = np.flatnonzero(_bounds(differences >= 256 >> bits))
             return np.repeat(np.diff(running.take(bounds)).astype(np.float32), np.diff(bounds))
 
-        evidence, reached = np.empty((2, 2, 8, len(self.targets)), np.int8), sharing(0)
-        for bit in range(8):
-            same = sharing(bit + 1)
-            for left_out, (steps, confidence) in enumerate(evidence):
-                odds = (np.maximum(same - left_out, 0) + _PRIOR_COUNT) / (reached - same + _PRIOR_COUNT)
-                steps[bit] = np.rint(np.clip(np.log(odds, dtype=np.float32), -_LOGIT_LIMIT, _LOGIT_LIMIT) / _LOGIT_STEP)
-                levels = np.ceil(np.log2(np.maximum(reached - left_out, 0) + 1, dtype=np.float32) / 2)
-                confidence[bit] = np.minimum(levels, _CONFIDENCES - 1)
-            reached = same
-        return np.ascontiguousarray(evidence.transpose(0, 3, 1, 2))
+        by_bit = [_judged(reached, same) for reached, same in pairwise(map(sharing, range(9)))]
+        return np.stack(by_bit, axis=-1).view(np.uint64)[..., 0]
 
 
 class Events:
@@ -112,7 +123,7 @@ class Events:
 
     def tally(self) -> tuple[Counts, np.ndarray]:
         """The batch's counts under all predictors' contexts, and the entry among them of each predictor and event."""
-        contexts = scrambled(np.concatenate(self.contexts(slice(None))))
+        contexts = np.concatenate(list(map(scrambled, self.contexts(slice(None)))))
         counts, entries = Counts.summed(contexts, *(np.tile(of, self.predictors) for of in (self.targets, self.counts)))
         return counts, entries.reshape(self.predictors, -1)
 
@@ -288,6 +299,20 @@ def marked(words: Words) -> Words:
     return Words(*_with_marks(words.vocabulary, words.codes, registers), words.offsets)
 
 
+def _judged(reached: np.ndarray, same: np.ndarray) -> np.ndarray:
+    """Log odds and confidence of decisions that were ``reached`` and went the ``same`` way so often, and once less."""
+    evidence, other = np.empty((2, 2, len(same)), np.int8), reached - same + _PRIOR_COUNT
+    for left_out, (steps, confidence) in enumerate(evidence):
+        odds = (np.maximum(same - left_out, 0) + _PRIOR_COUNT) / other
+        steps[:] = np.rint(np.log(odds).clip(-_LOGIT_LIMIT, _LOGIT_LIMIT) / _LOGIT_STEP)
+        confidence[:] = np.minimum(np.ceil(np.log2(np.maximum(reached - left_out, 0) + 1) / 2), _CONFIDENCES - 1)
+    return evidence
+
+
+def _bounds(changes: np.ndarray) -> np.ndarray:
+    return np.concatenate([[True], changes, [True]])
+
+
 def _with_marks(vocabulary: pa.Array, codes: np.ndarray, registers: np.ndarray) -> tuple[pa.Array, np.ndarray]:
     encoded = pa.array(codes.astype(np.int64) << REGISTER_BITS | registers).dictionary_encode()
     entries, registers = np.divmod(encoded.dictionary.to_numpy(), _REGISTERS)

@@ -11,11 +11,12 @@ nothing.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from contextvars import copy_context
+from contextvars import Context, copy_context
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, Window
@@ -60,23 +61,24 @@ def score_documents(docs: DataFrame, held_out: Column, head_bytes: int = HEAD_BY
     lexicon, outside = _lexicon(given), copy_context()
     # The events and their evidence are freed before the rare words are joined.
     with scratch_scope(docs.sparkSession):
-        scored = outside.run(store, _scored(given, lexicon, head_bytes))
+        scored = _scored(given, lexicon, head_bytes, outside)
     return _completed(scored, lexicon)
 
 
-def _scored(given: DataFrame, lexicon: DataFrame, head_bytes: int) -> DataFrame:
-    """Each ``row`` with the measures of its openings and frequent words, and its ``rare`` words."""
+def _scored(given: DataFrame, lexicon: DataFrame, head_bytes: int, outside: Context) -> DataFrame:
+    """Each ``row`` with the measures of its openings and frequent words, and its ``rare`` words; stored ``outside``."""
     openings = CountedRows.of(given, _OPENINGS)
     parameters = _train(openings)
     head = broadcast_head(lexicon, F.lit(16), head_bytes)
 
     def score(blocks: Blocks) -> Iterator[pa.RecordBatch]:
-        mixer = Mixer(Openings.predictors, parameters)
+        mixer, next_row = Mixer(Openings.predictors, parameters), TaskContext.get().taskAttemptId() << 32
+        of_head = [np.append(head.value[name].to_numpy(), 0) for name in ("trained", "spelling")]
         for batch, events, evidence in blocks:
             words = events.marked_words()
             opened = events.totals(mixer.log_probabilities(events, evidence)) - REGISTER_BITS * np.log(2)
             rows = rows_in_head(head.value, words.vocabulary)
-            counts, spellings = (np.append(head.value[name].to_numpy(), 0)[rows] for name in ("trained", "spelling"))
+            counts, spellings = (values.take(rows) for values in of_head)
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"],
@@ -88,12 +90,13 @@ def _scored(given: DataFrame, lexicon: DataFrame, head_bytes: int) -> DataFrame:
                     "known": words.totals(counts > 0),
                     "gain": words.totals(np.log10(counts / _SMOOTHING + 1)),
                     "rare": words.keeping(rows < 0).as_lists(),
+                    "row": next_row + np.arange(len(batch)),
                 }
             )
+            next_row += len(batch)
 
     measures = "n_tokens bigint, n_bytes bigint, log_probability double, known bigint, gain double, rare array<string>"
-    scored = openings.map_blocks(score, f"{given.drop('text').schema.toDDL()}, {measures}")
-    return scored.withColumn("row", F.monotonically_increasing_id())
+    return outside.run(openings.map_blocks, score, f"{given.drop('text').schema.toDDL()}, {measures}, row bigint")
 
 
 def _words(texts: pa.Array) -> Words:
@@ -113,10 +116,10 @@ def _lexicon(given: DataFrame) -> DataFrame:
     counted, outside = counts.withColumns(together), copy_context()
     # The counts are several times the size of the lexicon, so only the lexicon outlives this scope.
     with scratch_scope(given.sparkSession):
-        return outside.run(store, _spelled(counted))
+        return _spelled(counted, outside)
 
 
-def _spelled(counted: DataFrame) -> DataFrame:
+def _spelled(counted: DataFrame, outside: Context) -> DataFrame:
     spellings = CountedRows.of(counted, _SPELLINGS)
     parameters = _train(spellings)
 
@@ -125,7 +128,7 @@ def _spelled(counted: DataFrame) -> DataFrame:
         for batch, events, evidence in blocks:
             yield batch.append_column("spelling", pa.array(events.totals(mixer.log_probabilities(events, evidence))))
 
-    return spellings.map_blocks(spell, f"{counted.schema.toDDL()}, spelling double")
+    return outside.run(spellings.map_blocks, spell, f"{counted.schema.toDDL()}, spelling double")
 
 
 def _completed(scored: DataFrame, lexicon: DataFrame) -> DataFrame:
@@ -133,15 +136,11 @@ def _completed(scored: DataFrame, lexicon: DataFrame) -> DataFrame:
     ends, tokens = scored.where(~F.col("held_out")).agg(F.count("*"), F.zeroifnull(F.sum("n_tokens"))).first()
     kinds = lexicon.where("first AND trained > 0").count() + (ends > 0)
     unknown = float(np.log10(_SMOOTHING / (tokens + _SMOOTHING * (kinds + 1))))
-
-    def in_any_order(terms: Column) -> Column:
-        return F.sum(terms.cast("decimal(28, 15)")).cast("double")
-
     found = scored.select("row", F.explode("rare").alias("word")).join(lexicon, "word")
     rare = found.groupBy("row").agg(
         F.count_if(F.col("trained") > 0).alias("rare_known"),
-        in_any_order(F.log10(F.col("trained") / _SMOOTHING + 1)).alias("rare_gain"),
-        in_any_order(F.col("spelling")).alias("rare_spelling"),
+        _sum_in_any_order(F.log10(F.col("trained") / _SMOOTHING + 1)).alias("rare_gain"),
+        _sum_in_any_order(F.col("spelling")).alias("rare_spelling"),
     )
     gain = F.col("gain") + F.zeroifnull("rare_gain") + float(np.log10(ends / _SMOOTHING + 1))
     log_probability = F.col("log_probability") + F.zeroifnull("rare_spelling")
@@ -157,6 +156,13 @@ def _completed(scored: DataFrame, lexicon: DataFrame) -> DataFrame:
     )
 
 
+def _sum_in_any_order(terms: Column) -> Column:
+    """A sum to 50 binary places that does not depend on the order. Two integers add up far faster than a decimal."""
+    coarse = F.floor(terms * 2**20)
+    fine = F.rint((terms * 2**20 - coarse) * 2**30).cast("bigint")
+    return (F.sum(coarse) + F.sum(fine) / 2**30) / 2**20
+
+
 def _train(counted: CountedRows) -> np.ndarray | None:
     """The mixer's parameters; None if there was nothing to learn from."""
     predictors = counted.reading.predictors

@@ -1,17 +1,19 @@
 """A large corpus meets its evidence in turns, and its events are worked out once."""
 
+import math
 import zlib
 from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
-from crowdtab.llm import context_counts, language_model
+from crowdtab.llm import context_counts, context_mixing, language_model
 from crowdtab.llm.context_counts import CountedRows, Reading
-from crowdtab.llm.context_mixing import Openings, Spellings, marked
+from crowdtab.llm.context_mixing import Counts, Openings, Spellings, marked
 from crowdtab.llm.words import Words
 from tests.llm.corpus import ODD_TEXTS, prose
-from tests.support.plans import shuffled_by, shuffles_of_writes
+from tests.support.plans import shuffled_by, shuffles_of_writes, stages_run
 
 
 def test_many_blocks_are_shuffled_in_halves_and_get_the_same_evidence(spark, monkeypatch):
@@ -64,3 +66,40 @@ def test_mixers_are_averaged_as_whole_vectors(spark, monkeypatch):
     monkeypatch.setattr(type(learned), "collect", lambda rows: shuffles.extend(shuffled_by(rows)) or collect(rows))
     np.testing.assert_allclose(language_model._train(counted), [1.0, -1.5])
     assert [len(columns) for columns in shuffles] == [1]
+
+
+def test_a_turn_does_not_read_the_blocks_of_the_other_turns(spark, monkeypatch):
+    def sizes(blocks):
+        return (pa.record_batch({"words": [len(rows)]}) for rows, _, _ in blocks)
+
+    words = spark.range(24_000, numPartitions=2).selectExpr("md5(string(id)) AS word", "1 AS weight")
+    reading = Reading("word", 2**16, Spellings.predictors, lambda of: Spellings(of["word"], of["weight"].to_numpy()))
+    counted = CountedRows.of(words, reading)
+    monkeypatch.setattr(context_counts, "_BLOCKS_AT_ONCE", 2)
+    with stages_run(spark) as stages:
+        in_six_turns = counted.map_blocks(sizes, "words bigint")
+    assert sum(row.words for row in in_six_turns.collect()) == 24_000
+    assert sum(stage.inputRecords() for stage in stages) < 3 * (counted.blocks + counted.evidence.count())
+
+
+def test_evidence_is_the_same_in_slices_and_for_contexts_with_a_single_byte(monkeypatch):
+    chance = np.random.default_rng(0)
+    contexts, targets = chance.zipf(1.2, 3000).astype(np.uint64), chance.integers(256, size=3000, dtype=np.uint8)
+    counts, _ = Counts.summed(contexts, targets, chance.integers(5, size=3000) ** 9)
+    monkeypatch.setattr(context_mixing, "_ENTRIES_AT_ONCE", 50)
+    np.testing.assert_array_equal(counts.evidence().view(np.uint64)[..., 0], counts._bit_by_bit().transpose(0, 2, 1))
+
+
+def test_packed_arrays_keep_their_types_signs_and_high_bytes():
+    arrays = [np.array([], np.int32), np.array([True, False]), np.array([0, 256]), np.array([-1, 5], np.int32)]
+    arrays += [np.zeros(3, np.uint64), np.array([2**64 - 1], np.uint64)]
+    found = context_counts._arrays(pa.scalar(list(map(context_counts._packed_planes, arrays))))
+    for restored, given in zip(found, arrays, strict=True):
+        np.testing.assert_array_equal(restored, given, strict=True)
+
+
+def test_a_sum_of_log_probabilities_does_not_depend_on_their_order(spark):
+    terms = np.random.default_rng(0).normal(-20, 30, 2000).tolist()
+    tables = (spark.createDataFrame(order, "double") for order in (terms, sorted(terms)))
+    (total,) = {rows.agg(language_model._sum_in_any_order(rows["value"])).first()[0] for rows in tables}
+    assert total == pytest.approx(math.fsum(terms), rel=1e-15)
