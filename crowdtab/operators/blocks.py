@@ -6,23 +6,26 @@ The functions for tasks are nested, so that they travel with them and executors
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from crowdtab.scratch import materialize
 
-_ROWS_PER_LIST = 256
+_ROWS_PER_LIST = 2**14
 
 Codes = dict[str, np.ndarray]
 
 
 class Blocks(NamedTuple):
-    """A stored table of ``lists`` of numbers. Those with equal ``keys`` are the columns of one block."""
+    """A stored table of ``lists`` of numbers. Those with equal ``keys`` are the columns of one block.
+
+    Every step shuffles the lists, so they are compressed: as differences, with bytes of the same place side by side.
+    """
 
     lists: DataFrame
     keys: Sequence[str]
@@ -36,20 +39,30 @@ class Blocks(NamedTuple):
                 own = np.unique(block[first].to_numpy(), return_inverse=True)[1]
                 return np.unique(own << 32 | ranks(*others), return_inverse=True)[1] if others else own
 
+            def packed(values: np.ndarray) -> bytes:
+                steps = np.diff(values, prepend=0).astype(np.int32)
+                # With the sign as the lowest bit, the high bytes of small steps down are zero too.
+                return zlib.compress((steps << 1 ^ steps >> 31).view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
+
             columns = {name: ranks(*of) for name, of in codes.items()} | {of: block[of].to_numpy() for of in plain}
-            order = np.lexsort(list(columns.values())[::-1])
-            offsets = np.append(np.arange(0, len(block), _ROWS_PER_LIST), len(block)).astype(np.int32)
-            lists = [pa.ListArray.from_arrays(offsets, of[order].astype(np.int32)) for of in columns.values()]
-            return pa.table([*(block[key][: len(offsets) - 1] for key in keys), *lists], [*keys, *columns])
+            parts = np.split(np.lexsort(list(columns.values())[::-1]), range(0, len(block), _ROWS_PER_LIST)[1:])
+            lists = [[packed(of[part]) for part in parts] for of in columns.values()]
+            return pa.table([*(block[key][: len(parts)] for key in keys), *lists], [*keys, *columns])
 
-        schema = ", ".join([rows.select(*keys).schema.toDDL(), *(f"{name} array<int>" for name in (*codes, *plain))])
+        schema = ", ".join([rows.select(*keys).schema.toDDL(), *(f"{name} binary" for name in (*codes, *plain))])
         return cls(materialize(rows.groupBy(*keys).applyInArrow(code, schema)), keys)
 
     def meet(self, facts: DataFrame, work: Callable[[Codes, pa.Table], pa.Table], schema: str) -> DataFrame:
         """Give ``work`` each block's columns and the rows of ``facts`` that have its keys."""
         names = [name for name in self.lists.columns if name not in self.keys]
 
+        def unpacked(content: pa.Scalar) -> np.ndarray:
+            places = np.frombuffer(zlib.decompress(content.as_py()), np.uint8).reshape(4, -1)
+            steps = np.stack(list(places), axis=1).ravel().view(np.uint32)
+            return np.cumsum((steps >> 1 ^ -(steps & 1)).view(np.int32), dtype=np.int32)
+
         def run(lists: pa.Table, of_block: pa.Table) -> pa.Table:
-            return work({name: pc.list_flatten(lists[name]).to_numpy().astype(np.intp) for name in names}, of_block)
+            columns = {name: np.concatenate([np.empty(0, np.intp), *map(unpacked, lists[name])]) for name in names}
+            return work(columns, of_block)
 
         return self.lists.groupBy(*self.keys).cogroup(facts.groupBy(*self.keys)).applyInArrow(run, schema)
