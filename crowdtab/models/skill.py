@@ -78,13 +78,18 @@ def skill_and_difficulty(
 
 
 def _numbered_answers(cast: DataFrame, parties: DataFrame) -> DataFrame:
-    """Each vote as numbers: its item, value and two parties, and how many ``classes`` of answer its question has."""
+    """Each vote as numbers: its item, value and two parties, and how many ``classes`` of answer its question has.
+
+    What all votes of an item share is looked up once per item, so the votes themselves go through only two joins.
+    """
+    volunteers, subjects = (
+        parties.where(F.col("kind") == kind).select("name", "party").toDF(kind, f"{kind}_no") for kind in _KINDS
+    )
+    classes = cast.groupBy(*QUESTION).agg(F.count_distinct("value").alias("classes"))
     items = number_groups(cast, ITEM, "item", F.count("*").alias("voters"))
-    answers = attach(cast, cast.groupBy(*QUESTION).agg(F.count_distinct("value").alias("classes")), QUESTION)
-    for kind in _KINDS:
-        numbers = parties.where(F.col("kind") == kind).select("name", "party").toDF(kind, f"{kind}_no")
-        answers = answers.join(numbers, kind)
-    return answers.join(items, list(ITEM)).select("item", "value", "classes", "volunteer_no", "subject_no")
+    described = attach(items, materialize(classes), QUESTION).join(subjects, "subject")
+    answers = cast.join(described, list(ITEM)).join(volunteers, "volunteer")
+    return answers.select("item", "value", "classes", "volunteer_no", "subject_no")
 
 
 def _sums_in_blocks(blocks: Blocks, members: DataFrame, usual_skill: float) -> DataFrame:
