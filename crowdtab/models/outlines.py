@@ -42,10 +42,12 @@ def outline_consensus(
     """
     described = _described(subject_marks(tables).where(F.size("marking") > 1))
     shapes = materialize(described.withColumn("shape", F.monotonically_increasing_id()))
-    # Clustering shuffles its rows many times, so paths stay behind until it is done.
-    nearby = cluster_points(shapes.drop("path").select("*", "centre.*"), [*CANVAS, "kind"], tolerance)
-    at_one_place = _split_by(nearby.drop(*CANVAS, "kind"), "centre", _CENTRE_SHARE)
-    alike = _split_by(_split_by_size(at_one_place), "stretch", _STRETCH_SHARE).drop("stretch", "x", "y", "size", "run")
+    # Clustering shuffles its rows many times, so each pass gets only the measures that it compares.
+    nearby = cluster_points(shapes.select("shape", *CANVAS, "kind", "radius", "centre.*"), [*CANVAS, "kind"], tolerance)
+    of_one_size = _split_by_size(_split_by_leaps(nearby, _CENTRE_SHARE, "radius"))
+    stretches = materialize(of_one_size.join(shapes.select("shape", "stretch.*"), "shape"))
+    alike = _split_by_leaps(stretches, _STRETCH_SHARE)
+    alike = materialize(alike.join(shapes.select("shape", "id", "drawer", "centre", "radius"), "shape"))
     drawings = materialize(_one_per_drawer(alike, shapes.select("shape", *CANVAS, "kind", "path", "stretch")))
 
     objects = drawings.groupBy(*CANVAS, "kind", "cluster").agg(
@@ -62,19 +64,21 @@ def outline_consensus(
     )
 
 
-def _split_by(shapes: DataFrame, feature: str, share: float) -> DataFrame:
-    """Split each cluster where the point ``feature`` leaps by more than a share of the cluster's typical radius."""
+def _split_by_leaps(shapes: DataFrame, share: float, *kept: str) -> DataFrame:
+    """Split each cluster where the point (``x``, ``y``) leaps by more than a share of the cluster's typical radius."""
     step = F.greatest(share * F.exp(F.avg(F.log("radius"))), F.lit(_TREMOR_PIXELS))
     scaled = attach(shapes, shapes.groupBy("cluster").agg(step.alias("unit")), ["cluster"])
-    placed = scaled.withColumns({axis: F.col(feature)[axis] / F.col("unit") for axis in "xy"})
-    return cluster_points(placed.withColumnRenamed("cluster", "whole"), ["whole"], 1.0).drop("whole", "unit")
+    in_units = ((F.col(axis) / F.col("unit")).alias(axis) for axis in "xy")
+    placed = scaled.select("shape", F.col("cluster").alias("whole"), *in_units, *kept)
+    return cluster_points(placed, ["whole"], 1.0).select("shape", "cluster", *kept)
 
 
 def _split_by_size(shapes: DataFrame) -> DataFrame:
     sized = shapes.withColumn("size", F.floor(F.log(_SIZE_STEP, F.col("radius") + _TREMOR_PIXELS)))
     run = F.col("size") - F.row_number().over(Window.partitionBy("cluster").orderBy("size"))
     runs = sized.select("cluster", "size").distinct().withColumn("run", run)
-    return attach(sized, runs, ["cluster", "size"]).withColumn("cluster", F.struct("cluster", "run"))
+    cluster = F.struct("cluster", "run").alias("cluster")
+    return attach(sized, runs, ["cluster", "size"]).select("shape", cluster, "radius")
 
 
 def _one_per_drawer(shapes: DataFrame, paths: DataFrame) -> DataFrame:

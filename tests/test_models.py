@@ -19,6 +19,7 @@ from crowdtab.models.skill import skill_and_difficulty
 from crowdtab.models.voting import confusion_weighted_consensus
 from crowdtab.models.voting_sql import CONFUSION_WEIGHTED_CONSENSUS, WEIGHTED_CONSENSUS
 from crowdtab.operators.shared_sql import VOTES
+from crowdtab.session import overridden
 from crowdtab.sources.folder import TableFolder
 from tests.support import plain
 from tests.support.compare import assert_same_rows, result_of, rows_of
@@ -274,3 +275,13 @@ def test_paths_are_not_shuffled_while_shapes_are_clustered(spark, tmp_path):
         (found,) = rows_of(outline_consensus(TableFolder(spark, data.path).tables()))
     assert found["volunteers"] == 3
     assert sum("path" in columns for columns in shuffles) <= 2
+
+
+def test_each_pass_of_clustering_shuffles_only_the_measures_that_it_compares(spark, tmp_path):
+    line = [{"x": 0.0, "y": 0.0}, {"x": 50.0, "y": 0.0}]
+    data = crowd(tmp_path, [(user, "image", {"frame": 0, "tool": 0, "marking": line}) for user in range(3)])
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), shuffles_of_writes() as shuffles:
+        (found,) = rows_of(outline_consensus(TableFolder(spark, data.path).tables()))
+    assert found["volunteers"] == 3
+    of_points = [columns for columns in shuffles if {"shape", "x", "y"} <= columns]
+    assert of_points and not any(columns & {"drawer", "centre", "stretch"} for columns in of_points)
