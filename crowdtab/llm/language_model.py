@@ -66,7 +66,7 @@ def score_documents(docs: DataFrame, held_out: Column, head_bytes: int = HEAD_BY
 
 
 def _scored(given: DataFrame, lexicon: DataFrame, head_bytes: int, outside: Context) -> DataFrame:
-    """Each ``row`` with the measures of its openings and frequent words, and its ``rare`` words; stored ``outside``."""
+    """Stored ``outside``: each ``row`` with measures of its openings and frequent words, and its ``rare`` words."""
     openings = CountedRows.of(given, _OPENINGS)
     parameters = _train(openings)
     head = broadcast_head(lexicon, F.lit(16), head_bytes)
